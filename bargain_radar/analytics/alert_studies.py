@@ -11,7 +11,7 @@ from bargain_radar.operators.alerts import is_bargain
 from bargain_radar.operators.ordered import following, previous, scan
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.schemas import LISTING_ORDER
-from bargain_radar.sources.scratch import reusable
+from bargain_radar.sources.scratch import materialize, reusable
 
 
 def backtest_rules(
@@ -20,7 +20,7 @@ def backtest_rules(
     sigmas: Sequence[float] = (0.5, 1, 1.5, 2, 3),
     min_counts: Sequence[int] = (1, 2, 5, 10, 30),
 ) -> DataFrame:
-    """For every combination of the two settings, the hits among listings with running statistics."""
+    """For every pair of the two settings, the hits among listings with running statistics."""
     settings = F.array(
         *(
             F.struct(F.lit(float(each)).alias("sigmas"), F.lit(count).alias("min_count"))
@@ -55,7 +55,7 @@ def compare_lookup_timing(with_stats: DataFrame, rules: Rules = DEFAULT_RULES) -
     One extra row at the start of each minute announces the latter, so one scan finds both.
     """
     level = F.struct("avg_price", "std_price").alias("level")
-    listings = reusable(with_stats.select("clean_name", *LISTING_ORDER, "price", level))
+    listings = materialize(with_stats.select("clean_name", *LISTING_ORDER, "price", level))
     minute = F.timestamp_seconds(period_number("ts", MINUTE) * MINUTE)
     announcements = listings.groupBy("clean_name", minute.alias("minute")).agg(
         F.max_by("level", F.struct(*LISTING_ORDER)).alias("ahead")
@@ -83,7 +83,8 @@ def resold_bargains(with_stats: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     That listing is the next at which the item changes hands, so no listings have to be paired up.
     """
     offer = ("seq", "ts", "account_name", "price")
-    listings = with_stats.select(*offer, "item_id", "clean_name", is_bargain(rules).alias("is_bargain"))
+    verdict = is_bargain(rules).alias("is_bargain")
+    listings = with_stats.select(*offer, "item_id", "clean_name", verdict)
     changes_hands = F.col("account_name") != F.col("last_seller")
     return (
         scan(
@@ -108,14 +109,12 @@ def resold_bargains(with_stats: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 def subscription_digest(alerts: DataFrame) -> DataFrame:
     """Per subscription and UTC day, how much was found and the cheapest find."""
     return (
-        alerts.groupBy("sub_id", utc_day("ts").alias("utc_day"), "clean_name", "item_id")
-        .agg(F.count("*").alias("n"), F.min(F.struct("price", *LISTING_ORDER, "clean_name")).alias("cheapest"))
-        .groupBy("sub_id", "utc_day")
+        alerts.groupBy("sub_id", utc_day("ts").alias("utc_day"))
         .agg(
-            F.sum("n").alias("alert_count"),
+            F.count("*").alias("alert_count"),
             F.count_distinct("item_id").alias("item_count"),
             F.count_distinct("clean_name").alias("name_count"),
-            F.min("cheapest").alias("cheapest"),
+            F.min(F.struct("price", *LISTING_ORDER, "clean_name")).alias("cheapest"),
         )
         .select(
             *("sub_id", "utc_day", "alert_count", "item_count", "name_count"),

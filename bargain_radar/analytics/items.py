@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bargain_radar.functions.prices import in_alert_band
 from bargain_radar.functions.times import pane_number, pane_start
 from bargain_radar.operators.dedup import OFFER_KEY, with_offer_key
-from bargain_radar.operators.hot_keys import salted_join
+from bargain_radar.operators.hot_keys import lookup_join
 from bargain_radar.operators.market import with_clean_name, with_price
 from bargain_radar.operators.ordered import (
     following,
@@ -82,7 +82,7 @@ def cheapest_live_offers(
     market = ["league", "clean_name"]
     offers = with_clean_name(last_seen.where(in_alert_band(F.col("price"), rules)))
     offers = reusable(offers.select(*market, *shown, "stash_id", "ts"))
-    live = reusable(salted_join(offers, publications, ["stash_id", "ts"], ["seq"]))
+    live = reusable(lookup_join(offers, publications, ["stash_id", "ts"], ["seq"]))
     totals = live.groupBy(market).agg(F.count("*").alias("offer_count"))
     cheapest = top_per_key(live, market, ["price", *LISTING_ORDER], count, "offer_rank")
     return cheapest.join(totals, market).select(*market, "offer_rank", *shown, "offer_count")

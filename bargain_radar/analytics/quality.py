@@ -57,7 +57,7 @@ def listing_funnel(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def dedup_inflation(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per name, counts and mean prices if offers pass once per window, and if they pass once."""
-    candidates = valid_listings(listings).where(prices.is_buyout("note"))
+    candidates = valid_listings(listings).where(prices.is_buyout(F.lower("note")))
     copies, price, is_new = F.col("new_windows"), F.col("price"), is_new_offer(rules)
     passed = with_new_windows(candidates, rules).where((copies > 0) & market.in_league(rules))
     priced = market.with_price(passed, rules).where(prices.is_priced(price))
@@ -75,10 +75,10 @@ def dedup_inflation(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 
 def unpriced_note_shapes(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The notes of new offers that give no usable price, by cause and with their numbers blanked."""
+    """The notes of new offers that give no usable price, by cause and with numbers blanked."""
     noted = market.with_price(valid_listings(listings).where(F.col("note") != ""), rules)
     reason = (
-        F.when(~prices.is_buyout("note"), "no_buyout")
+        F.when(~prices.is_buyout(F.lower("note")), "no_buyout")
         .when(F.col("currency").isNull(), "unknown_currency")
         .when(F.col("amount") == prices.BAD_AMOUNT, "bad_amount")
         .otherwise("overflow")
@@ -157,6 +157,7 @@ def field_profile(records: DataFrame) -> DataFrame:
     )
     is_total = F.col("field_name").isNull()
     share = F.col("record_count") / profile.where(is_total).select("record_count").scalar()
-    return profile.where(~is_total).select(
-        "field_name", "json_type", "record_count", share.alias("record_share"), "first_ts", "last_ts"
+    fields = profile.where(~is_total).withColumn("record_share", share)
+    return fields.select(
+        "field_name", "json_type", "record_count", "record_share", "first_ts", "last_ts"
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bargain_radar.operators.alerts import bargain_listings
 from bargain_radar.operators.graph import connected_groups
-from bargain_radar.operators.hot_keys import salted_join
+from bargain_radar.operators.hot_keys import lookup_join
 from bargain_radar.operators.market import market_listings
 from bargain_radar.operators.ordered import scan, sum_of_others
 from bargain_radar.operators.validation import valid_listings
@@ -15,7 +15,7 @@ from bargain_radar.sources.scratch import reusable
 
 
 def seller_activity(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per seller, how much they publish, how much of it reaches the market and how much is cheap."""
+    """Per seller, how much they publish, how much reaches the market and how much is cheap."""
     published = (
         valid_listings(listings)
         .groupBy("account_name")
@@ -51,7 +51,7 @@ def trade_groups(sightings: DataFrame) -> DataFrame:
         .agg(F.min("account_name").alias("b"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = salted_join(holdings, shared_items, ["item_id"], ["account_name"])
+    links = lookup_join(holdings, shared_items, ["item_id"], ["account_name"])
     labels = connected_groups(links.select(F.col("account_name").alias("a"), "b"))
     members = (
         holdings.select("account_name")

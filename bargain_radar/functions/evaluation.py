@@ -2,17 +2,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def once(value: Column) -> Column:
-    """Select `value` so that later filters use the result.
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column in such a way that later filters use its result.
 
     Spark pushes a filter below a projection by copying the projected expression into it, which
     would parse the same text again for every mention. It cannot do so through a generator.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -30,18 +30,18 @@ class Moments(NamedTuple):
 
     @classmethod
     def unpack(cls, struct: Column) -> Moments:
-        """Read a struct made by `pack`. Null stands for no values."""
-        return cls(*(F.coalesce(struct[field], F.lit(0)) for field in cls._fields))
+        return cls(*(struct[field] for field in cls._fields))
 
     def pack(self) -> Column:
         return F.struct(*(column.alias(field) for field, column in zip(self._fields, self)))
 
     def merge(self, other: Moments) -> Moments:
-        """The moments of both sets of values together. Either may be empty."""
-        n = self.n + other.n
-        gap = other.mean - self.mean
-        shift = gap * (other.n / F.greatest(n, F.lit(1)))
-        return Moments(n, self.mean + shift, self.m2 + other.m2 + gap * (shift * self.n))
+        """The moments of both sets of values together. Nulls stand for no values."""
+        a, b = (Moments(*map(F.zeroifnull, side)) for side in (self, other))
+        n = a.n + b.n
+        gap = b.mean - a.mean
+        shift = gap * (b.n / F.greatest(n, F.lit(1)))
+        return Moments(n, a.mean + shift, a.m2 + b.m2 + gap * (shift * a.n))
 
     @property
     def deviation(self) -> Column:
@@ -52,11 +52,11 @@ class Moments(NamedTuple):
         return [self.n.alias("n"), self.mean.alias("avg_price"), self.deviation.alias("std_price")]
 
 
-def merge_group(packed: Column | str) -> Column:
-    """Aggregate that merges packed moments. For groups of a few rows, such as a window's panes."""
-    nothing = Moments(F.lit(0).cast("bigint"), F.lit(0.0), F.lit(0.0)).pack()
-    return F.aggregate(
-        F.collect_list(packed),
-        nothing,
-        lambda merged, part: Moments.unpack(merged).merge(Moments.unpack(part)).pack(),
-    )
+def merge_all(packed: Column) -> Column:
+    """Merge an array of packed moments, such as those of a window's panes."""
+
+    def add(merged: Column, part: Column) -> Column:
+        return Moments.unpack(merged).merge(Moments.unpack(part)).pack()
+
+    nothing = Moments(F.lit(0).cast("bigint"), F.lit(0.0), F.lit(0.0))
+    return F.aggregate(packed, nothing.pack(), add)

@@ -5,8 +5,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The three grammar tags that the feed puts before a name.
-MARKUP = "<<set:.+>><<set:.+>><<set:.+>>"
+# The three grammar tags that the feed puts before a name. The last one reaches as far as it can;
+# making the others do so too would give the same match at twice the cost.
+MARKUP = "<<set:.+?>><<set:.+?>><<set:.+>>"
 
 # The wording of a purchase request, with column names in braces.
 PURCHASE_MESSAGE = (
@@ -15,12 +16,12 @@ PURCHASE_MESSAGE = (
 )
 
 
-def clean_name(item_name: Column | str = "item_name", type_line: Column | str = "type_line") -> Column:
-    """Name and type joined by a space, from after the markup on. Null if either is null.
+def clean_name() -> Column:
+    """`item_name` and `type_line` joined by a space, from after the markup on; null if either is.
 
     Nothing is trimmed: the result is the key under which price statistics are stored.
     """
-    joined = F.concat(item_name, F.lit(" "), type_line)
+    joined = F.concat("item_name", F.lit(" "), "type_line")
     after_markup = F.regexp_extract(joined, MARKUP + "((?s).*)", 1)
     return F.coalesce(F.nullif(after_markup, F.lit("")), joined)
 

@@ -5,11 +5,6 @@ from pyspark.sql import functions as F
 
 from bargain_radar.functions.evaluation import let
 
-# A gram is a run of characters of one of these lengths. Every name holds the empty gram, so
-# patterns without a usable literal part are indexed under it.
-_GRAM_LENGTHS = (6, 3)
-ANY_NAME = ""
-
 _TOKEN = "(?s)" + "|".join(
     [
         r"\\Q.*?(?:\\E|\z)",
@@ -35,9 +30,10 @@ _JVM_SPELLING = {
 }
 _IGNORE_CASE = "(?iud)"
 
-# Patterns with deeper groups, more grams, quoted stretches or nested classes get the empty gram.
+# No literals are taken from patterns with deeper groups, more alternatives, quoted stretches or
+# nested classes.
 _MAX_GROUP_DEPTH = 3
-_MAX_GRAMS = 512
+_MAX_LITERALS = 256
 _QUOTED_OR_NESTED_CLASS = r"(?s)\A(?:\\Q|\[.*\[)"
 
 
@@ -71,33 +67,27 @@ def _compiles(regex: Column) -> Column:
     return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), regex).isNotNull()
 
 
-def _fold_case(text: Column) -> Column:
+def fold_case(text: Column) -> Column:
     """Give the same text to all letters that match one another when case is ignored."""
-    return F.upper(F.lower(F.replace(text, F.lit("İ"), F.lit("i"))))
-
+    # Lowering a dotted capital I leaves its dot behind as a character of its own.
+    return F.upper(F.replace(F.lower(text), F.lit("\N{COMBINING DOT ABOVE}")))
 
-def name_grams(name: Column) -> Column:
-    """The distinct grams of a name, case folded."""
-    folded = _fold_case(name)
-    grams = [F.regexp_extract_all(folded, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in _GRAM_LENGTHS]
-    return F.array_union(F.concat(*grams), F.array(F.lit(ANY_NAME)))
 
+def required_literals(pattern: Column) -> Column:
+    """Case-folded texts of which every name that matches a valid pattern holds at least one.
 
-def required_grams(pattern: Column) -> Column:
-    """Grams of which every name that matches a valid pattern holds at least one.
-
-    Each top-level alternative gives the start of its longest literal run. If one has no such run,
-    any name may match.
+    Each top-level alternative gives its longest literal run. If one has none, any name may match,
+    and the only text is the empty one.
     """
     outline = _outline(pattern)
     has_odd_token = F.exists(_tokens(pattern), lambda token: token.rlike(_QUOTED_OR_NESTED_CLASS))
     is_understood = ~has_odd_token & ~outline.rlike("[()]")
 
-    def usable(grams: Column) -> Column:
-        is_selective = ~F.array_contains(grams, ANY_NAME) & (F.size(grams) <= _MAX_GRAMS)
-        return F.when(is_understood & is_selective, grams).otherwise(F.array(F.lit(ANY_NAME)))
+    def usable(literals: Column) -> Column:
+        is_selective = ~F.array_contains(literals, "") & (F.size(literals) <= _MAX_LITERALS)
+        return F.when(is_understood & is_selective, literals).otherwise(F.lit([""]))
 
-    return let(F.array_distinct(F.transform(F.split(outline, r"\|"), _best_gram)), usable)
+    return let(F.array_distinct(F.transform(F.split(outline, r"\|"), _longest_run)), usable)
 
 
 def _outline(pattern: Column) -> Column:
@@ -111,12 +101,10 @@ def _outline(pattern: Column) -> Column:
     outline = F.array_join(marks, "")
     for _ in range(_MAX_GROUP_DEPTH):
         outline = F.regexp_replace(outline, r"\([^()]*\)", ".")
-    return _fold_case(F.regexp_replace(outline, r"[^|()]?\?+", "."))
+    return fold_case(F.regexp_replace(outline, r"[^|()]?\?+", "."))
 
 
-def _best_gram(alternative: Column) -> Column:
-    runs = F.transform(
-        F.split(alternative, r"\."), lambda run: F.struct(F.length(run), run.alias("text"))
-    )
-    any_gram = "(?s)" + "|".join(f".{{{n}}}" for n in _GRAM_LENGTHS)
-    return F.regexp_extract(F.array_max(runs)["text"], any_gram, 0)
+def _longest_run(alternative: Column) -> Column:
+    runs = F.split(alternative, r"\.")
+    by_length = F.transform(runs, lambda run: F.struct(F.length(run), run.alias("text")))
+    return F.array_max(by_length)["text"]

@@ -21,20 +21,20 @@ _FIRST_DIGIT_TO_LAST_SPACE = r"[0-9].*\s"
 _DECIMAL_NUMBER = r"\A([0-9]++\.?[0-9]*+(?:[eE][+-]?[0-9]++)?)[dDfF]?[\x00-\x20]*\z"
 
 
-def is_buyout(note: Column | str) -> Column:
-    return F.lower(note).contains(BUYOUT_TAG)
+def is_buyout(lowered: Column) -> Column:
+    """Whether a lower-cased note offers its item at a fixed price."""
+    return lowered.contains(BUYOUT_TAG)
 
 
 def note_amount(note: Column | str) -> Column:
     """The number in a note, `BAD_AMOUNT` if it has none that can be read, null for a null note."""
     candidate = F.regexp_extract(note, _FIRST_DIGIT_TO_LAST_SPACE, 0)
-    number = F.regexp_extract(candidate, _DECIMAL_NUMBER, 1)
-    return F.when(number == "", BAD_AMOUNT).otherwise(number.cast("double"))
+    number = F.nullif(F.regexp_extract(candidate, _DECIMAL_NUMBER, 1), F.lit(""))
+    return F.coalesce(number.cast("double"), F.when(F.isnotnull(note), BAD_AMOUNT))
 
 
-def note_currency(note: Column | str, currencies: Sequence[Currency]) -> Column:
-    """The first currency whose token occurs anywhere in the note, in any case; else null."""
-    lowered = F.lower(note)
+def note_currency(lowered: Column, currencies: Sequence[Currency]) -> Column:
+    """The first currency whose token occurs anywhere in a lower-cased note; else null."""
     return F.coalesce(*(F.when(lowered.contains(each.token), each.token) for each in currencies))
 
 

@@ -37,8 +37,14 @@ def archive_pages(pages: DataFrame, path: str) -> str:
     return resume_cursor(archive)
 
 
+def archived_page(archive: UpsertTable, cursor: str) -> str | None:
+    """The response that is kept under a cursor. The test for the cursor reaches the file scan."""
+    page = archive.read().where(F.col("change_id") == cursor).select("page_text").first()
+    return None if page is None else page.page_text
+
+
 def resume_cursor(archive: UpsertTable) -> str:
-    """The cursor that the most recently fetched end of a chain names; the first if there is none."""
+    """The cursor named by the most recently fetched end of a chain, or else the first cursor."""
     with scratch_scope():
         ends = page_cursors(archive.read()).where("is_resume")
         newest = ends.select(F.max_by("next_change_id", F.struct(*schemas.FETCH_ORDER))).first()[0]

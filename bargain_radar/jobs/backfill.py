@@ -11,6 +11,7 @@ from bargain_radar import schemas
 from bargain_radar.functions.names import purchase_message
 from bargain_radar.functions.prices import is_finite
 from bargain_radar.operators import alerts, records
+from bargain_radar.operators.changes import item_changes, squash_per_second
 from bargain_radar.operators.market import market_listings, priced_listings
 from bargain_radar.operators.ordered import latest_per_key
 from bargain_radar.operators.running import running_type_counts
@@ -49,7 +50,7 @@ def build_market_table(
 def replay_alerts(
     listings: DataFrame, subscriptions: DataFrame, output: str, rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """Write the `alerts` that these rules give, with `rejected_listings` and `rejected_subscriptions`."""
+    """Write the `alerts`, with `rejected_listings` and `rejected_subscriptions` beside them."""
     index = SubscriptionIndex(subscriptions)
     priced = reusable(priced_listings(listings, rules).select(*alerts.ALERT_INPUT))
     found = alerts.deal_alerts(alerts.bargain_listings(priced, rules), index)
@@ -79,4 +80,17 @@ def rebuild_lookup(
     listings: DataFrame, output: str, rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """Write `lookup`: the latest price statistics of every name."""
-    return write_snapshots(output, lookup=latest_price_stats(priced_listings(listings, rules), rules))
+    stats = latest_price_stats(priced_listings(listings, rules), rules)
+    return write_snapshots(output, lookup=stats)
+
+
+@scratch_scope()
+def derive_change_feed(
+    enriched_records: DataFrame, items: DataFrame, output: str
+) -> dict[str, DataFrame]:
+    """Write the `changes` that a topic makes to an item table, with whole old and new rows.
+
+    An item's changes within one clock second collapse into one.
+    """
+    writes = squash_per_second(accepted(records.decode_items(enriched_records)))
+    return write_snapshots(output, changes=item_changes(writes, items))

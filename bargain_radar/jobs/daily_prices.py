@@ -32,7 +32,8 @@ class DailyPrices:
 
     def loaded_through(self) -> int | None:
         """The greatest `seq` that has been loaded."""
-        return self._index.read().select(F.max("loaded_through")).first()[0]
+        last_refresh = self._index.last_batch()
+        return None if last_refresh is None else int(last_refresh)
 
     def read(self) -> DataFrame:
         """The statistics, and in `loaded_through` the refresh that wrote them."""
@@ -50,7 +51,8 @@ class DailyPrices:
         loaded = self.loaded_through()
         increment = listings if loaded is None else listings.where(F.col("seq") > loaded)
         reach = F.lit(self._rules.dedup_window.size)
-        days_in_reach = F.sequence(period_number("ts", DAY), period_number(F.col("ts") + reach, DAY))
+        own_day = period_number("ts", DAY)
+        days_in_reach = F.sequence(own_day, period_number(F.col("ts") + reach, DAY))
         through, days = (
             increment.select("seq", F.explode(days_in_reach).alias("day"))
             .agg(F.max("seq"), F.collect_set("day"))
@@ -66,14 +68,15 @@ class DailyPrices:
             & (F.col("ts") < end)
             & F.arrays_overlap(days_in_reach, F.lit(days).cast("array<bigint>"))
         )
-        priced = priced_listings(needed, self._rules).where(period_number("ts", DAY).isin(days))
+        priced = priced_listings(needed, self._rules).where(own_day.isin(days))
         stamp = F.lit(through).cast("bigint").alias("loaded_through")
         self._stats.append(daily_price_stats(priced).select("*", stamp), str(through))
 
         rewritten = self._spark.range(1).select(F.explode(F.lit(days)).alias("day"))
         entries = rewritten.select(F.date_from_unix_date("day").alias("utc_day"), stamp)
         by_day = self._index.read().unionByName(entries).groupBy("utc_day")
-        self._index.replace(by_day.agg(F.max("loaded_through").alias("loaded_through")))
+        index = by_day.agg(F.max("loaded_through").alias("loaded_through"))
+        self._index.replace(index, str(through))
 
 
 def daily_price_stats(priced: DataFrame) -> DataFrame:

@@ -5,19 +5,21 @@ from pyspark.sql import functions as F
 
 from bargain_radar.functions.times import hour_start, utc_day
 from bargain_radar.models.linear import LinearModel, finite_exp, ridge_regression
-from bargain_radar.sources.scratch import materialize, scratch_scope
+from bargain_radar.sources.scratch import materialize_measuring, scratch_scope
 from bargain_radar.sources.tables import write_snapshots
 
 _RECENT_HOURS = 15
 
 
 def hourly_history(priced: DataFrame) -> DataFrame:
-    """Per name and trading hour after its first, the mean log price and what was known before.
+    """Per name and trading hour, the mean log price and what was known before, if anything.
 
     The windows run over one row per hour, so their size does not depend on how much is listed.
     """
     hours = Window.partitionBy("clean_name").orderBy("hour_start")
     earlier = hours.rowsBetween(Window.unboundedPreceding, -1)
+    lately = hours.rowsBetween(-_RECENT_HOURS, -1)
+    long_mean = F.sum(F.col("n") * F.col("actual")).over(earlier) / F.sum("n").over(earlier)
     recent, middle = F.col("recent"), (F.size("recent") - 1) / 2
     below, above = F.floor(middle).cast("int"), F.ceil(middle).cast("int")
     return (
@@ -27,10 +29,9 @@ def hourly_history(priced: DataFrame) -> DataFrame:
         .select(
             *("clean_name", "hour_start", "actual"),
             F.lag("actual").over(hours).alias("previous"),
-            (F.sum(F.col("n") * F.col("actual")).over(earlier) / F.sum("n").over(earlier)).alias("long_mean"),
-            F.sort_array(F.collect_list("actual").over(hours.rowsBetween(-_RECENT_HOURS, -1))).alias("recent"),
+            long_mean.alias("long_mean"),
+            F.sort_array(F.collect_list("actual").over(lately)).alias("recent"),
         )
-        .where(F.col("previous").isNotNull())
         .withColumn("recent_median", (F.get(recent, below) + F.get(recent, above)) / 2)
         .drop("recent")
     )
@@ -47,8 +48,8 @@ def forecast_prices(priced: DataFrame, output: str) -> dict[str, DataFrame]:
     Saves the `model`. Writes the last day's `predictions`, and a `report` of their mean squared log
     error beside that of repeating the previous hour's price.
     """
-    hours = materialize(hourly_history(priced))
-    last_day = F.lit(hours.select(utc_day(F.max("hour_start"))).first()[0])
+    hours, last_day = materialize_measuring(hourly_history(priced), utc_day(F.max("hour_start")))
+    hours = hours.where(F.col("previous").isNotNull())
     training = hours.where(utc_day("hour_start") < last_day)
     step = F.col("actual") - F.col("previous")
     fitted = LinearModel.fit(ridge_regression(), training, _features(), step)

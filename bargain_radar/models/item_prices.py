@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from bargain_radar.functions.times import utc_day
 from bargain_radar.models.linear import LinearModel, finite_exp, ridge_regression
-from bargain_radar.operators.hot_keys import salted_join
+from bargain_radar.operators.hot_keys import lookup_join
 from bargain_radar.sources.scratch import materialize, scratch_scope
 from bargain_radar.sources.tables import SnapshotTable, write_snapshots
 
+_TRAIT_COLUMNS = ("item_name", "item_level", "corrupted", "sockets", "mods")
+
+# A name that has been seen this often is trusted by half.
+_HALF_TRUST = 0.25
+
 
 def item_traits() -> dict[str, Column]:
     """What a listing tells about its item, as numbers that are never null."""
@@ -53,7 +58,7 @@ class ItemPriceModel:
             )
         )
         # A listing must not be part of its own name's level, or the level would seem infallible.
-        examples = salted_join(priced, names, ["clean_name"], ["seq"]).withColumns(
+        examples = lookup_join(priced, names, ["clean_name"], ["seq"]).withColumns(
             {"seen": F.col("seen") - 1, "log_sum": F.col("log_sum") - log_price}
         )
         regression = LinearModel.fit(ridge_regression(), examples, _features(), log_price)
@@ -70,18 +75,18 @@ class ItemPriceModel:
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add `predicted_price` to listings that have a `clean_name`."""
-        known = salted_join(listings, self.names, ["clean_name"], ["seq"], "left")
+        known = lookup_join(listings, self.names, ["clean_name"], ["seq"], "left")
         predicted = finite_exp(self.regression.score(_features()))
         return known.select(*listings.columns, predicted.alias("predicted_price"))
 
 
 def _features() -> dict[str, Column]:
     seen = F.zeroifnull("seen")
-    trust = seen / (seen + 0.25)
+    trust = seen / (seen + _HALF_TRUST)
     traits = item_traits()
     return {
         "trust": trust,
-        "name_level": F.zeroifnull("log_sum") / (seen + 0.25),
+        "name_level": F.zeroifnull("log_sum") / (seen + _HALF_TRUST),
         **{f"known_{name}": trust * value for name, value in traits.items()},
         **{f"unknown_{name}": (1 - trust) * value for name, value in traits.items()},
     }
@@ -94,7 +99,7 @@ def train_item_prices(priced: DataFrame, output: str) -> dict[str, DataFrame]:
     Writes the last day's `predictions`, and a `report` of their mean absolute log error beside that
     of always predicting the median training price.
     """
-    needed = ("seq", "clean_name", "price", "item_name", "item_level", "corrupted", "sockets", "mods")
+    needed = ("seq", "clean_name", "price", *_TRAIT_COLUMNS)
     rows = materialize(priced.where(F.col("price") > 0).select(*needed, utc_day("ts").alias("day")))
     last_day = F.lit(rows.select(F.max("day")).first()[0])
     training, test = rows.where(F.col("day") < last_day), rows.where(F.col("day") == last_day)

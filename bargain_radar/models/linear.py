@@ -33,10 +33,10 @@ class LinearModel:
         label: Column,
     ) -> LinearModel | None:
         """The fitted model; None if there are no rows."""
-        vector = array_to_vector(F.array(*(each.cast("double") for each in features.values())))
         if rows.isEmpty():
             return None
-        fitted = estimator.fit(rows.select(vector.alias("features"), label.cast("double").alias("label")))
+        vector = array_to_vector(F.array(*(each.cast("double") for each in features.values())))
+        fitted = estimator.fit(rows.select(vector, label.cast("double")).toDF("features", "label"))
         return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients.toArray()))))
 
     @classmethod

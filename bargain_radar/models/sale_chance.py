@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bargain_radar.functions.times import utc_day
 from bargain_radar.models.item_prices import item_traits
 from bargain_radar.models.linear import LinearModel, clamp, finite_exp
-from bargain_radar.operators.hot_keys import salted_join
+from bargain_radar.operators.hot_keys import lookup_join
 from bargain_radar.operators.market import priced_listings
 from bargain_radar.operators.ordered import following, scan
 from bargain_radar.operators.running import running_price_stats
@@ -46,7 +46,7 @@ def labelled_listings(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
     still_there = contents.withColumnRenamed("ts", "next_ts").withColumn("is_gone", F.lit(False))
     return (
-        salted_join(reusable(compared), publications, publication, ["seq"])
+        lookup_join(reusable(compared), publications, publication, ["seq"])
         .join(still_there, ["stash_id", "next_ts", "item_id"], "left")
         .fillna(True, "is_gone")
     )
@@ -81,7 +81,8 @@ def train_sale_chance(
     last_day = F.lit(rows.select(utc_day(F.max("ts"))).first()[0])
     training = rows.where(utc_day("next_ts") < last_day)
     estimator = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4)
-    model = LinearModel.fit(estimator, training, _features(), F.col("is_gone")) or LinearModel(0.0, {})
+    fitted = LinearModel.fit(estimator, training, _features(), F.col("is_gone"))
+    model = fitted or LinearModel(0.0, {})
     model.save(spark, f"{output}/model")
 
     test = rows.where(utc_day("ts") == last_day)

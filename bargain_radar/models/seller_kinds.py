@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bargain_radar.functions.moments import Moments
-from bargain_radar.sources.scratch import materialize, materialize_counting, scratch_scope
+from bargain_radar.sources.scratch import materialize, materialize_measuring, scratch_scope
 from bargain_radar.sources.tables import write_snapshots
 
 MEASURES = ("sighting_count", "item_count", "stash_count", "market_count", "bargain_count")
@@ -17,7 +17,8 @@ MEASURES = ("sighting_count", "item_count", "stash_count", "market_count", "barg
 def seller_points(activity: DataFrame) -> DataFrame:
     """Each seller's `point`: the logarithms of the measures, scaled to mean 0 and deviation 1."""
     logs = [F.log1p(name) for name in MEASURES]
-    scales = activity.select(*(F.struct(m.mean, m.deviation) for m in map(Moments.of, logs))).first()
+    moments = [Moments.of(value) for value in logs]
+    scales = activity.select(*(F.struct(each.mean, each.deviation) for each in moments)).first()
     coordinates = [
         (value - mean) / deviation if deviation else F.lit(0.0)
         for value, (mean, deviation) in zip(logs, scales)
@@ -28,21 +29,23 @@ def seller_points(activity: DataFrame) -> DataFrame:
 def _with_cluster(sellers: DataFrame, kinds: int) -> DataFrame:
     """Add `cluster_no` by k-means. Most sellers share a few points, so those are weighted."""
     vector = array_to_vector("point")
-    points, different = materialize_counting(sellers.groupBy("point").count(), F.lit(True))
-    if not different:
-        return sellers.withColumn("cluster_no", F.lit(0))
-    k_means = KMeans(k=kinds, weightCol="count", predictionCol="cluster_no", maxIter=100, tol=1e-3)
+    points, different = materialize_measuring(sellers.groupBy("point").count(), F.count("*"))
+    if different <= kinds:
+        own_clusters = F.lit(sorted(row.point for row in points.collect()) or [[0.0]])
+        number = F.array_position(own_clusters, F.col("point")) - 1
+        return sellers.withColumn("cluster_no", number.cast("int"))
+    k_means = KMeans(k=kinds, initSteps=kinds, maxIter=100, tol=1e-3)
+    k_means.setWeightCol("count").setPredictionCol("cluster_no")
     # An unlucky start can leave a cluster empty.
     for seed in count(1):
         model = k_means.setSeed(seed).fit(points.withColumn("features", vector))
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(kinds, different):
+        if all(model.summary.clusterSizes):
             return model.transform(sellers.withColumn("features", vector)).drop("features")
-        k_means.setInitMode("random")
 
 
 @scratch_scope()
 def cluster_sellers(activity: DataFrame, output: str, kinds: int = 5) -> dict[str, DataFrame]:
-    """Write the `clusters` with mean and size, and the `sellers` with their distance from theirs."""
+    """Write the `clusters` with mean and size, and the `sellers` with cluster and distance."""
     sellers = _with_cluster(seller_points(materialize(activity)), kinds)
     mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(MEASURES))))
     summary = sellers.groupBy("cluster_no").agg(F.count("*").alias("size"), mean.alias("mean"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bargain_radar.functions.json_text import encode_object, json_fields
 from bargain_radar.functions.names import purchase_message
 from bargain_radar.functions.prices import in_alert_band, is_at_most, is_deal
-from bargain_radar.operators.hot_keys import salted_join
+from bargain_radar.operators.hot_keys import lookup_join
 from bargain_radar.operators.ordered import top_per_key
 from bargain_radar.operators.running import running_price_stats
 from bargain_radar.operators.subscriptions import SubscriptionIndex
@@ -75,13 +75,13 @@ def current_deals(items: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RU
     """
     candidates = items.where(in_alert_band(F.col("price"), rules))
     return (
-        salted_join(candidates, lookup.select(*STATS_COLUMNS), ["clean_name"], ["item_id"])
+        lookup_join(candidates, lookup.select(*STATS_COLUMNS), ["clean_name"], ["item_id"])
         .where(is_deal(rules))
         .withColumn("below_threshold", is_at_most(F.col("price"), F.col("threshold")))
     )
 
 
 def alert_payload() -> Column:
-    """The message for a subscriber's client: their `id`, and as `value` the item row as JSON text."""
+    """The message for a subscriber: their `id`, and as `value` the item row as JSON text."""
     item = encode_object(json_fields(ALERT_ITEM, ITEM_COLUMNS))
     return encode_object({"id": F.col("sub_id").cast("string"), "value": item})

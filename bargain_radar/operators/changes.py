@@ -96,7 +96,7 @@ def stash_changes(snapshots: DataFrame) -> DataFrame:
     )
     return (
         pairs.where(~new.eqNullSafe(old))
-        .select(*snapshot, F.stack(F.lit(2), F.lit("old"), old, F.lit("new"), new).alias("side", "offers"))
+        .select(*snapshot, F.expr("stack(2, 'old', old, 'new', new)").alias("side", "offers"))
         .select(*snapshot, "side", F.inline("offers"))
         .where(F.col("item_id").isNotNull())
         .groupBy(*snapshot, "item_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bargain_radar.operators.graph import follow_to_end, walk_from
-from bargain_radar.operators.hot_keys import salted_join
+from bargain_radar.operators.hot_keys import lookup_join
 from bargain_radar.operators.ordered import scan_table, sum_before
 from bargain_radar.schemas import FETCH_ORDER
 from bargain_radar.sources.scratch import materialize
@@ -33,7 +33,7 @@ def page_cursors(summaries: DataFrame) -> DataFrame:
     landed = pages.select(F.col("change_id").alias("next_change_id"), F.lit(True).alias("landed"))
     advanced = F.col("next_change_id") != F.col("change_id")
     return (
-        salted_join(pages, landed, ["next_change_id"], ["change_id"], "left")
+        lookup_join(pages, landed, ["next_change_id"], ["change_id"], "left")
         .withColumns({"advanced": advanced, "is_resume": ~advanced | F.col("landed").isNull()})
         .drop("landed")
     )
@@ -55,7 +55,7 @@ def chain_ends(cursors: DataFrame) -> DataFrame:
     resume_points = cursors.where("is_resume").select(
         F.col("change_id").alias("end_change_id"), F.col("next_change_id").alias("resume_cursor")
     )
-    return salted_join(ends, resume_points, ["end_change_id"], ["change_id"], "left").select(
+    return lookup_join(ends, resume_points, ["end_change_id"], ["change_id"], "left").select(
         "change_id", "end_change_id", "resume_cursor", "hops"
     )
 

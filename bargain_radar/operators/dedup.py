@@ -13,7 +13,7 @@ from bargain_radar.operators.statistics import windowed_totals
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.schemas import LISTING_ORDER
 
-OFFER_KEY = ("account_name", "item_id", "note_key")
+OFFER_KEY = ("item_id", "account_name", "note_key")
 
 
 def with_offer_key(sightings: DataFrame) -> DataFrame:
@@ -29,7 +29,8 @@ def with_new_windows(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     """
     window = rules.dedup_window
     pane = pane_number("ts", window)
-    scanned = scan(with_offer_key(sightings), OFFER_KEY, LISTING_ORDER, {"_last_pane": previous(pane)})
+    offers = with_offer_key(sightings)
+    scanned = scan(offers, OFFER_KEY, LISTING_ORDER, {"_last_pane": previous(pane)})
     opened = F.least(pane - F.col("_last_pane"), F.lit(window.panes))
     return scanned.withColumn("new_windows", opened).drop("note_key", "_last_pane")
 
@@ -95,4 +96,5 @@ def _stream_window_openers(sightings: DataFrame, rules: Rules, keep: Column) ->
 def sighting_counts(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per offer and dedup window, the number `n` of sightings and the `last_seq` among them."""
     totals = windowed_totals(with_offer_key(sightings), OFFER_KEY, rules.dedup_window)
-    return totals.select(*OFFER_KEY, "window_start", "n", F.col("last.seq").alias("last_seq"))
+    last_seq = F.col("last.seq").alias("last_seq")
+    return totals.select("account_name", "item_id", "note_key", "window_start", "n", last_seq)

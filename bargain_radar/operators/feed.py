@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bargain_radar.functions import json_text
-from bargain_radar.functions.evaluation import let, once
+from bargain_radar.functions.evaluation import let, with_computed
 from bargain_radar.functions.times import utc_text
 from bargain_radar.schemas import FEED_ITEM, FEED_STASH, LISTING_RECORD, SNAPSHOT_ORDER
 
@@ -39,7 +39,7 @@ def parse_pages(pages: DataFrame, item_type: str = ITEM_FIELDS) -> DataFrame:
         "next_change_id": F.when(is_ok, cursor),
         "stashes": F.when(is_ok, stashes),
     }
-    return pages.withColumn("_page", once(page)).withColumns(added).drop("_page")
+    return with_computed(pages, "_page", page).withColumns(added).drop("_page")
 
 
 def _regular_page(text: Column, item_type: str) -> Column:

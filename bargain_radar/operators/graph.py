@@ -8,68 +8,79 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bargain_radar.operators.hot_keys import salted_join
-from bargain_radar.sources.scratch import materialize_counting
+from bargain_radar.operators.hot_keys import lookup_join
+from bargain_radar.sources.scratch import is_small, materialize_measuring
+
+
+def _jumps_per_pass(links: DataFrame) -> int:
+    """Joins with a small table need no shuffle, so a pass can afford several of them."""
+    return 7 if is_small(links) else 1
 
 
 def follow_to_end(links: DataFrame) -> DataFrame:
     """Follow (`node`, `target`) links until a node is reached whose target is null.
 
     Every target must be a node. Returns `node`, `end` and `hops`; the last two are null for nodes
-    that run into a cycle. Each pass doubles the distance that an unfinished node has covered.
+    that run into a cycle. Each pass at least doubles the distance that a node has covered.
     """
     is_end = F.col("target").isNull()
     state = links.select(
         "node",
-        F.coalesce("target", "node").alias("reached"),
-        F.when(is_end, 0).otherwise(1).cast("bigint").alias("hops"),
+        F.coalesce("target", "node").alias("end"),
+        (~is_end).cast("bigint").alias("hops"),
         is_end.alias("done"),
     )
+    done = F.col("done")
+    # A finished node looks itself up. Looking up its end would send a whole chain to one task.
+    asking = (
+        "node",
+        F.when(done, F.col("node")).otherwise(F.col("end")).alias("via"),
+        F.when(done, 0).otherwise(F.col("hops")).alias("covered"),
+    )
+    advanced = ("node", "end", (F.col("covered") + F.col("hops")).alias("hops"), "done")
     open_before = None
     while True:
-        state, still_open = materialize_counting(state, ~F.col("done"))
+        state, still_open = materialize_measuring(state, F.count_if(~done))
         # Distances to an end have no gaps, so a pass that finishes no node leaves only cycles.
         if still_open in (0, open_before):
             break
         open_before = still_open
-        onward = state.select(
-            F.col("node").alias("reached"), F.struct("reached", "hops", "done").alias("onward")
-        )
-        advanced = salted_join(state.where(~F.col("done")), onward, ["reached"], ["node"]).select(
-            "node", "onward.reached", (F.col("hops") + F.col("onward.hops")).alias("hops"), "onward.done"
-        )
-        state = state.where("done").unionByName(advanced)
-    done = F.col("done")
-    return state.select(
-        "node", F.when(done, F.col("reached")).alias("end"), F.when(done, F.col("hops")).alias("hops")
-    )
+        onward = state.withColumnRenamed("node", "via")
+        for _ in range(_jumps_per_pass(onward)):
+            state = lookup_join(state.select(*asking), onward, ["via"], ["node"]).select(*advanced)
+    if_done = (F.when(done, F.col(name)).alias(name) for name in ("end", "hops"))
+    return state.select("node", *if_done)
 
 
 def walk_from(links: DataFrame, start: str, max_steps: int) -> DataFrame:
     """The nodes on the walk from `start` along (`node`, `target`) links, with `step_no` from 1.
 
     Every target must be a node. The walk ends at a null target, before a node that it has seen, or
-    after `max_steps` nodes. Each pass doubles both the known walk and the stride of the links.
+    after `max_steps` nodes. Each pass at least doubles the known walk and the stride of the links.
     """
     is_start = F.col("node") == start
     state = links.select("node", "target", F.when(is_start, 1).cast("bigint").alias("step_no"))
-    step_no = F.col("step_no")
+    step_no, jump, target = F.col("step_no"), F.col("jump"), F.col("target")
+    extended = ("step_no", F.array_append("path", target).alias("path"), target.alias("node"))
     stride = 1
     while True:
-        state, seen = materialize_counting(state, step_no.isNotNull())
+        state, seen = materialize_measuring(state, F.count(step_no))
         if seen < stride or stride >= max_steps:
             return state.where(step_no <= max_steps).select("node", "step_no")
-        onward = state.select(F.col("node").alias("target"), F.col("target").alias("onward"))
-        arrivals = state.dropna().select(
-            F.col("target").alias("node"), (step_no + stride).alias("step_no")
-        )
+        onward, jumps = state.drop("step_no"), _jumps_per_pass(state)
+        paths = state.withColumn("path", F.array("node"))
+        for _ in range(jumps):
+            paths = lookup_join(paths.select(*extended), onward, ["node"], ["path"], "left")
         state = (
-            salted_join(state, onward, ["target"], ["node"], "left")
-            .unionByName(arrivals, allowMissingColumns=True)
+            paths.select("step_no", "target", F.posexplode("path").alias("jump", "node"))
+            .where((jump == 0) | (step_no.isNotNull() & F.col("node").isNotNull()))
             .groupBy("node")
-            .agg(F.max("onward").alias("target"), F.min("step_no").alias("step_no"))
+            .agg(
+                F.max(F.when(jump == 0, target)).alias("target"),
+                F.min(step_no + jump.cast("bigint") * stride).alias("step_no"),
+            )
         )
-        stride *= 2
+        stride *= jumps + 1
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -81,14 +92,14 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     hooks = []
     while True:
         downhill = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        edges, left = materialize_counting(downhill.where("a != b").distinct(), F.lit(True))
+        edges, left = materialize_measuring(downhill.where("a != b").distinct(), F.count("*"))
         if not left:
             break
         roots = _roots(edges.select(F.col("a").alias("node"), F.col("b").alias("target")))
         hooks.append(roots.select("node", F.nullif("label", "node").alias("target")))
         for side, other in ("ab", "ba"):
             labels = roots.select(F.col("node").alias(side), "label")
-            relabelled = salted_join(edges, labels, [side], [other])
+            relabelled = lookup_join(edges, labels, [side], [other])
             edges = relabelled.select(F.col("label").alias(side), other)
     if not hooks:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))

@@ -7,13 +7,15 @@ and where to cut them. The sample only decides how evenly the work is spread, ne
 The functions here read their input more than once, so pass costly rows through `reusable` first.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bargain_radar.sources.scratch import is_small, materialize
+from bargain_radar.functions.evaluation import with_computed
+from bargain_radar.sources.scratch import is_small, materialize_measuring
 
 SLICE = "_slice"
 
@@ -35,10 +37,12 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Per hot key, its `_hash` and the rising positions `_cuts`; None if no key is hot."""
+def _cut_points(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame | None, int]:
+    """Per hot key its `_hash` and the rising positions `_cuts`, and the most cuts that any has."""
     if is_small(rows):
-        return None
+        return None, 0
     slice_rows = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
     cut_budget = min(_SLICES_PER_TASK * shuffle_width(rows), MAX_CUTS)
     sample = (
@@ -49,7 +53,7 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     try:
         thinning = min(1.0, _SAMPLES_PER_SLICE * cut_budget / max(sample.count(), 1))
         number = F.row_number().over(Window.partitionBy("_hash").orderBy("position"))
-        cuts = materialize(
+        cuts = (
             sample.sample(thinning, seed=2)
             .withColumn("number", number)
             .where(F.col("number") % min(_SAMPLES_PER_SLICE, slice_rows) == 0)
@@ -57,9 +61,9 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
             .groupBy("_hash")
             .agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
         )
+        return materialize_measuring(cuts, F.zeroifnull(F.max(F.size("_cuts"))))
     finally:
         sample.unpersist()
-    return None if cuts.isEmpty() else cuts
 
 
 def _with_hot_key_columns(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
@@ -73,10 +77,9 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     `SLICE` is null for all other keys. Cuts can fall between rows of the same instant, so a burst
     is split like anything else. Returns None if no key is hot.
     """
-    cuts = _cut_points(rows, keys, order)
-    if cuts is None:
+    cuts, most_cuts = _cut_points(rows, keys, order)
+    if not most_cuts:
         return None
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     rows = _with_hot_key_columns(rows, keys, cuts)
     rows = rows.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
     # A binary search for the number of cuts before the row, one bit of it per step.
@@ -84,7 +87,8 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         guess = F.col(SLICE) + (1 << bit)
         is_beyond = F.get("_cuts", guess - 1) < F.struct(*order)
         rows = rows.withColumn(SLICE, F.when(is_beyond, guess).otherwise(F.col(SLICE)))
-    return rows.drop("_cuts")
+    # A filter that was pushed through these steps would triple in size at each of them.
+    return with_computed(rows.drop("_cuts"), SLICE, F.col(SLICE))
 
 
 def slice_evenly(rows: DataFrame, column: str, parts: int) -> DataFrame:
@@ -92,10 +96,23 @@ def slice_evenly(rows: DataFrame, column: str, parts: int) -> DataFrame:
     parts = min(parts, MAX_CUTS)
     shares = [part / parts for part in range(1, parts)] or [0.0]
     cuts = sorted(set(rows.approxQuantile(column, shares, 0.05 / parts))) or [0.0]
-    ranges = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol=column, outputCol=SLICE)
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol=SLICE)
     return ranges.transform(rows).withColumn(SLICE, F.col(SLICE).cast("int"))
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join to a table with one row per key: by broadcast if it is small, else by `salted_join`."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, row_id, how)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -103,18 +120,18 @@ def salted_join(
     row_id: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left equi-join in which no task gets all rows of a hot key.
+    """An inner or left equi-join in which no task gets all `rows` of a hot key.
 
     The rows of a hot key are dealt out by a hash of `row_id`, and its lookup rows are copied to
-    every share. Whether to broadcast a small side is left to Spark, which checks its size.
+    every share.
     """
-    cuts = None if is_small(lookup) else _cut_points(rows, keys, row_id)
-    if cuts is None:
+    cuts, most_cuts = _cut_points(rows, keys, row_id)
+    if not most_cuts:
         return rows.join(lookup, list(keys), how)
     hot = cuts.select("_hash", (F.size("_cuts") + 1).alias("_shares"))
     shares = F.coalesce("_shares", F.lit(1))
-    dealt = _with_hot_key_columns(rows, keys, hot).withColumn("_salt", F.pmod(F.xxhash64(*row_id), shares))
-    copied = _with_hot_key_columns(lookup, keys, hot).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), shares - 1))
-    )
+    own_share = F.pmod(F.xxhash64(*row_id), shares)
+    every_share = F.explode(F.sequence(F.lit(0), shares - 1))
+    dealt = _with_hot_key_columns(rows, keys, hot).withColumn("_salt", own_share)
+    copied = _with_hot_key_columns(lookup, keys, hot).withColumn("_salt", every_share)
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt", "_shares")

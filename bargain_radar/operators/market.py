@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bargain_radar.functions import prices
-from bargain_radar.functions.evaluation import once
+from bargain_radar.functions.evaluation import with_computed
 from bargain_radar.functions.names import clean_name
 from bargain_radar.operators.dedup import new_offers
 from bargain_radar.operators.validation import valid_listings
@@ -23,26 +23,24 @@ def with_price(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     A note that gives no price gets a negative one; a null note gets nulls.
     """
+    lowered = F.lower("note")
     reading = F.struct(
         prices.note_amount("note").alias("amount"),
-        prices.note_currency("note", rules.currencies).alias("currency"),
-        prices.is_buyout("note").alias("is_buyout"),
+        prices.note_currency(lowered, rules.currencies).alias("currency"),
+        prices.is_buyout(lowered).alias("is_buyout"),
     )
-    amount, currency = F.col("_note.amount"), F.col("_note.currency")
-    converted = prices.in_chaos(amount, currency, rules.currencies)
+    converted = prices.in_chaos(F.col("_note.amount"), F.col("_note.currency"), rules.currencies)
     is_buyout = F.col("_note.is_buyout")
     price = F.when(~is_buyout, prices.NO_BUYOUT).when(
         is_buyout, F.coalesce(converted, F.lit(prices.UNKNOWN_CURRENCY))
     )
-    return (
-        listings.withColumn("_note", once(reading))
-        .withColumns({"amount": amount, "currency": currency, "price": price})
-        .drop("_note")
+    return with_computed(listings, "_note", reading).select(
+        *listings.columns, "_note.amount", "_note.currency", price.alias("price")
     )
 
 
 def names_known_currency(rules: Rules = DEFAULT_RULES) -> Column:
-    return prices.note_currency("note", rules.currencies).isNotNull()
+    return prices.note_currency(F.lower("note"), rules.currencies).isNotNull()
 
 
 def in_league(rules: Rules = DEFAULT_RULES) -> Column:
@@ -67,4 +65,5 @@ def market_listings(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def priced_listings(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The market listings whose price is finite and not negative."""
-    return market_listings(listings.where(prices.is_buyout("note")), rules).where("is_priced")
+    buyouts = listings.where(prices.is_buyout(F.lower("note")))
+    return market_listings(buyouts, rules).where("is_priced")

@@ -100,8 +100,9 @@ def scan(
     sliced = slice_hot_keys(rows, keys, order)
     if sliced is not None:
         return _scan_slices(sliced, keys, order, passes)
+    window = Window.partitionBy(*keys).orderBy(*order)
     for folds in passes:
-        rows = _fold_over(_with_values(rows, folds), Window.partitionBy(*keys).orderBy(*order), folds)
+        rows = _fold_over(_with_values(rows, folds), window, folds)
     return rows
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bargain_radar import schemas
 from bargain_radar.functions import json_text
-from bargain_radar.functions.evaluation import once
+from bargain_radar.functions.evaluation import with_computed
 from bargain_radar.operators.validation import (
     REQUIRED_LISTING_COLUMNS,
     accepted,
@@ -30,7 +30,7 @@ def decode_records(
     parsed = json_text.parse_object(F.col("msg_value"), json_text.text_fields(layout))
     reason = F.when(F.col("_parsed").isNull(), "malformed").otherwise(first_missing(required))
     return (
-        records.withColumn("_parsed", once(parsed))
+        with_computed(records, "_parsed", parsed)
         .select("*", *json_text.typed_columns(F.col("_parsed"), layout))
         .withColumn("reject_reason", reason)
         .drop("_parsed")

@@ -1,9 +1,8 @@
 """Counts and price statistics as they stood at the moment each listing appeared.
 
-What a listing sees in a window is merged from three parts: its own pane so far, the earlier panes
-of its slice, and whatever came before the slice. The last part comes from pane summaries, either
-of a hot key's earlier slices or of a stream's earlier batches. Listings are shuffled once, and are
-not copied for each of their windows.
+What a listing sees in a window is merged from parts: its own pane so far, the earlier panes of its
+slice, and pane summaries of what came before, in a hot key's other slices or in a stream's earlier
+batches. Listings are shuffled once, and are not copied for each of their windows.
 """
 
 from collections.abc import Sequence
@@ -11,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bargain_radar.functions.moments import Moments
+from bargain_radar.functions.evaluation import with_computed
+from bargain_radar.functions.moments import Moments, merge_all
 from bargain_radar.functions.names import purchase_message
 from bargain_radar.functions.prices import low_price_threshold
 from bargain_radar.functions.times import oldest_window_start, pane_number, pane_start
@@ -20,8 +20,6 @@ from bargain_radar.rules import DEFAULT_RULES, Rules, SlidingWindow
 from bargain_radar.schemas import LISTING_ORDER
 from bargain_radar.sources.scratch import reusable
 
-_BEFORE_ALL_SLICES = -1
-
 
 def running_type_counts(
     market: DataFrame, rules: Rules = DEFAULT_RULES, history: DataFrame | None = None
@@ -93,12 +91,34 @@ def running_values_all_windows(market: DataFrame, rules: Rules = DEFAULT_RULES)
 
 
 def pane_summaries(
-    rows: DataFrame, keys: Sequence[str], value: str | None, window: SlidingWindow
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str | None,
+    window: SlidingWindow,
+    history: DataFrame | None = None,
 ) -> DataFrame:
-    """The packed `moments` of a column per key and `pane`. Without a column, rows are counted."""
-    moments = Moments.of(value) if value else Moments(F.count("*"), F.lit(0.0), F.lit(0.0))
-    pane = pane_number("ts", window).alias("pane")
-    return rows.groupBy(*keys, pane).agg(moments.pack().alias("moments"))
+    """The packed `moments` of a column per key and `pane`, added to those in `history`.
+
+    Without a column, rows are only counted.
+    """
+    return _summarize(_timeline(rows, window, history), keys, value)
+
+
+def _timeline(rows: DataFrame, window: SlidingWindow, history: DataFrame | None) -> DataFrame:
+    """The rows with their `pane`, and each earlier summary as a row at the start of its pane."""
+    rows = rows.withColumn("pane", pane_number("ts", window))
+    if history is None:
+        return rows
+    summaries = history.withColumn("ts", pane_start(F.col("pane"), window))
+    return rows.unionByName(summaries, allowMissingColumns=True)
+
+
+def _summarize(timeline: DataFrame, keys: Sequence[str], value: str | None) -> DataFrame:
+    moments = Moments.of(value) if value else Moments(F.count("seq"), F.lit(0.0), F.lit(0.0))
+    if "moments" in timeline.columns:
+        earlier = Moments(*(F.max(f"moments.{field}") for field in Moments._fields))
+        moments = earlier.merge(moments)
+    return timeline.groupBy(*keys, "pane").agg(moments.pack().alias("moments"))
 
 
 def _with_moments(
@@ -110,43 +130,39 @@ def _with_moments(
     history: DataFrame | None = None,
 ) -> DataFrame:
     """Add the array `_moments`: per age, those of the window that began so many panes earlier."""
-    columns = rows.columns
-    sliced = slice_hot_keys(rows, keys, LISTING_ORDER)
-    rows = rows.withColumn(SLICE, F.lit(None).cast("int")) if sliced is None else sliced
-    if history is not None:
-        rows = rows.withColumn(SLICE, F.coalesce(SLICE, F.lit(0)))
-
-    slice_key = [*keys, SLICE]
+    timeline = _timeline(rows, window, history)
+    sliced = slice_hot_keys(timeline, keys, LISTING_ORDER)
+    group = list(keys) if sliced is None else [*keys, SLICE]
+    panes = Window.partitionBy(*group).orderBy("pane")
     pane_so_far = (
-        Window.partitionBy(*slice_key, "pane")
+        Window.partitionBy(*group, "pane")
         .orderBy(*LISTING_ORDER)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    panes = Window.partitionBy(*slice_key).orderBy("pane")
-    result = rows.withColumn("pane", pane_number("ts", window)).repartition(*slice_key)
+    result = (timeline if sliced is None else sliced).repartition(*group)
     result = _with_frame_moments(result, value, {"_own": pane_so_far})
     result = _with_frame_moments(
         result, value, {f"_panes_{age}": panes.rangeBetween(-age, -1) for age in ages if age}
     )
-
-    if sliced is not None or history is not None:
-        summaries = pane_summaries(rows.where(F.col(SLICE).isNotNull()), slice_key, value, window)
-        if history is None:
-            # Only the first panes of a slice reach back beyond it, and slices are bounded.
-            carried = F.broadcast(_carried_moments(summaries, keys, window, ages))
-        else:
-            summaries = summaries.unionByName(history.withColumn(SLICE, F.lit(_BEFORE_ALL_SLICES)))
-            carried = _carried_moments(summaries, keys, window, ages)
-        result = result.join(carried, [*slice_key, "pane"], "left")
+    if history is not None:
+        for age in ages:
+            in_reach = F.collect_list("moments").over(panes.rangeBetween(-age, 0))
+            result = result.withColumn(f"_history_{age}", merge_all(in_reach))
+        result = result.where(F.col("moments").isNull())
+    if sliced is not None:
+        summaries = _summarize(sliced.where(F.col(SLICE).isNotNull()), group, value)
+        # Only the first panes of a slice reach back beyond it, and slices are bounded in number.
+        carried = F.broadcast(_carried_moments(summaries, keys, window, ages))
+        result = result.join(carried, [*group, "pane"], "left")
 
     merged = []
     for age in ages:
         moments = Moments.unpack(F.col("_own"))
-        for part in (f"_panes_{age}", f"_carried_{age}"):
+        for part in (f"_panes_{age}", f"_history_{age}", f"_carried_{age}"):
             if part in result.columns:
                 moments = Moments.unpack(F.col(part)).merge(moments)
         merged.append(moments.pack())
-    return result.select(*columns, F.array(*merged).alias("_moments"))
+    return with_computed(result, "_moments", F.array(*merged)).select(*rows.columns, "_moments")
 
 
 def _with_frame_moments(
@@ -155,7 +171,7 @@ def _with_frame_moments(
     """Add one column of packed moments per window frame."""
     if value is None:
         zero = F.lit(0.0)
-        counts = {name: F.count("*").over(frame) for name, frame in frames.items()}
+        counts = {name: F.count("seq").over(frame) for name, frame in frames.items()}
         return rows.withColumns({name: Moments(n, zero, zero).pack() for name, n in counts.items()})
     aggregates = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "any": F.max}
     raw, packed = {}, {}

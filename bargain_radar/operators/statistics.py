@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bargain_radar.functions.moments import Moments, merge_group
+from bargain_radar.functions.moments import Moments, merge_all
 from bargain_radar.functions.prices import low_price_threshold
 from bargain_radar.functions.times import (
     oldest_window_start,
@@ -97,7 +97,7 @@ def latest_price_stats(priced: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         .withColumn("age", last_pane - F.col("pane"))
         .where(F.col("age") < window.panes)
         .groupBy("clean_name")
-        .agg(merge_group("moments").alias("moments"), F.max("last").alias("last"))
+        .agg(merge_all(F.collect_list("moments")).alias("moments"), F.max("last").alias("last"))
         .select(
             "clean_name",
             "last.seq",

@@ -1,21 +1,24 @@
 """Matching item names against all subscribers' patterns at once.
 
-Trying every pattern on every name would be a cross join. Instead each pattern is filed under a
-few characters that any match must contain, names are joined to patterns on those, and only the
-resulting candidates are given to the regular expression.
+Trying every pattern on every name would be a cross join. Instead each pattern is filed under the
+first characters, the gram, of a literal text that any match must contain. Names are joined to
+patterns on their grams, and only those that hold the whole literal meet the regular expression.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bargain_radar.functions import patterns
-from bargain_radar.functions.evaluation import once
 from bargain_radar.operators.hot_keys import salted_join
-from bargain_radar.sources.scratch import materialize, reusable
+from bargain_radar.sources.scratch import materialize, materialize_measuring, reusable
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
-_ENTRY_COLUMNS = ("_gram", "_earlier_grams", "_regex")
+# Shorter literals are filed under the empty gram, which every name has at position 0.
+_GRAM_LENGTH = 4
+
+_ENTRY_COLUMNS = ("_gram", "_literal", "_earlier_literals", "_regex")
+_SUBSCRIBER_COLUMNS = ("sub_id", "opened_at")
 
 
 def with_status(subscriptions: DataFrame) -> DataFrame:
@@ -30,52 +33,61 @@ class SubscriptionIndex:
         self, subscriptions: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
     ) -> None:
         pattern = F.col("name_pattern")
-        grams = F.when(F.col("status") == "ok", patterns.required_grams(pattern))
-        entry_bytes = 128 + 2 * F.octet_length("_regex") + 32 * F.size("_earlier_grams")
-        size = Observation()
-        self._rows = materialize(
+        literals = F.when(F.col("status") == "ok", patterns.required_literals(pattern))
+        entries = (
             with_status(subscriptions)
-            .withColumns({"_regex": patterns.search_regex(pattern), "_grams": grams})
-            .select("*", F.posexplode_outer("_grams").alias("_place", "_gram"))
-            .withColumn("_earlier_grams", F.slice("_grams", 1, F.col("_place")))
-            .drop("_grams", "_place")
-            .observe(size, F.coalesce(F.sum(entry_bytes), F.lit(0)).alias("bytes"))
+            .withColumns({"_regex": patterns.search_regex(pattern), "literals": literals})
+            .select("*", F.posexplode_outer("literals").alias("place", "_literal"))
+            .withColumn("_gram", F.regexp_extract("_literal", f"(?s).{{{_GRAM_LENGTH}}}", 0))
+            .withColumn("_earlier_literals", F.array_join(F.slice("literals", 1, "place"), "|"))
+            .drop("literals", "place")
         )
-        self._fits_broadcast = size.get["bytes"] <= max_broadcast_bytes
+        entry_bytes = 128 + F.octet_length(F.concat(*_ENTRY_COLUMNS))
+        self._entries, size = materialize_measuring(entries, F.zeroifnull(F.sum(entry_bytes)))
+        self._fits_broadcast = size <= max_broadcast_bytes
 
     @property
     def rejected(self) -> DataFrame:
         """The subscriptions that are left out, with their `status`."""
-        return self._rows.where(F.col("status") != "ok").drop(*_ENTRY_COLUMNS)
+        return self._entries.where(F.col("status") != "ok").drop(*_ENTRY_COLUMNS)
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every subscription that is found in its `clean_name`.
 
         Adds `sub_id` and `opened_at`.
         """
-        entries = self._rows.where(F.col("status") == "ok")
-        subscriber = ("sub_id", "opened_at")
+        entries = self._entries.where(F.col("status") == "ok")
         if self._fits_broadcast:
-            small_index = F.broadcast(entries.select(*subscriber, *_ENTRY_COLUMNS))
+            small_index = F.broadcast(entries.select(*_SUBSCRIBER_COLUMNS, *_ENTRY_COLUMNS))
             return _confirmed(_with_grams(rows).join(small_index, "_gram"))
 
         # Too many for every task to hold: match each distinct name and pattern once, in a shuffle.
         rows = reusable(rows)
         names = _with_grams(reusable(rows.select("clean_name").distinct()))
-        index = entries.select("name_pattern", *_ENTRY_COLUMNS).distinct()
+        index = entries.select("name_pattern", *_ENTRY_COLUMNS).distinct().hint("shuffle_merge")
         pairs = materialize(_confirmed(salted_join(names, index, ["_gram"], ["clean_name"])))
-        subscribers = entries.where(F.size("_earlier_grams") == 0).select("name_pattern", *subscriber)
+        first_entries = entries.where(F.col("_earlier_literals") == "")
+        subscribers = first_entries.select("name_pattern", *_SUBSCRIBER_COLUMNS)
         wanted = salted_join(pairs, subscribers, ["name_pattern"], ["clean_name"])
-        return salted_join(rows, wanted.drop("name_pattern"), ["clean_name"], rows.columns)
+        wanted = wanted.drop("name_pattern").hint("shuffle_merge")
+        return salted_join(rows, wanted, ["clean_name"], rows.columns)
 
 
 def _with_grams(rows: DataFrame) -> DataFrame:
-    grams = once(patterns.name_grams(F.col("clean_name")))
-    return rows.withColumn("_grams", grams).withColumn("_gram", F.explode("_grams"))
+    position = F.col("_position")
+    gram = F.when(position == 0, "").otherwise(F.substring("_folded", position, _GRAM_LENGTH))
+    return (
+        rows.withColumn("_folded", patterns.fold_case(F.col("clean_name")))
+        .withColumn("_position", F.explode(F.sequence(F.lit(0), F.length("_folded"))))
+        .withColumn("_gram", gram)
+    )
 
 
 def _confirmed(candidates: DataFrame) -> DataFrame:
-    """Keep true matches, once each: under the first of the pattern's grams that the name holds."""
-    is_first_gram = ~F.arrays_overlap("_grams", "_earlier_grams")
-    matches = candidates.where(is_first_gram & F.regexp_like("clean_name", "_regex"))
-    return matches.drop("_grams", *_ENTRY_COLUMNS)
+    """Keep true matches, once each: where the name first holds the first literal that it holds."""
+    position, found_at = F.col("_position"), F.instr("_folded", F.col("_literal"))
+    holds_literal = F.when(position == 0, found_at > 0).otherwise(found_at == position)
+    earlier = F.col("_earlier_literals")
+    holds_no_earlier = (earlier == "") | ~F.regexp_like("_folded", earlier)
+    is_match = holds_literal & holds_no_earlier & F.regexp_like("clean_name", "_regex")
+    return candidates.where(is_match).drop("_folded", "_position", *_ENTRY_COLUMNS)

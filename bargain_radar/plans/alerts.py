@@ -9,7 +9,12 @@ from bargain_radar.jobs import backfill
 from bargain_radar.operators import alerts
 from bargain_radar.operators.market import priced_listings
 from bargain_radar.operators.subscriptions import SubscriptionIndex, with_status
-from bargain_radar.plans.listings import read_listings, read_priced, read_running_stats
+from bargain_radar.plans.shared import (
+    read_listings,
+    read_priced,
+    read_running_stats,
+    read_subscriptions,
+)
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.sources.inputs import read_table, spread
 from bargain_radar.sources.scratch import reusable, scratch_folder
@@ -17,10 +22,6 @@ from bargain_radar.sources.scratch import reusable, scratch_folder
 _JUDGED = ("clean_name", "price", "n", "avg_price", "std_price")
 
 
-def read_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "subscriptions")
-
-
 def validate_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each subscriber's pattern can be used."""
     return with_status(read_subscriptions(spark, folder)).select("sub_id", "name_pattern", "status")
@@ -39,15 +40,15 @@ def stored_item_deals(spark: SparkSession, folder: str) -> DataFrame:
     deals = alerts.current_deals(
         read_table(spark, folder, "stored_items"), read_table(spark, folder, "stored_stats")
     )
-    return deals.select(
-        "item_id", "clean_name", "account_name", "price", "avg_price", "std_price", "below_threshold"
-    )
+    about = ("item_id", "clean_name", "account_name", "price")
+    return deals.select(*about, "avg_price", "std_price", "below_threshold")
 
 
 def bargain_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The listings that were cheap for their name when they appeared."""
     judged = read_running_stats(spark, folder, "item_id", "account_name")
-    return judged.where(alerts.is_bargain()).select("seq", "ts", "item_id", "account_name", *_JUDGED)
+    bargains = judged.where(alerts.is_bargain())
+    return bargains.select("seq", "ts", "item_id", "account_name", *_JUDGED)
 
 
 def league_bargains(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,4 +90,5 @@ def alert_timing_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def resold_bargains(spark: SparkSession, folder: str) -> DataFrame:
     """The bargains that another seller later offered again, and at what price."""
-    return alert_studies.resold_bargains(read_running_stats(spark, folder, "item_id", "account_name"))
+    judged = read_running_stats(spark, folder, "item_id", "account_name")
+    return alert_studies.resold_bargains(judged)

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bargain_radar.jobs import archive
 from bargain_radar.operators import changes, cursors, feed
-from bargain_radar.sources.inputs import read_table, spread
+from bargain_radar.plans.shared import read_pages
+from bargain_radar.sources.inputs import spread
 from bargain_radar.sources.scratch import scratch_folder
 
 _log = logging.getLogger(__name__)
 
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "feed_pages")
-
-
 def _read_parsed(spark: SparkSession, folder: str) -> DataFrame:
     return feed.parse_pages(spread(read_pages(spark, folder)))
 

@@ -7,32 +7,15 @@ from bargain_radar.functions.names import purchase_message
 from bargain_radar.jobs import backfill
 from bargain_radar.jobs.daily_prices import DailyPrices
 from bargain_radar.operators import dedup, market, running, statistics
-from bargain_radar.operators.validation import valid_listings
-from bargain_radar.sources.inputs import read_table
-from bargain_radar.sources.scratch import reusable, scratch_folder
-
-MARKET_RESULT = (
-    *("seq", "ts", "item_id", "account_name", "league", "type_line", "note"),
-    *("clean_name", "currency", "price", "is_priced"),
+from bargain_radar.plans.shared import (
+    MARKET_RESULT,
+    PER_WINDOW_RESULT,
+    read_listings,
+    read_priced,
+    read_running_stats,
+    read_sightings,
 )
-PER_WINDOW_RESULT = ("seq", "window_start", "ts", "account_name", "item_id", "note")
-
-
-def read_listings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "listings")
-
-
-def read_sightings(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_listings(read_listings(spark, folder))
-
-
-def read_priced(spark: SparkSession, folder: str) -> DataFrame:
-    return market.priced_listings(read_listings(spark, folder))
-
-
-def read_running_stats(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    priced = read_priced(spark, folder).select("seq", "ts", "clean_name", "price", *columns)
-    return running.running_price_stats(reusable(priced))
+from bargain_radar.sources.scratch import reusable, scratch_folder
 
 
 def clean_item_names(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bargain_radar.analytics import items, prices, quality, sellers, sketches
-from bargain_radar.plans.listings import read_listings, read_priced, read_sightings
+from bargain_radar.plans.shared import read_listings, read_priced, read_sightings
 from bargain_radar.sources.inputs import read_table
 
 

@@ -5,7 +5,8 @@ WITH known AS (
     FROM item_change_feed c JOIN known s USING (clean_name)
     WHERE price > 0 AND price < 999 AND (s.ts IS NULL OR s.ts <= c.ts)
     QUALIFY row_number() OVER (
-        PARTITION BY item_id, c.ts ORDER BY s.ts DESC NULLS LAST, msg_partition DESC, msg_offset DESC
+        PARTITION BY item_id, c.ts
+        ORDER BY s.ts DESC NULLS LAST, msg_partition DESC, msg_offset DESC
     ) = 1
 )
 SELECT sub_id, judged.*

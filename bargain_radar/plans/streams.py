@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from bargain_radar import schemas
 from bargain_radar.operators.alerts import ALERT_COLUMNS
 from bargain_radar.operators.feed import place_in_feed
-from bargain_radar.plans.alerts import read_subscriptions
-from bargain_radar.plans.feed import read_pages
-from bargain_radar.plans.listings import MARKET_RESULT, PER_WINDOW_RESULT, read_listings
+from bargain_radar.plans.shared import (
+    MARKET_RESULT,
+    PER_WINDOW_RESULT,
+    read_listings,
+    read_pages,
+    read_subscriptions,
+)
 from bargain_radar.sources.inputs import read_table
 from bargain_radar.sources.scratch import scratch_folder
 from bargain_radar.sources.tables import AppendTable, item_table, lookup_table
@@ -79,8 +83,9 @@ def stream_deal_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """All alerts that are sent as the listings arrive."""
     listings = _replay_listings(spark, folder)
     sent = alerts.alert_table(spark, scratch_folder(spark, "alerts"))
+    subscriptions = read_subscriptions(spark, folder)
     with replayed_job(listings) as job:
-        alerts.alert_on_listings(job, listings.stream, read_subscriptions(spark, folder), sent)
+        alerts.alert_on_listings(job, listings.stream, subscriptions, sent)
     return sent.read()
 
 
@@ -88,8 +93,9 @@ def stream_recent_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every subscriber's ten newest alerts after the last listing has arrived."""
     listings = _replay_listings(spark, folder)
     pages = alerts.page_table(spark, scratch_folder(spark, "pages"))
+    subscriptions = read_subscriptions(spark, folder)
     with replayed_job(listings) as job:
-        alerts.maintain_recent_alerts(job, listings.stream, read_subscriptions(spark, folder), pages)
+        alerts.maintain_recent_alerts(job, listings.stream, subscriptions, pages)
     return pages.read()
 
 
@@ -98,8 +104,9 @@ def stream_wall_clock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     source = Replay(read_table(spark, folder, "listing_records"))
     lookup = lookup_table(spark, scratch_folder(spark, "lookup"))
     sent = alerts.alert_table(spark, scratch_folder(spark, "alerts"), schemas.RECORD_SEQ)
+    subscriptions = read_subscriptions(spark, folder)
     with replayed_job(source) as job:
-        alerts.alert_on_arrival(job, source.stream, read_subscriptions(spark, folder), lookup, sent)
+        alerts.alert_on_arrival(job, source.stream, subscriptions, lookup, sent)
     return sent.read().select("sub_id", "seq.*", *_ALERT_VALUES)
 
 
@@ -109,8 +116,9 @@ def feed_to_alerts(spark: SparkSession, folder: str) -> DataFrame:
     items = item_table(spark, scratch_folder(spark, "items"))
     lookup = lookup_table(spark, scratch_folder(spark, "lookup"))
     sent = alerts.alert_table(spark, scratch_folder(spark, "alerts"), schemas.RECORD_SEQ)
+    subscriptions = read_subscriptions(spark, folder)
     with replayed_job(pages) as job:
-        alerts.alert_on_feed(job, pages.stream, read_subscriptions(spark, folder), items, lookup, sent)
+        alerts.alert_on_feed(job, pages.stream, subscriptions, items, lookup, sent)
     place = place_in_feed(F.col("seq.msg_partition"), F.col("seq.msg_offset"))
     return sent.read().select("sub_id", *place, *_ALERT_VALUES)
 

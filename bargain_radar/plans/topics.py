@@ -9,21 +9,12 @@ from pyspark.sql import functions as F
 from bargain_radar import schemas
 from bargain_radar.functions.json_text import field_count
 from bargain_radar.jobs import backfill
-from bargain_radar.operators import changes, feed, records
+from bargain_radar.operators import feed, records
 from bargain_radar.operators.records import RECORD_ID
-from bargain_radar.operators.validation import accepted
-from bargain_radar.plans.alerts import read_subscriptions
-from bargain_radar.plans.feed import read_pages
-from bargain_radar.plans.listings import read_listings
+from bargain_radar.plans.shared import read_listings, read_pages, read_subscriptions
 from bargain_radar.sources.inputs import read_table, spread
 from bargain_radar.sources.scratch import scratch_folder
-from bargain_radar.sources.tables import (
-    AppendTable,
-    UpsertTable,
-    item_table,
-    lookup_table,
-    write_snapshots,
-)
+from bargain_radar.sources.tables import UpsertTable, item_table, lookup_table
 from bargain_radar.sources.topics import FolderTopic
 from bargain_radar.streaming import analysis, ingest, loaders, serving
 from bargain_radar.streaming.replay import Replay, replayed_job
@@ -55,7 +46,7 @@ def _copy_of_stored_stats(spark: SparkSession, folder: str) -> UpsertTable:
 
 
 def _with_origin(table: UpsertTable, stored: DataFrame) -> DataFrame:
-    """The table's rows, each `kept` from the stored table, or `replaced` or `inserted` by a record."""
+    """The table's rows, each `kept` as stored, or `replaced` or `inserted` by a record."""
     was_stored = stored.select(*table.keys, F.lit(True).alias("was_stored"))
     origin = F.when(F.col("ts").isNull(), "kept").when(F.col("was_stored"), "replaced")
     rows = table.read().join(was_stored, table.keys, "left")
@@ -136,10 +127,11 @@ def load_stats_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The changes that the enriched topic makes to the item table, collapsed per second."""
-    writes = accepted(records.decode_items(spread(read_table(spark, folder, "enriched_records"))))
-    stored = read_table(spark, folder, "stored_items")
-    feed_rows = changes.item_changes(changes.squash_per_second(writes), stored)
-    written = write_snapshots(scratch_folder(spark, "changes"), changes=feed_rows)
+    written = backfill.derive_change_feed(
+        spread(read_table(spark, folder, "enriched_records")),
+        read_table(spark, folder, "stored_items"),
+        scratch_folder(spark, "changes"),
+    )
     return written["changes"].select(
         *("item_id", "ts", "change_kind", "new_item.clean_name"),
         *_before_and_after("price", "note", "type_count"),
@@ -175,9 +167,9 @@ def serve_subscription_alerts(spark: SparkSession, folder: str) -> DataFrame:
     stats = _replay_topic(spark, folder, "stats_records")
     tables = _copy_of_stored_items(spark, folder), _copy_of_stored_stats(spark, folder)
     sent = FolderTopic(spark, scratch_folder(spark, "alerts"), serving.ALERT_RECORDS)
+    inputs = enriched.stream, stats.stream, read_subscriptions(spark, folder)
     with replayed_job(enriched, stats) as job:
-        subscriptions = read_subscriptions(spark, folder)
-        serving.serve_subscriptions(job, enriched.stream, stats.stream, subscriptions, *tables, sent)
+        serving.serve_subscriptions(job, *inputs, *tables, sent)
     return sent.read().select(
         *("sub_id", "item_id", "ts", "clean_name", "price", "avg_price", "std_price"),
         F.col("msg_value").alias("payload"),

@@ -9,11 +9,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a call site for every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the cluster."""
     builder = SparkSession.builder.appName("bargain-radar")
-    return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

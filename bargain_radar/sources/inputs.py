@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bargain_radar import schemas
+from bargain_radar.sources.scratch import input_bytes
+
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 TABLE_SCHEMAS = {
     "listings": schemas.LISTINGS,
@@ -47,6 +50,6 @@ def read_page_files(spark: SparkSession, path: str, streaming: bool = False) ->
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan of few files out to all cores before heavy parsing. Wide scans stay as they are."""
+    """Deal a scan out to all cores before heavy parsing, if it is too small to split that far."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows

@@ -9,9 +9,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from bargain_radar.sources.folders import Folder
 
@@ -57,10 +57,10 @@ def scratch_scope() -> Iterator[None]:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the files and cached tables that `rows` is computed from; huge if unknown."""
-    leaves = rows.select("*")._jdf.queryExecution().withCachedData().collectLeaves()
-    sizes = (leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    return sum(int(str(size)) for size in sizes)
+    """The size of the tables that `rows` is computed from; huge where Spark does not know it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(str(table.stats().sizeInBytes())) for table in tables.values())
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -77,11 +77,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """`materialize`, and from the same pass the number of rows that meet a condition."""
-    counted = Observation()
-    table = materialize(rows.observe(counted, F.count_if(condition).alias("rows")))
-    return table, counted.get["rows"]
+def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, and from the same pass the value of an aggregate over all rows."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, aggregate.alias("value")))
+    return table, observation.get["value"]
 
 
 def reusable(rows: DataFrame) -> DataFrame:

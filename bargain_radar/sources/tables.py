@@ -17,11 +17,14 @@ from bargain_radar.session import in_parallel
 from bargain_radar.sources.folders import Folder
 from bargain_radar.sources.inputs import stream_folder
 
+# Without a declared schema, a table takes that of its files and cannot be read while it is empty.
+Schema = StructType | str | None
+
 
 class _Table:
     """A folder with one subfolder per finished write."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: Schema = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
@@ -44,9 +47,11 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a batch of this name has been added before."""
-        name = f"batch={batch}"
-        if not (self.folder / name).exists():
-            self._write(rows, name)
+        if not self.has_batch(batch):
+            self._write(rows, f"batch={batch}")
+
+    def has_batch(self, batch: str) -> bool:
+        return (self.folder / f"batch={batch}").exists()
 
     def read(self) -> DataFrame:
         return self._read([self.folder.path] if self.folder.exists() else [])
@@ -59,7 +64,7 @@ class AppendTable(_Table):
 class _VersionedTable(_Table):
     """A table whose writes are numbered, and in which later writes can supersede earlier ones."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: Schema = None) -> None:
         super().__init__(spark, path, schema)
         self._written_here: list[str] = []
 
@@ -100,8 +105,12 @@ class SnapshotTable(_VersionedTable):
         versions = self._versions()
         return versions[-1].split("-", 1)[1] if versions else None
 
-    def read(self) -> DataFrame:
-        return self._read_versions(self._versions()[-1:])
+    def read(self, before: str | None = None) -> DataFrame:
+        """The present content, or the one that it replaced if it came from the batch `before`."""
+        versions = self._versions()
+        if versions and versions[-1].split("-", 1)[1] == before:
+            versions.pop()
+        return self._read_versions(versions[-1:])
 
 
 class UpsertTable(_VersionedTable):
@@ -118,7 +127,7 @@ class UpsertTable(_VersionedTable):
         path: str,
         keys: Sequence[str],
         order: Sequence[str],
-        schema: StructType | str | None = None,
+        schema: Schema = None,
         compact_after: int = 16,
     ) -> None:
         super().__init__(spark, path, schema)
@@ -129,7 +138,7 @@ class UpsertTable(_VersionedTable):
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, creating the table if it is absent.
 
-        Rows that lack the `order` columns, such as a copy of an older table, give way to all others.
+        Rows without the `order` columns, such as a copy of an older table, give way to all others.
         """
         if self.schema:
             rows = rows.to(self._read([]).schema)
@@ -173,8 +182,7 @@ def lookup_table(spark: SparkSession, path: str) -> UpsertTable:
 
 def write_snapshots(folder: str, **contents: DataFrame) -> dict[str, DataFrame]:
     """Replace the `SnapshotTable` of each name below a folder, and return them as written."""
-    tables = {
-        name: SnapshotTable(rows.sparkSession, f"{folder}/{name}") for name, rows in contents.items()
-    }
+    spark = next(iter(contents.values())).sparkSession
+    tables = {name: SnapshotTable(spark, f"{folder}/{name}") for name in contents}
     in_parallel(*(partial(tables[name].replace, rows) for name, rows in contents.items()))
     return {name: table.read() for name, table in tables.items()}

@@ -86,7 +86,8 @@ def _for_each_bargain_batch(
     prices = running_prices(job, rules)
 
     def judge(priced: DataFrame, batch: str) -> None:
-        prices.process(priced, batch, lambda rows: handle(rows.where(alerts.is_bargain(rules)), batch))
+        is_bargain = alerts.is_bargain(rules)
+        prices.process(priced, batch, lambda judged: handle(judged.where(is_bargain), batch))
 
     priced = priced_listings(listings.select(*OFFER_COLUMNS), rules)
     job.for_each_batch("alerts", priced.select(*alerts.ALERT_INPUT, "icon"), judge)

@@ -34,9 +34,9 @@ def for_each_aligned_batch(
     up to so late into their proper place. Redeliveries are dropped, invalid records set aside.
     """
     items, stats = decode_items(enriched_records), decode_stats(stats_records)
-    item_side = accepted(items).select(*ITEM_COLUMNS, *RECORD_ORDER, F.lit(True).alias("is_item"))
-    stats_side = accepted(stats).select(*STATS_COLUMNS, *RECORD_ORDER, F.lit(False).alias("is_item"))
-    both = item_side.unionByName(stats_side, allowMissingColumns=True)
+    item_side = accepted(items).withColumn("is_item", F.lit(True))
+    stats_side = accepted(stats).withColumn("is_item", F.lit(False))
+    both = item_side.unionByName(stats_side, allowMissingColumns=True).drop("msg_key", "msg_value")
     waiting = job.state("waiting_records", both.schema)
 
     def hand_over(rows: DataFrame, batch: str) -> None:
@@ -72,8 +72,8 @@ def for_each_aligned_batch(
             rows = rows.where(~is_passed)
         waiting.replace(rows, batch)
 
-    once_each = both.withWatermark("ts", duration(rules.lateness)).dropDuplicates(["is_item", *RECORD_ORDER])
-    job.for_each_batch("align", once_each, release_passed)
+    timed = both.withWatermark("ts", duration(rules.lateness))
+    job.for_each_batch("align", timed.dropDuplicates(["is_item", *RECORD_ORDER]), release_passed)
     job.at_end_of_input(release_all)
     job.set_aside("enriched_records", rejected_records(items))
     job.set_aside("stats_records", rejected_records(stats))

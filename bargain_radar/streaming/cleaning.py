@@ -25,7 +25,7 @@ def clean_listings(
 ) -> None:
     """Append each new offer to the cleaned table, and set invalid listings aside."""
     cleaned = market_listings(listings.select(*schemas.OFFER_COLUMNS), rules)
-    job.for_each_batch("clean", cleaned.select(*schemas.MARKET_COLUMNS), market.append)
+    job.append_to("clean", cleaned.select(*schemas.MARKET_COLUMNS), market)
     job.set_aside("listings", invalid_listings(listings))
 
 
@@ -40,7 +40,7 @@ def dedup_per_window(
 ) -> None:
     """Append each offer's first sighting in every window, and set invalid listings aside."""
     sightings = valid_listings(listings).select("seq", "ts", "account_name", "item_id", "note")
-    job.for_each_batch("dedup", first_per_window(sightings, rules), passed.append)
+    job.append_to("dedup", first_per_window(sightings, rules), passed)
     job.set_aside("listings", invalid_listings(listings))
 
 
@@ -67,15 +67,15 @@ def divert_late_listings(
     late_seconds = F.expr("(unix_micros(newest_ts) - unix_micros(ts)) div 1000000")
 
     def divert(rows: DataFrame, batch: str) -> None:
-        if clock.last_batch() == batch:
-            return
-        before_batch = clock.read().select(F.max("ts")).scalar()
+        before_batch = clock.read(before=batch).select(F.max("ts")).scalar()
         scanned = scan_table(rows, "seq", {"newest_ts": max_before(F.col("ts"))})
         judged = materialize(scanned.withColumn("newest_ts", F.greatest("newest_ts", before_batch)))
+        late_rows = judged.where(is_late).withColumn("late_seconds", late_seconds)
+        newest = rows.select(F.max("ts").alias("ts")).select(F.greatest("ts", before_batch))
         in_parallel(
             lambda: on_time.append(judged.where(~is_late).drop("newest_ts"), batch),
-            lambda: late.append(judged.where(is_late).withColumn("late_seconds", late_seconds), batch),
+            lambda: late.append(late_rows, batch),
+            lambda: clock.replace(newest.toDF("ts"), batch),
         )
-        clock.replace(rows.select("ts").union(clock.read()).select(F.max("ts").alias("ts")), batch)
 
     job.for_each_batch("divert", listings, divert)

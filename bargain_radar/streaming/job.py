@@ -7,12 +7,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from bargain_radar.functions.times import duration
 from bargain_radar.session import temporary_settings
 from bargain_radar.sources.scratch import materialize, scratch_scope
-from bargain_radar.sources.tables import AppendTable, SnapshotTable
+from bargain_radar.sources.tables import AppendTable, Schema, SnapshotTable
 
 # Takes the rows of a batch, and a name for it that stays the same when the batch is run again.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -28,7 +27,9 @@ class StreamJob:
     tables that take a batch only once, and update their own state last.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: timedelta = timedelta(0)) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, interval: timedelta = timedelta(0)
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self._interval = interval
@@ -49,7 +50,7 @@ class StreamJob:
         """The table of input that was set aside."""
         return AppendTable(self.spark, f"{self.folder}/quarantine/{name}")
 
-    def state(self, name: str, schema: StructType | str | None = None) -> SnapshotTable:
+    def state(self, name: str, schema: Schema) -> SnapshotTable:
         """A table that carries something from one batch to the next."""
         return SnapshotTable(self.spark, f"{self.folder}/state/{name}", schema)
 
@@ -57,9 +58,21 @@ class StreamJob:
         """Start a query that computes each batch once, however often `handle` then reads it."""
         self._start(name, stream, lambda rows, batch: handle(materialize(rows, self.spark), batch))
 
+    def append_to(self, name: str, stream: DataFrame, table: AppendTable) -> None:
+        """Start a query that adds each batch to a table."""
+
+        def append(rows: DataFrame, batch: str) -> None:
+            if table.has_batch(batch):
+                # The rows are there, but the query's state only moves on if they are computed.
+                rows.write.format("noop").mode("append").save()
+            else:
+                table.append(rows, batch)
+
+        self._start(name, stream, append)
+
     def set_aside(self, name: str, stream: DataFrame) -> None:
-        """Start a query that moves a stream without state into the quarantine."""
-        self._start(f"quarantine_{name}", stream, self.quarantine(name).append)
+        """Start a query that moves a stream into the quarantine."""
+        self.append_to(f"quarantine_{name}", stream, self.quarantine(name))
 
     def at_end_of_input(self, release: Callable[[], None]) -> None:
         self._at_end_of_input.append(release)

@@ -14,7 +14,8 @@ from bargain_radar.streaming.job import BatchHandler, StreamJob
 def change_table(spark: SparkSession, path: str) -> AppendTable:
     """The item table's changes, each with the whole row before and after."""
     rows = f"old_item struct<{ITEMS}>, new_item struct<{ITEMS}>"
-    return AppendTable(spark, path, f"item_id string, {RECORD_POSITION}, change_kind string, {rows}")
+    schema = f"item_id string, {RECORD_POSITION}, change_kind string, {rows}"
+    return AppendTable(spark, path, schema)
 
 
 def load_items(

@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bargain_radar.operators.hot_keys import SLICE, shuffle_width, slice_evenly
@@ -25,7 +25,7 @@ class Replay:
     at once.
     """
 
-    def __init__(self, table: DataFrame, order: Column | str = "ts", batches: int | None = None) -> None:
+    def __init__(self, table: DataFrame, order: str = "ts", batches: int | None = None) -> None:
         spark = table.sparkSession
         if batches is None:
             needed = math.ceil(input_bytes(table) / (_BYTES_PER_TASK * shuffle_width(table)))
@@ -34,7 +34,7 @@ class Replay:
         self._waiting = root / "waiting"
         self._arrived = (root / "arrived").create()
 
-        place = (F.col(order) if isinstance(order, str) else order).cast("double")
+        place = F.col(order).cast("double")
         sliced = slice_evenly(table.withColumn("_place", place), "_place", batches)
         staged = spread(sliced.drop("_place").withColumnRenamed(SLICE, "batch"))
         staged.write.partitionBy("batch").parquet(self._waiting.path)

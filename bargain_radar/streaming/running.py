@@ -10,13 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bargain_radar.functions.moments import merge_group
 from bargain_radar.functions.times import pane_number
 from bargain_radar.operators.running import enrich_listings, pane_summaries, running_price_stats
 from bargain_radar.rules import Rules
+from bargain_radar.session import in_parallel
 from bargain_radar.sources.tables import SnapshotTable
 from bargain_radar.streaming.job import StreamJob
 
+_SUMMARY = "pane bigint, moments struct<n: bigint, mean: double, m2: double>"
+
 
 @dataclass(frozen=True)
 class RunningValues:
@@ -29,28 +31,28 @@ class RunningValues:
     rules: Rules
 
     def process(self, rows: DataFrame, batch: str, emit: Callable[[DataFrame], None]) -> None:
-        """Hand the batch with its running values to `emit`, then add it to the history."""
-        if self.history.last_batch() == batch:
-            return
-        earlier = None if self.history.last_batch() is None else self.history.read()
-        emit(self.transform(rows, self.rules, earlier))
-
+        """Hand the batch with its running values to `emit`, and add it to the history."""
+        earlier = self.history.read(before=batch)
+        in_parallel(
+            lambda: emit(self.transform(rows, self.rules, earlier)),
+            lambda: self.history.replace(self._open_panes(rows, earlier), batch),
+        )
+
+    def _open_panes(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
         window = self.rules.stats_window
-        summaries = pane_summaries(rows, [self.key], self.value, window)
-        if earlier is not None:
-            panes = summaries.unionByName(earlier).groupBy(self.key, "pane")
-            summaries = panes.agg(merge_group("moments").alias("moments"))
         horizon = F.max("ts") - F.lit(self.rules.lateness + window.size)
         last_closed = rows.select(pane_number(horizon, window)).scalar()
-        is_open = F.coalesce(F.col("pane") > last_closed, F.lit(True))
-        self.history.replace(summaries.where(is_open), batch)
+        summaries = pane_summaries(rows, [self.key], self.value, window, earlier)
+        return summaries.where(F.coalesce(F.col("pane") > last_closed, F.lit(True)))
 
 
 def running_enrichment(job: StreamJob, rules: Rules) -> RunningValues:
     """`enrich_listings` for the market listings of a job."""
-    return RunningValues(job.state("type_panes"), "type_line", None, enrich_listings, rules)
+    history = job.state("type_panes", f"type_line string, {_SUMMARY}")
+    return RunningValues(history, "type_line", None, enrich_listings, rules)
 
 
 def running_prices(job: StreamJob, rules: Rules) -> RunningValues:
     """`running_price_stats` for the priced listings of a job."""
-    return RunningValues(job.state("price_panes"), "clean_name", "price", running_price_stats, rules)
+    history = job.state("price_panes", f"clean_name string, {_SUMMARY}")
+    return RunningValues(history, "clean_name", "price", running_price_stats, rules)

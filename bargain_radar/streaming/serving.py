@@ -86,6 +86,7 @@ def pair_items_with_stats(
         stats = stats.unionByName(remembered.read())
         paired.append(with_stats_as_of(writes, stats, max_age), batch)
         is_fresh = F.col("ts") > stats.select(F.max("ts") - F.lit(max_age)).scalar()
-        remembered.replace(latest_per_key(stats.where(is_fresh), ["clean_name"], RECORD_ORDER), batch)
+        latest = latest_per_key(stats.where(is_fresh), ["clean_name"], RECORD_ORDER)
+        remembered.replace(latest, batch)
 
     for_each_aligned_batch(job, enriched_records, stats_records, pair, rules, hold_back)

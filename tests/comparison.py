@@ -51,7 +51,7 @@ def assert_same_rows(actual: DataFrame | Rows, expected: DataFrame | Rows) -> No
 def _in_order(rows: Iterable[dict]) -> Rows:
     def key(row: dict) -> tuple:
         values = [row[name] for name in sorted(row)]
-        exact = [repr(value) for value in values if not isinstance(value, float)]
+        exact = [repr(value) for value in values if not isinstance(value, float | dict)]
         return exact, [f"{value:.5g}" for value in values if isinstance(value, float)]
 
     return sorted(rows, key=key)
@@ -62,3 +62,14 @@ def _agree(got: object, wanted: object) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-8, abs_tol=1e-9)
     return got == wanted
+
+
+def only(rows: Iterable[Mapping], *columns: str) -> Rows:
+    return [{name: row[name] for name in columns} for row in rows]
+
+
+def values(frame: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or tuples of several."""
+    found = [tuple(row.values()) for row in rows_of(frame.select(*columns))]
+    ordered = sorted(found, key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in ordered] if len(columns) == 1 else ordered
