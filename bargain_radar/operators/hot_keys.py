@@ -20,7 +20,7 @@ from bargain_radar.sources.scratch import is_small, materialize_measuring
 SLICE = "_slice"
 
 ROWS_PER_SLICE = "spark.bargain_radar.rowsPerSlice"
-_DEFAULT_ROWS_PER_SLICE = 50_000
+_DEFAULT_ROWS_PER_SLICE = 20_000
 
 # However large the table, its hot keys get at most this many cuts in all. That bounds every table
 # with a row per hot key or per slice, which is why such tables may be broadcast.
@@ -29,6 +29,9 @@ MAX_CUTS = 100_000
 _SAMPLES_PER_SLICE = 16
 _SLICES_PER_TASK = 8
 
+# Splitting costs an extra pass, which only pays once some key fills half a task.
+_MIN_CUTS = _SLICES_PER_TASK // 2
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks over which a shuffle of `rows` is spread."""
@@ -78,7 +81,7 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     is split like anything else. Returns None if no key is hot.
     """
     cuts, most_cuts = _cut_points(rows, keys, order)
-    if not most_cuts:
+    if most_cuts < _MIN_CUTS:
         return None
     rows = _with_hot_key_columns(rows, keys, cuts)
     rows = rows.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
@@ -126,7 +129,7 @@ def salted_join(
     every share.
     """
     cuts, most_cuts = _cut_points(rows, keys, row_id)
-    if not most_cuts:
+    if most_cuts < _MIN_CUTS:
         return rows.join(lookup, list(keys), how)
     hot = cuts.select("_hash", (F.size("_cuts") + 1).alias("_shares"))
     shares = F.coalesce("_shares", F.lit(1))

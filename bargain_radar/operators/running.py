@@ -146,8 +146,11 @@ def _with_moments(
     )
     if history is not None:
         for age in ages:
+            # All rows of a pane have the same history, so only the first one merges it.
+            name = f"_history_{age}"
             in_reach = F.collect_list("moments").over(panes.rangeBetween(-age, 0))
-            result = result.withColumn(f"_history_{age}", merge_all(in_reach))
+            result = result.withColumn(name, F.when(F.col("_own.n") <= 1, merge_all(in_reach)))
+            result = result.withColumn(name, F.first(name).over(pane_so_far))
         result = result.where(F.col("moments").isNull())
     if sliced is not None:
         summaries = _summarize(sliced.where(F.col(SLICE).isNotNull()), group, value)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bargain_radar import schemas
 from bargain_radar.sources.scratch import input_bytes
 
+_LEAST_TASK_BYTES = 256 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 TABLE_SCHEMAS = {
@@ -49,7 +50,15 @@ def read_page_files(spark: SparkSession, path: str, streaming: bool = False) ->
     )
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores before heavy parsing, if it is too small to split that far."""
+def useful_tasks(rows: DataFrame) -> int:
+    """How many tasks the input of `rows` can keep busy: all cores, unless it is tiny or huge."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+    size = input_bytes(rows)
+    return max(min(size // _LEAST_TASK_BYTES + 1, cores), size // _SMALLEST_SPLIT_BYTES)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan out to the cores before heavy parsing, if it is too small to split that far."""
+    tasks = useful_tasks(rows)
+    is_worth_it = 1 < tasks <= rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks) if is_worth_it else rows

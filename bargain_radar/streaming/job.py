@@ -24,15 +24,25 @@ class StreamJob:
     """A group of running queries. A job that is set up again on the same folder resumes.
 
     Spark runs the last batch again if it cannot tell that it was finished. So handlers write to
-    tables that take a batch only once, and update their own state last.
+    tables that take a batch only once, and read their own state as it was before the batch.
+
+    State is spread over `state_partitions`, by default the session's shuffle partitions. The first
+    run fixes that number for good.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, interval: timedelta = timedelta(0)
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval: timedelta = timedelta(0),
+        state_partitions: int | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self._interval = interval
+        self._settings = dict(_QUERY_SETTINGS)
+        if state_partitions is not None:
+            self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         self._queries: list[StreamingQuery] = []
         self._at_end_of_input: list[Callable[[], None]] = []
 
@@ -112,5 +122,5 @@ class StreamJob:
             .trigger(processingTime=duration(self._interval))
             .foreachBatch(run_batch)
         )
-        with temporary_settings(self.spark, _QUERY_SETTINGS):
+        with temporary_settings(self.spark, self._settings):
             self._queries.append(writer.start())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bargain_radar.operators.hot_keys import SLICE, shuffle_width, slice_evenly
 from bargain_radar.sources.folders import Folder
-from bargain_radar.sources.inputs import spread, stream_folder
+from bargain_radar.sources.inputs import spread, stream_folder, useful_tasks
 from bargain_radar.sources.scratch import input_bytes, scratch_folder
 from bargain_radar.streaming.job import StreamJob
 
@@ -39,6 +39,7 @@ class Replay:
         staged = spread(sliced.drop("_place").withColumnRenamed(SLICE, "batch"))
         staged.write.partitionBy("batch").parquet(self._waiting.path)
         self._names = sorted(self._waiting.names(), key=lambda name: int(name.split("=")[1]))
+        self.width = min(useful_tasks(table), shuffle_width(table))
         self.stream = stream_folder(spark, self._arrived.path, table.schema)
 
     def release(self) -> bool:
@@ -54,7 +55,8 @@ class Replay:
 def replayed_job(*replays: Replay) -> Iterator[StreamJob]:
     """A job in scratch space that is set up inside the block, and run to its end on leaving it."""
     spark = replays[0].stream.sparkSession
-    with StreamJob(spark, scratch_folder(spark, "job")) as job:
+    width = max(replay.width for replay in replays)
+    with StreamJob(spark, scratch_folder(spark, "job"), state_partitions=width) as job:
         yield job
         while any([replay.release() for replay in replays]):
             job.catch_up()

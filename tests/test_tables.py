@@ -2,7 +2,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from bargain_radar import schemas
 from bargain_radar.jobs import archive
