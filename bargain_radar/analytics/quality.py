@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from bargain_radar.functions import json_text, prices
 from bargain_radar.functions.names import ascii_lower, folded_name
-from bargain_radar.functions.times import hour_start
+from bargain_radar.functions.times import hour_start, utc_day
 from bargain_radar.operators import market
 from bargain_radar.operators.alerts import is_bargain
 from bargain_radar.operators.dedup import is_new_offer, new_offers, with_new_windows
 from bargain_radar.operators.ordered import previous, scan, sum_of_others
 from bargain_radar.operators.records import distinct_records
 from bargain_radar.operators.running import running_price_stats
-from bargain_radar.operators.validation import invalid_listings, valid_listings
+from bargain_radar.operators.validation import invalid_listings, rejected, valid_listings
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.schemas import LISTING_ORDER
 from bargain_radar.sources.scratch import materialize, reusable
@@ -161,3 +161,18 @@ def field_profile(records: DataFrame) -> DataFrame:
     return fields.select(
         "field_name", "json_type", "record_count", "record_share", "first_ts", "last_ts"
     )
+
+
+def rejection_summary(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source and UTC day, the number and share of rows with each `reject_reason`."""
+    named = (
+        rows.select(F.lit(name).alias("source"), utc_day("ts").alias("utc_day"), "reject_reason")
+        for name, rows in sources.items()
+    )
+    same_day = Window.partitionBy("source", "utc_day")
+    return rejected(
+        reduce(DataFrame.union, named)
+        .groupBy("source", "utc_day", "reject_reason")
+        .agg(F.count("*").alias("n"))
+        .withColumn("day_share", F.col("n") / F.sum("n").over(same_day))
+    )

@@ -4,12 +4,13 @@ Each writes `SnapshotTable`s below its output folder and returns them by name. A
 table only once all its rows are written, so a stop midway leaves the earlier content in use.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bargain_radar import schemas
 from bargain_radar.functions.names import purchase_message
 from bargain_radar.functions.prices import is_finite
+from bargain_radar.functions.times import utc_day
 from bargain_radar.operators import alerts, records
 from bargain_radar.operators.changes import item_changes, squash_per_second
 from bargain_radar.operators.market import market_listings, priced_listings
@@ -41,7 +42,7 @@ def build_market_table(
     """Write the cleaned listings to `market`, and the invalid ones to `rejected_listings`."""
     return write_snapshots(
         output,
-        market=market_listings(listings, rules).select(*schemas.MARKET_COLUMNS),
+        market=market_listings(listings, rules).select(*schemas.MARKET_COLUMNS, _day()),
         rejected_listings=invalid_listings(listings),
     )
 
@@ -56,7 +57,7 @@ def replay_alerts(
     found = alerts.deal_alerts(alerts.bargain_listings(priced, rules), index)
     return write_snapshots(
         output,
-        alerts=found.select(*alerts.ALERT_COLUMNS),
+        alerts=found.select(*alerts.ALERT_COLUMNS, _day()),
         rejected_listings=invalid_listings(listings),
         rejected_subscriptions=index.rejected,
     )
@@ -94,3 +95,7 @@ def derive_change_feed(
     """
     writes = squash_per_second(accepted(records.decode_items(enriched_records)))
     return write_snapshots(output, changes=item_changes(writes, items))
+
+
+def _day() -> Column:
+    return utc_day("ts").alias("utc_day")

@@ -32,4 +32,9 @@ def valid_listings(listings: DataFrame) -> DataFrame:
 
 def invalid_listings(listings: DataFrame) -> DataFrame:
     """All other listings, with their `reject_reason`."""
-    return rejected(listings.withColumn("reject_reason", first_missing(REQUIRED_LISTING_COLUMNS)))
+    return rejected(check_listings(listings))
+
+
+def check_listings(listings: DataFrame) -> DataFrame:
+    """Add `reject_reason`, which is null for valid listings."""
+    return listings.withColumn("reject_reason", first_missing(REQUIRED_LISTING_COLUMNS))

@@ -22,6 +22,11 @@ from bargain_radar.sources.scratch import reusable, scratch_folder
 _JUDGED = ("clean_name", "price", "n", "avg_price", "std_price")
 
 
+def _stored_deals(spark: SparkSession, folder: str) -> DataFrame:
+    tables = read_table(spark, folder, "stored_items"), read_table(spark, folder, "stored_stats")
+    return alerts.current_deals(*tables)
+
+
 def validate_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each subscriber's pattern can be used."""
     return with_status(read_subscriptions(spark, folder)).select("sub_id", "name_pattern", "status")
@@ -37,11 +42,15 @@ def match_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_item_deals(spark: SparkSession, folder: str) -> DataFrame:
     """The stored items that are cheap by the stored statistics."""
-    deals = alerts.current_deals(
-        read_table(spark, folder, "stored_items"), read_table(spark, folder, "stored_stats")
-    )
     about = ("item_id", "clean_name", "account_name", "price")
-    return deals.select(*about, "avg_price", "std_price", "below_threshold")
+    return _stored_deals(spark, folder).select(*about, "avg_price", "std_price", "below_threshold")
+
+
+def stored_deal_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that would tell every subscriber of the deals that are in the tables now."""
+    index = SubscriptionIndex(read_subscriptions(spark, folder))
+    matches = index.match(_stored_deals(spark, folder))
+    return matches.select("sub_id", "item_id", alerts.alert_payload().alias("payload"))
 
 
 def bargain_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +71,8 @@ def league_bargains(spark: SparkSession, folder: str) -> DataFrame:
 def deal_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Which subscribers should have been told of which bargains, as the batch job writes it."""
     inputs = read_listings(spark, folder), read_subscriptions(spark, folder)
-    return backfill.replay_alerts(*inputs, scratch_folder(spark, "alerts"))["alerts"]
+    written = backfill.replay_alerts(*inputs, scratch_folder(spark, "alerts"))
+    return written["alerts"].select(*alerts.ALERT_COLUMNS)
 
 
 def recent_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from bargain_radar.plans.shared import (
     read_running_stats,
     read_sightings,
 )
+from bargain_radar.schemas import ITEM_COLUMNS, MARKET_COLUMNS
 from bargain_radar.sources.scratch import reusable, scratch_folder
 
 
@@ -79,6 +80,12 @@ def running_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     return running.running_type_counts(reusable(offers))
 
 
+def enriched_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version that the item table has been given: new offers with count and message."""
+    cleaned = market.market_listings(read_listings(spark, folder)).select(*MARKET_COLUMNS)
+    return running.enrich_listings(reusable(cleaned)).select("seq", "ts", *ITEM_COLUMNS)
+
+
 def running_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     """For each priced offer, its name's statistics at that moment."""
     return read_running_stats(spark, folder)

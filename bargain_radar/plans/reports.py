@@ -1,10 +1,13 @@
 """Queries that report on prices, items, sellers and data quality."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bargain_radar.analytics import items, prices, quality, sellers, sketches
+from bargain_radar.operators import feed, records
+from bargain_radar.operators.validation import check_listings
 from bargain_radar.plans.shared import read_listings, read_priced, read_sightings
-from bargain_radar.sources.inputs import read_table
+from bargain_radar.sources.inputs import read_table, spread
 
 
 def hourly_price_candles(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +86,26 @@ def record_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.field_profile(read_table(spark, folder, "listing_records"))
 
 
+def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every input the jobs would set aside, per day and reason."""
+
+    def read(name: str) -> DataFrame:
+        return spread(read_table(spark, folder, name))
+
+    pages = feed.parse_pages(read("feed_pages")).select(
+        F.col("fetched_at").alias("ts"), F.nullif("status", F.lit("ok")).alias("reject_reason")
+    )
+    return quality.rejection_summary(
+        {
+            "feed_pages": pages,
+            "listings": check_listings(read_listings(spark, folder)),
+            "listing_records": records.decode_listings(read("listing_records")),
+            "enriched_records": records.decode_items(read("enriched_records")),
+            "stats_records": records.decode_stats(read("stats_records")),
+        }
+    )
+
+
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated low, median and high prices per name and six-hour window."""
     return sketches.price_quantiles(read_priced(spark, folder))

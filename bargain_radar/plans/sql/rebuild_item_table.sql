@@ -1,8 +1,4 @@
-SELECT m.item_id, seq, m.ts, clean_name, type_count, m.account_name, x, y, m.note, icon, m.league,
-       price, stash_name, private_message
-FROM market_listings m
-JOIN listings USING (seq)
-JOIN running_type_counts USING (seq)
-JOIN purchase_messages USING (seq)
+SELECT item_id, * EXCLUDE (item_id)
+FROM enriched_listings
 WHERE isfinite(price)
-QUALIFY row_number() OVER (PARTITION BY m.item_id ORDER BY m.ts DESC, seq DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY ts DESC, seq DESC) = 1

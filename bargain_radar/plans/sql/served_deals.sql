@@ -12,4 +12,4 @@ WITH known AS (
 SELECT sub_id, judged.*
 FROM judged JOIN usable_subscriptions ON regexp_matches(clean_name, name_pattern, 'i')
 WHERE price <= avg_price - std_price + 1e-9 AND NOT isnan(avg_price - std_price)
-  AND epoch_us(opened_at) <= epoch_us(ts)
+  AND opened_at <= ts

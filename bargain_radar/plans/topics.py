@@ -58,6 +58,11 @@ def _before_and_after(*names: str) -> list[Column]:
     return new + [F.col("old_item")[name].alias(f"old_{name}") for name in names]
 
 
+def _payloads(sent: FolderTopic) -> DataFrame:
+    about = ("sub_id", "item_id", "ts", "clean_name", "price", "avg_price", "std_price")
+    return sent.read().select(*about, F.col("msg_value").alias("payload"))
+
+
 def ingest_feed_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The listing topic after ingesting all feed pages, with some fields read back from it."""
     pages, topic = Replay(read_pages(spark, folder), "fetched_at"), _new_topic(spark)
@@ -170,7 +175,19 @@ def serve_subscription_alerts(spark: SparkSession, folder: str) -> DataFrame:
     inputs = enriched.stream, stats.stream, read_subscriptions(spark, folder)
     with replayed_job(enriched, stats) as job:
         serving.serve_subscriptions(job, *inputs, *tables, sent)
-    return sent.read().select(
-        *("sub_id", "item_id", "ts", "clean_name", "price", "avg_price", "std_price"),
-        F.col("msg_value").alias("payload"),
-    )
+    return _payloads(sent)
+
+
+def topics_to_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The payloads that subscribers get when feed pages pass through all jobs and their topics."""
+    pages = Replay(read_pages(spark, folder), "fetched_at")
+    listings, enriched, stats = (_new_topic(spark) for _ in range(3))
+    items = item_table(spark, scratch_folder(spark, "items"))
+    lookup = lookup_table(spark, scratch_folder(spark, "lookup"))
+    sent = FolderTopic(spark, scratch_folder(spark, "alerts"), serving.ALERT_RECORDS)
+    inputs = enriched.read_stream(), stats.read_stream(), read_subscriptions(spark, folder)
+    with replayed_job(pages) as job:
+        ingest.ingest_feed(job, pages.stream, listings)
+        analysis.analyze_listings(job, listings.read_stream(), enriched, stats)
+        serving.serve_subscriptions(job, *inputs, items, lookup, sent)
+    return _payloads(sent)

@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch of a stream runs the same generated code, more of it than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state can outgrow the heap, and only its changes need saving after each batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bargain_radar import schemas
@@ -16,6 +17,7 @@ from bargain_radar.operators.ordered import latest_per_key
 from bargain_radar.session import in_parallel
 from bargain_radar.sources.folders import Folder
 from bargain_radar.sources.inputs import stream_folder
+from bargain_radar.sources.scratch import is_small
 
 # Without a declared schema, a table takes that of its files and cannot be read while it is empty.
 Schema = StructType | str | None
@@ -29,17 +31,17 @@ class _Table:
         self.folder = Folder(spark, path)
         self.schema = schema
 
-    def _write(self, rows: DataFrame, name: str) -> None:
+    def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         pending = self.folder / f"_pending-{uuid.uuid4().hex}"
-        rows.write.parquet(pending.path)
+        rows.write.partitionBy(*partition_by).parquet(pending.path)
         pending.rename_to(self.folder / name)
         self.schema = self.schema or rows.schema
 
-    def _read(self, paths: Sequence[str]) -> DataFrame:
+    def _read(self, paths: Sequence[str], with_partitions: bool = False) -> DataFrame:
         if not self.schema and not paths:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        return reader.parquet(*paths, recursiveFileLookup=not with_partitions)
 
 
 class AppendTable(_Table):
@@ -71,15 +73,16 @@ class _VersionedTable(_Table):
     def _versions(self) -> list[str]:
         return [name for name in self.folder.names() if name.startswith("version=")]
 
-    def _add_version(self, rows: DataFrame, label: str) -> None:
+    def _add_version(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> None:
         versions = self._versions()
         number = int(versions[-1].removeprefix("version=").split("-")[0]) + 1 if versions else 0
         name = f"version={number:012d}-{label}"
-        self._write(rows, name)
+        self._write(rows, name, partition_by)
         self._written_here.append(name)
 
     def _read_versions(self, names: Sequence[str]) -> DataFrame:
-        return self._read([f"{self.folder.path}/{name}" for name in names])
+        paths = [f"{self.folder.path}/{name}" for name in names]
+        return self._read(paths, with_partitions=len(paths) == 1)
 
     def _drop_own_versions_before(self, oldest_kept: str) -> None:
         """Free superseded versions that this object wrote. Those of other runs are left alone."""
@@ -91,12 +94,14 @@ class _VersionedTable(_Table):
 class SnapshotTable(_VersionedTable):
     """A table that is replaced as a whole. The version before stays for readers still at work."""
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, batch: str | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
         """Make `rows` the content, unless the present content already came from this batch."""
         if batch is not None and self.last_batch() == batch:
             return
         earlier = self._versions()
-        self._add_version(rows, batch or "all")
+        self._add_version(rows, batch or "all", partition_by)
         if earlier:
             self._drop_own_versions_before(earlier[-1])
 
@@ -159,7 +164,9 @@ class UpsertTable(_VersionedTable):
         """The present rows, or only those whose key occurs in `keys_of`."""
         rows = self._read_versions(self._live_versions())
         if keys_of is not None:
-            rows = rows.join(keys_of.select(*self.keys).distinct(), self.keys, "left_semi")
+            wanted = keys_of.select(*self.keys)
+            wanted = F.broadcast(wanted) if is_small(wanted) else wanted.distinct()
+            rows = rows.join(wanted, self.keys, "left_semi")
         return latest_per_key(rows, self.keys, self.order)
 
     def _live_versions(self) -> list[str]:
@@ -181,8 +188,14 @@ def lookup_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def write_snapshots(folder: str, **contents: DataFrame) -> dict[str, DataFrame]:
-    """Replace the `SnapshotTable` of each name below a folder, and return them as written."""
-    spark = next(iter(contents.values())).sparkSession
-    tables = {name: SnapshotTable(spark, f"{folder}/{name}") for name in contents}
-    in_parallel(*(partial(tables[name].replace, rows) for name, rows in contents.items()))
-    return {name: table.read() for name, table in tables.items()}
+    """Replace the `SnapshotTable` of each name below a folder, and return them as written.
+
+    A table with a `utc_day` column is partitioned by it.
+    """
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        table = SnapshotTable(rows.sparkSession, f"{folder}/{name}")
+        table.replace(rows, partition_by=["utc_day"] if "utc_day" in rows.columns else [])
+        return table.read()
+
+    return dict(zip(contents, in_parallel(*(partial(write, *each) for each in contents.items()))))

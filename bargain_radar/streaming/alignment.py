@@ -11,6 +11,7 @@ from bargain_radar.operators.records import decode_items, decode_stats, rejected
 from bargain_radar.operators.validation import accepted
 from bargain_radar.rules import Rules
 from bargain_radar.schemas import ITEM_COLUMNS, RECORD_ORDER, STATS_COLUMNS
+from bargain_radar.sources.scratch import materialize
 from bargain_radar.streaming.job import StreamJob
 
 # Takes the item writes and the statistics of one stretch of time, and a name for that batch.
@@ -68,9 +69,9 @@ def for_each_aligned_batch(
         reached = [topic[1] for topic in rows.groupBy("is_item").agg(F.max(second)).collect()]
         if len(reached) == 2:
             is_passed = second < min(reached) - hold_back.total_seconds()
-            hand_over(rows.where(is_passed), batch)
+            hand_over(materialize(rows.where(is_passed)), batch)
             rows = rows.where(~is_passed)
-        waiting.replace(rows, batch)
+        waiting.replace(rows.hint("rebalance"), batch)
 
     timed = both.withWatermark("ts", duration(rules.lateness))
     job.for_each_batch("align", timed.dropDuplicates(["is_item", *RECORD_ORDER]), release_passed)

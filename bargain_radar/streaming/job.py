@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,11 @@ BatchHandler = Callable[[DataFrame, str], None]
 # All queries run in update mode, where a batch without input has nothing to report.
 _QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# A query copies the session's settings as it starts, so only one may be starting at a time.
+_STARTING = Lock()
+
+_log = logging.getLogger(__name__)
+
 
 class StreamJob:
     """A group of running queries. A job that is set up again on the same folder resumes.
@@ -43,7 +50,8 @@ class StreamJob:
         self._settings = dict(_QUERY_SETTINGS)
         if state_partitions is not None:
             self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        self._queries: list[StreamingQuery] = []
+        self._queries: dict[str, StreamingQuery] = {}
+        self._last_reported: dict[str, int] = {}
         self._at_end_of_input: list[Callable[[], None]] = []
 
     def __enter__(self) -> StreamJob:
@@ -52,10 +60,6 @@ class StreamJob:
     def __exit__(self, *error: object) -> None:
         self.stop()
 
-    @property
-    def queries(self) -> tuple[StreamingQuery, ...]:
-        return tuple(self._queries)
-
     def quarantine(self, name: str) -> AppendTable:
         """The table of input that was set aside."""
         return AppendTable(self.spark, f"{self.folder}/quarantine/{name}")
@@ -89,8 +93,9 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Wait until all input that has arrived has passed through all queries."""
-        for query in self._queries:
+        for query in self._queries.values():
             query.processAllAvailable()
+        self._report_progress()
 
     def finish(self) -> None:
         """Catch up, stop, and release the rows that were held back for input that will not come."""
@@ -102,13 +107,24 @@ class StreamJob:
 
     def wait(self) -> None:
         """Block until one of the queries ends, and raise its error if it failed."""
-        while not any(query.awaitTermination(1) for query in self._queries):
-            pass
+        while not any(query.awaitTermination(1) for query in self._queries.values()):
+            self._report_progress()
 
     def stop(self) -> None:
-        for query in self._queries:
+        for query in self._queries.values():
             query.stop()
 
+    def _report_progress(self) -> None:
+        for name, query in self._queries.items():
+            for batch in query.recentProgress:
+                if not batch.numInputRows or batch.batchId <= self._last_reported.get(name, -1):
+                    continue
+                self._last_reported[name] = batch.batchId
+                _log.info("%s read %d rows in %d ms", name, batch.numInputRows, batch.batchDuration)
+                dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                if dropped:
+                    _log.warning("%s dropped %d updates to windows that had closed", name, dropped)
+
     def _start(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
         def run_batch(rows: DataFrame, number: int) -> None:
             # Numbers start again with a new checkpoint; the query's id tells those batches apart.
@@ -122,5 +138,5 @@ class StreamJob:
             .trigger(processingTime=duration(self._interval))
             .foreachBatch(run_batch)
         )
-        with temporary_settings(self.spark, self._settings):
-            self._queries.append(writer.start())
+        with _STARTING, temporary_settings(self.spark, self._settings):
+            self._queries[name] = writer.start()

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 
 from bargain_radar.functions.names import PURCHASE_MESSAGE
-from bargain_radar.schemas import LISTING_RECORD
+from bargain_radar.schemas import ITEM_COLUMNS, LISTING_RECORD
 
 _RATES = {
     "chaos": (1, 1),
@@ -112,10 +112,25 @@ def _running_values(offers: list[dict]) -> dict:
     return values | stats | {"n": len(prices)}
 
 
+def judged_changes(offers: list[dict]) -> list[dict]:
+    """The offers that change the item table, each with the last statistics sent at its time."""
+    storable = [row for row in offers if math.isfinite(row["price"])]
+    squashed = {(row["item_id"], row["ts"].replace(microsecond=0)): row for row in storable}
+    stats = {(row["clean_name"], row["ts"]): row for row in offers if row["n"]}
+    table, changes = {}, []
+    for row in squashed.values():
+        content = [row[name] for name in ITEM_COLUMNS]
+        if table.get(row["item_id"]) != content and row["n"]:
+            latest = stats[row["clean_name"], row["ts"]]
+            changes.append(row | {name: latest[name] for name in ("avg_price", "std_price")})
+        table[row["item_id"]] = content
+    return changes
+
+
 def alerts(offers: Iterable[dict], subscriptions: Iterable[dict]) -> list[dict]:
     """`subscriptions` must all be usable."""
     return [
-        row | {"sub_id": subscription["sub_id"]}
+        row | subscription
         for row in offers
         if 0 < row["price"] < 999 and row["price"] <= row["avg_price"] - row["std_price"] + 1e-9
         for subscription in subscriptions

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bargain_radar.operators.hot_keys import ROWS_PER_SLICE
+from bargain_radar.session import temporary_settings
 from bargain_radar.sources.inputs import TABLE_SCHEMAS
+from bargain_radar.sources.scratch import SMALL_INPUT_BYTES
 
 TAGS = "<<set:MS>><<set:M>><<set:S>>"
 MIDNIGHT = datetime(2024, 1, 1)
@@ -88,3 +92,8 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     for name, schema in TABLE_SCHEMAS.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
+
+
+def hot_keys_split(spark: SparkSession) -> AbstractContextManager:
+    """Treat all input as large, and every key with more than a few rows as hot."""
+    return temporary_settings(spark, {SMALL_INPUT_BYTES: "0", ROWS_PER_SLICE: "3"})

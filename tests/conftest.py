@@ -5,11 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from bargain_radar.operators.hot_keys import ROWS_PER_SLICE
-from bargain_radar.session import build_session, temporary_settings
-from bargain_radar.sources.scratch import SMALL_INPUT_BYTES
+from bargain_radar.session import build_session
 from tests import awkward_tables
-from tests.builders import write_tables
+from tests.builders import hot_keys_split, write_tables
 
 # Tests run many tiny jobs, for which the optimizing compiler costs more than it gains.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -47,8 +45,7 @@ def awkward_folder(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def split_hot_keys(spark) -> Iterator[None]:
-    """Treat all input as large, and every key with more than a few rows as hot."""
-    with temporary_settings(spark, {SMALL_INPUT_BYTES: "0", ROWS_PER_SLICE: "3"}):
+    with hot_keys_split(spark):
         yield
 
 

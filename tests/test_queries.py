@@ -2,20 +2,33 @@
 
 import json
 from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import SparkSession
 
 from bargain_radar import schemas
 from bargain_radar.cli import QUERIES
-from bargain_radar.plans import feed, reports, sql, streams, topics
+from bargain_radar.plans import sql
 from bargain_radar.sources.inputs import read_table
 from tests import brute_force
 from tests.brute_force import without_nulls
-from tests.builders import write_tables
-from tests.comparison import assert_same_rows, only, rows_of, sql_rows
+from tests.builders import hot_keys_split, write_tables
+from tests.comparison import Rows, assert_same_rows, only, rows_of, sql_rows
+
+Results = Callable[[str], Rows]
+
+PLACE = ("fetch_id", "stash_pos", "item_pos")
 
 WITH_SQL = [name for name in QUERIES if sql.has_statement(name)]
+WITH_PYTHON = [
+    *("topics_to_alerts", "serve_subscription_alerts", "feed_to_alerts", "analyze_listing_topic"),
+    *("ingest_feed_to_topic", "replay_listings_to_topic", "archive_feed_pages"),
+    *("seller_trade_groups", "stored_deal_payloads", "rejection_summary"),
+]
 
 # Between them, these reach every place where a hot key is sliced or salted.
 SPLITTING_KEYS = [
@@ -34,103 +47,139 @@ EAGER = [
 ]
 
 
-@pytest.fixture(params=["generated", "awkward"])
+@contextmanager
+def started(spark: SparkSession, folder: str, names: Iterable[str]) -> Iterator[Results]:
+    """Run queries side by side, since on tiny tables each leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        runs = {name: pool.submit(_run, spark, folder, name) for name in names}
+        yield lambda name: runs[name].result()
+        pool.shutdown(cancel_futures=True)
+
+
+def _run(spark: SparkSession, folder: str, name: str) -> Rows:
+    return rows_of(QUERIES[name](spark, folder))
+
+
+class TestWithHotKeysSplit:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def result_of(cls, spark, awkward_folder) -> Iterator[Results]:
+        with hot_keys_split(spark), started(spark, awkward_folder, SPLITTING_KEYS) as results:
+            yield results
+
+    @pytest.mark.parametrize("name", SPLITTING_KEYS)
+    def test_no_result_changes(self, result_of, awkward_folder, name):
+        assert_same_rows(result_of(name), sql_rows(name, awkward_folder))
+
+
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def result_of(cls, spark, tmp_path_factory) -> Iterator[Results]:
+        with started(spark, write_tables(tmp_path_factory.mktemp("empty")), EAGER) as results:
+            yield results
+
+    @pytest.mark.parametrize("name", EAGER)
+    def test_there_are_no_rows(self, result_of, name):
+        assert result_of(name) == []
+
+
+@pytest.fixture(scope="module", params=["generated", "awkward"])
 def folder(request, data_folder, awkward_folder) -> str:
     return awkward_folder if request.param == "awkward" else str(data_folder / "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, folder) -> Iterator[Results]:
+    with started(spark, folder, [*WITH_PYTHON, *WITH_SQL]) as results:
+        yield results
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(spark, folder, name):
+def test_query_equals_its_sql(result_of, folder, name):
     expected = sql_rows(name, folder)
     assert expected
-    assert_same_rows(QUERIES[name](spark, folder), expected)
-
-
-@pytest.mark.parametrize("name", SPLITTING_KEYS)
-def test_splitting_hot_keys_changes_no_result(spark, awkward_folder, split_hot_keys, name):
-    assert_same_rows(QUERIES[name](spark, awkward_folder), sql_rows(name, awkward_folder))
-
-
-@pytest.mark.parametrize("name", EAGER)
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_tables(tmp_path)).collect() == []
+    assert_same_rows(result_of(name), expected)
 
 
-def test_ingest_publishes_every_item_with_all_its_fields(spark, folder):
+def test_ingest_publishes_every_item_with_all_its_fields(spark, result_of, folder):
     expected = []
     pages = rows_of(read_table(spark, folder, "feed_pages"))
     for place, ts, cursor, fields in brute_force.page_items(pages):
-        row = brute_force.as_listing(place, ts, fields)
-        row |= dict(zip(("fetch_id", "stash_pos", "item_pos"), place))
+        row = brute_force.as_listing(place, ts, fields) | dict(zip(PLACE, place))
         row["msg_key"] = f"{ts:%d/%m/%y %H:%M:%S}{cursor}"
         row["msg_value"] = without_nulls(fields)
         expected.append(row | {"field_count": len(row["msg_value"])})
+    assert_agrees(_with_parsed(result_of("ingest_feed_to_topic"), "msg_value"), expected)
 
-    result = topics.ingest_feed_to_topic(spark, folder)
-    assert_same_rows(_with_parsed(result, "msg_value"), only(expected, *result.columns))
 
-
-def test_replayed_listings_decode_to_their_own_values(spark, folder):
+def test_replayed_listings_decode_to_their_own_values(spark, result_of, folder):
     expected = []
     for row in rows_of(read_table(spark, folder, "listings")):
         sockets = row["sockets"] and [dict(zip("gc", each.values())) for each in row["sockets"]]
-        fields = {field: row[column] for column, (field, _) in schemas.LISTING_RECORD.items()}
+        fields = _as_fields(row, schemas.LISTING_RECORD)
         fields |= {"itemLevel": row["item_level"], "corrupted": row["corrupted"]}
         fields = without_nulls(fields | {"sockets": sockets, "mods": row["mods"]})
         expected.append(row | {"msg_value": fields, "field_count": len(fields)})
-
-    result = topics.replay_listings_to_topic(spark, folder)
-    assert_same_rows(_with_parsed(result, "msg_value"), only(expected, *result.columns))
+    assert_agrees(_with_parsed(result_of("replay_listings_to_topic"), "msg_value"), expected)
 
 
-def test_analysis_of_the_listing_topic(spark, folder):
+def test_analysis_of_the_listing_topic(spark, result_of, folder):
     listings = {}
     for row in rows_of(read_table(spark, folder, "listing_records")):
         position = (row["msg_partition"], row["msg_offset"])
         fields = brute_force.json_object(row["msg_value"]) or {}
         listings[position] = row | brute_force.as_listing(position, row["ts"], fields)
-
-    result = topics.analyze_listing_topic(spark, folder)
-    assert_same_rows(result, only(brute_force.market(listings.values()), *result.columns))
+    assert_agrees(result_of("analyze_listing_topic"), brute_force.market(listings.values()))
 
 
-def test_alerts_from_raw_pages(spark, folder):
+@pytest.fixture
+def offers_in_feed(spark, folder) -> Rows:
     pages = rows_of(read_table(spark, folder, "feed_pages"))
-    offers = brute_force.market(
-        brute_force.as_listing(place, ts, fields)
-        | dict(zip(("fetch_id", "stash_pos", "item_pos"), place))
+    return brute_force.market(
+        brute_force.as_listing(place, ts, fields) | dict(zip(PLACE, place))
         for place, ts, _, fields in brute_force.page_items(pages)
     )
-    expected = brute_force.alerts(offers, sql_rows("usable_subscriptions", folder))
 
-    result = streams.feed_to_alerts(spark, folder)
-    assert expected
-    assert_same_rows(result, only(expected, *result.columns))
+
+def test_alerts_from_raw_pages(result_of, folder, offers_in_feed):
+    expected = brute_force.alerts(offers_in_feed, sql_rows("usable_subscriptions", folder))
+    assert_agrees(result_of("feed_to_alerts"), expected)
 
 
-def test_served_alerts_and_their_payloads(spark, folder):
-    served = rows_of(topics.serve_subscription_alerts(spark, folder))
+def test_alerts_from_raw_pages_by_way_of_the_topics(result_of, folder, offers_in_feed):
+    changes = brute_force.judged_changes(offers_in_feed)
+    expected = brute_force.alerts(changes, sql_rows("usable_subscriptions", folder))
+    opened = [_with_payload(row) for row in expected if row["opened_at"] <= row["ts"]]
+    assert_agrees(_with_parsed_payload(result_of("topics_to_alerts")), opened)
+
+
+def test_served_alerts_and_their_payloads(result_of, folder):
     writes = sorted(sql_rows("item_writes", folder), key=itemgetter(*schemas.RECORD_ORDER))
     applied = {(write["item_id"], write["ts"]): write for write in writes}
-    for alert in served:
-        payload, write = json.loads(alert.pop("payload")), applied[alert["item_id"], alert["ts"]]
-        fields = {field: write[column] for column, (field, _) in schemas.ALERT_ITEM.items()}
-        assert payload["id"] == str(alert["sub_id"])
-        assert json.loads(payload["value"]) == without_nulls(fields)
-    assert served
-    assert_same_rows(served, sql_rows("served_deals", folder))
+    deals = sql_rows("served_deals", folder)
+    expected = [_with_payload(applied[deal["item_id"], deal["ts"]] | deal) for deal in deals]
+    assert_agrees(_with_parsed_payload(result_of("serve_subscription_alerts")), expected)
+
 
+def test_payloads_of_stored_deals(spark, result_of, folder):
+    items = {row["item_id"]: row for row in rows_of(read_table(spark, folder, "stored_items"))}
+    deals = {deal["item_id"] for deal in sql_rows("stored_item_deals", folder)}
+    matches = [row for row in sql_rows("match_subscriptions", folder) if row["item_id"] in deals]
+    expected = [_with_payload(items[match["item_id"]] | match) for match in matches]
+    assert_agrees(_with_parsed_payload(result_of("stored_deal_payloads")), expected)
 
-def test_archive_holds_the_latest_json_response_to_each_cursor(spark, folder):
+
+def test_archive_holds_the_latest_json_response_to_each_cursor(spark, result_of, folder):
     latest = {}
     pages = rows_of(read_table(spark, folder, "feed_pages"))
     for page in sorted(pages, key=itemgetter(*schemas.FETCH_ORDER)):
         if brute_force.json_object(f'{{"value": {page["page_text"] or ""}}}'):
             latest[page["change_id"]] = page
-    assert_same_rows(feed.archive_feed_pages(spark, folder), list(latest.values()))
+    assert_agrees(result_of("archive_feed_pages"), latest.values())
 
 
-def test_trade_groups(spark, folder):
+def test_trade_groups(result_of, folder):
     holders = defaultdict(set)
     for row in sql_rows("valid_sightings", folder):
         holders[row["item_id"]].add(row["account_name"])
@@ -138,10 +187,47 @@ def test_trade_groups(spark, folder):
         {"account_name": account, "group_name": min(group), "group_size": len(group)}
         for account, group in brute_force.groups(holders.values()).items()
     ]
-    assert_same_rows(reports.seller_trade_groups(spark, folder), expected)
+    assert_agrees(result_of("seller_trade_groups"), expected)
+
 
+def test_rejections_add_up_to_the_unusable_input(spark, result_of, folder):
+    usable = {
+        "feed_pages": [row for row in sql_rows("checked_pages", folder) if row["status"] == "ok"],
+        "listings": sql_rows("valid_sightings", folder),
+        "enriched_records": sql_rows("item_writes", folder),
+        "stats_records": sql_rows("stats_writes", folder),
+    }
+    summary = result_of("rejection_summary")
+    for source, rows in usable.items():
+        table = read_table(spark, folder, source)
+        identity = itemgetter(*(name for name, kind in table.dtypes if kind == "bigint"))
+        kept = set(map(identity, rows))
+        reported = sum(row["n"] for row in summary if row["source"] == source)
+        assert reported == sum(identity(row) not in kept for row in rows_of(table))
 
-def _with_parsed(result, column: str) -> list[dict]:
-    rows = rows_of(result)
+
+def assert_agrees(result: Rows, expected: Iterable[dict]) -> None:
+    """The expected rows may have more columns than the result."""
+    assert result
+    assert_same_rows(result, only(expected, *result[0]))
+
+
+def _as_fields(row: dict, layout: schemas.Layout) -> dict:
+    return without_nulls({field: row[column] for column, (field, _) in layout.items()})
+
+
+def _with_payload(row: dict) -> dict:
+    payload = {"id": str(row["sub_id"]), "value": _as_fields(row, schemas.ALERT_ITEM)}
+    return row | {"payload": payload}
+
+
+def _with_parsed(rows: Rows, column: str) -> Rows:
     assert not any("\n" in row[column] for row in rows)
     return [row | {column: without_nulls(json.loads(row[column]))} for row in rows]
+
+
+def _with_parsed_payload(rows: Rows) -> Rows:
+    parsed = _with_parsed(rows, "payload")
+    for row in parsed:
+        row["payload"]["value"] = json.loads(row["payload"]["value"])
+    return parsed

@@ -58,7 +58,7 @@ class Rig:
 
     def run(self, set_up: Callable, *arguments, finish: bool = False) -> None:
         """Start the job, let it catch up, and stop it."""
-        with StreamJob(self.spark, self.path("job")) as job:
+        with StreamJob(self.spark, self.path("job"), state_partitions=2) as job:
             set_up(job, *arguments)
             (job.finish if finish else job.catch_up)()
 
@@ -162,6 +162,16 @@ def test_a_late_listing_counts_in_its_own_windows(spark, rig):
     ]
 
 
+def test_a_listing_beyond_the_allowed_lateness_is_reported(spark, rig, caplog):
+    stream, land = rig.source("listings", schemas.LISTINGS)
+    market = cleaning.market_table(spark, rig.path("market"))
+    for seq, minute in enumerate([1000, 1001, 0]):
+        land(listing(seq, minute))
+        rig.run(cleaning.clean_listings, stream, market)
+    assert values(market.read(), "seq") == [0, 1]
+    assert "clean dropped 4 updates" in caplog.text
+
+
 def test_the_newest_time_survives_a_stop(spark, rig):
     stream, land = rig.source("listings", schemas.LISTINGS)
     on_time, late = (AppendTable(spark, rig.path(name)) for name in ("on_time", "late"))
