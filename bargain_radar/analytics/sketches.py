@@ -1,5 +1,7 @@
 """Estimates from mergeable sketches, whose size does not grow with the number of listings."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ _QUANTILE_ACCURACY = 1000
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 _DISTINCT_REGISTER_BITS = 14
 
+_MERGERS_PER_DAY = 512
+
 
 def price_quantiles(priced: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The 10th, 50th and 90th percentile of prices per name and window."""
@@ -64,15 +68,23 @@ def market_breadth(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 def hot_names(sightings: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The names with at least `min_share` of a UTC day's sightings, and none with under half that.
 
-    The sketch tracks enough names to keep its error below a twentieth of `min_share`.
+    The sketch tracks enough names to keep its error below a tenth of `min_share`. Sketches are
+    merged in two steps, so that no task has to take in all those of a day.
     """
-    wanted, tracked = round(2 / min_share), round(100 / min_share)
+    wanted, tracked = math.ceil(2 / min_share), math.ceil(30 / min_share)
+    merger = (F.spark_partition_id() % _MERGERS_PER_DAY).alias("merger")
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
-        sightings.select(utc_day("ts").alias("utc_day"), clean_name().alias("clean_name"))
+        sightings.select(utc_day("ts").alias("utc_day"), merger, clean_name().alias("clean_name"))
+        .groupBy("utc_day", "merger")
+        .agg(
+            F.count("*").alias("n"),
+            F.expr(f"approx_top_k_accumulate(clean_name, {tracked})").alias("sketch"),
+        )
         .groupBy("utc_day")
         .agg(
-            F.count("*").alias("day_total"),
-            F.expr(f"approx_top_k(clean_name, {wanted}, {tracked})").alias("top"),
+            F.sum("n").alias("day_total"),
+            F.expr(f"approx_top_k_estimate({merged}, {wanted})").alias("top"),
         )
         .select("utc_day", "day_total", F.inline("top").alias("clean_name", "count_estimate"))
         .where(F.col("count_estimate") >= 0.75 * min_share * F.col("day_total"))

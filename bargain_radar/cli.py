@@ -67,11 +67,12 @@ def serve(spark: SparkSession, args: Namespace) -> None:
             job,
             _records(spark, args.enriched_topic),
             _records(spark, args.stats_topic),
-            _subscriptions(spark, args),
+            lambda: _subscriptions(spark, args),
             item_table(spark, args.items),
             lookup_table(spark, args.lookup),
             open_topic(spark, args.alert_topic),
             rules_from(args),
+            args.hold_back,
         )
 
 
@@ -81,7 +82,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
         alert_on_feed(
             job,
             _pages(spark, args, streaming=True),
-            _subscriptions(spark, args),
+            lambda: _subscriptions(spark, args),
             item_table(spark, args.items),
             lookup_table(spark, args.lookup),
             alert_table(spark, args.alerts, schemas.RECORD_SEQ),
@@ -157,6 +158,9 @@ def build_parser() -> ArgumentParser:
             command.add_argument("--page-files", action="store_true", help=about)
         if run in _STREAMING_COMMANDS:
             _add_streaming_options(command)
+        if run is serve:
+            about = "minutes to wait for records that are out of order"
+            command.add_argument("--hold-back", type=minutes, default="0", help=about)
         if run in _COMMANDS_WITH_RULES:
             _add_rule_options(command)
 

@@ -37,8 +37,10 @@ class DailyPrices:
 
     def read(self) -> DataFrame:
         """The statistics, and in `loaded_through` the refresh that wrote them."""
-        stats = self._stats.read()
-        current = stats.join(self._index.read(), ["utc_day", "loaded_through"], "left_semi")
+        index = self._index.read()
+        refreshes = index.select(F.collect_set("loaded_through")).first()[0]
+        stats = self._stats.read_batches(map(str, refreshes))
+        current = stats.join(index, ["utc_day", "loaded_through"], "left_semi")
         return current.select(*stats.columns)
 
     @scratch_scope()

@@ -69,7 +69,7 @@ def stash_snapshots(parsed: DataFrame) -> DataFrame:
 def snapshot_items(snapshots: DataFrame) -> DataFrame:
     """The items that have an id; of one that is listed twice in a snapshot, the first."""
     items = flatten_stashes(snapshots).where(F.col("item_id").isNotNull())
-    same_item = ("fetch_id", "stash_pos", "item_id")
+    same_item = ("stash_id", "fetch_id", "stash_pos", "item_id")
     return top_per_key(items, same_item, ["item_pos"], 1, "_rank").drop("_rank")
 
 

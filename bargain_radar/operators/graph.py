@@ -4,6 +4,7 @@ Every pass is written to scratch space, so plans stay short and a lost executor
 """
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,12 @@ from bargain_radar.operators.hot_keys import lookup_join
 from bargain_radar.sources.scratch import is_small, materialize_measuring
 
 
-def _jumps_per_pass(links: DataFrame) -> int:
-    """Joins with a small table need no shuffle, so a pass can afford several of them."""
-    return 7 if is_small(links) else 1
+def _jumps(links: DataFrame, passes_done: int) -> int:
+    """How many joins the next pass makes.
+
+    Joins with a small table need no shuffle, so its passes make more as its chains prove longer.
+    """
+    return min(2 + 3 * passes_done, 8) if is_small(links) else 1
 
 
 def follow_to_end(links: DataFrame) -> DataFrame:
@@ -39,14 +43,14 @@ def follow_to_end(links: DataFrame) -> DataFrame:
     )
     advanced = ("node", "end", (F.col("covered") + F.col("hops")).alias("hops"), "done")
     open_before = None
-    while True:
+    for passes_done in count():
         state, still_open = materialize_measuring(state, F.count_if(~done))
         # Distances to an end have no gaps, so a pass that finishes no node leaves only cycles.
         if still_open in (0, open_before):
             break
         open_before = still_open
         onward = state.withColumnRenamed("node", "via")
-        for _ in range(_jumps_per_pass(onward)):
+        for _ in range(_jumps(onward, passes_done)):
             state = lookup_join(state.select(*asking), onward, ["via"], ["node"]).select(*advanced)
     if_done = (F.when(done, F.col(name)).alias(name) for name in ("end", "hops"))
     return state.select("node", *if_done)
@@ -63,11 +67,11 @@ def walk_from(links: DataFrame, start: str, max_steps: int) -> DataFrame:
     step_no, jump, target = F.col("step_no"), F.col("jump"), F.col("target")
     extended = ("step_no", F.array_append("path", target).alias("path"), target.alias("node"))
     stride = 1
-    while True:
+    for passes_done in count():
         state, seen = materialize_measuring(state, F.count(step_no))
         if seen < stride or stride >= max_steps:
             return state.where(step_no <= max_steps).select("node", "step_no")
-        onward, jumps = state.drop("step_no"), _jumps_per_pass(state)
+        onward, jumps = state.drop("step_no"), _jumps(state, passes_done)
         paths = state.withColumn("path", F.array("node"))
         for _ in range(jumps):
             paths = lookup_join(paths.select(*extended), onward, ["node"], ["path"], "left")

@@ -27,6 +27,7 @@ _DEFAULT_ROWS_PER_SLICE = 20_000
 MAX_CUTS = 100_000
 
 _SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_RANGE = 200
 _SLICES_PER_TASK = 8
 
 # Splitting costs an extra pass, which only pays once some key fills half a task.
@@ -98,7 +99,10 @@ def slice_evenly(rows: DataFrame, column: str, parts: int) -> DataFrame:
     """Cut a whole table into up to `parts` ranges of a numeric column, numbered in `SLICE`."""
     parts = min(parts, MAX_CUTS)
     shares = [part / parts for part in range(1, parts)] or [0.0]
-    cuts = sorted(set(rows.approxQuantile(column, shares, 0.05 / parts))) or [0.0]
+    sample = rows
+    if not is_small(rows):
+        sample = rows.sample(min(1.0, _SAMPLES_PER_RANGE * parts / max(rows.count(), 1)), seed=1)
+    cuts = sorted(set(sample.approxQuantile(column, shares, 0.05 / parts))) or [0.0]
     ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol=SLICE)
     return ranges.transform(rows).withColumn(SLICE, F.col(SLICE).cast("int"))
 

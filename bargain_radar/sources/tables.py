@@ -5,7 +5,7 @@ storage with atomic renames, as Spark's own streaming checkpoints do, and one wr
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +58,9 @@ class AppendTable(_Table):
     def read(self) -> DataFrame:
         return self._read([self.folder.path] if self.folder.exists() else [])
 
+    def read_batches(self, batches: Iterable[str]) -> DataFrame:
+        return self._read([f"{self.folder.path}/batch={batch}" for batch in batches])
+
     def read_stream(self) -> DataFrame:
         """The rows as they are added. The table needs a declared schema."""
         return stream_folder(self.spark, self.folder.create().path, self.schema)

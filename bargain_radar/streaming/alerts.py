@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bargain_radar.functions.prices import is_finite
-from bargain_radar.operators import alerts, feed, records
+from bargain_radar.operators import alerts, records
 from bargain_radar.operators.market import market_listings, priced_listings
-from bargain_radar.operators.subscriptions import SubscriptionIndex
 from bargain_radar.operators.validation import invalid_listings
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.schemas import ITEM_COLUMNS, OFFER_COLUMNS, STATS_COLUMNS
 from bargain_radar.session import in_parallel
 from bargain_radar.sources.scratch import materialize
 from bargain_radar.sources.tables import AppendTable, SnapshotTable, UpsertTable
+from bargain_radar.streaming.ingest import flatten_feed, listing_table
 from bargain_radar.streaming.job import BatchHandler, StreamJob
 from bargain_radar.streaming.running import running_enrichment, running_prices
+from bargain_radar.streaming.subscribers import Subscriptions, current_index
 
 _PAGES = """
     sub_id bigint, alert_rank int, seq bigint, ts timestamp, clean_name string, price double,
@@ -22,17 +23,6 @@ _PAGES = """
 """
 
 
-def index_subscriptions(job: StreamJob, subscriptions: DataFrame) -> SubscriptionIndex:
-    """Index the usable subscriptions as they are at the job's start, and set the others aside."""
-    index = SubscriptionIndex(subscriptions)
-    rejected_subscriptions(job).replace(index.rejected)
-    return index
-
-
-def rejected_subscriptions(job: StreamJob) -> SnapshotTable:
-    return SnapshotTable(job.spark, job.quarantine("subscriptions").folder.path)
-
-
 def alert_table(spark: SparkSession, path: str, seq_type: str = "bigint") -> AppendTable:
     """The alerts that were sent. For listings from pages or records, `seq` is a `RECORD_SEQ`."""
     listing = f"seq {seq_type}, ts timestamp, item_id string, clean_name string, price double"
@@ -43,15 +33,15 @@ def alert_table(spark: SparkSession, path: str, seq_type: str = "bigint") -> App
 def alert_on_listings(
     job: StreamJob,
     listings: DataFrame,
-    subscriptions: DataFrame,
+    subscriptions: Subscriptions,
     sent: AppendTable,
     rules: Rules = DEFAULT_RULES,
 ) -> None:
     """Append an alert for every bargain and every subscription that matches it."""
-    index = index_subscriptions(job, subscriptions)
+    index = current_index(job, subscriptions)
 
     def send(bargains: DataFrame, batch: str) -> None:
-        sent.append(alerts.deal_alerts(bargains, index).select(*alerts.ALERT_COLUMNS), batch)
+        sent.append(alerts.deal_alerts(bargains, index()).select(*alerts.ALERT_COLUMNS), batch)
 
     _for_each_bargain_batch(job, listings, rules, send)
 
@@ -64,17 +54,17 @@ def page_table(spark: SparkSession, path: str) -> SnapshotTable:
 def maintain_recent_alerts(
     job: StreamJob,
     listings: DataFrame,
-    subscriptions: DataFrame,
+    subscriptions: Subscriptions,
     pages: SnapshotTable,
     rules: Rules = DEFAULT_RULES,
     count: int = alerts.PAGE_LENGTH,
 ) -> None:
     """Keep each subscriber's newest alerts, judged by their time and not by their arrival."""
-    index = index_subscriptions(job, subscriptions)
+    index = current_index(job, subscriptions)
 
     def update(bargains: DataFrame, batch: str) -> None:
         shown = pages.read().drop("alert_rank")
-        candidates = alerts.page_candidates(bargains, index, count).unionByName(shown)
+        candidates = alerts.page_candidates(bargains, index(), count).unionByName(shown)
         pages.replace(alerts.newest_alerts(candidates, count), batch)
 
     _for_each_bargain_batch(job, listings, rules, update)
@@ -97,14 +87,14 @@ def _for_each_bargain_batch(
 def alert_on_feed(
     job: StreamJob,
     pages: DataFrame,
-    subscriptions: DataFrame,
+    subscriptions: Subscriptions,
     items: UpsertTable,
     lookup: UpsertTable,
     sent: AppendTable,
     rules: Rules = DEFAULT_RULES,
 ) -> None:
     """The whole application without topics in between: pages in, both tables and alerts out."""
-    index = index_subscriptions(job, subscriptions)
+    index = current_index(job, subscriptions)
     enrichment, prices = running_enrichment(job, rules), running_prices(job, rules)
 
     def store_items(enriched: DataFrame) -> None:
@@ -114,7 +104,7 @@ def alert_on_feed(
     def run_branches(market: DataFrame, batch: str) -> None:
         def store_stats_and_alert(with_stats: DataFrame) -> None:
             judged = materialize(with_stats)
-            found = alerts.deal_alerts(judged.where(alerts.is_bargain(rules)), index)
+            found = alerts.deal_alerts(judged.where(alerts.is_bargain(rules)), index())
             in_parallel(
                 lambda: lookup.upsert(judged.select(*STATS_COLUMNS, "ts", "seq.*")),
                 lambda: sent.append(found.select(*alerts.ALERT_COLUMNS), batch),
@@ -126,17 +116,15 @@ def alert_on_feed(
             lambda: prices.process(priced, batch, store_stats_and_alert),
         )
 
-    parsed = feed.parse_pages(pages)
-    listings = feed.page_listings(parsed)
-    job.for_each_batch("alerts", market_listings(listings, rules), run_branches)
-    job.set_aside("pages", feed.broken_pages(parsed))
-    job.set_aside("listings", invalid_listings(listings))
+    listings = listing_table(job.spark, f"{job.folder}/listings")
+    flatten_feed(job, pages, listings)
+    job.for_each_batch("alerts", market_listings(listings.read_stream(), rules), run_branches)
 
 
 def alert_on_arrival(
     job: StreamJob,
     listing_records: DataFrame,
-    subscriptions: DataFrame,
+    subscriptions: Subscriptions,
     lookup: UpsertTable,
     sent: AppendTable,
     rules: Rules = DEFAULT_RULES,
@@ -147,14 +135,14 @@ def alert_on_arrival(
     table and is then judged by what that table holds. So the alerts depend on when records arrive,
     and two runs need not give the same.
     """
-    index = index_subscriptions(job, subscriptions)
+    index = current_index(job, subscriptions)
     prices = running_prices(job, rules)
 
     def judge(priced: DataFrame, batch: str) -> None:
         def store_stats_and_alert(with_stats: DataFrame) -> None:
             lookup.upsert(with_stats.select(*STATS_COLUMNS, "ts", "seq.*"))
             deals = alerts.current_deals(priced, lookup.read(keys_of=priced), rules)
-            sent.append(alerts.deal_alerts(deals, index).select(*alerts.ALERT_COLUMNS), batch)
+            sent.append(alerts.deal_alerts(deals, index()).select(*alerts.ALERT_COLUMNS), batch)
 
         prices.process(priced, batch, store_stats_and_alert)
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bargain_radar.operators import feed
 from bargain_radar.operators.changes import snapshot_items, stash_snapshots
-from bargain_radar.schemas import SNAPSHOT_ORDER
+from bargain_radar.operators.validation import invalid_listings, valid_listings
+from bargain_radar.schemas import LISTING_RECORD, RECORD_SEQ, SNAPSHOT_ORDER
 from bargain_radar.session import in_parallel
-from bargain_radar.sources.tables import UpsertTable
+from bargain_radar.sources.tables import AppendTable, UpsertTable
 from bargain_radar.sources.topics import Topic
 from bargain_radar.streaming.job import StreamJob
 
@@ -29,6 +30,26 @@ def ingest_feed(job: StreamJob, pages: DataFrame, listing_topic: Topic) -> None:
     job.for_each_batch("ingest", feed.parse_pages(pages, feed.ITEM_TEXT), publish)
 
 
+def listing_table(spark: SparkSession, path: str) -> AppendTable:
+    """The valid listings from feed pages."""
+    fields = ", ".join(f"{name} {kind}" for name, (_, kind) in LISTING_RECORD.items())
+    return AppendTable(spark, path, f"seq {RECORD_SEQ}, ts timestamp, {fields}")
+
+
+def flatten_feed(job: StreamJob, pages: DataFrame, listings: AppendTable) -> None:
+    """Append the pages' items as typed listings, and set broken pages and invalid items aside."""
+
+    def sort_out(parsed: DataFrame, batch: str) -> None:
+        items = feed.page_listings(parsed)
+        in_parallel(
+            lambda: listings.append(valid_listings(items), batch),
+            lambda: job.quarantine("listings").append(invalid_listings(items), batch),
+            lambda: job.quarantine("pages").append(feed.broken_pages(parsed), batch),
+        )
+
+    job.for_each_batch("flatten", feed.parse_pages(pages), sort_out)
+
+
 def inventory_table(spark: SparkSession, path: str) -> UpsertTable:
     """The latest content of every stash.
 

@@ -15,9 +15,9 @@ from bargain_radar.schemas import RECORD_ORDER
 from bargain_radar.session import in_parallel
 from bargain_radar.sources.tables import AppendTable, UpsertTable
 from bargain_radar.sources.topics import Topic
-from bargain_radar.streaming.alerts import index_subscriptions
 from bargain_radar.streaming.alignment import for_each_aligned_batch
 from bargain_radar.streaming.job import StreamJob
+from bargain_radar.streaming.subscribers import Subscriptions, current_index
 
 ALERT_RECORDS = f"""
     {schemas.RECORDS}, sub_id bigint, item_id string, clean_name string, price double,
@@ -29,7 +29,7 @@ def serve_subscriptions(
     job: StreamJob,
     enriched_records: DataFrame,
     stats_records: DataFrame,
-    subscriptions: DataFrame,
+    subscriptions: Subscriptions,
     items: UpsertTable,
     lookup: UpsertTable,
     alert_topic: Topic,
@@ -42,7 +42,7 @@ def serve_subscriptions(
     when it was sent, and goes to the subscriptions that were open by then. The payload is the
     record's value.
     """
-    index = index_subscriptions(job, subscriptions)
+    index = current_index(job, subscriptions)
 
     def serve(writes: DataFrame, stats: DataFrame, batch: str) -> None:
         changes = item_changes(squash_per_second(writes), items.read(keys_of=writes))
@@ -51,7 +51,8 @@ def serve_subscriptions(
         )
         known = lookup.read(keys_of=writes).drop(*RECORD_ORDER)
         judged = with_stats_as_of(candidates, stats.unionByName(known, allowMissingColumns=True))
-        alerts = index.match(judged.where(is_deal(rules))).where(F.col("opened_at") <= F.col("ts"))
+        matches = index().match(judged.where(is_deal(rules)))
+        alerts = matches.where(F.col("opened_at") <= F.col("ts"))
         about = ("sub_id", "item_id", "clean_name", "price", "avg_price", "std_price")
         alert_topic.append(
             alerts.select(*RECORD_ORDER, *about, alert_payload().alias("msg_value")), batch

@@ -18,6 +18,7 @@ from bargain_radar.sources.topics import FolderTopic
 from bargain_radar.streaming import alerts, analysis, cleaning, ingest, loaders, serving, windows
 from bargain_radar.streaming.job import StreamJob
 from bargain_radar.streaming.running import running_prices
+from bargain_radar.streaming.subscribers import rejected_subscriptions
 from tests import brute_force
 from tests.builders import (
     arrow_table,
@@ -52,7 +53,8 @@ class Rig:
         inbox.mkdir()
 
         def land(*rows: dict) -> None:
-            pq.write_table(arrow_table(rows, schema), inbox / f"{next(self._file_numbers)}.parquet")
+            pq.write_table(arrow_table(rows, schema), inbox / "_landing")
+            (inbox / "_landing").rename(inbox / f"{next(self._file_numbers)}.parquet")
 
         return stream_folder(self.spark, str(inbox), schema), land
 
@@ -123,7 +125,22 @@ def test_alerts_survive_stops_and_failures(spark, rig, wanted, monkeypatch):
     assert [row["seq"] for row in expected] == [1, 4, 8, 9]
     assert_same_rows(sent.read(), only(expected, *sent.read().columns))
     assert rig.set_aside("listings", "reject_reason") == ["missing_league"]
-    assert values(alerts.rejected_subscriptions(rig.idle_job).read(), "sub_id") == [1]
+    assert values(rejected_subscriptions(rig.idle_job).read(), "sub_id") == [1]
+
+
+def test_subscribers_can_join_while_the_job_runs(spark, rig):
+    stream, land = rig.source("listings", schemas.LISTINGS)
+    sent = alerts.alert_table(spark, rig.path("alerts"))
+    patterns = []
+    with StreamJob(spark, rig.path("job"), state_partitions=1) as job:
+        alerts.alert_on_listings(
+            job, stream, lambda: frame(spark, subscriptions(*patterns), schemas.SUBSCRIPTIONS), sent
+        )
+        for seq, pattern in enumerate(["storm", "bow"]):
+            patterns.append(pattern)
+            land(listing(seq, seq))
+            job.catch_up()
+    assert values(sent.read(), "seq", "sub_id") == [(0, 0), (1, 0), (1, 1)]
 
 
 def test_state_of_closed_windows_is_freed(spark, rig, wanted):
