@@ -1,11 +1,9 @@
-"""What happens to single items and offers over time."""
+"""What happens to single items over time."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bargain_radar.functions.prices import in_alert_band
-from bargain_radar.functions.times import pane_number, pane_start
-from bargain_radar.operators.dedup import OFFER_KEY, with_offer_key
 from bargain_radar.operators.hot_keys import lookup_join
 from bargain_radar.operators.market import with_clean_name, with_price
 from bargain_radar.operators.ordered import (
@@ -48,30 +46,6 @@ def price_history(priced: DataFrame) -> DataFrame:
     )
 
 
-def offer_spells(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per stretch in which an offer was never out of sight for a whole dedup window."""
-    window = rules.dedup_window
-    # Sessions that touch are merged, so the gap stops just short of a whole window.
-    gap = f"{window.size_seconds * 1000 - 1} milliseconds"
-    return (
-        with_offer_key(sightings)
-        .withColumn("pane_start", pane_start(pane_number("ts", window), window))
-        .groupBy(*OFFER_KEY, F.session_window("pane_start", gap))
-        .agg(
-            F.min(F.struct(*LISTING_ORDER, "note")).alias("first"),
-            F.max(F.struct(*LISTING_ORDER)).alias("last"),
-            F.count("*").alias("sighting_count"),
-        )
-        .select(
-            *("first.seq", "account_name", "item_id", "first.note"),
-            F.col("first.ts").alias("first_ts"),
-            F.col("last.seq").alias("last_seq"),
-            F.col("last.ts").alias("last_ts"),
-            "sighting_count",
-        )
-    )
-
-
 def cheapest_live_offers(
     sightings: DataFrame, rules: Rules = DEFAULT_RULES, count: int = 5
 ) -> DataFrame:

@@ -88,7 +88,7 @@ def unpriced_note_shapes(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     )
     shape = F.regexp_replace(ascii_lower("note"), "[0-9]+", "#")
     return (
-        new_offers(reusable(unpriced), rules)
+        new_offers(unpriced, rules)
         .groupBy("reason", shape.alias("note_shape"))
         .agg(
             F.count("*").alias("n"),

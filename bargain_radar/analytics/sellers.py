@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bargain_radar.operators.alerts import bargain_listings
 from bargain_radar.operators.graph import connected_groups
 from bargain_radar.operators.hot_keys import lookup_join
-from bargain_radar.operators.market import market_listings
+from bargain_radar.operators.market import essentials, market_listings
 from bargain_radar.operators.ordered import scan, sum_of_others
 from bargain_radar.operators.validation import valid_listings
 from bargain_radar.rules import DEFAULT_RULES, Rules
@@ -28,7 +28,7 @@ def seller_activity(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         )
     )
     needed = (*LISTING_ORDER, "account_name", "clean_name", "price", "is_priced")
-    market = reusable(market_listings(listings, rules).select(*needed))
+    market = reusable(market_listings(essentials(listings), rules).select(*needed))
     bargains = bargain_listings(market.where("is_priced"), rules)
     for name, rows in (("market_count", market), ("bargain_count", bargains)):
         counts = rows.groupBy("account_name").agg(F.count("*").alias(name))

@@ -13,7 +13,7 @@ from bargain_radar.functions.prices import is_finite
 from bargain_radar.functions.times import utc_day
 from bargain_radar.operators import alerts, records
 from bargain_radar.operators.changes import item_changes, squash_per_second
-from bargain_radar.operators.market import market_listings, priced_listings
+from bargain_radar.operators.market import essentials, market_listings, priced_listings
 from bargain_radar.operators.ordered import latest_per_key
 from bargain_radar.operators.running import running_type_counts
 from bargain_radar.operators.statistics import latest_price_stats
@@ -42,7 +42,7 @@ def build_market_table(
     """Write the cleaned listings to `market`, and the invalid ones to `rejected_listings`."""
     return write_snapshots(
         output,
-        market=market_listings(listings, rules).select(*schemas.MARKET_COLUMNS, _day()),
+        market=_market(listings, rules).select("*", _day()),
         rejected_listings=invalid_listings(listings),
     )
 
@@ -53,7 +53,8 @@ def replay_alerts(
 ) -> dict[str, DataFrame]:
     """Write the `alerts`, with `rejected_listings` and `rejected_subscriptions` beside them."""
     index = SubscriptionIndex(subscriptions)
-    priced = reusable(priced_listings(listings, rules).select(*alerts.ALERT_INPUT))
+    priced = priced_listings(essentials(listings, *schemas.STASH_PLACE), rules)
+    priced = reusable(priced.select(*alerts.ALERT_INPUT))
     found = alerts.deal_alerts(alerts.bargain_listings(priced, rules), index)
     return write_snapshots(
         output,
@@ -68,7 +69,7 @@ def rebuild_items(
     listings: DataFrame, output: str, rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """Write `items`: the latest enriched listing of every item."""
-    market = reusable(market_listings(listings, rules).select(*schemas.MARKET_COLUMNS))
+    market = reusable(_market(listings, rules))
     storable = running_type_counts(market, rules).where(is_finite(F.col("price")))
     latest = latest_per_key(storable, ["item_id"], schemas.LISTING_ORDER)
     items = latest.withColumn("private_message", purchase_message())
@@ -81,7 +82,7 @@ def rebuild_lookup(
     listings: DataFrame, output: str, rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """Write `lookup`: the latest price statistics of every name."""
-    stats = latest_price_stats(priced_listings(listings, rules), rules)
+    stats = latest_price_stats(priced_listings(essentials(listings), rules), rules)
     return write_snapshots(output, lookup=stats)
 
 
@@ -97,5 +98,10 @@ def derive_change_feed(
     return write_snapshots(output, changes=item_changes(writes, items))
 
 
+def _market(listings: DataFrame, rules: Rules) -> DataFrame:
+    cleaned = market_listings(listings.select(*schemas.OFFER_COLUMNS), rules)
+    return cleaned.select(*schemas.MARKET_COLUMNS)
+
+
 def _day() -> Column:
     return utc_day("ts").alias("utc_day")

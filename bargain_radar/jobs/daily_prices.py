@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bargain_radar.functions.moments import Moments
 from bargain_radar.functions.times import DAY, period_number, utc_day
-from bargain_radar.operators.market import priced_listings
+from bargain_radar.operators.market import essentials, priced_listings
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.sources.scratch import scratch_scope
 from bargain_radar.sources.tables import AppendTable, SnapshotTable
@@ -64,7 +64,7 @@ class DailyPrices:
             return
 
         first, end = (F.timestamp_seconds(F.lit(day * DAY)) for day in (min(days), max(days) + 1))
-        needed = listings.where(
+        needed = essentials(listings).where(
             (F.col("seq") <= through)
             & (F.col("ts") >= first - reach)
             & (F.col("ts") < end)

@@ -13,7 +13,7 @@ from bargain_radar.operators.hot_keys import lookup_join
 from bargain_radar.sources.scratch import materialize, scratch_scope
 from bargain_radar.sources.tables import SnapshotTable, write_snapshots
 
-_TRAIT_COLUMNS = ("item_name", "item_level", "corrupted", "sockets", "mods")
+TRAIT_COLUMNS = ("item_name", "item_level", "corrupted", "sockets", "mods")
 
 # A name that has been seen this often is trusted by half.
 _HALF_TRUST = 0.25
@@ -99,7 +99,7 @@ def train_item_prices(priced: DataFrame, output: str) -> dict[str, DataFrame]:
     Writes the last day's `predictions`, and a `report` of their mean absolute log error beside that
     of always predicting the median training price.
     """
-    needed = ("seq", "clean_name", "price", *_TRAIT_COLUMNS)
+    needed = ("seq", "clean_name", "price", *TRAIT_COLUMNS)
     rows = materialize(priced.where(F.col("price") > 0).select(*needed, utc_day("ts").alias("day")))
     last_day = F.lit(rows.select(F.max("day")).first()[0])
     training, test = rows.where(F.col("day") < last_day), rows.where(F.col("day") == last_day)

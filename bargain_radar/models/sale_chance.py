@@ -12,7 +12,7 @@ from bargain_radar.functions.times import utc_day
 from bargain_radar.models.item_prices import item_traits
 from bargain_radar.models.linear import LinearModel, clamp, finite_exp
 from bargain_radar.operators.hot_keys import lookup_join
-from bargain_radar.operators.market import priced_listings
+from bargain_radar.operators.market import essentials, priced_listings
 from bargain_radar.operators.ordered import following, scan
 from bargain_radar.operators.running import running_price_stats
 from bargain_radar.operators.validation import valid_listings
@@ -36,9 +36,9 @@ def labelled_listings(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     sizes = reusable(contents.groupBy(publication).agg(F.count("*").alias("stash_size")))
     publications = scan(sizes, ["stash_id"], ["ts"], {"next_ts": following(F.col("ts"))}).dropna()
 
-    traits = [item_traits()[name].alias(name) for name in _TRAITS]
-    logged = priced_listings(listings, rules).select(
-        *("seq", *publication, "item_id", "clean_name", *traits),
+    described = essentials(listings.withColumns(item_traits()), "stash_id", *_TRAITS)
+    logged = priced_listings(described, rules).select(
+        *("seq", *publication, "item_id", "clean_name", *_TRAITS),
         F.ln(F.col("price") + 0.1).alias("price"),
     )
     compared = running_price_stats(reusable(logged), replace(rules, stats_window=_PRICE_MEMORY))

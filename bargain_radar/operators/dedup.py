@@ -21,6 +21,10 @@ def with_offer_key(sightings: DataFrame) -> DataFrame:
     return sightings.withColumn("note_key", F.coalesce("note", F.lit("")))
 
 
+def _details(sightings: DataFrame) -> Column:
+    return F.struct(*(name for name in sightings.columns if name not in OFFER_KEY))
+
+
 def with_new_windows(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add `new_windows`: in how many of its windows a sighting is the first of its offer.
 
@@ -40,10 +44,42 @@ def is_new_offer(rules: Rules = DEFAULT_RULES) -> Column:
     return F.col("new_windows") == rules.dedup_window.panes
 
 
+def offer_spells(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per stretch in which an offer was never out of sight for a whole dedup window.
+
+    The row is the sighting that opens the spell, plus `last_seq`, `last_ts` and `sighting_count`.
+    Sessions run on pane starts, so a task reduces an offer to one row per pane before the shuffle,
+    however often it was sighted.
+    """
+    window = rules.dedup_window
+    # Sessions that touch are merged, so the gap stops just short of a whole window.
+    gap = f"{window.size_seconds * 1000 - 1} milliseconds"
+    position = F.struct(*LISTING_ORDER)
+    return (
+        with_offer_key(sightings)
+        .withColumn("_pane_start", pane_start(pane_number("ts", window), window))
+        .groupBy(*OFFER_KEY, F.session_window("_pane_start", gap))
+        .agg(
+            F.min_by(_details(sightings), position).alias("first"),
+            F.max(position).alias("last"),
+            F.count("*").alias("sighting_count"),
+        )
+        .select(
+            *("item_id", "account_name", "first.*"),
+            F.col("last.seq").alias("last_seq"),
+            F.col("last.ts").alias("last_ts"),
+            "sighting_count",
+        )
+    )
+
+
 def new_offers(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Pass an offer once, and again only after a whole window out of sight. Table or stream."""
+    """Pass an offer once, and again only after a whole window out of sight. Table or stream.
+
+    All columns travel through an aggregate, where Spark cannot prune them, so select them first.
+    """
     if not sightings.isStreaming:
-        return with_new_windows(sightings, rules).where(is_new_offer(rules)).drop("new_windows")
+        return offer_spells(sightings, rules).select(*sightings.columns)
     in_last_pane = F.col("ts") >= F.col("window.end") - F.lit(rules.dedup_window.slide)
     return _stream_window_openers(sightings, rules, keep=in_last_pane).drop("window_start")
 
@@ -81,7 +117,7 @@ def _stream_window_openers(sightings: DataFrame, rules: Rules, keep: Column) ->
             "window",
             "_batch_time",
             F.struct(*LISTING_ORDER).alias("position"),
-            F.when(keep, F.struct(*sightings.columns)).alias("sighting"),
+            F.when(keep, _details(sightings)).alias("sighting"),
         )
         .groupBy(*OFFER_KEY, "window")
         .agg(
@@ -89,7 +125,7 @@ def _stream_window_openers(sightings: DataFrame, rules: Rules, keep: Column) ->
             (F.min("_batch_time") == F.max("_batch_time")).alias("just_opened"),
         )
         .where(F.col("just_opened") & F.col("opener").isNotNull())
-        .select("opener.*", F.col("window.start").alias("window_start"))
+        .select("item_id", "account_name", "opener.*", F.col("window.start").alias("window_start"))
     )
 
 

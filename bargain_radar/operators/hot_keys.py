@@ -85,14 +85,15 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     if most_cuts < _MIN_CUTS:
         return None
     rows = _with_hot_key_columns(rows, keys, cuts)
-    rows = rows.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+    first_slice = F.when(F.col("_cuts").isNotNull(), 0)
+    rows = rows.withColumns({SLICE: first_slice, "_position": F.struct(*order)})
     # A binary search for the number of cuts before the row, one bit of it per step.
     for bit in reversed(range(most_cuts.bit_length())):
         guess = F.col(SLICE) + (1 << bit)
-        is_beyond = F.get("_cuts", guess - 1) < F.struct(*order)
+        is_beyond = F.get("_cuts", guess - 1) < F.col("_position")
         rows = rows.withColumn(SLICE, F.when(is_beyond, guess).otherwise(F.col(SLICE)))
     # A filter that was pushed through these steps would triple in size at each of them.
-    return with_computed(rows.drop("_cuts"), SLICE, F.col(SLICE))
+    return with_computed(rows.drop("_cuts", "_position"), SLICE, F.col(SLICE))
 
 
 def slice_evenly(rows: DataFrame, column: str, parts: int) -> DataFrame:

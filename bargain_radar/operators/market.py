@@ -10,8 +10,15 @@ from bargain_radar.functions import prices
 from bargain_radar.functions.evaluation import with_computed
 from bargain_radar.functions.names import clean_name
 from bargain_radar.operators.dedup import new_offers
-from bargain_radar.operators.validation import valid_listings
+from bargain_radar.operators.validation import REQUIRED_LISTING_COLUMNS, valid_listings
 from bargain_radar.rules import DEFAULT_RULES, Rules
+from bargain_radar.schemas import LISTING_ORDER
+
+
+def essentials(listings: DataFrame, *more: str) -> DataFrame:
+    """The columns that cleaning needs, and `more`. Any others would be shuffled for nothing."""
+    needed = (*LISTING_ORDER, *REQUIRED_LISTING_COLUMNS, "note", *more)
+    return listings.select(*dict.fromkeys(needed))
 
 
 def with_clean_name(listings: DataFrame) -> DataFrame:

@@ -134,7 +134,7 @@ def _fold_over_slices(
     position = F.struct(*order)
     summaries = (
         sliced.where(F.col(SLICE).isNotNull())
-        .groupBy(*slice_key)
+        .groupBy(SLICE, *keys)
         .agg(*(fold.summary(F.col(name), position).alias(name) for name, fold in folds.items()))
     )
     other_slices = _fold_over(summaries, Window.partitionBy(*keys).orderBy(SLICE), folds).select(

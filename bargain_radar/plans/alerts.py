@@ -10,12 +10,14 @@ from bargain_radar.operators import alerts
 from bargain_radar.operators.market import priced_listings
 from bargain_radar.operators.subscriptions import SubscriptionIndex, with_status
 from bargain_radar.plans.shared import (
+    read_essentials,
     read_listings,
     read_priced,
     read_running_stats,
     read_subscriptions,
 )
 from bargain_radar.rules import DEFAULT_RULES, Rules
+from bargain_radar.schemas import STASH_PLACE
 from bargain_radar.sources.inputs import read_table, spread
 from bargain_radar.sources.scratch import reusable, scratch_folder
 
@@ -63,7 +65,7 @@ def bargain_listings(spark: SparkSession, folder: str) -> DataFrame:
 def league_bargains(spark: SparkSession, folder: str) -> DataFrame:
     """The bargains of all leagues, each judged by the prices in its own league."""
     about = ("seq", "ts", "league", "item_id")
-    priced = priced_listings(read_listings(spark, folder), Rules(league=""))
+    priced = priced_listings(read_essentials(spark, folder), Rules(league=""))
     priced = reusable(priced.select(*about, "clean_name", "price"))
     return alerts.bargain_listings(priced, keys=["league", "clean_name"]).select(*about, *_JUDGED)
 
@@ -77,7 +79,8 @@ def deal_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every subscriber's ten newest alerts."""
-    priced = reusable(read_priced(spark, folder).select(*alerts.ALERT_INPUT, "icon"))
+    priced = read_priced(spark, folder, *STASH_PLACE, "icon")
+    priced = reusable(priced.select(*alerts.ALERT_INPUT, "icon"))
     index = SubscriptionIndex(read_subscriptions(spark, folder))
     return alerts.newest_alerts(alerts.page_candidates(alerts.bargain_listings(priced), index))
 

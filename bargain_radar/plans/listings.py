@@ -10,12 +10,13 @@ from bargain_radar.operators import dedup, market, running, statistics
 from bargain_radar.plans.shared import (
     MARKET_RESULT,
     PER_WINDOW_RESULT,
+    read_essentials,
     read_listings,
     read_priced,
     read_running_stats,
     read_sightings,
 )
-from bargain_radar.schemas import ITEM_COLUMNS, MARKET_COLUMNS
+from bargain_radar.schemas import ITEM_COLUMNS, STASH_PLACE
 from bargain_radar.sources.scratch import reusable, scratch_folder
 
 
@@ -38,8 +39,8 @@ def purchase_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The sightings that are new offers."""
-    offers = dedup.new_offers(read_sightings(spark, folder))
-    return offers.select("seq", "ts", "account_name", "item_id", "note", "league")
+    shown = ("seq", "ts", "account_name", "item_id", "note", "league")
+    return dedup.new_offers(read_sightings(spark, folder).select(*shown))
 
 
 def dedup_per_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +62,7 @@ def market_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """New offers per item type and six-hour window."""
-    return statistics.type_counts(market.market_offers(read_listings(spark, folder)))
+    return statistics.type_counts(market.market_offers(read_essentials(spark, folder)))
 
 
 def price_moments(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,13 +77,13 @@ def price_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For each new offer, how many of its type have come recently."""
-    offers = market.market_offers(read_listings(spark, folder)).select("seq", "ts", "type_line")
+    offers = market.market_offers(read_essentials(spark, folder)).select("seq", "ts", "type_line")
     return running.running_type_counts(reusable(offers))
 
 
 def enriched_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Every version that the item table has been given: new offers with count and message."""
-    cleaned = market.market_listings(read_listings(spark, folder)).select(*MARKET_COLUMNS)
+    cleaned = market.market_listings(read_essentials(spark, folder, *STASH_PLACE, "icon"))
     return running.enrich_listings(reusable(cleaned)).select("seq", "ts", *ITEM_COLUMNS)
 
 
@@ -93,7 +94,8 @@ def running_price_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_values_all_windows(spark: SparkSession, folder: str) -> DataFrame:
     """For each new offer, the running count and statistics in each of its six windows."""
-    return running.running_values_all_windows(market.market_listings(read_listings(spark, folder)))
+    cleaned = market.market_listings(read_essentials(spark, folder))
+    return running.running_values_all_windows(cleaned)
 
 
 def rebuild_item_table(spark: SparkSession, folder: str) -> DataFrame:

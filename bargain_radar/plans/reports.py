@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bargain_radar.analytics import items, prices, quality, sellers, sketches
-from bargain_radar.operators import feed, records
+from bargain_radar.operators import dedup, feed, records
 from bargain_radar.operators.validation import check_listings
 from bargain_radar.plans.shared import read_listings, read_priced, read_sightings
 from bargain_radar.sources.inputs import read_table, spread
@@ -37,7 +37,10 @@ def item_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_spells(spark: SparkSession, folder: str) -> DataFrame:
     """How long and how often each offer stayed in the feed."""
-    return items.offer_spells(read_sightings(spark, folder))
+    offer = ("seq", "account_name", "item_id", "note")
+    spells = dedup.offer_spells(read_sightings(spark, folder).select(*offer, "ts"))
+    first_ts = F.col("ts").alias("first_ts")
+    return spells.select(*offer, first_ts, "last_seq", "last_ts", "sighting_count")
 
 
 def cheapest_live_offers(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,12 +18,16 @@ def read_listings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "listings")
 
 
+def read_essentials(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    return market.essentials(read_listings(spark, folder), *more)
+
+
 def read_sightings(spark: SparkSession, folder: str) -> DataFrame:
     return valid_listings(read_listings(spark, folder))
 
 
-def read_priced(spark: SparkSession, folder: str) -> DataFrame:
-    return market.priced_listings(read_listings(spark, folder))
+def read_priced(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    return market.priced_listings(read_essentials(spark, folder, *more))
 
 
 def read_running_stats(spark: SparkSession, folder: str, *columns: str) -> DataFrame:

@@ -81,5 +81,6 @@ ALERT_ITEM: Layout = {
 
 ITEM_COLUMNS = tuple(ENRICHED_RECORD)
 STATS_COLUMNS = tuple(STATS_RECORD)
+STASH_PLACE = ("stash_name", "x", "y")
 OFFER_COLUMNS = (*LISTING_ORDER, *LISTING_RECORD)
 MARKET_COLUMNS = tuple(column.split()[0] for column in MARKET.split(","))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from bargain_radar.functions.prices import is_finite
 from bargain_radar.operators import alerts, records
-from bargain_radar.operators.market import market_listings, priced_listings
+from bargain_radar.operators.market import essentials, market_listings, priced_listings
 from bargain_radar.operators.validation import invalid_listings
 from bargain_radar.rules import DEFAULT_RULES, Rules
-from bargain_radar.schemas import ITEM_COLUMNS, OFFER_COLUMNS, STATS_COLUMNS
+from bargain_radar.schemas import ITEM_COLUMNS, STASH_PLACE, STATS_COLUMNS
 from bargain_radar.session import in_parallel
 from bargain_radar.sources.scratch import materialize
 from bargain_radar.sources.tables import AppendTable, SnapshotTable, UpsertTable
@@ -79,7 +79,7 @@ def _for_each_bargain_batch(
         is_bargain = alerts.is_bargain(rules)
         prices.process(priced, batch, lambda judged: handle(judged.where(is_bargain), batch))
 
-    priced = priced_listings(listings.select(*OFFER_COLUMNS), rules)
+    priced = priced_listings(essentials(listings, *STASH_PLACE, "icon"), rules)
     job.for_each_batch("alerts", priced.select(*alerts.ALERT_INPUT, "icon"), judge)
     job.set_aside("listings", invalid_listings(listings))
 
@@ -147,6 +147,6 @@ def alert_on_arrival(
         prices.process(priced, batch, store_stats_and_alert)
 
     decoded = records.decode_listings(listing_records.withColumn("ts", F.current_timestamp()))
-    priced = priced_listings(records.record_listings(decoded).select(*OFFER_COLUMNS), rules)
+    priced = priced_listings(essentials(records.record_listings(decoded), *STASH_PLACE), rules)
     job.for_each_batch("alerts", priced.select(*alerts.ALERT_INPUT), judge)
     job.set_aside("listing_records", records.rejected_records(decoded))

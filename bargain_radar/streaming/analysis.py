@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from bargain_radar.operators import records
-from bargain_radar.operators.market import market_listings
+from bargain_radar.operators.market import essentials, market_listings
 from bargain_radar.rules import DEFAULT_RULES, Rules
+from bargain_radar.schemas import STASH_PLACE
 from bargain_radar.session import in_parallel
 from bargain_radar.sources.topics import Topic
 from bargain_radar.streaming.job import StreamJob
@@ -38,5 +39,6 @@ def analyze_listings(
         )
 
     decoded = records.decode_listings(listing_records)
-    job.for_each_batch("analyze", market_listings(records.record_listings(decoded), rules), publish)
+    listings = essentials(records.record_listings(decoded), *STASH_PLACE, "msg_value")
+    job.for_each_batch("analyze", market_listings(listings, rules), publish)
     job.set_aside("listing_records", records.rejected_records(decoded))

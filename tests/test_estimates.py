@@ -81,7 +81,7 @@ def test_hot_names_are_found_and_counted(spark, folder):
 
 
 def test_item_prices_beat_the_median_and_the_saved_model_scores_alike(spark, data_folder, tmp_path):
-    priced = read_priced(spark, str(data_folder / "sf0.01"))
+    priced = read_priced(spark, str(data_folder / "sf0.01"), *item_prices.TRAIT_COLUMNS)
     written = item_prices.train_item_prices(priced, str(tmp_path))
     report = written["report"].first()
     assert report.test_rows > 500
