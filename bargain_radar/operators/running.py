@@ -140,6 +140,7 @@ def _with_moments(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     result = (timeline if sliced is None else sliced).repartition(*group)
+    result = result.sortWithinPartitions(*group, "pane", *LISTING_ORDER)
     result = _with_frame_moments(result, value, {"_own": pane_so_far})
     result = _with_frame_moments(
         result, value, {f"_panes_{age}": panes.rangeBetween(-age, -1) for age in ages if age}

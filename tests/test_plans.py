@@ -39,6 +39,11 @@ def test_number_of_shuffles(plan_of, name, count):
     assert shuffles(plan_of(name)) == count
 
 
+def test_running_statistics_add_only_one_sort(plan_of):
+    before, after = (plan_of(name).count(") Sort\n") for name in ("price_stats", "bargain_listings"))
+    assert after == before + 1
+
+
 def test_scans_read_only_what_they_need(plan_of):
     plan = plan_of("price_stats")
     assert "IsNotNull(item_id)" in re.search("PushedFilters: .*", plan)[0]
