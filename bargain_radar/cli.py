@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import fields
@@ -195,13 +195,23 @@ def minutes(text: str) -> timedelta:
 
 
 def window(text: str) -> SlidingWindow:
-    size, slide = text.split("/")
-    return SlidingWindow(minutes(size), minutes(slide))
+    size, _, slide = text.partition("/")
+    with _as_usage_error():
+        return SlidingWindow(minutes(size), minutes(slide))
 
 
 def currency(text: str) -> Currency:
-    token, rate = text.split("=")
-    return Currency(token, *map(float, rate.split("/")))
+    token, _, rate = text.partition("=")
+    with _as_usage_error():
+        return Currency(token, *map(float, rate.split("/")))
+
+
+@contextmanager
+def _as_usage_error() -> Iterator[None]:
+    try:
+        yield
+    except ValueError as error:
+        raise ArgumentTypeError(str(error)) from error
 
 
 def rules_from(args: Namespace) -> Rules:

@@ -28,6 +28,11 @@ class Moments(NamedTuple):
         mean = F.when(all_equal, F.min(value)).otherwise(F.avg(value))
         return cls(n, mean, F.when(all_equal, 0.0).otherwise(F.var_pop(value) * n))
 
+    @classmethod
+    def of_count(cls, n: Column) -> Moments:
+        """So many rows, of which no value is measured."""
+        return cls(n.cast("bigint"), F.lit(0.0), F.lit(0.0))
+
     @classmethod
     def unpack(cls, struct: Column) -> Moments:
         return cls(*(struct[field] for field in cls._fields))
@@ -58,5 +63,4 @@ def merge_all(packed: Column) -> Column:
     def add(merged: Column, part: Column) -> Column:
         return Moments.unpack(merged).merge(Moments.unpack(part)).pack()
 
-    nothing = Moments(F.lit(0).cast("bigint"), F.lit(0.0), F.lit(0.0))
-    return F.aggregate(packed, nothing.pack(), add)
+    return F.aggregate(packed, Moments.of_count(F.lit(0)).pack(), add)

@@ -17,6 +17,11 @@ def period_number(ts: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(ts) / seconds)
 
 
+def shifted(ts: Column | str, by: timedelta) -> Column:
+    """`ts` moved by an exact length of time. Spark's own arithmetic follows the local clock."""
+    return F.timestamp_micros(F.unix_micros(ts) + by // timedelta(microseconds=1))
+
+
 def hour_start(ts: Column | str) -> Column:
     return F.timestamp_seconds(period_number(ts, HOUR) * HOUR)
 

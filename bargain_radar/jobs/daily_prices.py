@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bargain_radar.functions.moments import Moments
-from bargain_radar.functions.times import DAY, period_number, utc_day
+from bargain_radar.functions.times import DAY, period_number, shifted, utc_day
 from bargain_radar.operators.market import essentials, priced_listings
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.sources.scratch import scratch_scope
@@ -52,9 +52,9 @@ class DailyPrices:
         """
         loaded = self.loaded_through()
         increment = listings if loaded is None else listings.where(F.col("seq") > loaded)
-        reach = F.lit(self._rules.dedup_window.size)
+        reach = self._rules.dedup_window.size
         own_day = period_number("ts", DAY)
-        days_in_reach = F.sequence(own_day, period_number(F.col("ts") + reach, DAY))
+        days_in_reach = F.sequence(own_day, period_number(shifted("ts", reach), DAY))
         through, days = (
             increment.select("seq", F.explode(days_in_reach).alias("day"))
             .agg(F.max("seq"), F.collect_set("day"))
@@ -66,7 +66,7 @@ class DailyPrices:
         first, end = (F.timestamp_seconds(F.lit(day * DAY)) for day in (min(days), max(days) + 1))
         needed = essentials(listings).where(
             (F.col("seq") <= through)
-            & (F.col("ts") >= first - reach)
+            & (F.col("ts") >= shifted(first, -reach))
             & (F.col("ts") < end)
             & F.arrays_overlap(days_in_reach, F.lit(days).cast("array<bigint>"))
         )

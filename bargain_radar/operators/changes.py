@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bargain_radar.functions.times import shifted
 from bargain_radar.operators.feed import flatten_stashes, page_stashes
 from bargain_radar.operators.ordered import following, latest_per_key, previous, scan, top_per_key
 from bargain_radar.schemas import ITEM_COLUMNS, RECORD_ORDER, SNAPSHOT_ORDER
@@ -56,7 +57,7 @@ def with_stats_as_of(
     order = ("ts", "_asks", "msg_partition", "msg_offset")
     paired = scan(reusable(timeline), ["clean_name"], order, {"_stats": previous(F.col("_stats"))})
     if max_age is not None:
-        is_fresh = F.col("ts") - F.col("_stats.stats_ts") < F.lit(max_age)
+        is_fresh = F.col("ts") < shifted("_stats.stats_ts", max_age)
         paired = paired.withColumn("_stats", F.when(is_fresh, F.col("_stats")))
     return paired.where("_asks").select(*rows.columns, "_stats.*")
 

@@ -7,8 +7,14 @@ times. An offer is a seller, an item and a note; changing the note makes a new o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bargain_radar.functions.times import duration, pane_number, pane_start, sliding_windows
-from bargain_radar.operators.ordered import previous, scan
+from bargain_radar.functions.times import (
+    duration,
+    pane_number,
+    pane_start,
+    shifted,
+    sliding_windows,
+)
+from bargain_radar.operators.ordered import first_on_stream, previous, scan
 from bargain_radar.operators.statistics import windowed_totals
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.schemas import LISTING_ORDER
@@ -80,7 +86,7 @@ def new_offers(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
     if not sightings.isStreaming:
         return offer_spells(sightings, rules).select(*sightings.columns)
-    in_last_pane = F.col("ts") >= F.col("window.end") - F.lit(rules.dedup_window.slide)
+    in_last_pane = F.col("ts") >= shifted("window.end", -rules.dedup_window.slide)
     return _stream_window_openers(sightings, rules, keep=in_last_pane).drop("window_start")
 
 
@@ -100,32 +106,15 @@ def first_per_window(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 
 def _stream_window_openers(sightings: DataFrame, rules: Rules, keep: Column) -> DataFrame:
-    """The sighting that opens each offer's window, if `keep` holds for it. Needs update mode.
-
-    `dropDuplicates` would pass an arbitrary sighting of a batch. An aggregate passes the earliest,
-    and thins out a hot offer before the shuffle. Update mode reports a window again whenever it
-    gets a sighting, so only reports from the batch that opened it go on. The watermark frees the
-    state of closed windows.
-    """
-    return (
+    """The sighting that opens each offer's window, if `keep` holds for it. Needs update mode."""
+    windowed = (
         with_offer_key(sightings)
-        .withColumn("_batch_time", F.current_timestamp())
         .withWatermark("ts", duration(rules.lateness))
         .select("*", sliding_windows("ts", rules.dedup_window))
-        .select(
-            *OFFER_KEY,
-            "window",
-            "_batch_time",
-            F.struct(*LISTING_ORDER).alias("position"),
-            F.when(keep, _details(sightings)).alias("sighting"),
-        )
-        .groupBy(*OFFER_KEY, "window")
-        .agg(
-            F.min_by("sighting", "position").alias("opener"),
-            (F.min("_batch_time") == F.max("_batch_time")).alias("just_opened"),
-        )
-        .where(F.col("just_opened") & F.col("opener").isNotNull())
-        .select("item_id", "account_name", "opener.*", F.col("window.start").alias("window_start"))
+    )
+    wanted = F.when(keep, _details(sightings))
+    return first_on_stream(windowed, [*OFFER_KEY, "window"], LISTING_ORDER, wanted).select(
+        "item_id", "account_name", "first.*", F.col("window.start").alias("window_start")
     )
 
 

@@ -35,12 +35,6 @@ def follow_to_end(links: DataFrame) -> DataFrame:
         is_end.alias("done"),
     )
     done = F.col("done")
-    # A finished node looks itself up. Looking up its end would send a whole chain to one task.
-    asking = (
-        "node",
-        F.when(done, F.col("node")).otherwise(F.col("end")).alias("via"),
-        F.when(done, 0).otherwise(F.col("hops")).alias("covered"),
-    )
     advanced = ("node", "end", (F.col("covered") + F.col("hops")).alias("hops"), "done")
     open_before = None
     for passes_done in count():
@@ -49,9 +43,11 @@ def follow_to_end(links: DataFrame) -> DataFrame:
         if still_open in (0, open_before):
             break
         open_before = still_open
-        onward = state.withColumnRenamed("node", "via")
+        onward, moving = state.withColumnRenamed("node", "via"), state.where(~done)
         for _ in range(_jumps(onward, passes_done)):
-            state = lookup_join(state.select(*asking), onward, ["via"], ["node"]).select(*advanced)
+            asking = moving.selectExpr("node", "end as via", "hops as covered")
+            moving = lookup_join(asking, onward, ["via"], ["node"]).select(*advanced)
+        state = state.where(done).unionByName(moving)
     if_done = (F.when(done, F.col(name)).alias(name) for name in ("end", "hops"))
     return state.select("node", *if_done)
 

@@ -1,38 +1,43 @@
 """Counts and price statistics as they stood at the moment each listing appeared.
 
-What a listing sees in a window is merged from parts: its own pane so far, the earlier panes of its
-slice, and pane summaries of what came before, in a hot key's other slices or in a stream's earlier
-batches. Listings are shuffled once, and are not copied for each of their windows.
+A listing's current window is the oldest that holds it. The listing itself counts, and nothing
+later does. `history` holds the pane summaries of listings that came before all those given.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bargain_radar.functions.evaluation import with_computed
-from bargain_radar.functions.moments import Moments, merge_all
+from bargain_radar.functions.moments import Moments
 from bargain_radar.functions.names import purchase_message
 from bargain_radar.functions.prices import low_price_threshold
 from bargain_radar.functions.times import oldest_window_start, pane_number, pane_start
-from bargain_radar.operators.hot_keys import SLICE, slice_hot_keys
-from bargain_radar.rules import DEFAULT_RULES, Rules, SlidingWindow
+from bargain_radar.operators.running_moments import RunningMoments
+from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.schemas import LISTING_ORDER
 from bargain_radar.sources.scratch import reusable
 
 
+def listings_per_type(rules: Rules) -> RunningMoments:
+    return RunningMoments(("type_line",), None, rules.stats_window)
+
+
+def prices_per_name(rules: Rules, keys: Sequence[str] = ("clean_name",)) -> RunningMoments:
+    return RunningMoments(keys, "price", rules.stats_window)
+
+
 def running_type_counts(
     market: DataFrame, rules: Rules = DEFAULT_RULES, history: DataFrame | None = None
 ) -> DataFrame:
-    """Add `type_count`: the listings of the row's type in its oldest window, up to and with itself.
-
-    `history` holds the `pane_summaries` of listings that came before all of `market`.
-    """
+    """Add the current `window_start`, and `type_count`: its listings of the same raw type."""
     window = rules.stats_window
-    counted = _with_moments(market, ["type_line"], None, window, [window.panes - 1], history)
-    return counted.withColumns(
-        {"window_start": oldest_window_start("ts", window), "type_count": F.col("_moments")[0]["n"]}
-    ).drop("_moments")
+    counted = listings_per_type(rules).add_to(market, "counts", [window.panes - 1], history)
+    return counted.select(
+        *market.columns,
+        oldest_window_start("ts", window).alias("window_start"),
+        F.col("counts")[0]["n"].alias("type_count"),
+    )
 
 
 def enrich_listings(
@@ -49,19 +54,14 @@ def running_price_stats(
     history: DataFrame | None = None,
     keys: Sequence[str] = ("clean_name",),
 ) -> DataFrame:
-    """Add `n`, `avg_price`, `std_price` and `threshold` of the row's key in its oldest window.
-
-    The row itself counts, and nothing later does. `history` holds the `pane_summaries` of prices
-    that came before all of `priced`.
-    """
+    """Add the current `window_start`, and its `n`, `avg_price`, `std_price` and `threshold`."""
     window = rules.stats_window
-    return (
-        _with_moments(priced, keys, "price", window, [window.panes - 1], history)
-        .withColumn("window_start", oldest_window_start("ts", window))
-        .select("*", *Moments.unpack(F.col("_moments")[0]).price_columns())
-        .withColumn("threshold", low_price_threshold(rules))
-        .drop("_moments")
-    )
+    measured = prices_per_name(rules, keys).add_to(priced, "prices", [window.panes - 1], history)
+    return measured.select(
+        *priced.columns,
+        oldest_window_start("ts", window).alias("window_start"),
+        *Moments.unpack(F.col("prices")[0]).price_columns(),
+    ).withColumn("threshold", low_price_threshold(rules))
 
 
 def running_values_all_windows(market: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -73,148 +73,17 @@ def running_values_all_windows(market: DataFrame, rules: Rules = DEFAULT_RULES)
     ages = range(window.panes)
     price = F.when(F.col("is_priced"), F.col("price")).alias("price")
     listings = reusable(market.select(*LISTING_ORDER, "type_line", "clean_name", price))
-    counted = _with_moments(listings, ["type_line"], None, window, ages).select(
-        *LISTING_ORDER, "clean_name", "price", F.col("_moments.n").alias("type_counts")
-    )
-    stats = Moments.unpack(F.col("moments"))
-    if_priced = Moments(*(F.when(F.col("price").isNotNull(), part) for part in stats))
+    counted = listings_per_type(rules).add_to(listings, "counts", ages)
+    counted = reusable(counted.withColumn("counts", F.col("counts.n")).drop("type_line"))
+    stats = Moments.unpack(F.when(F.col("price").isNotNull(), F.col("stats")))
     return (
-        _with_moments(reusable(counted), ["clean_name"], "price", window, ages)
-        .select("*", F.posexplode("_moments").alias("age", "moments"))
+        prices_per_name(rules)
+        .add_to(counted, "prices", ages)
+        .select("*", F.posexplode("prices").alias("age", "stats"))
         .select(
             "seq",
             pane_start(pane_number("ts", window) - F.col("age"), window).alias("window_start"),
-            F.get("type_counts", "age").alias("type_count"),
-            *if_priced.price_columns(),
+            F.get("counts", "age").alias("type_count"),
+            *stats.price_columns(),
         )
     )
-
-
-def pane_summaries(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str | None,
-    window: SlidingWindow,
-    history: DataFrame | None = None,
-) -> DataFrame:
-    """The packed `moments` of a column per key and `pane`, added to those in `history`.
-
-    Without a column, rows are only counted.
-    """
-    return _summarize(_timeline(rows, window, history), keys, value)
-
-
-def _timeline(rows: DataFrame, window: SlidingWindow, history: DataFrame | None) -> DataFrame:
-    """The rows with their `pane`, and each earlier summary as a row at the start of its pane."""
-    rows = rows.withColumn("pane", pane_number("ts", window))
-    if history is None:
-        return rows
-    summaries = history.withColumn("ts", pane_start(F.col("pane"), window))
-    return rows.unionByName(summaries, allowMissingColumns=True)
-
-
-def _summarize(timeline: DataFrame, keys: Sequence[str], value: str | None) -> DataFrame:
-    moments = Moments.of(value) if value else Moments(F.count("seq"), F.lit(0.0), F.lit(0.0))
-    if "moments" in timeline.columns:
-        earlier = Moments(*(F.max(f"moments.{field}") for field in Moments._fields))
-        moments = earlier.merge(moments)
-    return timeline.groupBy(*keys, "pane").agg(moments.pack().alias("moments"))
-
-
-def _with_moments(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str | None,
-    window: SlidingWindow,
-    ages: Sequence[int],
-    history: DataFrame | None = None,
-) -> DataFrame:
-    """Add the array `_moments`: per age, those of the window that began so many panes earlier."""
-    timeline = _timeline(rows, window, history)
-    sliced = slice_hot_keys(timeline, keys, LISTING_ORDER)
-    group = list(keys) if sliced is None else [*keys, SLICE]
-    panes = Window.partitionBy(*group).orderBy("pane")
-    pane_so_far = (
-        Window.partitionBy(*group, "pane")
-        .orderBy(*LISTING_ORDER)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    result = (timeline if sliced is None else sliced).repartition(*group)
-    result = result.sortWithinPartitions(*group, "pane", *LISTING_ORDER)
-    result = _with_frame_moments(result, value, {"_own": pane_so_far})
-    result = _with_frame_moments(
-        result, value, {f"_panes_{age}": panes.rangeBetween(-age, -1) for age in ages if age}
-    )
-    if history is not None:
-        for age in ages:
-            # All rows of a pane have the same history, so only the first one merges it.
-            name = f"_history_{age}"
-            in_reach = F.collect_list("moments").over(panes.rangeBetween(-age, 0))
-            result = result.withColumn(name, F.when(F.col("_own.n") <= 1, merge_all(in_reach)))
-            result = result.withColumn(name, F.first(name).over(pane_so_far))
-        result = result.where(F.col("moments").isNull())
-    if sliced is not None:
-        summaries = _summarize(sliced.where(F.col(SLICE).isNotNull()), group, value)
-        # Only the first panes of a slice reach back beyond it, and slices are bounded in number.
-        carried = F.broadcast(_carried_moments(summaries, keys, window, ages))
-        result = result.join(carried, [*group, "pane"], "left")
-
-    merged = []
-    for age in ages:
-        moments = Moments.unpack(F.col("_own"))
-        for part in (f"_panes_{age}", f"_history_{age}", f"_carried_{age}"):
-            if part in result.columns:
-                moments = Moments.unpack(F.col(part)).merge(moments)
-        merged.append(moments.pack())
-    return with_computed(result, "_moments", F.array(*merged)).select(*rows.columns, "_moments")
-
-
-def _with_frame_moments(
-    rows: DataFrame, value: str | None, frames: dict[str, WindowSpec]
-) -> DataFrame:
-    """Add one column of packed moments per window frame."""
-    if value is None:
-        zero = F.lit(0.0)
-        counts = {name: F.count("seq").over(frame) for name, frame in frames.items()}
-        return rows.withColumns({name: Moments(n, zero, zero).pack() for name, n in counts.items()})
-    aggregates = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "any": F.max}
-    raw, packed = {}, {}
-    for name, frame in frames.items():
-        raw[name] = F.struct(*(of(value).over(frame).alias(key) for key, of in aggregates.items()))
-        n, mean, variance, any_value = (F.col(name)[key] for key in aggregates)
-        # Summing many equal prices drifts away from that price, which would break their tie.
-        exact_mean = F.when(variance == 0, any_value).otherwise(mean)
-        packed[name] = Moments(n, exact_mean, variance * n).pack()
-    return rows.withColumns(raw).withColumns(packed)
-
-
-def _carried_moments(
-    summaries: DataFrame, keys: Sequence[str], window: SlidingWindow, ages: Sequence[int]
-) -> DataFrame:
-    """Per key, slice and pane, `_carried_<age>`: what earlier slices put into that window.
-
-    Sums are taken about a mean from inside the window, which keeps them as precise as a merge.
-    """
-    same_window = Window.partitionBy(*keys, "first_pane")
-    earlier_slices = same_window.orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
-    origin = F.first("moments.mean", ignorenulls=True).over(same_window.orderBy(SLICE, "pane"))
-    part = Moments.unpack(F.col("moments"))
-    offset = part.mean - F.col("origin")
-    terms = {"n": part.n, "linear": part.n * offset, "square": part.m2 + part.n * offset * offset}
-    n, linear, square = (F.col(name) for name in terms)
-    spread = F.greatest(square - linear * linear / n, F.lit(0.0))
-    carried = Moments(n, F.col("origin") + linear / n, spread).pack()
-
-    per_window = (
-        summaries.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(window.panes - 1))))
-        .withColumn("first_pane", F.col("pane") - F.col("age"))
-        .withColumn("origin", origin)
-        .withColumns({name: F.sum(term).over(earlier_slices) for name, term in terms.items()})
-        .where((n > 0) & F.col("age").isin(*ages))
-    )
-    cell = [*keys, SLICE, "pane"]
-    if len(ages) == 1:
-        return per_window.select(*cell, carried.alias(f"_carried_{ages[0]}"))
-    return per_window.groupBy(*cell).agg(
-        *(F.max(F.when(F.col("age") == age, carried)).alias(f"_carried_{age}") for age in ages)
-    )

@@ -30,7 +30,8 @@ def windowed_totals(
 ) -> DataFrame:
     """Per key and window, the row count `n`, the given sums, and the struct `last` of its last row.
 
-    Rows are added up per pane first, so only pane totals are copied into the overlapping windows.
+    Rows are added up per pane first. Only those totals, one per pane however hot the key, are
+    brought together and then copied into the overlapping windows.
     """
     sums = {"n": F.lit(1), **sums}
     start = pane_start(pane_number("ts", window), window)
@@ -39,7 +40,8 @@ def windowed_totals(
         *(F.sum(value).alias(name) for name, value in sums.items()),
     )
     return (
-        panes.groupBy(*keys, sliding_windows("pane_start", window))
+        panes.repartition(*keys)
+        .groupBy(*keys, sliding_windows("pane_start", window))
         .agg(F.max("last").alias("last"), *(F.sum(name).alias(name) for name in sums))
         .select(*keys, *window_bounds(), *sums, "last")
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bargain_radar import schemas
 from bargain_radar.sources.scratch import input_bytes
@@ -26,7 +27,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that land anywhere below `path`, as a stream."""
     return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
 

@@ -18,7 +18,7 @@ from bargain_radar.sources.folders import Folder
 SMALL_INPUT_BYTES = "spark.bargain_radar.smallInputBytes"
 _DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
-_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -32,28 +32,38 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class ScratchFolder(Folder):
+    """A new folder that lasts until it is freed, or its `scratch_scope` or the application ends."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        super().__init__(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
+        self.create()
+        made = _made_in_scope.get()
+        if made is None:
+            self.file_system.deleteOnExit(self.hadoop_path)
+        else:
+            made.append(self)
+
+    def free(self) -> None:
+        self.file_system.delete(self.hadoop_path, True)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder that lasts until the enclosing `scratch_scope` or the application ends."""
-    folder = Folder(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}").create()
-    made = _made_in_scope.get()
-    if made is None:
-        folder.file_system.deleteOnExit(folder.hadoop_path)
-    else:
-        made.append(folder)
-    return folder.path
+    """The path of a new `ScratchFolder`."""
+    return ScratchFolder(spark, label).path
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that are made inside the block when it ends."""
-    made: list[Folder] = []
+    """Free the scratch folders that are made inside the block when it ends."""
+    made: list[ScratchFolder] = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            folder.file_system.delete(folder.hadoop_path, True)
+            folder.free()
 
 
 def input_bytes(rows: DataFrame) -> int:

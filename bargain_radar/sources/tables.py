@@ -29,7 +29,7 @@ class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: Schema = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         pending = self.folder / f"_pending-{uuid.uuid4().hex}"
@@ -40,6 +40,9 @@ class _Table:
     def _read(self, paths: Sequence[str], with_partitions: bool = False) -> DataFrame:
         if not self.schema and not paths:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+        if not paths:
+            no_rows = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
+            return no_rows.select("row.*")
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(*paths, recursiveFileLookup=not with_partitions)
 
@@ -149,7 +152,7 @@ class UpsertTable(_VersionedTable):
         Rows without the `order` columns, such as a copy of an older table, give way to all others.
         """
         if self.schema:
-            rows = rows.to(self._read([]).schema)
+            rows = rows.to(self.schema)
         self._add_version(latest_per_key(rows, self.keys, self.order), "upsert")
         base, *upserts = self._live_versions()
         if upserts and len(upserts) % self.compact_after == 0:

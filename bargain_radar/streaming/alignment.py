@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bargain_radar.functions.times import duration
+from bargain_radar.operators.ordered import first_on_stream
 from bargain_radar.operators.records import decode_items, decode_stats, rejected_records
 from bargain_radar.operators.validation import accepted
 from bargain_radar.rules import Rules
@@ -73,8 +74,14 @@ def for_each_aligned_batch(
             rows = rows.where(~is_passed)
         waiting.replace(rows.hint("rebalance"), batch)
 
-    timed = both.withWatermark("ts", duration(rules.lateness))
-    job.for_each_batch("align", timed.dropDuplicates(["is_item", *RECORD_ORDER]), release_passed)
+    job.for_each_batch("align", _without_redeliveries(both, rules), release_passed)
     job.at_end_of_input(release_all)
     job.set_aside("enriched_records", rejected_records(items))
     job.set_aside("stats_records", rejected_records(stats))
+
+
+def _without_redeliveries(records: DataFrame, rules: Rules) -> DataFrame:
+    identity = ("msg_offset", "msg_partition", "is_item", "ts")
+    content = F.struct(*(name for name in records.columns if name not in identity))
+    timed = records.withWatermark("ts", duration(rules.lateness))
+    return first_on_stream(timed, identity, ["msg_offset"], content).select(*identity, "first.*")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bargain_radar import schemas
+from bargain_radar.functions.times import shifted
 from bargain_radar.operators.dedup import first_per_window
 from bargain_radar.operators.market import market_listings
 from bargain_radar.operators.ordered import max_before, scan_table
@@ -62,8 +63,8 @@ def divert_late_listings(
     only moves between batches, so it would make the outcome depend on where those are cut.
     """
     clock = job.state("newest_time", "ts timestamp")
-    lag = F.col("newest_ts") - F.col("ts")
-    is_late = F.coalesce(lag > F.lit(rules.dedup_window.size), F.lit(False))
+    due = shifted("ts", rules.dedup_window.size)
+    is_late = F.coalesce(F.col("newest_ts") > due, F.lit(False))
     late_seconds = F.expr("(unix_micros(newest_ts) - unix_micros(ts)) div 1000000")
 
     def divert(rows: DataFrame, batch: str) -> None:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bargain_radar.operators.hot_keys import SLICE, shuffle_width, slice_evenly
-from bargain_radar.sources.folders import Folder
 from bargain_radar.sources.inputs import spread, stream_folder, useful_tasks
-from bargain_radar.sources.scratch import input_bytes, scratch_folder
+from bargain_radar.sources.scratch import ScratchFolder, input_bytes, scratch_folder, scratch_scope
 from bargain_radar.streaming.job import StreamJob
 
 MIN_BATCHES = 3
@@ -30,9 +29,9 @@ class Replay:
         if batches is None:
             needed = math.ceil(input_bytes(table) / (_BYTES_PER_TASK * shuffle_width(table)))
             batches = min(max(needed, MIN_BATCHES), _MAX_BATCHES)
-        root = Folder(spark, scratch_folder(spark, "replay"))
-        self._waiting = root / "waiting"
-        self._arrived = (root / "arrived").create()
+        self.folder = ScratchFolder(spark, "replay")
+        self._waiting = self.folder / "waiting"
+        self._arrived = (self.folder / "arrived").create()
 
         place = F.col(order).cast("double")
         sliced = slice_evenly(table.withColumn("_place", place), "_place", batches)
@@ -53,11 +52,17 @@ class Replay:
 
 @contextmanager
 def replayed_job(*replays: Replay) -> Iterator[StreamJob]:
-    """A job in scratch space that is set up inside the block, and run to its end on leaving it."""
+    """A job that is set up inside the block, and run to its end on leaving it.
+
+    Afterwards the copies of the input are freed, and so is all scratch space from inside the block.
+    """
     spark = replays[0].stream.sparkSession
     width = max(replay.width for replay in replays)
-    with StreamJob(spark, scratch_folder(spark, "job"), state_partitions=width) as job:
-        yield job
-        while any([replay.release() for replay in replays]):
-            job.catch_up()
-        job.finish()
+    with scratch_scope():
+        with StreamJob(spark, scratch_folder(spark, "job"), state_partitions=width) as job:
+            yield job
+            while any([replay.release() for replay in replays]):
+                job.catch_up()
+            job.finish()
+    for replay in replays:
+        replay.folder.free()

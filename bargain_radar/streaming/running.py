@@ -10,8 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bargain_radar.functions.times import pane_number
-from bargain_radar.operators.running import enrich_listings, pane_summaries, running_price_stats
+from bargain_radar.functions.times import pane_number, shifted
+from bargain_radar.operators.running import (
+    enrich_listings,
+    listings_per_type,
+    prices_per_name,
+    running_price_stats,
+)
+from bargain_radar.operators.running_moments import RunningMoments
 from bargain_radar.rules import Rules
 from bargain_radar.session import in_parallel
 from bargain_radar.sources.tables import SnapshotTable
@@ -25,8 +31,7 @@ class RunningValues:
     """One kind of running value, and the table that carries its pane summaries."""
 
     history: SnapshotTable
-    key: str
-    value: str | None
+    moments: RunningMoments
     transform: Callable[[DataFrame, Rules, DataFrame | None], DataFrame]
     rules: Rules
 
@@ -40,19 +45,19 @@ class RunningValues:
 
     def _open_panes(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
         window = self.rules.stats_window
-        horizon = F.max("ts") - F.lit(self.rules.lateness + window.size)
+        horizon = shifted(F.max("ts"), -self.rules.lateness - window.size)
         last_closed = rows.select(pane_number(horizon, window)).scalar()
-        summaries = pane_summaries(rows, [self.key], self.value, window, earlier)
+        summaries = self.moments.summaries(rows, earlier)
         return summaries.where(F.coalesce(F.col("pane") > last_closed, F.lit(True)))
 
 
 def running_enrichment(job: StreamJob, rules: Rules) -> RunningValues:
     """`enrich_listings` for the market listings of a job."""
     history = job.state("type_panes", f"type_line string, {_SUMMARY}")
-    return RunningValues(history, "type_line", None, enrich_listings, rules)
+    return RunningValues(history, listings_per_type(rules), enrich_listings, rules)
 
 
 def running_prices(job: StreamJob, rules: Rules) -> RunningValues:
     """`running_price_stats` for the priced listings of a job."""
     history = job.state("price_panes", f"clean_name string, {_SUMMARY}")
-    return RunningValues(history, "clean_name", "price", running_price_stats, rules)
+    return RunningValues(history, prices_per_name(rules), running_price_stats, rules)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bargain_radar import schemas
 from bargain_radar.functions.prices import in_alert_band, is_deal
+from bargain_radar.functions.times import shifted
 from bargain_radar.operators.alerts import alert_payload
 from bargain_radar.operators.changes import item_changes, squash_per_second, with_stats_as_of
 from bargain_radar.operators.ordered import latest_per_key
@@ -86,7 +87,7 @@ def pair_items_with_stats(
     def pair(writes: DataFrame, stats: DataFrame, batch: str) -> None:
         stats = stats.unionByName(remembered.read())
         paired.append(with_stats_as_of(writes, stats, max_age), batch)
-        is_fresh = F.col("ts") > stats.select(F.max("ts") - F.lit(max_age)).scalar()
+        is_fresh = F.col("ts") > stats.select(shifted(F.max("ts"), -max_age)).scalar()
         latest = latest_per_key(stats.where(is_fresh), ["clean_name"], RECORD_ORDER)
         remembered.replace(latest, batch)
 

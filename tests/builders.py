@@ -18,7 +18,9 @@ from bargain_radar.sources.inputs import TABLE_SCHEMAS
 from bargain_radar.sources.scratch import SMALL_INPUT_BYTES
 
 TAGS = "<<set:MS>><<set:M>><<set:S>>"
-MIDNIGHT = datetime(2024, 1, 1)
+
+# In the time zone of the test session, the clocks go forward at 05:30 UTC on this day.
+MIDNIGHT = datetime(2024, 3, 10)
 
 
 def at(minute: float) -> datetime:

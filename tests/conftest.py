@@ -22,8 +22,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.ui.showConsoleProgress": "false",
-            # Results are in UTC whatever the session's zone, even one that is off by 45 minutes.
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
+            # Results are in UTC in any zone, even one with half hours and summer time.
+            "spark.sql.session.timeZone": "America/St_Johns",
         }
     )
     session.sparkContext.setLogLevel("OFF")

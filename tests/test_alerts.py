@@ -108,9 +108,9 @@ def test_a_price_too_large_to_square_raises_no_false_alert(spark):
 def test_history_stands_in_for_earlier_listings(spark, awkward_folder, either_way):
     priced = market.priced_listings(spark.read.parquet(f"{awkward_folder}/listings.parquet"))
     priced = spark.createDataFrame(priced.select("seq", "ts", "clean_name", "price").toArrow())
-    is_later = F.expr("(ts, seq) >= (timestamp '2024-01-01 06:00:00Z' as ts, 2500L as seq)")
+    is_later = F.expr("(ts, seq) >= (timestamp '2024-03-10 06:00:00Z' as ts, 2500L as seq)")
     earlier = priced.where(~is_later)
-    history = running.pane_summaries(earlier, ["clean_name"], "price", Rules().stats_window)
+    history = running.prices_per_name(Rules()).summaries(earlier)
     assert_same_rows(
         running.running_price_stats(priced.where(is_later), history=history),
         running.running_price_stats(priced).where(is_later),

@@ -40,6 +40,13 @@ def test_ends_of_chains(links, either_way):
     assert values(follow_to_end(links), "node", "end", "hops") == expected
 
 
+@pytest.mark.parametrize("length", [1, 2, 3, 4, 19])
+def test_every_node_of_a_lone_chain_finds_its_end(spark, length):
+    rows = ({"node": n, "target": n - 1 if n else None} for n in range(length))
+    ends = follow_to_end(frame(spark, rows, "node int, target int"))
+    assert values(ends, "node", "end", "hops") == [(n, 0, n) for n in range(length)]
+
+
 @pytest.mark.parametrize(
     ("start", "budget"),
     [("chain0", 100), ("chain0", 9), ("chain0", 1), ("chain6", 100), ("cycle0", 100), ("none", 9)],

@@ -40,7 +40,8 @@ def test_number_of_shuffles(plan_of, name, count):
 
 
 def test_running_statistics_add_only_one_sort(plan_of):
-    before, after = (plan_of(name).count(") Sort\n") for name in ("price_stats", "bargain_listings"))
+    plans = plan_of("price_stats"), plan_of("bargain_listings")
+    before, after = (plan.count(") Sort\n") for plan in plans)
     assert after == before + 1
 
 

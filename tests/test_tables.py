@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -80,6 +81,13 @@ def test_scratch_space_lies_in_the_checkpoint_folder_and_a_scope_frees_its_own(s
     assert outside.exists() and not inside.exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "table")
+
+
 def test_topic_addresses(spark, tmp_path):
     topic = open_topic(spark, "kafka://one:9092,two:9092/listings")
     assert isinstance(topic, KafkaTopic) and topic.name == "listings"
