@@ -63,19 +63,21 @@ def divert_late_listings(
     only moves between batches, so it would make the outcome depend on where those are cut.
     """
     clock = job.state("newest_time", "ts timestamp")
-    due = shifted("ts", rules.dedup_window.size)
-    is_late = F.coalesce(F.col("newest_ts") > due, F.lit(False))
+    is_late = F.col("newest_ts") > shifted("ts", rules.dedup_window.size)
     late_seconds = F.expr("(unix_micros(newest_ts) - unix_micros(ts)) div 1000000")
 
     def divert(rows: DataFrame, batch: str) -> None:
         before_batch = clock.read(before=batch).select(F.max("ts")).scalar()
-        scanned = scan_table(rows, "seq", {"newest_ts": max_before(F.col("ts"))})
-        judged = materialize(scanned.withColumn("newest_ts", F.greatest("newest_ts", before_batch)))
-        late_rows = judged.where(is_late).withColumn("late_seconds", late_seconds)
+        times = scan_table(rows.select("seq", "ts"), "seq", {"newest_ts": max_before(F.col("ts"))})
+        delays = materialize(
+            times.withColumn("newest_ts", F.greatest("newest_ts", before_batch))
+            .where(is_late)
+            .select("seq", "newest_ts", late_seconds.alias("late_seconds"))
+        )
         newest = rows.select(F.max("ts").alias("ts")).select(F.greatest("ts", before_batch))
         in_parallel(
-            lambda: on_time.append(judged.where(~is_late).drop("newest_ts"), batch),
-            lambda: late.append(late_rows, batch),
+            lambda: on_time.append(rows.join(delays, "seq", "left_anti"), batch),
+            lambda: late.append(rows.join(delays, "seq"), batch),
             lambda: clock.replace(newest.toDF("ts"), batch),
         )
 

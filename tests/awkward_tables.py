@@ -26,8 +26,8 @@ STASH_IDS = ["s1", "s1", "s2", "s3", "s4", None]
 BROKEN_TEXTS = [None, "", " \n", "[]", "pong", '{"id": "cut', '{"id": "c"} and more']
 
 
-def build() -> dict[str, list[dict]]:
-    random = Random(7)
+def build(seed: int = 7) -> dict[str, list[dict]]:
+    random = Random(seed)
     return {
         "listings": _listings(random),
         "feed_pages": _pages(random),
