@@ -74,7 +74,8 @@ class Rules:
         max_price: Only prices below this raise alerts.
         alert_sigmas: Deviations that a price must lie below the mean to raise an alert.
         threshold_sigmas: Deviations between the mean and the stored low-price threshold.
-        min_count: Prices that the statistics must cover before they can raise an alert.
+        min_count: Prices that running statistics must cover before they can raise an alert. The
+            lookup table holds no counts, so alerts that are judged by it ignore this.
         lateness: How long streaming jobs keep a window's state after event time has passed it.
     """
 

@@ -17,11 +17,15 @@ from bargain_radar.operators.ordered import latest_per_key
 from bargain_radar.session import in_parallel
 from bargain_radar.sources.folders import Folder
 from bargain_radar.sources.inputs import stream_folder
-from bargain_radar.sources.scratch import is_small
+from bargain_radar.sources.scratch import is_small, materialize
 
 # Without a declared schema, a table takes that of its files and cannot be read while it is empty.
 Schema = StructType | str | None
 
+# Upserts are merged into their table once they reach this share of its size, or this number.
+_COMPACT_AT_SHARE = 0.25
+_MAX_UPSERTS = 1024
+
 
 class _Table:
     """A folder with one subfolder per finished write."""
@@ -129,7 +133,7 @@ class UpsertTable(_VersionedTable):
 
     An upsert writes only its own rows, and readers pick the latest row of each key. So its cost
     does not grow with the table, and neither the order of upserts nor a repeated one matters.
-    Once the upserts are many and make up a good part of the table, they are merged into it.
+    After every `compact_after` upserts, the table checks whether it is time to merge them in.
     """
 
     def __init__(
@@ -154,11 +158,8 @@ class UpsertTable(_VersionedTable):
         if self.schema:
             rows = rows.to(self.schema)
         self._add_version(latest_per_key(rows, self.keys, self.order), "upsert")
-        base, *upserts = self._live_versions()
-        if upserts and len(upserts) % self.compact_after == 0:
-            added_bytes = sum((self.folder / name).size_bytes() for name in upserts)
-            if 4 * added_bytes >= (self.folder / base).size_bytes():
-                self.compact()
+        if self._needs_compaction():
+            self.compact()
 
     def compact(self) -> None:
         """Write the table out with one row per key, so that reads need not pass replaced rows."""
@@ -171,10 +172,19 @@ class UpsertTable(_VersionedTable):
         rows = self._read_versions(self._live_versions())
         if keys_of is not None:
             wanted = keys_of.select(*self.keys)
-            wanted = F.broadcast(wanted) if is_small(wanted) else wanted.distinct()
-            rows = rows.join(wanted, self.keys, "left_semi")
+            if not is_small(wanted):
+                wanted = materialize(wanted.distinct())
+            rows = rows.join(F.broadcast(wanted) if is_small(wanted) else wanted, self.keys, "semi")
         return latest_per_key(rows, self.keys, self.order)
 
+    def _needs_compaction(self) -> bool:
+        base, *upserts = self._live_versions()
+        if not upserts or len(upserts) % self.compact_after:
+            return False
+        added_bytes = sum((self.folder / name).size_bytes() for name in upserts)
+        is_worth_it = added_bytes >= _COMPACT_AT_SHARE * (self.folder / base).size_bytes()
+        return is_worth_it or len(upserts) >= _MAX_UPSERTS
+
     def _live_versions(self) -> list[str]:
         versions = self._versions()
         complete = [place for place, name in enumerate(versions) if name.endswith("-all")]
