@@ -42,8 +42,8 @@ def seller_activity(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 def trade_groups(sightings: DataFrame) -> DataFrame:
     """Group the accounts that have held the same items, directly or through other accounts.
 
-    Each holder of an item is linked to its first holder by name only. That connects the same
-    accounts as linking all pairs of holders would.
+    Each holder of an item is linked only to the holder with the smallest name. That connects the
+    same accounts as linking all pairs of holders would.
     """
     holdings = reusable(sightings.select("item_id", "account_name").distinct())
     shared_items = (

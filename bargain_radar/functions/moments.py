@@ -35,9 +35,11 @@ class Moments(NamedTuple):
 
     @classmethod
     def unpack(cls, struct: Column) -> Moments:
+        """Read a struct that `pack` made."""
         return cls(*(struct[field] for field in cls._fields))
 
     def pack(self) -> Column:
+        """The three values as one struct column."""
         return F.struct(*(column.alias(field) for field, column in zip(self._fields, self)))
 
     def merge(self, other: Moments) -> Moments:
@@ -54,6 +56,7 @@ class Moments(NamedTuple):
         return F.nanvl(F.sqrt(self.m2 / self.n), F.lit(float("inf")))
 
     def price_columns(self) -> list[Column]:
+        """As the columns `n`, `avg_price` and `std_price`."""
         return [self.n.alias("n"), self.mean.alias("avg_price"), self.deviation.alias("std_price")]
 
 

@@ -5,16 +5,13 @@ from pyspark.sql import functions as F
 
 from bargain_radar.functions.evaluation import let
 
-_TOKEN = "(?s)" + "|".join(
-    [
-        r"\\Q.*?(?:\\E|\z)",
-        r"\\[pPxN]\{[^}]*+\}|\\(?:x..|u....|[pPc].|0[0-7]{1,3}|.)",
-        r"\[\^?+\]?+(?:\\.|[^\]\\])*+\]",
-        r"\(\?(?:<?[=!]|>|[a-zA-Z-]*+[:)])",
-        r"(?:[*+?]|\{[0-9,]++\})[?+]?",
-        ".",
-    ]
-)
+_QUOTED = r"\\Q.*?(?:\\E|\z)"
+_ESCAPE = r"\\[pPxN]\{[^}]*+\}|\\(?:x..|u....|[pPc].|0[0-7]{1,3}|.)"
+_CLASS = r"\[\^?+\]?+(?:\\.|[^\]\\])*+\]"
+_SPECIAL_GROUP = r"\(\?(?:<?[=!]|>|[a-zA-Z-]*+[:)])"
+_REPETITION = r"(?:[*+?]|\{[0-9,]++\})[?+]?"
+_TOKEN = f"(?s){_QUOTED}|{_ESCAPE}|{_CLASS}|{_SPECIAL_GROUP}|{_REPETITION}|."
+
 _BACKREFERENCE = r"\\[1-9k]"
 _LOOK_AROUND_OR_ATOMIC = r"\(\?(?:<?[=!]|>)"
 _POSSESSIVE = r"[*+?{].*\+"
@@ -26,7 +23,7 @@ _UNSUPPORTED = rf"\A(?:{_BACKREFERENCE}|{_LOOK_AROUND_OR_ATOMIC}|{_POSSESSIVE}|{
 _JVM_SPELLING = {
     r"\b": r"(?:(?<=\w)(?!\w)|(?<!\w)(?=\w))",
     r"\B": r"(?:(?<=\w)(?=\w)|(?<!\w)(?!\w))",
-    "$": r"(?:$(?<=\z))",
+    "$": r"\z",
 }
 _IGNORE_CASE = "(?iud)"
 

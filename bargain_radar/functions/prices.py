@@ -56,6 +56,7 @@ def is_priced(price: Column) -> Column:
 
 
 def in_alert_band(price: Column, rules: Rules) -> Column:
+    """Whether a price can raise an alert. Those outside the band still shape the statistics."""
     return (price > rules.min_price) & (price < rules.max_price)
 
 
@@ -77,4 +78,5 @@ def is_deal(rules: Rules) -> Column:
 
 
 def low_price_threshold(rules: Rules) -> Column:
+    """The mark for very low prices that the lookup table stores. Alerts do not use it."""
     return F.col("avg_price") - rules.threshold_sigmas * F.col("std_price")

@@ -31,6 +31,7 @@ def utc_day(ts: Column | str) -> Column:
 
 
 def pane_number(ts: Column | str, window: SlidingWindow) -> Column:
+    """The pane that holds `ts`, counted from the epoch."""
     return period_number(ts, window.slide_seconds)
 
 

@@ -82,6 +82,7 @@ class DailyPrices:
 
 
 def daily_price_stats(priced: DataFrame) -> DataFrame:
+    """Count, mean, population deviation and extremes of prices per name and UTC day."""
     return priced.groupBy("clean_name", utc_day("ts").alias("utc_day")).agg(
         *Moments.of("price").price_columns(),
         F.min("price").alias("min_price"),

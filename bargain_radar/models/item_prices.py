@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bargain_radar.functions.times import utc_day
 from bargain_radar.models.linear import LinearModel, finite_exp, ridge_regression
 from bargain_radar.operators.hot_keys import lookup_join
-from bargain_radar.sources.scratch import materialize, scratch_scope
+from bargain_radar.sources.scratch import materialize, materialize_measuring, scratch_scope
 from bargain_radar.sources.tables import SnapshotTable, write_snapshots
 
 TRAIT_COLUMNS = ("item_name", "item_level", "corrupted", "sockets", "mods")
@@ -97,11 +97,11 @@ def train_item_prices(priced: DataFrame, output: str) -> dict[str, DataFrame]:
     """Fit on all UTC days but the last and save the `model`.
 
     Writes the last day's `predictions`, and a `report` of their mean absolute log error beside that
-    of always predicting the median training price.
+    of always predicting the median training price. `priced` must have the `TRAIT_COLUMNS`.
     """
     needed = ("seq", "clean_name", "price", *TRAIT_COLUMNS)
-    rows = materialize(priced.where(F.col("price") > 0).select(*needed, utc_day("ts").alias("day")))
-    last_day = F.lit(rows.select(F.max("day")).first()[0])
+    dated = priced.where(F.col("price") > 0).select(*needed, utc_day("ts").alias("day"))
+    rows, last_day = materialize_measuring(dated, F.max("day"))
     training, test = rows.where(F.col("day") < last_day), rows.where(F.col("day") == last_day)
 
     model = ItemPriceModel.fit(training)

@@ -52,6 +52,7 @@ class LinearModel:
         SnapshotTable(spark, path).replace(row)
 
     def score(self, features: Mapping[str, Column]) -> Column:
+        """The intercept plus the weighted features."""
         terms = (features[name] * weight for name, weight in self.weights.items())
         return sum(terms, F.lit(self.intercept))
 

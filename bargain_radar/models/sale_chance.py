@@ -1,6 +1,5 @@
 """How likely a listing is to be gone when its stash is next published."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,48 +13,54 @@ from bargain_radar.models.linear import LinearModel, clamp, finite_exp
 from bargain_radar.operators.hot_keys import lookup_join
 from bargain_radar.operators.market import essentials, priced_listings
 from bargain_radar.operators.ordered import following, scan
-from bargain_radar.operators.running import running_price_stats
+from bargain_radar.operators.running_moments import RunningMoments
 from bargain_radar.operators.validation import valid_listings
 from bargain_radar.rules import DEFAULT_RULES, Rules, SlidingWindow
-from bargain_radar.sources.scratch import materialize, reusable, scratch_scope
+from bargain_radar.sources.scratch import materialize_measuring, reusable, scratch_scope
 from bargain_radar.sources.tables import write_snapshots
 
 # Buyers remember prices for longer than the alert rule does.
 _PRICE_MEMORY = SlidingWindow(timedelta(days=4), timedelta(days=1))
 _TRAITS = ("mod_count", "has_mods", "level", "is_corrupted")
 
+# Added to every price, so that a free item has a logarithm too.
+_LEAST_PRICE = 0.1
 
-def labelled_listings(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Priced listings whose stash was published again at `next_ts`, and whether they were gone.
 
-    Apart from `next_ts` and `is_gone`, no column depends on anything later than the listing.
+def described_listings(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The priced listings in stashes, with what the model needs to know of them.
+
+    `next_ts` is when the stash was next published, and `is_gone` whether it then lacked the item;
+    both are null until that has happened. No other column depends on anything later than the row.
     """
     publication = ["stash_id", "ts"]
     in_stashes = valid_listings(listings).where(F.col("stash_id").isNotNull())
     contents = reusable(in_stashes.select(*publication, "item_id").distinct())
     sizes = reusable(contents.groupBy(publication).agg(F.count("*").alias("stash_size")))
-    publications = scan(sizes, ["stash_id"], ["ts"], {"next_ts": following(F.col("ts"))}).dropna()
+    publications = scan(sizes, ["stash_id"], ["ts"], {"next_ts": following(F.col("ts"))})
 
     described = essentials(listings.withColumns(item_traits()), "stash_id", *_TRAITS)
     logged = priced_listings(described, rules).select(
-        *("seq", *publication, "item_id", "clean_name", *_TRAITS),
-        F.ln(F.col("price") + 0.1).alias("price"),
+        *("seq", *publication, "item_id", "clean_name", "price", *_TRAITS),
+        F.ln(F.col("price") + _LEAST_PRICE).alias("log_price"),
     )
-    compared = running_price_stats(reusable(logged), replace(rules, stats_window=_PRICE_MEMORY))
-    compared = compared.withColumnsRenamed({"price": "log_price", "avg_price": "usual_log_price"})
+    usual = RunningMoments(["clean_name"], "log_price", _PRICE_MEMORY)
+    compared = usual.add_to(reusable(logged), "usual", [_PRICE_MEMORY.panes - 1])
 
-    still_there = contents.withColumnRenamed("ts", "next_ts").withColumn("is_gone", F.lit(False))
+    still_there = contents.withColumnRenamed("ts", "next_ts").withColumn("stays", F.lit(True))
     return (
         lookup_join(reusable(compared), publications, publication, ["seq"])
         .join(still_there, ["stash_id", "next_ts", "item_id"], "left")
-        .fillna(True, "is_gone")
+        .withColumn("is_gone", F.when(F.col("next_ts").isNotNull(), F.col("stays").isNull()))
+        .drop("stays")
     )
 
 
 def _features() -> dict[str, Column]:
-    novelty = 1 / F.col("n")
+    usual = F.col("usual")[0]
+    novelty = 1 / usual["n"]
     return {
-        "markup": clamp(F.col("log_price") - F.col("usual_log_price"), 1.5),
+        "markup": clamp(F.col("log_price") - usual["mean"], 1.5),
         "is_alone": (F.col("stash_size") == 1).cast("int"),
         "novelty": novelty,
         "novel_log_price": novelty * clamp(F.col("log_price"), 7.0),
@@ -64,7 +69,7 @@ def _features() -> dict[str, Column]:
 
 
 def gone_chance(model: LinearModel) -> Column:
-    """The model's probability, on the columns of `labelled_listings`."""
+    """The model's probability, on the columns of `described_listings`."""
     return 1 / (1 + finite_exp(-model.score(_features())))
 
 
@@ -77,8 +82,8 @@ def train_sale_chance(
     Writes the last day's `predictions`, and a `report` with their area under the ROC curve.
     """
     spark = listings.sparkSession
-    rows = materialize(labelled_listings(listings, rules))
-    last_day = F.lit(rows.select(utc_day(F.max("ts"))).first()[0])
+    decided = described_listings(listings, rules).where(F.col("next_ts").isNotNull())
+    rows, last_day = materialize_measuring(decided, utc_day(F.max("ts")))
     training = rows.where(utc_day("next_ts") < last_day)
     estimator = LogisticRegression(family="binomial", regParam=1e-3, maxIter=25, tol=1e-4)
     fitted = LinearModel.fit(estimator, training, _features(), F.col("is_gone"))

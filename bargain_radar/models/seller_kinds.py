@@ -1,7 +1,5 @@
 """Kinds of sellers, from casual players to bulk listers."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,6 +11,8 @@ from bargain_radar.sources.tables import write_snapshots
 
 MEASURES = ("sighting_count", "item_count", "stash_count", "market_count", "bargain_count")
 
+_MAX_STARTS = 20
+
 
 def seller_points(activity: DataFrame) -> DataFrame:
     """Each seller's `point`: the logarithms of the measures, scaled to mean 0 and deviation 1."""
@@ -34,13 +34,14 @@ def _with_cluster(sellers: DataFrame, kinds: int) -> DataFrame:
         own_clusters = F.lit(sorted(row.point for row in points.collect()) or [[0.0]])
         number = F.array_position(own_clusters, F.col("point")) - 1
         return sellers.withColumn("cluster_no", number.cast("int"))
-    k_means = KMeans(k=kinds, initSteps=kinds, maxIter=100, tol=1e-3)
+    k_means = KMeans(k=kinds, initSteps=kinds, maxIter=100)
     k_means.setWeightCol("count").setPredictionCol("cluster_no")
     # An unlucky start can leave a cluster empty.
-    for seed in count(1):
+    for seed in range(1, 1 + _MAX_STARTS):
         model = k_means.setSeed(seed).fit(points.withColumn("features", vector))
         if all(model.summary.clusterSizes):
-            return model.transform(sellers.withColumn("features", vector)).drop("features")
+            break
+    return model.transform(sellers.withColumn("features", vector)).drop("features")
 
 
 @scratch_scope()

@@ -22,6 +22,7 @@ def essentials(listings: DataFrame, *more: str) -> DataFrame:
 
 
 def with_clean_name(listings: DataFrame) -> DataFrame:
+    """Add `clean_name`, the name that subscribers see and that prices are compared under."""
     return listings.withColumn("clean_name", clean_name())
 
 
@@ -47,10 +48,12 @@ def with_price(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def names_known_currency(rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether the note names one of the currencies, in any case and even inside a word."""
     return prices.note_currency(F.lower("note"), rules.currencies).isNotNull()
 
 
 def in_league(rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether the league contains the watched text. Case matters."""
     return F.col("league").contains(rules.league)
 
 

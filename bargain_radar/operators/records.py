@@ -38,6 +38,7 @@ def decode_records(
 
 
 def decode_listings(records: DataFrame) -> DataFrame:
+    """Listing records as typed listings. Item, seller, league, name and type are required."""
     return decode_records(records, schemas.LISTING_RECORD, REQUIRED_LISTING_COLUMNS)
 
 

@@ -19,18 +19,22 @@ def read_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_essentials(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """The listings, with only the columns that cleaning needs and `more`."""
     return market.essentials(read_listings(spark, folder), *more)
 
 
 def read_sightings(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid listings of all leagues, with all repeats."""
     return valid_listings(read_listings(spark, folder))
 
 
 def read_priced(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """The new offers that have a usable price."""
     return market.priced_listings(read_essentials(spark, folder, *more))
 
 
 def read_running_stats(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The priced offers with their name's statistics at that moment, and these other columns."""
     priced = read_priced(spark, folder).select("seq", "ts", "clean_name", "price", *columns)
     return running.running_price_stats(reusable(priced))
 

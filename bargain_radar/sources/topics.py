@@ -16,6 +16,8 @@ _KAFKA_SCHEME = "kafka://"
 
 
 class Topic(Protocol):
+    """What jobs need of a topic."""
+
     def read_stream(self) -> DataFrame:
         """The records as they are published."""
 
@@ -53,6 +55,7 @@ class KafkaTopic:
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source as records."""
     return rows.select(
         F.col("partition").cast("bigint").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
@@ -63,6 +66,7 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 
 
 def to_kafka_rows(records: DataFrame) -> DataFrame:
+    """Records as rows for Spark's Kafka sink."""
     parts = [part for part in ("key", "value") if f"msg_{part}" in records.columns]
     return records.select(*(F.col(f"msg_{part}").alias(part) for part in parts))
 

@@ -89,6 +89,7 @@ class StreamJob:
         self.append_to(f"quarantine_{name}", stream, self.quarantine(name))
 
     def at_end_of_input(self, release: Callable[[], None]) -> None:
+        """Have `finish` call this function once the queries have stopped."""
         self._at_end_of_input.append(release)
 
     def catch_up(self) -> None:

@@ -18,11 +18,13 @@ _WINDOW = "window_start timestamp, window_end timestamp"
 
 
 def type_count_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The latest count of every item type and window."""
     schema = f"type_line string, {_WINDOW}, type_count bigint"
     return UpsertTable(spark, path, ["type_line", "window_start"], ["type_count"], schema)
 
 
 def price_stats_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The latest price statistics of every name and window."""
     values = "n bigint, avg_price double, std_price double, threshold double"
     schema = f"clean_name string, {_WINDOW}, {values}"
     return UpsertTable(spark, path, ["clean_name", "window_start"], ["n"], schema)

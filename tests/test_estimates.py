@@ -96,7 +96,12 @@ def test_item_prices_beat_the_median_and_the_saved_model_scores_alike(spark, dat
 def test_sale_chance_ranks_better_than_chance(spark, large_folder, tmp_path):
     written = sale_chance.train_sale_chance(read_listings(spark, large_folder), str(tmp_path))
     assert written["report"].first().area_under_roc > 0.6
-    assert LinearModel.load(spark, f"{tmp_path}/model").weights["markup"] < 0
+
+    # The saved model also scores listings whose stash has not been published again yet.
+    fresh = frame(spark, [listing(1, 0, 50), listing(2, 0, 90), listing(3, 0, 9)], schemas.LISTINGS)
+    chance = sale_chance.gone_chance(LinearModel.load(spark, f"{tmp_path}/model")).alias("chance")
+    scored = sale_chance.described_listings(fresh).select(chance, "price", "is_gone")
+    assert [row[1:] for row in sorted(scored.collect())] == [(90, None), (50, None), (9, None)]
 
 
 def test_sale_labels_follow_the_next_publication(spark, folder):
