@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bargain_radar.functions import json_text, prices
-from bargain_radar.functions.names import ascii_lower, folded_name
+from bargain_radar.functions.names import ascii_lower, clean_name, folded_name
 from bargain_radar.functions.times import hour_start, utc_day
 from bargain_radar.operators import market
 from bargain_radar.operators.alerts import is_bargain
@@ -36,12 +36,10 @@ def listing_funnel(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         .otherwise("no_deal")
     )
     sightings = market.with_price(with_new_windows(valid_listings(listings), rules), rules)
-    sorted_out = reusable(
-        market.with_clean_name(sightings).select(
-            *LISTING_ORDER, "clean_name", "price", dropped_for.alias("outcome")
-        )
-    )
     is_dropped = F.col("outcome").isNotNull()
+    name_if_needed = F.when(~is_dropped, clean_name()).alias("clean_name")
+    sorted_out = sightings.withColumn("outcome", dropped_for)
+    sorted_out = reusable(sorted_out.select(*LISTING_ORDER, name_if_needed, "price", "outcome"))
     outcomes = (
         sorted_out.where(is_dropped)
         .select("ts", "outcome")
