@@ -36,8 +36,10 @@ def for_each_aligned_batch(
     up to so late into their proper place. Redeliveries are dropped, invalid records set aside.
     """
     items, stats = decode_items(enriched_records), decode_stats(stats_records)
-    item_side = accepted(items).withColumn("is_item", F.lit(True))
-    stats_side = accepted(stats).withColumn("is_item", F.lit(False))
+    # With a watermark for each topic, Spark goes by the one that is behind.
+    lateness = duration(rules.lateness)
+    item_side = accepted(items).withColumn("is_item", F.lit(True)).withWatermark("ts", lateness)
+    stats_side = accepted(stats).withColumn("is_item", F.lit(False)).withWatermark("ts", lateness)
     both = item_side.unionByName(stats_side, allowMissingColumns=True).drop("msg_key", "msg_value")
     waiting = job.state("waiting_records", both.schema)
 
@@ -74,14 +76,13 @@ def for_each_aligned_batch(
             rows = rows.where(~is_passed)
         waiting.replace(rows.hint("rebalance"), batch)
 
-    job.for_each_batch("align", _without_redeliveries(both, rules), release_passed)
+    job.for_each_batch("align", _without_redeliveries(both), release_passed)
     job.at_end_of_input(release_all)
     job.set_aside("enriched_records", rejected_records(items))
     job.set_aside("stats_records", rejected_records(stats))
 
 
-def _without_redeliveries(records: DataFrame, rules: Rules) -> DataFrame:
+def _without_redeliveries(records: DataFrame) -> DataFrame:
     identity = ("msg_offset", "msg_partition", "is_item", "ts")
     content = F.struct(*(name for name in records.columns if name not in identity))
-    timed = records.withWatermark("ts", duration(rules.lateness))
-    return first_on_stream(timed, identity, ["msg_offset"], content).select(*identity, "first.*")
+    return first_on_stream(records, identity, ["msg_offset"], content).select(*identity, "first.*")

@@ -283,6 +283,17 @@ def test_pairing_orders_late_records_and_completes_a_failed_finish(spark, rig, m
     assert values(rig.idle_job.state("latest_stats", None).read(), "clean_name") == ["New Ring"]
 
 
+def test_a_topic_that_lags_by_days_loses_no_records(spark, rig):
+    item_stream, land_items = rig.source("enriched", schemas.RECORDS)
+    stats_stream, land_stats = rig.source("stats", schemas.RECORDS)
+    paired = serving.paired_table(spark, rig.path("paired"))
+    for n in range(3):
+        land_items(enriched(n, n, 1))
+        land_stats(stats(n, 5000 + n, 1))
+        rig.run(serving.pair_items_with_stats, item_stream, stats_stream, paired, finish=n == 2)
+    assert values(paired.read(), "msg_offset") == [0, 1, 2]
+
+
 def test_an_older_snapshot_does_not_refill_an_emptied_stash(spark, rig):
     stream, land = rig.source("pages", schemas.FEED_PAGES)
     inventory = ingest.inventory_table(spark, rig.path("inventory"))
