@@ -6,7 +6,7 @@ readers load only the columns that it needs.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -35,11 +35,11 @@ def _shared_root(spark: SparkSession) -> str:
 class ScratchFolder(Folder):
     """A new folder that lasts until it is freed, or its `scratch_scope` or the application ends."""
 
-    def __init__(self, spark: SparkSession, label: str) -> None:
+    def __init__(self, spark: SparkSession, label: str, outlives_scope: bool = False) -> None:
         super().__init__(spark, f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}")
         self.create()
         made = _made_in_scope.get()
-        if made is None:
+        if made is None or outlives_scope:
             self.file_system.deleteOnExit(self.hadoop_path)
         else:
             made.append(self)
@@ -94,6 +94,15 @@ def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame
     return table, observation.get["value"]
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of `steps`, and free the scratch tables that they made on the way."""
+    path = scratch_folder(spark, "table")
+    with scratch_scope():
+        rows = steps()
+        rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare costly rows for being read several times. Small ones are simply computed again."""
     return rows if is_small(rows) else materialize(rows)
