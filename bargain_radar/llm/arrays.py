@@ -41,6 +41,13 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(*columns)), len(columns[0]))
 
 
+def first_maxima(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The position of the first greatest value in each sequence. None may be empty."""
+    greatest = np.repeat(np.maximum.reduceat(values, offsets[:-1]), np.diff(offsets))
+    positions = np.flatnonzero(values == greatest)
+    return positions[np.searchsorted(positions, offsets[:-1])]
+
+
 def chunks(weights: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most `budget` each, or else hold a single element."""
     totals, start = offsets_of(weights), 0
@@ -93,6 +100,29 @@ def merge_groups(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.n
     return roots
 
 
+class InvertedIndex:
+    """Finds the entries that have a given 64-bit hash as their key."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._entries = np.argsort(keys, kind="stable")
+        self._keys = keys[self._entries]
+        bits = min(len(keys).bit_length() + 4, 23)
+        self._shift = 64 - bits
+        counts = np.bincount((keys >> self._shift).view(np.int64), minlength=1 << bits)
+        self._is_used, self._offsets = counts > 0, offsets_of(counts).astype(np.int32)
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All matches as (position in `keys`, entry), in the order of `keys`."""
+        slots = (keys >> self._shift).view(np.int64)
+        asked = np.flatnonzero(self._is_used.take(slots))
+        slots = slots[asked]
+        starts = self._offsets.take(slots)
+        counts = self._offsets[1:].take(slots) - starts
+        asked, places = np.repeat(asked, counts), ranges(starts, counts)
+        is_match = self._keys.take(places) == keys.take(asked)
+        return asked[is_match], self._entries.take(places[is_match])
+
+
 def lists_of(count: int, owners: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """`count` Arrow lists, from values that are sorted by the number of their list."""
     offsets = np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)

@@ -68,17 +68,22 @@ def pad_windows(windows: DataFrame, capacity: int = 2048, pad_id: int = 0) -> Da
 
 
 def fit_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
-    """Share out items, by their positions, over as few near-equal windows as differencing finds.
+    """Share out items of 1 to `capacity`, by their positions, over few and near-equal windows.
 
-    It starts from the fewest windows that could hold them, and adds windows while one overflows.
+    Items are balanced over the fewest windows that their sum allows. Windows that overflow hold
+    more than their number allows, so their items are balanced again over more windows.
     """
-    count = -(-sum(sizes) // capacity)
-    while True:
-        windows = balanced_partition(sizes, count)
-        excess = sum(max(load - capacity, 0) for load, _ in windows)
-        if not excess:
-            return [items for _, items in windows]
-        count += max(excess // capacity, 1)
+    windows, waiting = [], list(range(len(sizes)))
+    while waiting:
+        loads, overflowing = [sizes[item] for item in waiting], []
+        for load, members in balanced_partition(loads, -(-sum(loads) // capacity)):
+            items = [waiting[member] for member in members]
+            if load <= capacity:
+                windows.append(items)
+            else:
+                overflowing += items
+        waiting = overflowing
+    return windows
 
 
 def balanced_partition(sizes: Sequence[int], count: int) -> list[tuple[int, list[int]]]:

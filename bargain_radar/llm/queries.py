@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bargain_radar.llm import packing, sharding, simhash, token_files
+from bargain_radar.llm import (
+    decontamination,
+    licenses,
+    packing,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
+from bargain_radar.llm.labels import is_held_out
 from bargain_radar.llm.tokens import ID_TYPE
 from bargain_radar.sources.scratch import scratch_folder
 
@@ -21,6 +30,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that may be learned from: all but the held-out fifth."""
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    docs = read_table(spark, folder, "documents")
+    return toxicity.train_toxicity(docs, training_labels(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out of training."""
+    docs = read_table(spark, folder, "documents")
+    scores = toxicity.score_toxicity(docs, toxicity_model(spark, folder))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
     return list_pieces(packing.pack_documents(read_table(spark, folder, "documents")))
@@ -52,6 +78,20 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def license_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licenses, with the coverage and the span of each match."""
+    scanned = licenses.scan_licenses(read_table(spark, folder, "documents"))
+    names = F.array_sort(F.array_distinct("matches.license"))
+    return scanned.select("doc_id", names.alias("licenses"), "matches")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds benchmark text, and which and where."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    found = decontamination.find_leaks(docs, benchmark)
+    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard, size and checksum, as read back from freshly written shards."""
     path = f"{scratch_folder(spark, 'shards')}/corpus"

@@ -122,19 +122,14 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _buckets(nodes: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
     """Copy nodes into buckets of at most `bucket_rows`, so that any two close ones share one."""
-    spark = nodes.sparkSession
     settled = []
     crowded, masks = nodes.withColumn("free", F.lit(-1).cast("bigint")), [-1]
     while True:
-        narrower = spark.createDataFrame(
-            pa.table({"free": masks, "choices": [_narrower_masks(mask, radius) for mask in masks]})
-        )
+        choices = F.lit([_narrower_masks(mask, radius) for mask in masks])
+        narrower = F.map_from_arrays(F.lit(masks), choices).cast("map<bigint, array<bigint>>")
         fixed_bits = F.col("fingerprint").bitwiseAND(F.bitwise_not("free"))
-        placed = (
-            crowded.join(F.broadcast(narrower), "free")
-            .select("node", "fingerprint", F.explode("choices").alias("free"))
-            .withColumn("bucket", F.xxhash64(fixed_bits, "free"))
-        )
+        placed = crowded.withColumn("free", F.explode(narrower[F.col("free")]))
+        placed = placed.withColumn("bucket", F.xxhash64(fixed_bits, "free"))
         sizes = placed.groupBy("bucket", "free").count()
         oversized, masks = materialize_measuring(
             sizes.where(F.col("count") > bucket_rows), F.collect_set("free")

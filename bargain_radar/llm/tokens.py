@@ -7,11 +7,9 @@ about ten times as fast. Any other tokenizer gets the whole texts.
 
 import os
 import re
-from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import islice
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -21,20 +19,21 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from bargain_radar.llm.arrays import offsets_of
+from bargain_radar.llm.arrays import offsets_of, unpack_lists
 from bargain_radar.llm.batches import text_slices
+from bargain_radar.llm.memo import WordMemo
 from bargain_radar.llm.text import split_words
 
 END_OF_DOCUMENT = 1
 ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_FILE = "word_bpe_49k.json"
-_REMEMBERED_WORDS = 400_000
+_ID_LISTS = pa.list_(pa.uint32())
 _TEXT_BYTES_AT_ONCE = 4 * 1024 * 1024
 
 # The letters of Latin-1, which no Unicode normalization joins to a neighbour.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
-_PLAIN_WORD = re.compile(f"{_LETTER}+")
+_MARKS = '.,;:!?")*#$%&'
 _PROBE = "The  Straße, été.\nIt's 12.5% (or so)...\t¿Qué tal?\r\nlowercase UPPER a,b 中文 end."
 
 
@@ -59,52 +58,38 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        letters = filter(_PLAIN_WORD.match, map(chr, range(256)))
+        letters = filter(re.compile(_LETTER).match, map(chr, range(256)))
         self._spelling = {ord(letter): self._as_model_input(letter) for letter in letters}
-        probe = pa.array([_PROBE])
-        self._is_word_wise = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
+        self._ids_of = WordMemo(self._encode_words)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *added])
+        self._is_word_wise = self._by_word(probe).equals(self._by_text(probe))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets."""
-        return self._by_word(texts) if self._is_word_wise else self._by_text(texts)
+        return unpack_lists(self._by_word(texts) if self._is_word_wise else self._by_text(texts))
 
-    def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _unpack(pa.array(map(self._packed_ids, texts.to_pylist()), pa.large_binary()))
+    def _by_text(self, texts: pa.Array) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        return pa.array([encode(text).ids for text in texts.to_pylist()], _ID_LISTS)
 
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _by_word(self, texts: pa.Array) -> pa.ListArray:
         words, word_offsets = split_words(texts)
         coded = pc.dictionary_encode(words)
-        distinct = coded.dictionary
-        has_mark = pc.match_substring_regex(distinct, f"{_LETTER}[.,]$")
-        heads = pc.if_else(has_mark, pc.ascii_rtrim(distinct, ".,"), distinct)
-        marks = pc.if_else(has_mark, pc.utf8_slice_codeunits(distinct, -1), "")
-        packed = pc.binary_join_element_wise(self._look_up(heads), self._look_up(marks), b"")
-        ids, offsets = _unpack(packed.cast(pa.large_binary()).take(coded.indices))
-        return ids, offsets[word_offsets]
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        coded = pc.dictionary_encode(words)
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.array(list(map(self._known.get, distinct)), object)
-        unknown = np.equal(packed, None)
-        learned = self._learn(distinct[unknown])
-        packed[unknown] = np.array(list(map(learned.get, distinct[unknown])), object)
-        self._known.update(islice(learned.items(), _REMEMBERED_WORDS - len(self._known)))
-        return pa.array(packed, pa.binary()).take(coded.indices)
-
-    def _learn(self, words: Sequence[str]) -> dict[str, bytes]:
-        """Encode words. Those of plain letters are a single piece, and go straight to the model."""
-        plain = list(filter(_PLAIN_WORD.fullmatch, words))
-        spelled = "\n".join(plain).translate(self._spelling).split("\n")
-        learned = {
-            word: array("I", [token.id for token in tokens]).tobytes()
-            for word, tokens in zip(plain, map(self._tokenizer.model.tokenize, spelled))
-        }
-        return learned | {word: self._packed_ids(word) for word in words if word not in learned}
-
-    def _packed_ids(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        ids, piece_offsets = unpack_lists(self._ids_of(_split_off_marks(coded.dictionary)))
+        per_word = pa.ListArray.from_arrays(piece_offsets[::2], ids)
+        ids, offsets = unpack_lists(per_word.take(coded.indices))
+        return pa.ListArray.from_arrays(offsets[word_offsets], ids)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of plain letters are a single piece each, and go straight to the model."""
+        is_plain = pc.match_substring_regex(words, f"^{_LETTER}+$").to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain).to_pylist()
+        spelled = "\n".join(plain).translate(self._spelling).split("\n")[: len(plain)]
+        tokenized = map(self._tokenizer.model.tokenize, spelled)
+        direct = pa.array(([token.id for token in tokens] for tokens in tokenized), _ID_LISTS)
+        both = pa.concat_arrays([direct, self._by_text(words.filter(~is_plain))])
+        return both.take(np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1)
 
     def _as_model_input(self, text: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -114,9 +99,14 @@ class Encoder:
         return "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
 
 
-def _unpack(packed: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    offsets = offsets_of(pc.binary_length(packed).to_numpy()) // ID_TYPE.itemsize
-    return np.frombuffer(packed.buffers()[2] or b"", np.uint32, offsets[-1]), offsets
+def _split_off_marks(words: pa.Array) -> pa.Array:
+    """Two strings per word: up to the punctuation that follows its last letter, and from there."""
+    has_marks = pc.match_substring_regex(words, f"{_LETTER}[{_MARKS}]+$")
+    lengths = pc.binary_length(words)
+    heads = pc.if_else(has_marks, pc.binary_length(pc.ascii_rtrim(words, _MARKS)), lengths)
+    offsets = offsets_of(np.column_stack((heads, pc.subtract(lengths, heads))).ravel())
+    content = words.buffers()[2] or pa.py_buffer(b"")
+    return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), content)
 
 
 encoder_for = lru_cache(maxsize=1)(Encoder)
