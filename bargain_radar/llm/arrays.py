@@ -5,6 +5,7 @@ begins and where the last one ends.
 """
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,20 @@ def gram_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
     return scramble(hashes[: len(symbols)])
 
 
+@lru_cache(maxsize=1)
+def _powers(count: int) -> np.ndarray:
+    return np.cumprod(np.broadcast_to(np.uint64(GOLDEN), count))
+
+
+def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of spans, as differences of one running sum."""
+    powers = _powers(1 << max(len(symbols).bit_length(), 20))
+    sums = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(powers[: len(symbols)] * symbols, out=sums[1:])
+    moved_to_end = (sums[ends] - sums[starts]) * powers[len(symbols) - starts]
+    return scramble(moved_to_end * pow(GOLDEN, -len(symbols), 1 << 64))
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The least of the `width` values from each position on, or of all that are left."""
     least, covered = values.copy(), 1

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from bargain_radar.llm import (
     decontamination,
     licenses,
+    neighbours,
     packing,
+    quality,
+    repeats,
     sharding,
     simhash,
     token_files,
@@ -16,6 +19,7 @@ from bargain_radar.llm.labels import is_held_out
 from bargain_radar.llm.tokens import ID_TYPE
 from bargain_radar.sources.scratch import scratch_folder
 
+QUERY_EVERY = 20
 SHARD_BYTES = 16 * 1024 * 1024
 
 TABLE_SCHEMAS = {
@@ -92,6 +96,33 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality by both views and jointly, and whether its label was held out."""
+    views = quality.document_views(read_table(spark, folder, "documents"))
+    model = quality.co_train(views, training_labels(spark, folder))
+    return quality.score_quality(views, model).withColumn("held_out", is_held_out())
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest of all embeddings, for each one whose id is a multiple of twenty."""
+    vectors = read_table(spark, folder, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries)
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without what it repeats of earlier ones, and the spans cut out."""
+    cut = repeats.cut_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id",
+        (F.size("spans") > 0).alias("has_repeats"),
+        removed.alias("removed_chars"),
+        F.col("spans").alias("removed_spans"),
+        "text",
+    )
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard, size and checksum, as read back from freshly written shards."""
     path = f"{scratch_folder(spark, 'shards')}/corpus"

@@ -1,13 +1,13 @@
 """Views of a batch of texts as arrays of characters or words, with their places in the texts."""
 
 from dataclasses import dataclass
-from functools import cache, cached_property, lru_cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from bargain_radar.llm.arrays import GOLDEN, offsets_of, owners_of, scramble
+from bargain_radar.llm.arrays import offsets_of, owners_of, span_hashes
 
 SPACE = ord(" ")
 _LINE_BREAK = ord("\n")
@@ -89,7 +89,7 @@ class Words:
         edges = np.flatnonzero(np.diff(folded != SPACE, prepend=False))
         starts, ends = edges[::2], edges[1::2]
         offsets = np.searchsorted(starts, text_starts)
-        hashes = _span_hashes(folded, starts, ends)
+        hashes = span_hashes(folded, starts, ends)
         return cls(hashes, offsets, starts, ends, characters, text_starts)
 
     @cached_property
@@ -114,17 +114,3 @@ class Words:
         """The character range that the words from `first` up to `end` take in their text."""
         text_start = self._text_starts[np.searchsorted(self.offsets, first, "right") - 1]
         return self._starts[first] - text_start, self._ends[end - 1] - text_start
-
-
-@lru_cache(maxsize=1)
-def _powers(count: int) -> np.ndarray:
-    return np.cumprod(np.broadcast_to(np.uint64(GOLDEN), count))
-
-
-def _span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of spans, as differences of one running sum."""
-    powers = _powers(1 << max(len(symbols).bit_length(), 20))
-    sums = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum(powers[: len(symbols)] * symbols, out=sums[1:])
-    moved_to_end = (sums[ends] - sums[starts]) * powers[len(symbols) - starts]
-    return scramble(moved_to_end * pow(GOLDEN, -len(symbols), 1 << 64))
