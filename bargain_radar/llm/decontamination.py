@@ -164,9 +164,10 @@ class PassageIndex:
             for q in self._indexes
         ]
         passage, band = np.divmod(np.unique(np.concatenate([np.arange(0), *passed])), 1 << _BAND_BITS)
-        diagonal = (band - (1 << (_BAND_BITS - 1))) * stride
+        # A band begins at its first shared q-gram's stride, but edits may lead to earlier diagonals.
+        diagonal = (band - (1 << (_BAND_BITS - 1))) * stride - self._budgets[passage]
         first_text = np.searchsorted(letters.offsets[1:], diagonal, "right")
-        reach = diagonal + 2 * stride + self._lengths[passage]
+        reach = diagonal + 3 * stride + self._lengths[passage]
         touched = np.searchsorted(letters.offsets[:-1], reach) - first_text
         text, passage = arrays.ranges(first_text, touched), np.repeat(passage, touched)
         bands = Bands(
@@ -175,7 +176,7 @@ class PassageIndex:
             text_start=letters.offsets[text],
             text_end=letters.offsets[text + 1],
             first_diagonal=np.repeat(diagonal, touched),
-            width=np.full(len(text), 2 * stride),
+            width=2 * stride + self._budgets[passage],
         )
         return passage, text, bands
 
