@@ -70,19 +70,21 @@ def pad_windows(windows: DataFrame, capacity: int = 2048, pad_id: int = 0) -> Da
 def fit_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
     """Share out items of 1 to `capacity`, by their positions, over few and near-equal windows.
 
-    Items are balanced over the fewest windows that their sum allows. Windows that overflow hold
-    more than their number allows, so their items are balanced again over more windows.
+    Items are balanced over the fewest windows that their sum allows, and if one overflows, over one
+    more. If that is not enough either, the windows that did fit are closed and the items of the
+    others start again, which raises the count only where it has to rise.
     """
     windows, waiting = [], list(range(len(sizes)))
     while waiting:
-        loads, overflowing = [sizes[item] for item in waiting], []
-        for load, members in balanced_partition(loads, -(-sum(loads) // capacity)):
-            items = [waiting[member] for member in members]
-            if load <= capacity:
-                windows.append(items)
-            else:
-                overflowing += items
-        waiting = overflowing
+        loads = [sizes[item] for item in waiting]
+        fewest = -(-sum(loads) // capacity)
+        subsets = balanced_partition(loads, fewest)
+        if max(subsets)[0] > capacity:
+            roomier = balanced_partition(loads, fewest + 1)
+            subsets = roomier if max(roomier)[0] <= capacity else subsets
+        placed = [(load, [waiting[member] for member in members]) for load, members in subsets]
+        windows += [items for load, items in placed if load <= capacity]
+        waiting = [item for load, items in placed if load > capacity for item in items]
     return windows
 
 
