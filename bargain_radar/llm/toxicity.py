@@ -10,6 +10,7 @@ clean, and the hardest ones are trained on. Of a toxic text, the sentences are b
 begin in the ways that are most typical of toxic texts.
 """
 
+import random
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -37,6 +38,7 @@ _MAX_STEMS = 20_000
 _CONFIDENCE_SIGMAS = 3
 _BLAMED_PER_TEXT = 4
 _BLAME_SHARE = 0.7
+_DISGUISED_SHARE = 0.1
 _PENALTY = 0.5
 _LOG_ODDS_PER_MARGIN = 3
 _TEXT_BYTES_AT_ONCE = 4 * 1024 * 1024
@@ -213,12 +215,25 @@ def _choose_landmarks(examples: pa.Table, count: int) -> list[str]:
     return sorted({word for side in weights.values() for word, _ in side.most_common(count // 2)})
 
 
+def _with_disguises(examples: pa.Table) -> Iterator[tuple[str, bool]]:
+    """The labelled sentences, and some toxic ones again with a character put into the insult.
+
+    These show the machine how far from a known insult its boundary should lie.
+    """
+    chance = random.Random(0)
+    for row in examples.to_pylist():
+        yield row["sentence"], row["label"]
+        if row["label"] and chance.random() < _DISGUISED_SHARE:
+            word, place = row["word"], chance.randint(1, len(row["word"]))
+            yield row["sentence"].replace(word, f"{word[:place]}0{word[place:]}"), True
+
+
 def _fit(examples: pa.Table, landmark_count: int) -> ToxicityModel:
     words = _choose_landmarks(examples, landmark_count)
     landmarks = Landmarks(pa.array(words))
     whitening = landmarks.whitening()
-    distinct = examples.group_by(["sentence", "label"], use_threads=False).aggregate([])
-    texts = distinct["sentence"].combine_chunks()
+    labelled = dict(_with_disguises(examples))
+    texts = pa.array(labelled.keys(), pa.string())
     features = np.zeros((len(texts), whitening.shape[1]), np.float32)
     for rows in text_slices(texts, 128 * 1024):
         sentences = Sentences.of(texts[rows])
@@ -226,5 +241,5 @@ def _fit(examples: pa.Table, landmark_count: int) -> ToxicityModel:
         for text, members in zip(sentences.texts, np.split(sentences.words, sentences.offsets[1:-1])):
             features[rows.start + text] += kernels[members].sum(axis=0)
         features[rows] = features[rows] @ whitening.astype(np.float32)
-    machine = fit_linear(features, distinct["label"].to_numpy(), squared_hinge_loss, _PENALTY)
+    machine = fit_linear(features, np.array(list(labelled.values())), squared_hinge_loss, _PENALTY)
     return ToxicityModel(words, whitening @ machine.weights, machine.bias)
