@@ -2,7 +2,7 @@
 
 Every block starts from a blank model and carries its own checksum, so it can be read, and can
 fail, alone. Coding one block is sequential; many blocks are therefore coded side by side, each in
-one lane of the same arrays. All arithmetic is on integers, so every machine gets the same bytes.
+one lane of the same arrays. All arithmetic is exact, so every machine gets the same bytes.
 
 A block consists of these little-endian fields:
 
@@ -26,18 +26,25 @@ BLOCK_TOKENS = 4096
 _HEADER = struct.Struct("<IHH")
 _WIDE_GAP = 255
 
+# Intervals are whole numbers below 2 ** 53. Doubles hold those exactly, and divide much faster.
 _DIGIT_BITS = 32
-_LOW_BITS = 28
-_FULL_RANGE = 1 << (_DIGIT_BITS + _LOW_BITS)
-_LEAST_RANGE = 1 << _LOW_BITS
-_MAX_WEIGHT = 1 << 19
+_LOW_BITS = 20
+_DIGIT = np.array(2.0**_DIGIT_BITS)
+_LEAST_RANGE = np.array(2.0**_LOW_BITS)
 
-_PAIR_SLOTS = 2048
-_PAIR_MULTIPLIER = 1265
+# With this limit, a total frequency fits the 16-bit arrays of the model.
+_MAX_WEIGHT = 12_000
+
+_PAIR_SLOTS = 1024
 _TRUST_LEVELS = 4
 _SITUATIONS = _TRUST_LEVELS**2
 _OUTCOMES = 4
-_FIRST_REFRESH = 32
+_REFRESH_AFTER = (32, 128, 384, 1024, 2048)
+
+# NumPy would convert plain numbers anew in every step, at the cost of the operation itself.
+_ONE, _TWO, _THREE, _SIGN, _PAIR_MULTIPLIER, _PAIR_MASK = (
+    np.array(number, np.int16) for number in (1, 2, 3, 15, 633, _PAIR_SLOTS - 1)
+)
 
 
 class CorruptBlockError(ValueError):
@@ -50,90 +57,91 @@ class _Mixture:
     Order 0 is the count of each symbol so far. Orders 1 and 2 each bet on the symbol that last
     followed the same one or two symbols, with a trust level that rises while they are right. Their
     weights are learned per pair of trust levels from how often each was right. Bets change with
-    every symbol; counts and weights are refreshed whenever the block has doubled.
+    every symbol; counts and weights are refreshed at growing intervals.
 
-    Symbols are numbered across lanes: those of a lane follow the ones of the lane before.
+    A symbol is the rank of an id in its block. Arrays of two rows are about orders 1 and 2. For the
+    sake of the cache, one table holds per symbol the count of all lower symbols and the bet on its
+    successor, and after those the bets per hashed pair.
     """
 
     def __init__(self, alphabet_sizes: np.ndarray) -> None:
-        lanes = np.arange(len(alphabet_sizes), dtype=np.int32)
-        self._bounds = offsets_of(alphabet_sizes).astype(np.int32)
-        self._first = self._bounds[:-1]
-        self._pair_base, self._situation_base = lanes * _PAIR_SLOTS, lanes * _SITUATIONS
-        self._counts = np.ones(self._bounds[-1], np.int32)
-        self._bets1 = np.repeat(self._first << 2, alphabet_sizes)
-        self._bets2 = np.repeat(self._first << 2, _PAIR_SLOTS)
-        self._outcomes = np.zeros(len(lanes) * _SITUATIONS * _OUTCOMES, np.int32)
-        self._context1, self._context2 = self._first, self._pair_base
-        self._previous_rank = np.zeros_like(lanes)
-        self._uncounted: list[np.ndarray] = []
-        self._counted = 0
+        lanes = np.arange(len(alphabet_sizes))
+        self._entries = alphabet_sizes + 1
+        bounds = offsets_of(self._entries)
+        self._first, self._last, self._first_situation = bounds[:-1], bounds[1:] - 1, lanes * _SITUATIONS
+        self._counts = np.ones(bounds[-1], np.int16)
+        self._counts[self._last] = 0
+        self._outcomes = np.zeros(len(lanes) * _SITUATIONS * _OUTCOMES, np.int64)
+        self._table = np.zeros(2 * bounds[-1] + len(lanes) * _PAIR_SLOTS + 1, np.int16)
+        self._bets, self._next_symbol = self._table[1:], self._table[2:]
+        self._bases = np.array((2 * self._first, 2 * bounds[-1] + lanes * _PAIR_SLOTS))
+        self._contexts, self._local_contexts = self._bases, np.zeros((2, len(lanes)), np.int16)
+        self._previous = np.zeros(len(lanes), np.int16)
+        self._uncounted: list[tuple[np.ndarray, np.ndarray]] = []
+        self._seen = 0
         self._refresh()
 
     def _refresh(self) -> None:
         if self._uncounted:
-            np.add.at(self._counts, np.array(self._uncounted).T.ravel(), np.int32(1))
-        self._counted += len(self._uncounted)
+            symbols, outcomes = np.array(self._uncounted).transpose(1, 2, 0).copy()
+            np.add.at(self._counts, (symbols + self._first[:, None]).ravel(), np.int16(1))
+            np.add.at(self._outcomes, (outcomes + self._first_situation[:, None] * _OUTCOMES).ravel(), 1)
         self._uncounted = []
-        self._below = offsets_of(self._counts).astype(np.int32)
+        below = np.cumsum(self._counts, dtype=np.int16) - self._counts
+        below -= np.repeat(below[self._first], self._entries)
+        self._table[: 2 * len(below) : 2] = below
+        self._mass = below[self._last]
         self._symbol_at: np.ndarray | None = None
-        edges = self._below[self._bounds]
-        self._origin, self._mass = edges[:-1], np.diff(edges)
 
         missed, only1, only2, both = self._outcomes.reshape(-1, _SITUATIONS, _OUTCOMES).T
         trust2, trust1 = np.divmod(np.arange(_SITUATIONS)[:, None], _TRUST_LEVELS)
-        self._weights1, self._weights2 = (
-            np.minimum(self._mass * (2 * right + trust) // (2 * missed + 8), _MAX_WEIGHT)
-            .T.ravel()
-            .astype(np.int32)
-            for right, trust in ((only1, trust1), (only2 + both, trust2))
-        )
+        credit = np.array((2 * only1 + both + trust1, 2 * only2 + both + trust2))
+        weights = np.minimum(credit * self._mass // (2 * missed + 8), _MAX_WEIGHT)
+        self._weights_by_situation = weights.transpose(0, 2, 1).reshape(2, -1).astype(np.int16)
 
     def predict(self) -> np.ndarray:
         """Look up the bets, and return the total frequency of all symbols."""
-        bet1, bet2 = self._bets1.take(self._context1), self._bets2.take(self._context2)
-        self._guess1, self._trust1 = bet1 >> 2, bet1 & 3
-        self._guess2, self._trust2 = bet2 >> 2, bet2 & 3
-        situation = self._situation_base + self._trust2 * _TRUST_LEVELS + self._trust1
-        self._situation = situation.astype(np.intp)
-        self._weight1 = self._weights1.take(self._situation)
-        self._weight2 = self._weights2.take(self._situation)
-        return self._mass + self._weight1 + self._weight2
+        bets = self._bets.take(self._contexts)
+        self._guesses, self._trust = bets >> _TWO, bets & _THREE
+        self._situation = (self._trust[1] << _TWO) + self._trust[0]
+        self._weights = self._weights_by_situation.take(self._first_situation + self._situation, 1)
+        return self._mass + self._weights[0] + self._weights[1]
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose share of the total frequency holds `point`."""
         if self._symbol_at is None:
-            self._symbol_at = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._counts)
-        point = point + self._origin
-        is_first = self._guess1 <= self._guess2
-        past1 = point - self._below.take(self._guess1) - self._weight2 * ~is_first
-        past2 = point - self._below.take(self._guess2) - self._weight1 * is_first
-        point -= np.minimum(np.maximum(past1, 0), self._weight1)
-        point -= np.minimum(np.maximum(past2, 0), self._weight2)
-        return self._symbol_at.take(point)
+            symbols = ranges(np.zeros_like(self._entries), self._entries).astype(np.int16)
+            self._symbol_at, self._first_point = symbols.repeat(self._counts), offsets_of(self._mass)[:-1]
+        guesses, weights = self._guesses, self._weights
+        past = point - self._table.take(self._bases[0] + (guesses + guesses).astype(np.intp))
+        is_swapped = (guesses[1] - guesses[0]) >> _SIGN
+        past[0] -= weights[1] & is_swapped
+        past[1] -= weights[0] & ~is_swapped
+        taken = np.minimum(past & ~(past >> _SIGN), weights)
+        return self._symbol_at.take(self._first_point + (point - taken[0] - taken[1]))
 
     def learn(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and size of the symbol's share, and adapt to having seen it."""
-        index = symbol.astype(np.intp)
-        right1, right2 = self._guess1 == symbol, self._guess2 == symbol
-        below = self._below.take(index)
-        size = self._below[1:].take(index) - below + self._weight1 * right1 + self._weight2 * right2
-        below += self._weight1 * (self._guess1 < symbol) + self._weight2 * (self._guess2 < symbol)
-        start = below - self._origin
-
-        new_bet = (symbol << 2) + 1
-        self._bets1[self._context1] = new_bet + np.minimum(self._trust1, 2) * right1
-        self._bets2[self._context2] = new_bet + np.minimum(self._trust2, 2) * right2
-        outcome = right2.view(np.int8) * 2 + right1
-        self._outcomes[self._situation * _OUTCOMES + outcome] += 1
-        rank = symbol - self._first
-        pair = (self._previous_rank * _PAIR_MULTIPLIER + rank) & (_PAIR_SLOTS - 1)
-        self._context1, self._context2 = index, (self._pair_base + pair).astype(np.intp)
-        self._previous_rank = rank
-        self._uncounted.append(symbol)
-        if len(self._uncounted) > max(self._counted, _FIRST_REFRESH):
-            self._refresh()
-        return start, size
+        error = self._guesses - symbol
+        is_lower, is_right = error >> _SIGN, (np.abs(error) - _ONE) >> _SIGN
+        kept_trust = np.minimum(self._trust, is_right & _TWO)
+        self._bets[self._contexts] = kept_trust + ((symbol << _TWO) + _ONE)
+
+        np.add(symbol, symbol, out=self._local_contexts[0])
+        pair = self._previous * _PAIR_MULTIPLIER + symbol
+        np.bitwise_and(pair, _PAIR_MASK, out=self._local_contexts[1])
+        self._contexts, self._previous = self._bases + self._local_contexts, symbol
+        own = self._contexts[0]
+        below, up_to = self._table.take(own), self._next_symbol.take(own)
+        lower, right = self._weights & is_lower, self._weights & is_right
+
+        self._seen += 1
+        if self._seen <= _REFRESH_AFTER[-1]:
+            outcome = (self._situation << _TWO) + (is_right[1] & _TWO) - is_right[0]
+            self._uncounted.append((symbol, outcome))
+            if self._seen in _REFRESH_AFTER:
+                self._refresh()
+        return below + lower[0] + lower[1], up_to - below + right[0] + right[1]
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
@@ -141,18 +149,18 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     if not len(ids):
         return []
     blocks = np.split(ids.astype(ID_TYPE, copy=False), range(BLOCK_TOKENS, len(ids), BLOCK_TOKENS))
-    symbols = np.empty((len(blocks), len(blocks[0])), np.int32)
-    symbol_of = np.empty(int(ids.max()) + 1, np.int32)
-    heads, alphabet_sizes, first = [], [], 0
+    symbols = np.zeros((len(blocks), len(blocks[0])), np.int16)
+    symbol_of = np.empty(int(ids.max()) + 1, np.int16)
+    heads, alphabet_sizes, ranks = [], [], np.arange(BLOCK_TOKENS, dtype=np.int16)
     for row, block in zip(symbols, blocks):
-        ascending = np.sort(block)
-        alphabet = np.append(ascending[:1], ascending[1:][ascending[1:] != ascending[:-1]])
-        symbol_of[alphabet] = np.arange(first, first + len(alphabet))
-        row[: len(block)], row[len(block) :] = symbol_of.take(block), first
+        places, positions = block.astype(np.intp), ranks[: len(block)]
+        symbol_of[places] = positions
+        alphabet = np.sort(block.compress(symbol_of.take(places) == positions))
+        symbol_of[alphabet] = ranks[: len(alphabet)]
+        row[: len(block)] = symbol_of.take(places)
         heads.append(_HEADER.pack(zlib.crc32(block), len(block), len(alphabet)) + _gaps(alphabet))
         alphabet_sizes.append(len(alphabet))
-        first += len(alphabet)
-    codes = _encode(symbols.T, _Mixture(np.array(alphabet_sizes)))
+    codes = _encode(_transposed(symbols), _Mixture(np.array(alphabet_sizes)))
     return [head + code.tobytes() for head, code in zip(heads, codes)]
 
 
@@ -161,42 +169,53 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
     if not blocks:
         return np.empty(0, ID_TYPE)
     checksums, counts, alphabets, codes = zip(*map(_parse, blocks))
-    model = _Mixture(np.array([len(alphabet) for alphabet in alphabets]))
-    symbols, id_of = _decode(codes, max(counts), model), np.concatenate(alphabets)
-    del model
+    alphabet_sizes = np.array([len(alphabet) for alphabet in alphabets])
+    symbols = _transposed(_decode(codes, max(counts), _Mixture(alphabet_sizes)))
     offsets = offsets_of(counts)
     ids = np.empty(offsets[-1], ID_TYPE)
     for lane, block in enumerate(np.split(ids, offsets[1:-1])):
-        block[:] = id_of.take(symbols[: len(block), lane])
+        block[:] = alphabets[lane].take(symbols[lane, : len(block)])
         if zlib.crc32(block) != checksums[lane]:
             raise CorruptBlockError(f"block {lane} fails its checksum")
     return ids
 
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A contiguous transpose, copied in strips that stay in the cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for first in range(0, len(matrix), 64):
+        result[:, first : first + 64] = matrix[first : first + 64].T
+    return result
+
+
 def _encode(steps: np.ndarray, model: _Mixture) -> list[np.ndarray]:
     """Narrow each lane's interval symbol by symbol, and return the digits of a point within it."""
-    lanes, most_digits = steps.shape[1], len(steps) * 3 // 4 + 2
-    low, width = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
-    digits, cursor = np.zeros(most_digits * lanes, np.int64), np.arange(lanes)
+    lanes, most_digits = steps.shape[1], len(steps) // 2 + 2
+    low, width = np.zeros(lanes), np.full(lanes, _LEAST_RANGE * _DIGIT)
+    digits, cursor = np.zeros(most_digits * lanes), np.arange(lanes)
     for symbol in steps:
-        width //= model.predict()
-        start, size = model.learn(np.ascontiguousarray(symbol))
+        width = np.floor(width / model.predict())
+        start, size = model.learn(symbol)
         low += width * start
         width *= size
         narrow = (width < _LEAST_RANGE).nonzero()[0]
-        settled, place = low[narrow], cursor[narrow]
-        digits[place], cursor[narrow] = settled >> _LOW_BITS, place + lanes
-        low[narrow] = (settled & (_LEAST_RANGE - 1)) << _DIGIT_BITS
-        width[narrow] <<= _DIGIT_BITS
-    digits[cursor] = (low + _LEAST_RANGE - 1) >> _LOW_BITS
-
-    code = np.concatenate([digits[lane : last + 1 : lanes] for lane, last in enumerate(cursor)])
+        scaled, place = low[narrow] / _LEAST_RANGE, cursor[narrow]
+        digits[place] = settled = np.floor(scaled)
+        cursor[narrow] = place + lanes
+        low[narrow] = (scaled - settled) * _LEAST_RANGE * _DIGIT
+        width[narrow] *= _DIGIT
+    digits[cursor] = np.ceil(low / _LEAST_RANGE)
+
+    lengths = cursor // lanes + 1
+    rows = _transposed(digits.reshape(-1, lanes)[: lengths.max()])
+    code = rows[np.arange(lengths.max()) < lengths[:, None]].astype(np.int64)
     while (carry := code >> _DIGIT_BITS).any():
         code &= (1 << _DIGIT_BITS) - 1
         code[:-1] += carry[1:]
-    return np.split(code.astype("<u4"), offsets_of(cursor // lanes + 1)[1:-1])
+    return np.split(code.astype("<u4"), offsets_of(lengths)[1:-1])
 
 
+@np.errstate(over="ignore")
 def _decode(codes: Sequence[np.ndarray], steps: int, model: _Mixture) -> np.ndarray:
     lengths = np.array([len(code) for code in codes])
     offsets = offsets_of(lengths + 2)
@@ -205,23 +224,22 @@ def _decode(codes: Sequence[np.ndarray], steps: int, model: _Mixture) -> np.ndar
     # The interval is less than two digits wide, so each refill straddles two of them.
     refills = (digits[:-1] << _LOW_BITS) | (digits[1:] >> (_DIGIT_BITS - _LOW_BITS))
     cursor = offsets[:-1] + 2
-    point = (refills[cursor - 2].astype(np.int64) << _DIGIT_BITS) | refills[cursor - 1]
-    width = np.full(len(codes), _FULL_RANGE)
-    symbols = np.empty((steps, len(codes)), np.int32)
+    point = refills[cursor - 2].astype(float) * _DIGIT + refills[cursor - 1]
+    width = np.full(len(codes), _LEAST_RANGE * _DIGIT)
+    symbols = np.empty((steps, len(codes)), np.int16)
     for symbol in symbols:
         total = model.predict()
-        width //= total
+        width = np.floor(width / total)
         # Only damaged or finished codes leave the interval; they must still decode to something.
-        within = np.minimum((point // width).astype(np.uint32), (total - 1).view(np.uint32))
-        symbol[:] = model.symbol_at(within.view(np.int32))
+        symbol[:] = model.symbol_at(np.minimum(point / width, total - _ONE).astype(np.int16))
         start, size = model.learn(symbol)
         point -= width * start
         width *= size
         narrow = (width < _LEAST_RANGE).nonzero()[0]
         place = cursor[narrow]
-        point[narrow] = (point[narrow] << _DIGIT_BITS) | refills.take(place, mode="clip")
+        point[narrow] = point[narrow] * _DIGIT + refills.take(place, mode="clip")
         cursor[narrow] = place + 1
-        width[narrow] <<= _DIGIT_BITS
+        width[narrow] *= _DIGIT
     return symbols
 
 

@@ -29,7 +29,7 @@ ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_FILE = "word_bpe_49k.json"
 _ID_LISTS = pa.list_(pa.uint32())
-_TEXT_BYTES_AT_ONCE = 4 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 12 * 1024 * 1024
 
 # The letters of Latin-1, which no Unicode normalization joins to a neighbour.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
@@ -76,7 +76,10 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
         words, word_offsets = split_words(texts)
         coded = pc.dictionary_encode(words)
-        ids, piece_offsets = unpack_lists(self._ids_of(_split_off_marks(coded.dictionary)))
+        pieces = _split_off_marks(coded.dictionary)
+        if self._spelling[ord("A")] == self._spelling[ord("a")]:
+            pieces = pc.if_else(pc.utf8_is_alpha(pieces), pc.ascii_lower(pieces), pieces)
+        ids, piece_offsets = unpack_lists(self._ids_of(pieces))
         per_word = pa.ListArray.from_arrays(piece_offsets[::2], ids)
         ids, offsets = unpack_lists(per_word.take(coded.indices))
         return pa.ListArray.from_arrays(offsets[word_offsets], ids)
@@ -86,8 +89,12 @@ class Encoder:
         is_plain = pc.match_substring_regex(words, f"^{_LETTER}+$").to_numpy(zero_copy_only=False)
         plain = words.filter(is_plain).to_pylist()
         spelled = "\n".join(plain).translate(self._spelling).split("\n")[: len(plain)]
-        tokenized = map(self._tokenizer.model.tokenize, spelled)
-        direct = pa.array(([token.id for token in tokens] for tokens in tokenized), _ID_LISTS)
+        ids, offsets = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, spelled):
+            for token in tokens:
+                ids.append(token.id)
+            offsets.append(len(ids))
+        direct = pa.ListArray.from_arrays(offsets, np.array(ids, np.uint32))
         both = pa.concat_arrays([direct, self._by_text(words.filter(~is_plain))])
         return both.take(np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1)
 
@@ -139,7 +146,7 @@ def tokenized_pools(
         )
 
     for batch in batches:
-        for rows in text_slices(batch["text"], min(_TEXT_BYTES_AT_ONCE, 2 * pool_tokens)):
+        for rows in text_slices(batch["text"], min(_TEXT_BYTES_AT_ONCE, 3 * pool_tokens)):
             ids, offsets = encoder_for(definition).encode(batch["text"][rows])
             doc_ids = pa.concat_arrays([batch["doc_id"][rows]])
             closed = np.insert(ids, offsets[1:], end_id)
