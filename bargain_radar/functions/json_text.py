@@ -1,5 +1,6 @@
 """Strict reading and lossless editing of JSON records whose fields can be of any type."""
 
+import secrets
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -14,11 +15,20 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_error",
 }
-_END_MARK = '{"_end_of_text":true}'
+
+# Marks that are put into a text while it is parsed. They are random, so no text can forge them.
+_END_NAME = f"_end_{secrets.token_hex(8)}"
+_END_MARK = f'{{"{_END_NAME}":true}}'
+_NUMBER_MARK = f"_number_{secrets.token_hex(8)}"
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,\]}])"
+
+# A double prints a fraction as it was written unless it is long, tiny or padded, or has an exponent.
+_ALTERED_BY_PRINTING = r"[:,\[]\s*+-?(?:[0-9]++[eE]|[0-9]{8,}+\.|[0-9]++\.(?:[0-9]++[eE]|[0-9]{4}|[0-9]+0(?![0-9])))"
+_MAY_HOLD_PRINTED_FRACTION = r'\n(?:[\[{]|-?[0-9]++\.[0-9]|"-?Infinity")'
 
 
 def _values_before_end_mark(text: Column, value_type: str) -> Column:
@@ -50,11 +60,49 @@ def parse_object(text: Column, fields: str) -> Column:
     Every value fits a string field, which takes what is not text as compact JSON.
     """
     return let(
-        _values_before_end_mark(text, f"struct<{fields}, _end_of_text: string>"),
-        lambda values: F.when(values[1]["_end_of_text"].isNotNull(), values[0]),
+        _values_before_end_mark(text, f"struct<{fields}, {_END_NAME}: string>"),
+        lambda values: F.when(values[1][_END_NAME].isNotNull(), values[0].dropFields(_END_NAME)),
     )
 
 
+def parse_texts(text: Column, layout: Layout) -> Column:
+    """`parse_object` for the `text_fields` of a layout, where numbers keep their own spelling."""
+    free_texts = [field for field, kind in layout.values() if kind == "string"]
+
+    def exactly(parsed: Column) -> Column:
+        lines = F.concat_ws("\n", F.lit(""), *(parsed[field] for field in free_texts))
+        again = texts_with_numbers(protect_numbers(text), layout)
+        return F.when(lines.rlike(_MAY_HOLD_PRINTED_FRACTION), again).otherwise(parsed)
+
+    return let(parse_object(text, text_fields(layout)), exactly)
+
+
+def may_alter_numbers(text: Column) -> Column:
+    """Whether reading parts of a JSON text as text might print one of its numbers differently."""
+    return text.rlike(_ALTERED_BY_PRINTING)
+
+
+def protect_numbers(text: Column) -> Column:
+    """Turn the fractions of a well-formed text into marked strings, which no parser rounds."""
+    up_to_next = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
+    return F.regexp_replace(text, f"{up_to_next}({_FRACTION})", f'$1"{_NUMBER_MARK}$2"')
+
+
+def restore_numbers(text: Column) -> Column:
+    """Undo `protect_numbers`, in a JSON text or in the content of one of its strings."""
+    return F.regexp_replace(text, f'"?{_NUMBER_MARK}([^"]*+)"?', "$1")
+
+
+def texts_with_numbers(protected: Column, layout: Layout) -> Column:
+    """The `text_fields` of a well-formed object whose numbers are protected; null for null."""
+
+    def restored(parsed: Column) -> Column:
+        texts = (restore_numbers(parsed[field]).alias(field) for field, _ in layout.values())
+        return F.when(parsed.isNotNull(), F.struct(*texts))
+
+    return let(F.from_json(protected, f"struct<{text_fields(layout)}>"), restored)
+
+
 def text_fields(layout: Layout) -> str:
     """The fields of a layout, all declared as text so that one odd value spoils no other."""
     return ", ".join(f"{field}: string" for field, _ in layout.values())
@@ -94,10 +142,11 @@ def set_fields(object_text: Column, fields: Mapping[str, Column]) -> Column:
     """
     names = list(fields)
     others = F.map_filter(
-        F.from_json(object_text, "map<string, variant>"), lambda name, _: ~name.isin(names)
+        F.from_json(protect_numbers(object_text), "map<string, variant>"),
+        lambda name, _: ~name.isin(names),
     )
     has_any = F.arrays_overlap(F.json_object_keys(object_text), F.lit(names))
-    kept = F.coalesce(F.when(has_any, F.to_json(others)), object_text)
+    kept = F.coalesce(F.when(has_any, restore_numbers(F.to_json(others))), object_text)
     members = F.array(_members(kept), _members(encode_object(fields)))
     return F.concat(F.lit("{"), F.array_join(F.array_remove(members, ""), ","), F.lit("}"))
 

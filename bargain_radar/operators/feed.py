@@ -43,7 +43,7 @@ def parse_pages(pages: DataFrame, item_type: str = ITEM_FIELDS) -> DataFrame:
 
 
 def _regular_page(text: Column, item_type: str) -> Column:
-    """A page in one parse; null unless every stash and item has the declared shape."""
+    """A page in one parse; null if that would alter a number, or a value has an unusual shape."""
     stash = f"struct<{_STASH_FIELDS}, items: array<{item_type}>>"
     parsed = json_text.parse_object(text, f"next_change_id: variant, stashes: array<{stash}>")
 
@@ -60,19 +60,23 @@ def _regular_page(text: Column, item_type: str) -> Column:
     if item_type == ITEM_TEXT:
         # Read as text, a string that starts with a brace could pass for an item.
         parsed = F.when(~text.rlike(_STRING_LIKE_OBJECT), parsed)
-    return let(parsed, finish)
+    return let(F.when(~json_text.may_alter_numbers(text), parsed), finish)
 
 
 def _irregular_page(text: Column, item_type: str) -> Column:
     """A page level by level, which is slower but takes any value anywhere; null if malformed."""
 
+    def read_item(item: Column) -> Column:
+        if item_type == ITEM_TEXT:
+            return json_text.restore_numbers(item)
+        return json_text.texts_with_numbers(item, FEED_ITEM)
+
     def read_stash(stash: Column) -> Column:
-        items = json_text.objects_in(stash, "items")
-        if item_type != ITEM_TEXT:
-            items = F.transform(items, lambda item: F.from_json(item, item_type))
-        return F.from_json(stash, f"struct<{_STASH_FIELDS}>").withField("items", items)
+        items = F.transform(json_text.objects_in(stash, "items"), read_item)
+        return json_text.texts_with_numbers(stash, FEED_STASH).withField("items", items)
 
-    stashes = F.transform(json_text.objects_in(text, "stashes"), read_stash)
+    protected = json_text.protect_numbers(text)
+    stashes = F.transform(json_text.objects_in(protected, "stashes"), read_stash)
     cursor = json_text.string_in(text, "next_change_id")
     return F.when(json_text.is_json_object(text), _page(cursor, stashes))
 

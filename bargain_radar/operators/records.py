@@ -27,7 +27,7 @@ def decode_records(
     records: DataFrame, layout: schemas.Layout, required: Sequence[str]
 ) -> DataFrame:
     """Add the layout's columns and `reject_reason`: `malformed`, `missing_<column>` or null."""
-    parsed = json_text.parse_object(F.col("msg_value"), json_text.text_fields(layout))
+    parsed = json_text.parse_texts(F.col("msg_value"), layout)
     reason = F.when(F.col("_parsed").isNull(), "malformed").otherwise(first_missing(required))
     return (
         with_computed(records, "_parsed", parsed)

@@ -19,6 +19,7 @@ NOT_JSON = [
     *(None, "", " ", "{", '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": "\t"}'),
     *('{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1}]', '{"a": 1}}', "1 2"),
     *('{}, {}], "x": [{}', "{}, {}]}", '{"a": {"b": tru}, "c": 1}', r'{"z": "\x"}', "<html>"),
+    *('{"a": 1},{"_end_of_text":1}]}', '{"a": 1},{"_end_of_text":true}]}', "{1.50: 2}"),
 ]
 
 
@@ -149,3 +150,29 @@ def test_records_map_to_kafka_rows_and_back(spark):
     assert received.dtypes == topic(spark).dtypes
     assert received.drop("ts").collect() == [(3, 7, "k", '{"é": 1}')]
     assert to_kafka_rows(received.drop("msg_key")).columns == ["value"]
+
+
+NUMBERS = ["1e999", "12345678901234567890.5", "12345678.5", "-0.00001", "1.50", "2E+3", "2.5", "7"]
+
+
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    spellings = [*NUMBERS, '{"a":[1e999,"1e999",3]}']
+    decoded = records.decode_listings(topic(spark, *(f'{{"stashName": {n}, "x": 3}}' for n in spellings)))
+    assert values(decoded, "stash_name", "x") == sorted((number, 3) for number in spellings)
+
+
+def test_published_items_keep_the_spelling_of_their_numbers(spark):
+    items = [
+        f'{{"big": {number}, "deep": [{{"n": {number}}}], "note": ": 1.50,"{more}}}'
+        for number in NUMBERS
+        for more in ("", ', "stashName": "stale"')
+    ]
+    texts = [page_text("1", stash("s", "ITEM")).replace('"ITEM"', text) for text in items]
+    published = feed.item_records(feed.parse_pages(pages(spark, *texts), feed.ITEM_TEXT))
+    seller = {"accountName": "ann", "stashID": "s", "stashName": "shop"}
+
+    def spelled(text: str) -> dict:
+        return json.loads(text, parse_float=lambda number: [number])
+
+    found = [spelled(value) for _, value in values(published, "msg_partition", "msg_value")]
+    assert found == [spelled(text) | seller for text in items]
