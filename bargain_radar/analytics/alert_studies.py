@@ -9,6 +9,7 @@ from bargain_radar.functions.prices import in_alert_band, is_cheap
 from bargain_radar.functions.times import MINUTE, period_number, utc_day
 from bargain_radar.operators.alerts import is_bargain
 from bargain_radar.operators.ordered import following, previous, scan
+from bargain_radar.operators.subscriptions import SubscriptionIndex
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.schemas import LISTING_ORDER
 from bargain_radar.sources.scratch import materialize, reusable
@@ -106,20 +107,25 @@ def resold_bargains(with_stats: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
-def subscription_digest(alerts: DataFrame) -> DataFrame:
-    """Per subscription and UTC day, how much was found and the cheapest find."""
-    return (
-        alerts.groupBy("sub_id", utc_day("ts").alias("utc_day"))
+def subscription_digest(bargains: DataFrame, subscriptions: SubscriptionIndex) -> DataFrame:
+    """Per subscription and UTC day, how much was found and the cheapest find.
+
+    The figures are worked out once per pattern, however many subscribers share it.
+    """
+    found = materialize(bargains.select(*LISTING_ORDER, "item_id", "clean_name", "price"))
+    per_pattern = (
+        subscriptions.match_patterns(found)
+        .groupBy("name_pattern", utc_day("ts").alias("utc_day"))
         .agg(
             F.count("*").alias("alert_count"),
             F.count_distinct("item_id").alias("item_count"),
             F.count_distinct("clean_name").alias("name_count"),
             F.min(F.struct("price", *LISTING_ORDER, "clean_name")).alias("cheapest"),
         )
-        .select(
-            *("sub_id", "utc_day", "alert_count", "item_count", "name_count"),
-            F.col("cheapest.seq").alias("cheapest_seq"),
-            F.col("cheapest.clean_name").alias("cheapest_name"),
-            F.col("cheapest.price").alias("cheapest_price"),
-        )
+    )
+    return subscriptions.for_subscribers(per_pattern, ["utc_day"]).select(
+        *("sub_id", "utc_day", "alert_count", "item_count", "name_count"),
+        F.col("cheapest.seq").alias("cheapest_seq"),
+        F.col("cheapest.clean_name").alias("cheapest_name"),
+        F.col("cheapest.price").alias("cheapest_price"),
     )

@@ -1,21 +1,26 @@
 """Checking and indexing the regular expressions that subscribers type."""
 
+import re
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bargain_radar.functions.evaluation import let
+from bargain_radar.functions.pattern_outline import can_backtrack, required_literals
 
 _QUOTED = r"\\Q.*?(?:\\E|\z)"
 _ESCAPE = r"\\[pPxN]\{[^}]*+\}|\\(?:x..|u....|[pPc].|0[0-7]{1,3}|.)"
 _CLASS = r"\[\^?+\]?+(?:\\.|[^\]\\])*+\]"
-_SPECIAL_GROUP = r"\(\?(?:<?[=!]|>|[a-zA-Z-]*+[:)])"
+_SPECIAL_GROUP = r"\(\?(?:<?[=!]|>|<\w++>|[a-zA-Z-]*+[:)])"
 _REPETITION = r"(?:[*+?]|\{[0-9,]++\})[?+]?"
 _TOKEN = f"(?s){_QUOTED}|{_ESCAPE}|{_CLASS}|{_SPECIAL_GROUP}|{_REPETITION}|."
 
 _BACKREFERENCE = r"\\[1-9k]"
 _LOOK_AROUND_OR_ATOMIC = r"\(\?(?:<?[=!]|>)"
 _POSSESSIVE = r"[*+?{].*\+"
-_UNUSUAL_FLAG = r"\(\?.*[^ims:)?-].*"
+_UNUSUAL_FLAG = r"\(\?(?!<).*[^ims:)?-].*"
 _UNSUPPORTED = rf"\A(?:{_BACKREFERENCE}|{_LOOK_AROUND_OR_ATOMIC}|{_POSSESSIVE}|{_UNUSUAL_FLAG})\z"
 
 # The JVM counts all letters as word characters at a boundary, and lets `$` match before a
@@ -27,16 +32,23 @@ _JVM_SPELLING = {
 }
 _IGNORE_CASE = "(?iud)"
 
-# No literals are taken from patterns with deeper groups, more alternatives, quoted stretches or
-# nested classes.
-_MAX_GROUP_DEPTH = 3
-_MAX_LITERALS = 256
-_QUOTED_OR_NESTED_CLASS = r"(?s)\A(?:\\Q|\[.*\[)"
+# Escapes that the JVM knows and RE2 spells differently.
+_RE2_SPELLING = {r"\Z": r"\z", r"\G": r"\A", r"\e": r"\x1b", r"\s": r"[\s\v]", r"\S": r"[^\s\v]"}
+
+_PLAN = pa.struct({"literals": pa.list_(pa.string()), "linear_regex": pa.string()})
 
 
 def _tokens(pattern: Column) -> Column:
-    """The pattern cut into escapes, classes, group openings, repetitions and single characters."""
-    return F.regexp_extract_all(pattern, F.lit(_TOKEN), 0)
+    """The pattern cut into escapes, classes, group openings, repetitions and single characters.
+
+    Within a class, `[` and `&` get a backslash, or the JVM would read them as operations on sets.
+    """
+
+    def plain_class(token: Column) -> Column:
+        escaped = F.regexp_replace(token, r"(?s)(\A\[|\G)((?:\\.|[^\\\[&])*+)([\[&])", r"$1$2\\$3")
+        return F.when(token.rlike(r"(?s)\A\[(?:\\.|[^\\\[&])*+[\[&]"), escaped).otherwise(token)
+
+    return F.transform(F.regexp_extract_all(pattern, F.lit(_TOKEN), 0), plain_class)
 
 
 def search_regex(pattern: Column) -> Column:
@@ -53,9 +65,10 @@ def pattern_status(pattern: Column) -> Column:
     possessive repetition are invalid.
     """
     unsupported = F.exists(_tokens(pattern), lambda token: token.rlike(_UNSUPPORTED))
+    is_well_formed = _compiles(F.array_join(_tokens(pattern), "")) & _compiles(search_regex(pattern))
     return (
         F.when(pattern.isNull(), "missing")
-        .when(_compiles(pattern) & _compiles(search_regex(pattern)) & ~unsupported, "ok")
+        .when(is_well_formed & ~unsupported, "ok")
         .otherwise("invalid")
     )
 
@@ -70,38 +83,44 @@ def fold_case(text: Column) -> Column:
     return F.upper(F.replace(F.lower(text), F.lit("\N{COMBINING DOT ABOVE}")))
 
 
-def required_literals(pattern: Column) -> Column:
-    """Case-folded texts of which every name that matches a valid pattern holds at least one.
+def search_plan(pattern: Column) -> Column:
+    """How to search for a valid pattern: its `literals`, and maybe a `linear_regex`.
 
-    Each top-level alternative gives its longest literal run. If one has none, any name may match,
-    and the only text is the empty one.
+    Every match holds one of the literals. The JVM searches by backtracking, which some patterns
+    make last for hours; those get a `linear_regex` for `search_in_linear_time`.
     """
-    outline = _outline(pattern)
-    has_odd_token = F.exists(_tokens(pattern), lambda token: token.rlike(_QUOTED_OR_NESTED_CLASS))
-    is_understood = ~has_odd_token & ~outline.rlike("[()]")
+    plan = F.arrow_udf(_plans, "literals array<string>, linear_regex string")
+    return plan(F.coalesce(_tokens(pattern), F.array()))
 
-    def usable(literals: Column) -> Column:
-        is_selective = ~F.array_contains(literals, "") & (F.size(literals) <= _MAX_LITERALS)
-        return F.when(is_understood & is_selective, literals).otherwise(F.lit([""]))
 
-    return let(F.array_distinct(F.transform(F.split(outline, r"\|"), _longest_run)), usable)
+def _plans(token_lists: pa.Array) -> pa.Array:
+    plans = [(required_literals(each), _linear_regex(each)) for each in token_lists.to_pylist()]
+    return pa.array(plans, _PLAN)
 
 
-def _outline(pattern: Column) -> Column:
-    """The pattern with a dot in place of everything but literal text that has to occur."""
-    marks = F.transform(
-        _tokens(pattern),
-        lambda token: F.when(token.rlike(r"\A[*+?{]"), "?")
-        .when(token.rlike(r"\A[\\\[^$]|\A\(.*\)\z"), ".")
-        .otherwise(F.substring(token, 1, 1)),
+def _linear_regex(tokens: list[str]) -> str | None:
+    if not can_backtrack(tokens):
+        return None
+    spelled = "".join(_RE2_SPELLING.get(token, token) for token in tokens)
+    regex = "(?i)" + re.sub(
+        r"(?s)\\(?:u(\w{4})|.)", lambda escape: rf"\x{{{escape[1]}}}" if escape[1] else escape[0], spelled
     )
-    outline = F.array_join(marks, "")
-    for _ in range(_MAX_GROUP_DEPTH):
-        outline = F.regexp_replace(outline, r"\([^()]*\)", ".")
-    return fold_case(F.regexp_replace(outline, r"[^|()]?\?+", "."))
+    try:
+        pc.match_substring_regex(pa.array([""]), regex)
+    except pa.ArrowInvalid:
+        return None
+    return regex
+
+
+def search_in_linear_time(name: Column, regex: Column) -> Column:
+    """Whether RE2 finds a `linear_regex` in the name; false if the regex is null."""
+    return F.arrow_udf(_search, "boolean")(name, regex)
 
 
-def _longest_run(alternative: Column) -> Column:
-    runs = F.split(alternative, r"\.")
-    by_length = F.transform(runs, lambda run: F.struct(F.length(run), run.alias("text")))
-    return F.array_max(by_length)["text"]
+def _search(names: pa.Array, regexes: pa.Array) -> pa.Array:
+    rows = pa.table({"regex": regexes, "row": np.arange(len(names))}).drop_null()
+    per_regex = rows.group_by("regex", use_threads=False).aggregate([("row", "list")])
+    found = np.zeros(len(names), bool)
+    for regex, own in zip(per_regex["regex"].to_pylist(), per_regex["row_list"].to_numpy()):
+        found[own] = pc.match_substring_regex(names.take(own), regex)
+    return pa.array(found)

@@ -14,6 +14,7 @@ from bargain_radar.operators.running import running_price_stats
 from bargain_radar.operators.subscriptions import SubscriptionIndex
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.schemas import ALERT_ITEM, ITEM_COLUMNS, LISTING_ORDER, STATS_COLUMNS
+from bargain_radar.sources.scratch import materialize
 
 # What an alert needs of a priced listing, and what it reports.
 ALERT_INPUT = (
@@ -47,7 +48,7 @@ def bargain_listings(
 
 def deal_alerts(bargains: DataFrame, subscriptions: SubscriptionIndex) -> DataFrame:
     """One row per bargain and matching subscription, with the message to send to the seller."""
-    return subscriptions.match(bargains.withColumn("private_message", purchase_message()))
+    return subscriptions.match(materialize(bargains.withColumn("private_message", purchase_message())))
 
 
 def newest_alerts(alerts: DataFrame, count: int = PAGE_LENGTH) -> DataFrame:

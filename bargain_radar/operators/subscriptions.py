@@ -1,24 +1,26 @@
 """Matching item names against all subscribers' patterns at once.
 
-Trying every pattern on every name would be a cross join. Instead each pattern is filed under the
-first characters, the gram, of a literal text that any match must contain. Names are joined to
-patterns on their grams, and only those that hold the whole literal meet the regular expression.
+Only distinct names and distinct patterns meet. Each pattern is filed under the first characters,
+the gram, of the literal texts of which a match must contain one. Names are joined to patterns on
+their grams, and a name that holds a whole literal is searched with that pattern once.
+
+A pattern that needs no literal at all, such as `^.{9}$`, has the empty gram and is tried on every
+distinct name; nothing less can tell whether it matches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bargain_radar.functions import patterns
 from bargain_radar.operators.hot_keys import salted_join
-from bargain_radar.sources.scratch import materialize, materialize_measuring, reusable
+from bargain_radar.shipping import ship_package
+from bargain_radar.sources.scratch import materialize_measuring, reusable
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
-# Shorter literals are filed under the empty gram, which every name has at position 0.
 _GRAM_LENGTH = 4
-
-_ENTRY_COLUMNS = ("_gram", "_literal", "_earlier_literals", "_regex")
-_SUBSCRIBER_COLUMNS = ("sub_id", "opened_at")
+_ROW_OVERHEAD_BYTES = 64
+_SUBSCRIBER_COLUMNS = ("sub_id", "opened_at", "closed_at")
 
 
 def with_status(subscriptions: DataFrame) -> DataFrame:
@@ -26,68 +28,114 @@ def with_status(subscriptions: DataFrame) -> DataFrame:
     return subscriptions.withColumn("status", patterns.pattern_status(F.col("name_pattern")))
 
 
+def is_open() -> Column:
+    """On matches: whether `ts` lies at or after the subscription's opening and before its close."""
+    ts = F.col("ts")
+    return (F.col("opened_at") <= ts) & F.coalesce(ts < F.col("closed_at"), F.lit(True))
+
+
 class SubscriptionIndex:
-    """Subscriptions that have been checked and indexed once, for any number of matches."""
+    """Subscriptions that have been checked and indexed once, for any number of matches.
+
+    Every join is by broadcast if the measured size of its table allows, and else salted.
+    """
 
     def __init__(
         self, subscriptions: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
     ) -> None:
-        pattern = F.col("name_pattern")
-        literals = F.when(F.col("status") == "ok", patterns.required_literals(pattern))
-        entries = (
-            with_status(subscriptions)
-            .withColumns({"_regex": patterns.search_regex(pattern), "literals": literals})
-            .select("*", F.posexplode_outer("literals").alias("place", "_literal"))
-            .withColumn("_gram", F.regexp_extract("_literal", f"(?s).{{{_GRAM_LENGTH}}}", 0))
-            .withColumn("_earlier_literals", F.array_join(F.slice("literals", 1, "place"), "|"))
-            .drop("literals", "place")
+        ship_package(subscriptions.sparkSession)
+        self._max_broadcast_bytes = max_broadcast_bytes
+        self._columns = subscriptions.columns
+        if "closed_at" not in subscriptions.columns:
+            subscriptions = subscriptions.withColumn("closed_at", F.lit(None).cast("timestamp"))
+
+        pattern, literals = F.col("name_pattern"), F.col("_plan.literals")
+        planned = with_status(subscriptions).withColumn("_plan", patterns.search_plan(pattern))
+        entry_bytes = F.size(literals) * (_ROW_OVERHEAD_BYTES + 3 * F.octet_length(pattern))
+        gram_lengths = F.transform(literals, lambda text: F.length(_gram(patterns.fold_case(text))))
+        facts = F.struct(
+            F.zeroifnull(F.sum(entry_bytes)),
+            F.flatten(F.collect_set(F.sort_array(F.array_distinct(gram_lengths)))),
+            F.count("_plan.linear_regex"),
+        )
+        self._subscriptions, (self._bytes, lengths, self._linear_count) = materialize_measuring(
+            planned.withColumn("_regex", patterns.search_regex(pattern)), facts
         )
-        entry_bytes = 128 + F.octet_length(F.concat(*_ENTRY_COLUMNS))
-        self._entries, size = materialize_measuring(entries, F.zeroifnull(F.sum(entry_bytes)))
-        self._fits_broadcast = size <= max_broadcast_bytes
+        self._gram_lengths = sorted({*lengths, _GRAM_LENGTH})
 
     @property
     def rejected(self) -> DataFrame:
         """The subscriptions that are left out, with their `status`."""
-        return self._entries.where(F.col("status") != "ok").drop(*_ENTRY_COLUMNS)
+        return self._subscriptions.where("status != 'ok'").select(*self._columns, "status")
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every subscription that is found in its `clean_name`.
 
-        Adds `sub_id` and `opened_at`.
+        Adds `sub_id`, `opened_at` and `closed_at`. The rows are read twice, so write costly ones
+        to scratch space first.
         """
-        entries = self._entries.where(F.col("status") == "ok")
-        if self._fits_broadcast:
-            small_index = F.broadcast(entries.select(*_SUBSCRIBER_COLUMNS, *_ENTRY_COLUMNS))
-            return _confirmed(_with_grams(rows).join(small_index, "_gram"))
-
-        # Too many for every task to hold: match each distinct name and pattern once, in a shuffle.
-        rows = reusable(rows)
-        names = _with_grams(reusable(rows.select("clean_name").distinct()))
-        index = entries.select("name_pattern", *_ENTRY_COLUMNS).distinct().hint("shuffle_merge")
-        pairs = materialize(_confirmed(salted_join(names, index, ["_gram"], ["clean_name"])))
-        first_entries = entries.where(F.col("_earlier_literals") == "")
-        subscribers = first_entries.select("name_pattern", *_SUBSCRIBER_COLUMNS)
-        wanted = salted_join(pairs, subscribers, ["name_pattern"], ["clean_name"])
-        wanted = wanted.drop("name_pattern").hint("shuffle_merge")
-        return salted_join(rows, wanted, ["clean_name"], rows.columns)
-
-
-def _with_grams(rows: DataFrame) -> DataFrame:
-    position = F.col("_position")
-    gram = F.when(position == 0, "").otherwise(F.substring("_folded", position, _GRAM_LENGTH))
-    return (
-        rows.withColumn("_folded", patterns.fold_case(F.col("clean_name")))
-        .withColumn("_position", F.explode(F.sequence(F.lit(0), F.length("_folded"))))
-        .withColumn("_gram", gram)
-    )
-
-
-def _confirmed(candidates: DataFrame) -> DataFrame:
-    """Keep true matches, once each: where the name first holds the first literal that it holds."""
-    position, found_at = F.col("_position"), F.instr("_folded", F.col("_literal"))
-    holds_literal = F.when(position == 0, found_at > 0).otherwise(found_at == position)
-    earlier = F.col("_earlier_literals")
-    holds_no_earlier = (earlier == "") | ~F.regexp_like("_folded", earlier)
-    is_match = holds_literal & holds_no_earlier & F.regexp_like("clean_name", "_regex")
-    return candidates.where(is_match).drop("_folded", "_position", *_ENTRY_COLUMNS)
+        wanted = self.for_subscribers(self._matches(rows), ["clean_name"]).drop("name_pattern")
+        return self._join_by_name(rows, wanted, F.octet_length("clean_name"))
+
+    def match_patterns(self, rows: DataFrame) -> DataFrame:
+        """Like `match`, but adds each matching `name_pattern` once, however many have chosen it."""
+        size = F.octet_length("clean_name") + F.octet_length("name_pattern")
+        return self._join_by_name(rows, self._matches(rows), size)
+
+    def for_subscribers(self, rows: DataFrame, row_id: list[str]) -> DataFrame:
+        """Repeat each row for every subscription with its `name_pattern`."""
+        subscribers = self._subscriptions.select("name_pattern", *_SUBSCRIBER_COLUMNS)
+        return self._join(rows, subscribers, self._bytes, "name_pattern", row_id)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The distinct pairs of a `clean_name` and a `name_pattern` that have to be searched."""
+        pair = ("name_pattern", "_regex", "linear_regex")
+        entries = (
+            self._subscriptions.where("status = 'ok'")
+            .select("name_pattern", "_regex", "_plan.*")
+            .distinct()
+            .select(*pair, F.explode("literals").alias("literal"))
+            .withColumn("literal", patterns.fold_case(F.col("literal")))
+            .withColumn("gram", _gram(F.col("literal")))
+        )
+        folded = F.col("folded")
+        starts = F.sequence(F.lit(1), F.greatest(F.length(folded), F.lit(1)))
+
+        def grams_of(length: int) -> Column:
+            return F.transform(starts, lambda start: F.substring(folded, start, length))
+
+        grams = F.array_distinct(F.concat(*map(grams_of, self._gram_lengths)))
+        names = (
+            rows.select("clean_name")
+            .dropna()
+            .distinct()
+            .withColumn("folded", patterns.fold_case(F.col("clean_name")))
+            .withColumn("gram", F.explode(grams))
+        )
+        sharing = self._join(names, entries, self._bytes, "gram", ["clean_name"])
+        return sharing.where(folded.contains(F.col("literal"))).select("clean_name", *pair).distinct()
+
+    def _matches(self, rows: DataFrame) -> DataFrame:
+        name, linear = F.col("clean_name"), F.col("linear_regex")
+        is_match = F.when(linear.isNull(), F.regexp_like(name, "_regex"))
+        if self._linear_count:
+            is_match = is_match.otherwise(patterns.search_in_linear_time(name, linear))
+        # Spark compiles a pattern anew whenever it differs from that of the row before.
+        by_pattern = self.candidates(rows).sortWithinPartitions("name_pattern")
+        found = F.explode(F.when(is_match, F.array("name_pattern"))).alias("name_pattern")
+        return by_pattern.select("clean_name", found)
+
+    def _join_by_name(self, rows: DataFrame, wanted: DataFrame, text_bytes: Column) -> DataFrame:
+        size = F.zeroifnull(F.sum(_ROW_OVERHEAD_BYTES + text_bytes))
+        return self._join(rows, *materialize_measuring(wanted, size), "clean_name", rows.columns)
+
+    def _join(
+        self, rows: DataFrame, table: DataFrame, table_bytes: int, key: str, row_id: list[str]
+    ) -> DataFrame:
+        if table_bytes <= self._max_broadcast_bytes:
+            return rows.join(F.broadcast(table), key)
+        return salted_join(reusable(rows), table.hint("shuffle_merge"), [key], row_id)
+
+
+def _gram(literal: Column) -> Column:
+    return F.substring(literal, 1, _GRAM_LENGTH)

@@ -88,7 +88,7 @@ def recent_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def subscription_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Every subscriber's alerts per day in figures, with the cheapest find."""
     index = SubscriptionIndex(read_subscriptions(spark, folder))
-    return alert_studies.subscription_digest(index.match(bargain_listings(spark, folder)))
+    return alert_studies.subscription_digest(bargain_listings(spark, folder), index)
 
 
 def alert_rule_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import re
+import time
 from random import Random
 
 import pytest
@@ -13,6 +14,7 @@ from tests.comparison import values
 VALID = [
     *("", " ", "bow", "^a.*z$", "a|b|", "(?:ab)+?", "a{2,3}?", r"\bbow\b", r"\d\s\w", "[^a-c]"),
     *(r"\(?=x\)", "[(?=]", r"a\++", r"\\1", "[*+]+", "[]a]", "(?i)bow", r"\p{L}+", "a}+"),
+    *("[[]", "[a[]", "[a&&b]", "(?<kind>bow)", ".*" * 9 + r"\d"),
 ]
 INVALID = [
     *("(", "a)", "[a-", "[z-a]", "a\\", "*a", "a**", "a{3,2}"),
@@ -54,6 +56,33 @@ def test_classes_and_boundaries_are_ascii(spark):
     }
 
 
+def test_brackets_and_ampersands_in_a_class_are_plain_characters(spark):
+    found = matches(spark, ["[[]", "[a[]", "[a&&b]", r"[\[\]]&"], ["[", "a", "&", "]&", "c"])
+    assert found == {
+        *[("[[]", "["), ("[a[]", "["), ("[a[]", "a"), (r"[\[\]]&", "]&")],
+        *[("[a&&b]", "a"), ("[a&&b]", "&"), ("[a&&b]", "]&")],
+    }
+
+
+def test_patterns_that_would_backtrack_for_hours_are_harmless(spark):
+    hostile = [".*" * 9 + r"\d", "(a|aa)+$", r"(\u0061*)*B\Z", "a?" * 40 + "a" * 40 + r"\s"]
+    names = ["7" + "a" * 60 + "!", "a" * 60 + "b", "a" * 40 + " 1"]
+    started = time.monotonic()
+    found = matches(spark, hostile, names)
+    assert time.monotonic() - started < 60
+    assert found == {(hostile[n], names[m]) for n, m in [(0, 0), (0, 2), (2, 1), (3, 2)]}
+
+
+@pytest.mark.parametrize("form", ["{}|{}", "({}|{})", "^(?:x?({})+|[{}]{{6}}\\.)$", "{:.3}|{:.3}"])
+def test_grouped_and_short_patterns_meet_few_names_and_each_once(spark, form):
+    random = Random(4)
+    words = ["".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(400)]
+    texts = [form.format(one, other if "[" not in form else "#") for one, other in zip(words, words[1:])]
+    index = SubscriptionIndex(frame(spark, subscriptions(*texts * 2), schemas.SUBSCRIPTIONS))
+    pairs = values(index.candidates(column_of(spark, "clean_name", words * 3)), "clean_name", "name_pattern")
+    assert len(texts) <= len(pairs) == len(set(pairs)) < 3 * len(texts)
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [2**30, 0])
 def test_the_index_finds_just_what_trying_every_pattern_finds(spark, max_broadcast_bytes):
     random = Random(3)
