@@ -7,21 +7,24 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import fields
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bargain_radar import schemas
 from bargain_radar.jobs import backfill
 from bargain_radar.jobs.archive import archive_pages
+from bargain_radar.jobs.cursor_ingest import ingest_from_cursor
 from bargain_radar.jobs.daily_prices import DailyPrices
+from bargain_radar.operators.cursors import PAGE_BUDGET
 from bargain_radar.plans import alerts, feed, listings, models, reports, streams, topics
 from bargain_radar.rules import Currency, Rules, SlidingWindow
 from bargain_radar.session import build_session
-from bargain_radar.sources.inputs import read_page_files, stream_folder
+from bargain_radar.sources.inputs import MAX_BATCH_BYTES, read_page_files, stream_folder
 from bargain_radar.sources.tables import item_table, lookup_table
 from bargain_radar.sources.topics import open_topic
-from bargain_radar.streaming import loaders
-from bargain_radar.streaming.alerts import alert_on_feed, alert_table
+from bargain_radar.streaming import loaders, reconciliation
+from bargain_radar.streaming.alerts import alert_on_feed, alert_on_listings, alert_table
 from bargain_radar.streaming.analysis import analyze_listings
 from bargain_radar.streaming.ingest import ingest_feed
 from bargain_radar.streaming.job import StreamJob
@@ -37,27 +40,34 @@ QUERIES = {
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Publish the items of landed feed pages to the listing topic."""
+    topic = open_topic(spark, args.listing_topic)
+    if args.from_cursor is not None:
+        pages = _pages(spark, args, streaming=False)
+        print(ingest_from_cursor(pages, topic, args.job, args.from_cursor, args.page_budget))
+        return
     with _running(spark, args) as job:
-        ingest_feed(job, _pages(spark, args, streaming=True), open_topic(spark, args.listing_topic))
+        ingest_feed(job, _pages(spark, args, streaming=True), topic)
 
 
 def analyze(spark: SparkSession, args: Namespace) -> None:
     """Turn the listing topic into the enriched topic and the statistics topic."""
     sinks = open_topic(spark, args.enriched_topic), open_topic(spark, args.stats_topic)
     with _running(spark, args) as job:
-        analyze_listings(job, _records(spark, args.listing_topic), *sinks, rules_from(args))
+        analyze_listings(job, _records(spark, args.listing_topic, args), *sinks, rules_from(args))
 
 
 def load_items(spark: SparkSession, args: Namespace) -> None:
     """Upsert the enriched topic into the item table."""
+    records = _records(spark, args.enriched_topic, args)
     with _running(spark, args) as job:
-        loaders.load_items(job, _records(spark, args.enriched_topic), item_table(spark, args.items))
+        loaders.load_items(job, records, item_table(spark, args.items))
 
 
 def load_stats(spark: SparkSession, args: Namespace) -> None:
     """Upsert the statistics topic into the price lookup table."""
+    records = _records(spark, args.stats_topic, args)
     with _running(spark, args) as job:
-        loaders.load_stats(job, _records(spark, args.stats_topic), lookup_table(spark, args.lookup))
+        loaders.load_stats(job, records, lookup_table(spark, args.lookup))
 
 
 def serve(spark: SparkSession, args: Namespace) -> None:
@@ -65,8 +75,8 @@ def serve(spark: SparkSession, args: Namespace) -> None:
     with _running(spark, args) as job:
         serve_subscriptions(
             job,
-            _records(spark, args.enriched_topic),
-            _records(spark, args.stats_topic),
+            _records(spark, args.enriched_topic, args),
+            _records(spark, args.stats_topic, args),
             lambda: _subscriptions(spark, args),
             item_table(spark, args.items),
             lookup_table(spark, args.lookup),
@@ -90,6 +100,23 @@ def watch(spark: SparkSession, args: Namespace) -> None:
         )
 
 
+def alert(spark: SparkSession, args: Namespace) -> None:
+    """Send alerts on landing listings to the subscriptions that are open at the listing's time."""
+    arriving = stream_folder(spark, args.listings, schemas.LISTINGS, args.max_batch)
+    spans, sent = partial(_subscriptions, spark, args), alert_table(spark, args.alerts)
+    with _running(spark, args) as job:
+        alert_on_listings(job, arriving, spans, sent, rules_from(args), only_while_open=True)
+
+
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Send bargains as listings land, and with --finish correct them by the ordered history."""
+    arriving = stream_folder(spark, args.listings, schemas.LISTINGS, args.max_batch)
+    sent = reconciliation.bargain_table(spark, args.bargains)
+    corrections = reconciliation.correction_table(spark, args.corrections)
+    with _running(spark, args) as job:
+        reconciliation.send_and_reconcile(job, arriving, sent, corrections, rules_from(args))
+
+
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Add landed feed pages to the archive, and print the cursor to fetch next."""
     print(archive_pages(_pages(spark, args, streaming=False), args.output))
@@ -114,7 +141,7 @@ def refresh_daily(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
-    result = QUERIES[args.name](spark, args.tables)
+    result = QUERIES[args.name](spark, args.tables, **query_options(args))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -128,6 +155,8 @@ _STREAMING_COMMANDS = {
     load_stats: ("stats-topic", "lookup"),
     serve: ("enriched-topic", "stats-topic", "subscriptions", "items", "lookup", "alert-topic"),
     watch: ("pages", "subscriptions", "items", "lookup", "alerts"),
+    alert: ("listings", "subscriptions", "alerts"),
+    reconcile: ("listings", "bargains", "corrections"),
 }
 _BATCH_COMMANDS = {
     archive: ("pages", "output"),
@@ -135,7 +164,10 @@ _BATCH_COMMANDS = {
     rebuild: ("listings", "output"),
     refresh_daily: ("listings", "output"),
 }
-_COMMANDS_WITH_RULES = (analyze, serve, watch, replay_alerts, rebuild, refresh_daily)
+_COMMANDS_WITH_RULES = (
+    *(analyze, serve, watch, alert, reconcile),
+    *(replay_alerts, rebuild, refresh_daily),
+)
 
 
 def build_parser() -> ArgumentParser:
@@ -158,6 +190,11 @@ def build_parser() -> ArgumentParser:
             command.add_argument("--page-files", action="store_true", help=about)
         if run in _STREAMING_COMMANDS:
             _add_streaming_options(command)
+        if run is ingest:
+            about = "follow the feed from this cursor once, and print the one to go on from"
+            command.add_argument("--from-cursor", metavar="CURSOR", help=about)
+            about = "the most pages to take from that cursor"
+            command.add_argument("--page-budget", type=int, default=PAGE_BUDGET, help=about)
         if run is serve:
             about = "minutes to wait for records that are out of order"
             command.add_argument("--hold-back", type=minutes, default="0", help=about)
@@ -168,6 +205,8 @@ def build_parser() -> ArgumentParser:
     command.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
     command.add_argument("--tables", required=True, metavar="PATH", help="folder of input tables")
     command.add_argument("--output", metavar="PATH", help="new folder for the result as Parquet")
+    about = "further parameters of the query, such as start, page_budget or batches"
+    command.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help=about)
     return parser
 
 
@@ -175,6 +214,7 @@ def _add_streaming_options(command: ArgumentParser) -> None:
     add = command.add_argument_group("streaming").add_argument
     add("--job", required=True, metavar="PATH", help="folder for checkpoints, state and quarantine")
     add("--interval", type=int, default=10, metavar="SECONDS", help="time between batches")
+    add("--max-batch", type=mebibytes, default=MAX_BATCH_BYTES, metavar="MIB", help="input per batch")
     add("--finish", action="store_true", help="take the present input as complete, then stop")
 
 
@@ -194,6 +234,10 @@ def minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
+def mebibytes(text: str) -> int:
+    return int(text) * 1024 * 1024
+
+
 def window(text: str) -> SlidingWindow:
     size, _, slide = text.partition("/")
     with _as_usage_error():
@@ -222,6 +266,18 @@ def rules_from(args: Namespace) -> Rules:
     return Rules(**{name: value for name, value in given.items() if value is not None})
 
 
+def query_options(args: Namespace) -> dict[str, object]:
+    """The parameters that were set for a query, each read as the type of its default."""
+    given = dict(setting.partition("=")[::2] for setting in getattr(args, "set", []))
+    if not given:
+        return {}
+    parameters = list(inspect.signature(QUERIES[args.name]).parameters.values())[2:]
+    types = {parameter.name: type(parameter.default) for parameter in parameters}
+    if unknown := given.keys() - types.keys():
+        raise ValueError(f"{args.name} has no parameter {', '.join(sorted(unknown))}")
+    return {name: types[name](value) for name, value in given.items()}
+
+
 @contextmanager
 def _running(spark: SparkSession, args: Namespace) -> Iterator[StreamJob]:
     interval = timedelta(seconds=0 if args.finish else args.interval)
@@ -235,14 +291,14 @@ def _running(spark: SparkSession, args: Namespace) -> Iterator[StreamJob]:
 
 def _pages(spark: SparkSession, args: Namespace, streaming: bool) -> DataFrame:
     if args.page_files:
-        return read_page_files(spark, args.pages, streaming)
+        return read_page_files(spark, args.pages, streaming, args.max_batch)
     if streaming:
-        return stream_folder(spark, args.pages, schemas.FEED_PAGES)
+        return stream_folder(spark, args.pages, schemas.FEED_PAGES, args.max_batch)
     return spark.read.schema(schemas.FEED_PAGES).parquet(args.pages, recursiveFileLookup=True)
 
 
-def _records(spark: SparkSession, address: str) -> DataFrame:
-    return open_topic(spark, address).read_stream()
+def _records(spark: SparkSession, address: str, args: Namespace) -> DataFrame:
+    return open_topic(spark, address).read_stream(args.max_batch)
 
 
 def _listings(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -250,7 +306,7 @@ def _listings(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _subscriptions(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(schemas.SUBSCRIPTIONS).parquet(args.subscriptions)
+    return spark.read.schema(schemas.SUBSCRIPTION_SPANS).parquet(args.subscriptions)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -258,6 +314,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
     try:
         rules_from(args)
+        query_options(args)
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig()

@@ -1,32 +1,52 @@
-"""Count, mean and spread in a form that can be merged without losing precision.
+"""Count, mean and deviation in a form that can be merged without losing precision.
 
 Alerts compare a price with mean minus deviation to within 1e-9, and exact ties are common. A
-deviation taken from a plain sum of squares is too noisy for that, so summaries hold the squared
-distances from their own mean and are merged by the formula of Chan, Golub and LeVeque (1983).
+deviation taken from a plain sum of squares is too noisy for that, so summaries are merged by the
+formula of Chan, Golub and LeVeque (1983). It is written without squares, which joke prices would
+make overflow.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bargain_radar.functions.prices import is_finite
+
+PACKED_MOMENTS = "struct<n: bigint, mean: double, deviation: double>"
+
+# At this scale even the largest double can be squared. Scaling by a power of two is exact.
+SMALL_SCALE = 2.0**-600
+
+
+def without_overflow(measure: Callable[[float], Column]) -> Column:
+    """A measure that grows in proportion to the values, which `measure` scales by its argument."""
+    plain = measure(1.0)
+    return F.when(is_finite(plain), plain).otherwise(measure(SMALL_SCALE) / SMALL_SCALE)
+
 
 class Moments(NamedTuple):
-    """The number of values, their mean, and the sum of their squared distances from it."""
+    """The number of values, their mean, and their population standard deviation."""
 
     n: Column
     mean: Column
-    m2: Column
+    deviation: Column
 
     @classmethod
     def of(cls, value: Column | str) -> Moments:
         """Aggregate a group's values. Equal values give exactly that value and no spread."""
-        n = F.count(value)
+        value = F.col(value) if isinstance(value, str) else value
         all_equal = F.min(value) == F.max(value)
-        mean = F.when(all_equal, F.min(value)).otherwise(F.avg(value))
-        return cls(n, mean, F.when(all_equal, 0.0).otherwise(F.var_pop(value) * n))
+        mean = without_overflow(lambda scale: F.avg(value * scale))
+        deviation = without_overflow(lambda scale: F.stddev_pop(value * scale))
+        return cls(
+            F.count(value),
+            F.when(all_equal, F.min(value)).otherwise(mean),
+            F.when(all_equal, 0.0).otherwise(deviation),
+        )
 
     @classmethod
     def of_count(cls, n: Column) -> Moments:
@@ -46,14 +66,10 @@ class Moments(NamedTuple):
         """The moments of both sets of values together. Nulls stand for no values."""
         a, b = (Moments(*map(F.zeroifnull, side)) for side in (self, other))
         n = a.n + b.n
+        share_a, share_b = (side.n / F.greatest(n, F.lit(1)) for side in (a, b))
         gap = b.mean - a.mean
-        shift = gap * (b.n / F.greatest(n, F.lit(1)))
-        return Moments(n, a.mean + shift, a.m2 + b.m2 + gap * (shift * a.n))
-
-    @property
-    def deviation(self) -> Column:
-        """The population standard deviation; infinite where the squares overflow."""
-        return F.nanvl(F.sqrt(self.m2 / self.n), F.lit(float("inf")))
+        within = F.hypot(a.deviation * F.sqrt(share_a), b.deviation * F.sqrt(share_b))
+        return Moments(n, a.mean + gap * share_b, F.hypot(within, gap * F.sqrt(share_a * share_b)))
 
     def price_columns(self) -> list[Column]:
         """As the columns `n`, `avg_price` and `std_price`."""

@@ -18,28 +18,49 @@ def squash_per_second(writes: DataFrame) -> DataFrame:
     return latest_per_key(stamped, ["item_id", "_second"], RECORD_ORDER).drop("_second")
 
 
-def item_changes(writes: DataFrame, items: DataFrame) -> DataFrame:
-    """What changes when distinct `writes` are applied to the table `items` in the order sent.
+def item_transitions(writes: DataFrame, items: DataFrame) -> DataFrame:
+    """What distinct `writes` do to the table `items` when they are applied in the order sent.
 
-    Returns the write's position, `change_kind`, and the whole rows `old_item` and `new_item`. A
-    write that leaves its row as it was gives no change. If the table tells the position of the
-    record behind a row, neither does a write that is no newer than that.
+    Returns the write's position and the whole rows `old_item` and `new_item`. If the table tells
+    the position of the record behind a row, a write that is no newer than that does nothing.
     """
-    new, old, is_stored = F.col("new_item"), F.col("old_item"), F.col("is_stored")
+    is_stored = F.col("is_stored")
     timeline = (
         writes.withColumn("is_stored", F.lit(False))
         .unionByName(items.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
         .select("item_id", *RECORD_ORDER, "is_stored", F.struct(*ITEM_COLUMNS).alias("new_item"))
     )
-    folds = {"old_item": previous(new), "is_stale": following(F.when(is_stored, True))}
-    kind = F.when(old.isNull(), "insert").otherwise("update")
+    folds = {"old_item": previous(F.col("new_item")), "is_stale": following(F.when(is_stored, True))}
     return (
         scan(reusable(timeline), ["item_id"], [*RECORD_ORDER, "is_stored"], folds)
-        .where(~is_stored & F.col("is_stale").isNull() & ~new.eqNullSafe(old))
-        .select("item_id", *RECORD_ORDER, kind.alias("change_kind"), old, new)
+        .where(~is_stored & F.col("is_stale").isNull())
+        .select("item_id", *RECORD_ORDER, "old_item", "new_item")
     )
 
 
+def squash_transitions(transitions: DataFrame) -> DataFrame:
+    """Join an item's transitions within one clock second, at the position of the last."""
+    position = F.struct(*RECORD_ORDER)
+    squashed = transitions.groupBy("item_id", F.unix_seconds("ts")).agg(
+        F.max(position).alias("last"),
+        F.min_by("old_item", position).alias("old_item"),
+        F.max_by("new_item", position).alias("new_item"),
+    )
+    return squashed.select("item_id", "last.*", "old_item", "new_item")
+
+
+def changes_among(transitions: DataFrame) -> DataFrame:
+    """The transitions that do not leave their row as it was, with their `change_kind`."""
+    new, old = F.col("new_item"), F.col("old_item")
+    kind = F.when(old.isNull(), "insert").otherwise("update").alias("change_kind")
+    return transitions.where(~new.eqNullSafe(old)).select("item_id", *RECORD_ORDER, kind, old, new)
+
+
+def item_changes(writes: DataFrame, items: DataFrame) -> DataFrame:
+    """The change feed of the table `items` under distinct `writes`."""
+    return changes_among(item_transitions(writes, items))
+
+
 def with_stats_as_of(
     rows: DataFrame, stats: DataFrame, max_age: timedelta | None = None
 ) -> DataFrame:

@@ -4,17 +4,11 @@ The feed publishes a whole stash whenever anything in it changes, so one offer i
 times. An offer is a seller, an item and a note; changing the note makes a new offer.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bargain_radar.functions.times import (
-    duration,
-    pane_number,
-    pane_start,
-    shifted,
-    sliding_windows,
-)
-from bargain_radar.operators.ordered import first_on_stream, previous, scan
+from bargain_radar.functions.times import pane_number, pane_start
+from bargain_radar.operators.ordered import previous, scan
 from bargain_radar.operators.statistics import windowed_totals
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.schemas import LISTING_ORDER
@@ -80,20 +74,30 @@ def offer_spells(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def new_offers(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Pass an offer once, and again only after a whole window out of sight. Table or stream.
+    """Pass an offer once, and again only after a whole window out of sight.
 
     All columns travel through an aggregate, where Spark cannot prune them, so select them first.
     """
-    if not sightings.isStreaming:
-        return offer_spells(sightings, rules).select(*sightings.columns)
-    in_last_pane = F.col("ts") >= shifted("window.end", -rules.dedup_window.slide)
-    return _stream_window_openers(sightings, rules, keep=in_last_pane).drop("window_start")
+    return offer_spells(sightings, rules).select(*sightings.columns)
+
+
+def new_on_arrival(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Pass the sightings that share no window with one of their offer that has a smaller `seq`."""
+    window = rules.dedup_window
+    reach = window.panes - 1
+    nearby = Window.partitionBy(*OFFER_KEY).orderBy("pane").rangeBetween(-reach, reach)
+    return (
+        with_offer_key(sightings)
+        .groupBy(*OFFER_KEY, pane_number("ts", window).alias("pane"))
+        .agg(F.min_by(_details(sightings), "seq").alias("first"))
+        .withColumn("came_first", F.col("first.seq") == F.min("first.seq").over(nearby))
+        .where("came_first")
+        .select("item_id", "account_name", "first.*")
+    )
 
 
 def first_per_window(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Pass an offer's first sighting in every window, with its `window_start`. Table or stream."""
-    if sightings.isStreaming:
-        return _stream_window_openers(sightings, rules, keep=F.lit(True))
+    """Pass an offer's first sighting in every window, with its `window_start`."""
     window = rules.dedup_window
     pane = pane_number("ts", window)
     return (
@@ -105,19 +109,6 @@ def first_per_window(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
-def _stream_window_openers(sightings: DataFrame, rules: Rules, keep: Column) -> DataFrame:
-    """The sighting that opens each offer's window, if `keep` holds for it. Needs update mode."""
-    windowed = (
-        with_offer_key(sightings)
-        .withWatermark("ts", duration(rules.lateness))
-        .select("*", sliding_windows("ts", rules.dedup_window))
-    )
-    wanted = F.when(keep, _details(sightings))
-    return first_on_stream(windowed, [*OFFER_KEY, "window"], LISTING_ORDER, wanted).select(
-        "item_id", "account_name", "first.*", F.col("window.start").alias("window_start")
-    )
-
-
 def sighting_counts(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per offer and dedup window, the number `n` of sightings and the `last_seq` among them."""
     totals = windowed_totals(with_offer_key(sightings), OFFER_KEY, rules.dedup_window)

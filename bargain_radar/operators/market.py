@@ -1,8 +1,10 @@
 """From raw sightings to the cleaned listings that counts, statistics and alerts share.
 
-Every transform here takes a table or a stream, and carries along the columns it does not know.
+Every transform here carries along the columns it does not know.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from bargain_radar.operators.validation import REQUIRED_LISTING_COLUMNS, valid_l
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.schemas import LISTING_ORDER
 
+# Picks the new offers among sightings. A stream brings its own, which remembers earlier batches.
+Dedup = Callable[[DataFrame, Rules], DataFrame]
+
 
 def essentials(listings: DataFrame, *more: str) -> DataFrame:
     """The columns that cleaning needs, and `more`. Any others would be shuffled for nothing."""
@@ -57,23 +62,29 @@ def in_league(rules: Rules = DEFAULT_RULES) -> Column:
     return F.col("league").contains(rules.league)
 
 
-def market_offers(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def market_offers(
+    listings: DataFrame, rules: Rules = DEFAULT_RULES, dedup: Dedup = new_offers
+) -> DataFrame:
     """The new offers in known currencies and in the watched leagues.
 
     The note is part of an offer's identity, so tests of the note can come before the shuffle that
     finds repeats. The league is not: a sighting in another league still makes the next a repeat.
     """
     candidates = valid_listings(listings).where(names_known_currency(rules))
-    return new_offers(candidates, rules).where(in_league(rules))
+    return dedup(candidates, rules).where(in_league(rules))
 
 
-def market_listings(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def market_listings(
+    listings: DataFrame, rules: Rules = DEFAULT_RULES, dedup: Dedup = new_offers
+) -> DataFrame:
     """`market_offers` with `clean_name`, `amount`, `currency`, `price` and `is_priced`."""
-    priced = with_price(market_offers(listings, rules), rules)
+    priced = with_price(market_offers(listings, rules, dedup), rules)
     return with_clean_name(priced).withColumn("is_priced", prices.is_priced(F.col("price")))
 
 
-def priced_listings(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def priced_listings(
+    listings: DataFrame, rules: Rules = DEFAULT_RULES, dedup: Dedup = new_offers
+) -> DataFrame:
     """The market listings whose price is finite and not negative."""
     buyouts = listings.where(prices.is_buyout(F.lower("note")))
-    return market_listings(buyouts, rules).where("is_priced")
+    return market_listings(buyouts, rules, dedup).where("is_priced")

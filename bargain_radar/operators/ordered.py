@@ -168,29 +168,6 @@ def top_per_key(
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
 
-def first_on_stream(
-    stream: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column
-) -> DataFrame:
-    """Once per key, `first`: the value of its earliest row, unless that is null. Needs update mode.
-
-    `dropDuplicates` would pass an arbitrary row of a batch, and shuffle all copies to one task. An
-    aggregate picks by `order` and combines rows first. Update mode reports a key again whenever it
-    gets a row, so only the report from the batch that brought the key goes on. One of the keys
-    should carry the watermark, which then frees the state.
-    """
-    inputs = {"_value": value, "_position": F.struct(*order), "_batch": F.current_timestamp()}
-    return (
-        stream.withColumns(inputs)
-        .groupBy(*keys)
-        .agg(
-            F.min_by("_value", "_position").alias("first"),
-            (F.min("_batch") == F.max("_batch")).alias("is_new"),
-        )
-        .where(F.col("is_new") & F.col("first").isNotNull())
-        .drop("is_new")
-    )
-
-
 def with_middle_values(tally: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Mark the median in a tally, which has one row per key and value and its count in `n`.
 

@@ -14,7 +14,7 @@ from bargain_radar.functions.names import purchase_message
 from bargain_radar.functions.prices import low_price_threshold
 from bargain_radar.functions.times import oldest_window_start, pane_number, pane_start
 from bargain_radar.operators.running_moments import RunningMoments
-from bargain_radar.rules import DEFAULT_RULES, Rules
+from bargain_radar.rules import DEFAULT_RULES, Rules, SlidingWindow
 from bargain_radar.schemas import LISTING_ORDER
 from bargain_radar.sources.scratch import reusable
 
@@ -64,6 +64,33 @@ def running_price_stats(
     ).withColumn("threshold", low_price_threshold(rules))
 
 
+def prices_per_window(rules: Rules) -> RunningMoments:
+    """For listings that `in_every_window` has copied, where each window is a single pane."""
+    slide = rules.stats_window.slide
+    return RunningMoments(("clean_name",), "price", SlidingWindow(slide, slide))
+
+
+def in_every_window(priced: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Copy each listing to the last pane of all its windows, so that only `seq` orders them."""
+    window = rules.stats_window
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(window.panes - 1))).alias("panes_ahead")
+    copies = priced.select("*", F.col("ts").alias("own_ts"), ahead)
+    return copies.withColumn("ts", pane_start(pane_number("ts", window) + F.col("panes_ahead"), window))
+
+
+def price_stats_on_arrival(
+    copies: DataFrame, rules: Rules = DEFAULT_RULES, history: DataFrame | None = None
+) -> DataFrame:
+    """From `in_every_window`, the listings with `n`, `avg_price` and `std_price` as they arrived.
+
+    These cover the listing's current window as far as it had arrived, whatever the rows' times.
+    """
+    measured = prices_per_window(rules).add_to(copies, "prices", [0], history)
+    own = measured.where("panes_ahead = 0").withColumn("ts", F.col("own_ts"))
+    with_stats = own.select("*", *Moments.unpack(F.col("prices")[0]).price_columns())
+    return with_stats.drop("own_ts", "panes_ahead", "prices")
+
+
 def running_values_all_windows(market: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per listing and window that holds it, with the running values in that window.
 

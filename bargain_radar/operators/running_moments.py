@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bargain_radar.functions.evaluation import with_computed
-from bargain_radar.functions.moments import Moments, merge_all
+from bargain_radar.functions.moments import SMALL_SCALE, Moments, merge_all, without_overflow
 from bargain_radar.functions.times import pane_number, pane_start
 from bargain_radar.operators.hot_keys import SLICE, slice_hot_keys
 from bargain_radar.rules import SlidingWindow
 from bargain_radar.schemas import LISTING_ORDER
 
+_SCALES = {1.0: "plain", SMALL_SCALE: "small"}
+
 
 @dataclass(frozen=True)
 class RunningMoments:
@@ -31,8 +33,8 @@ class RunningMoments:
     window: SlidingWindow
 
     def summaries(self, rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
-        """The packed `moments` per key and `pane`, added to the summaries in `history`."""
-        return self._summarize(self._timeline(rows, history), self.keys)
+        """The packed `moments` of each key and `pane` that has rows, with its `history` added."""
+        return self._summarize(self._timeline(rows, history), self.keys).where("has_rows")
 
     def add_to(
         self, rows: DataFrame, name: str, ages: Sequence[int], history: DataFrame | None = None
@@ -72,7 +74,8 @@ class RunningMoments:
         if "moments" in timeline.columns:
             earlier = Moments(*(F.max(f"moments.{field}") for field in Moments._fields))
             moments = earlier.merge(moments)
-        return timeline.groupBy(*group, "pane").agg(moments.pack().alias("moments"))
+        has_rows = (F.count("seq") > 0).alias("has_rows")
+        return timeline.groupBy(*group, "pane").agg(moments.pack().alias("moments"), has_rows)
 
     def _with_own_slice(
         self, timeline: DataFrame, group: Sequence[str], ages: Sequence[int]
@@ -85,15 +88,8 @@ class RunningMoments:
             counts = (Moments.of_count(F.count("seq").over(frame)) for frame in frames.values())
             return rows.withColumns(dict(zip(frames, map(Moments.pack, counts))))
 
-        aggregates = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "any": F.max}
-        measured, packed = {}, {}
-        for name, frame in frames.items():
-            results = (of(self.value).over(frame).alias(key) for key, of in aggregates.items())
-            measured[name] = F.struct(*results)
-            n, mean, variance, any_value = (F.col(name)[key] for key in aggregates)
-            # Summing many equal prices drifts away from that price, which would break their tie.
-            exact_mean = F.when(variance == 0, any_value).otherwise(mean)
-            packed[name] = Moments(n, exact_mean, variance * n).pack()
+        measured = {name: _measures(F.col(self.value), frame) for name, frame in frames.items()}
+        packed = {name: _from_measures(F.col(name)).pack() for name in frames}
         return rows.withColumns(measured).withColumns(packed)
 
     def _earlier_slices(self, sliced: DataFrame, ages: Sequence[int]) -> DataFrame:
@@ -105,11 +101,21 @@ class RunningMoments:
         before = same_window.orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
         origin = F.first("moments.mean", ignorenulls=True).over(same_window.orderBy(SLICE, "pane"))
         part = Moments.unpack(F.col("moments"))
-        offset = part.mean - F.col("origin")
-        terms = {"n": part.n, "linear": part.n * offset, "square": part.m2 + part.n * offset**2}
-        n, linear, square = map(F.col, terms)
-        spread = F.greatest(square - linear**2 / n, F.lit(0.0))
-        moments = Moments(n, F.col("origin") + linear / n, spread).pack()
+        n, terms = F.col("n"), {"n": part.n}
+        for scale, name in _SCALES.items():
+            offset, deviation = (part.mean - F.col("origin")) * scale, part.deviation * scale
+            terms[f"{name}_sum"] = part.n * offset
+            terms[f"{name}_squares"] = part.n * (deviation**2 + offset**2)
+
+        def shift(scale: float) -> Column:
+            return F.col(f"{_SCALES[scale]}_sum") / n
+
+        def spread(scale: float) -> Column:
+            variance = F.col(f"{_SCALES[scale]}_squares") / n - shift(scale) ** 2
+            return F.sqrt(F.greatest(variance, F.lit(0.0)))
+
+        mean = F.col("origin") + without_overflow(shift)
+        moments = Moments(n, mean, without_overflow(spread)).pack()
 
         group = [*self.keys, SLICE]
         return (
@@ -124,6 +130,21 @@ class RunningMoments:
         )
 
 
+def _measures(value: Column, frame: WindowSpec) -> Column:
+    aggregates = {"n": F.count(value), "any": F.max(value)}
+    for scale, name in _SCALES.items():
+        aggregates[f"{name}_mean"] = F.avg(value * scale)
+        aggregates[f"{name}_deviation"] = F.stddev_pop(value * scale)
+    return F.struct(*(aggregate.over(frame).alias(name) for name, aggregate in aggregates.items()))
+
+
+def _from_measures(measures: Column) -> Moments:
+    mean = without_overflow(lambda scale: measures[f"{_SCALES[scale]}_mean"])
+    deviation = without_overflow(lambda scale: measures[f"{_SCALES[scale]}_deviation"])
+    # Summing many equal prices drifts away from that price, which would break their tie.
+    return Moments(measures["n"], F.when(deviation == 0, measures["any"]).otherwise(mean), deviation)
+
+
 def _with_history(timeline: DataFrame, group: Sequence[str], ages: Sequence[int]) -> DataFrame:
     """Turn the rows that stand for earlier summaries into `_history_<age>` on all other rows."""
     # All rows of a pane have the same history, so only the first one needs to merge it.

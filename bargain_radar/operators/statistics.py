@@ -31,7 +31,7 @@ def windowed_totals(
     """Per key and window, the row count `n`, the given sums, and the struct `last` of its last row.
 
     Rows are added up per pane first. Only those totals, one per pane however hot the key, are
-    brought together and then copied into the overlapping windows.
+    copied into the overlapping windows.
     """
     sums = {"n": F.lit(1), **sums}
     start = pane_start(pane_number("ts", window), window)
@@ -40,8 +40,7 @@ def windowed_totals(
         *(F.sum(value).alias(name) for name, value in sums.items()),
     )
     return (
-        panes.repartition(*keys)
-        .groupBy(*keys, sliding_windows("pane_start", window))
+        panes.groupBy(*keys, sliding_windows("pane_start", window))
         .agg(F.max("last").alias("last"), *(F.sum(name).alias(name) for name in sums))
         .select(*keys, *window_bounds(), *sums, "last")
     )
@@ -74,11 +73,24 @@ def price_moments(priced: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def price_stats(priced: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Mean, population deviation and low-price threshold per name and window. Table or stream."""
+    """Mean, population deviation and low-price threshold per name and window.
+
+    Only one summary per name and pane is copied into the overlapping windows.
+    """
+    window = rules.stats_window
+    start = pane_start(pane_number("ts", window), window).alias("pane_start")
+    panes = priced.groupBy("clean_name", start).agg(Moments.of("price").pack().alias("moments"))
+    copies = panes.select("*", sliding_windows("pane_start", window))
+    return merged_price_stats(copies.select("clean_name", *window_bounds(), "moments"), rules)
+
+
+def merged_price_stats(parts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`price_stats` from a few packed `moments` per name and window."""
+    key = ("clean_name", "window_start", "window_end")
     return (
-        priced.groupBy("clean_name", sliding_windows("ts", rules.stats_window))
-        .agg(*Moments.of("price").price_columns())
-        .select("clean_name", *window_bounds(), "n", "avg_price", "std_price")
+        parts.groupBy(*key)
+        .agg(merge_all(F.sort_array(F.collect_list("moments"))).alias("moments"))
+        .select(*key, *Moments.unpack(F.col("moments")).price_columns())
         .withColumn("threshold", low_price_threshold(rules))
     )
 

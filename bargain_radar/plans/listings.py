@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bargain_radar.functions.names import purchase_message
+from bargain_radar.functions.prices import is_finite
 from bargain_radar.jobs import backfill
 from bargain_radar.jobs.daily_prices import DailyPrices
 from bargain_radar.operators import dedup, market, running, statistics
@@ -84,7 +85,8 @@ def running_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 def enriched_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Every version that the item table has been given: new offers with count and message."""
     cleaned = market.market_listings(read_essentials(spark, folder, *STASH_PLACE, "icon"))
-    return running.enrich_listings(reusable(cleaned)).select("seq", "ts", *ITEM_COLUMNS)
+    storable = running.enrich_listings(reusable(cleaned)).where(is_finite(F.col("price")))
+    return storable.select("seq", "ts", *ITEM_COLUMNS)
 
 
 def running_price_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bargain_radar.analytics import items, prices, quality, sellers, sketches
 from bargain_radar.operators import dedup, feed, records
+from bargain_radar.operators.subscriptions import with_status
 from bargain_radar.operators.validation import check_listings
 from bargain_radar.plans.shared import read_listings, read_priced, read_sightings
 from bargain_radar.sources.inputs import read_table, spread
@@ -90,17 +91,21 @@ def record_field_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every input the jobs would set aside, per day and reason."""
+    """How much of every input the jobs would set aside, per day and reason, each record once."""
 
     def read(name: str) -> DataFrame:
-        return spread(read_table(spark, folder, name))
+        return records.distinct_records(read_table(spark, folder, name))
 
-    pages = feed.parse_pages(read("feed_pages")).select(
-        F.col("fetched_at").alias("ts"), F.nullif("status", F.lit("ok")).alias("reject_reason")
-    )
+    def by_status(checked: DataFrame, time: str) -> DataFrame:
+        reason = F.nullif("status", F.lit("ok")).alias("reject_reason")
+        return checked.select(F.col(time).alias("ts"), reason)
+
+    pages = feed.parse_pages(spread(read_table(spark, folder, "feed_pages")))
+    subscriptions = with_status(read_table(spark, folder, "subscriptions"))
     return quality.rejection_summary(
         {
-            "feed_pages": pages,
+            "feed_pages": by_status(pages, "fetched_at"),
+            "subscriptions": by_status(subscriptions, "opened_at"),
             "listings": check_listings(read_listings(spark, folder)),
             "listing_records": records.decode_listings(read("listing_records")),
             "enriched_records": records.decode_items(read("enriched_records")),

@@ -3,6 +3,8 @@
 The input is replayed in several batches, in time order unless a query says otherwise.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,14 @@ from bargain_radar.plans.shared import (
 from bargain_radar.sources.inputs import read_table
 from bargain_radar.sources.scratch import scratch_folder
 from bargain_radar.sources.tables import AppendTable, item_table, lookup_table
-from bargain_radar.streaming import alerts, cleaning, ingest, windows
+from bargain_radar.streaming import alerts, cleaning, ingest, reconciliation, windows
 from bargain_radar.streaming.replay import Replay, replayed_job
 
 _ALERT_VALUES = ALERT_COLUMNS[2:]
 
 
-def _replay_listings(spark: SparkSession, folder: str, order: str = "ts") -> Replay:
-    return Replay(read_listings(spark, folder).select(*schemas.OFFER_COLUMNS), order)
+def _replay_listings(spark: SparkSession, folder: str) -> Replay:
+    return Replay(read_listings(spark, folder).select(*schemas.OFFER_COLUMNS))
 
 
 def stream_market_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +51,7 @@ def stream_dedup_per_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_late_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The listings that are diverted as late when they come in their order of arrival."""
-    listings = _replay_listings(spark, folder, order="seq")
+    listings = Replay(read_listings(spark, folder), "seq")
     on_time = AppendTable(spark, scratch_folder(spark, "on-time"))
     late = cleaning.late_table(spark, scratch_folder(spark, "late"))
     with replayed_job(listings) as job:
@@ -89,6 +91,26 @@ def stream_deal_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return sent.read()
 
 
+def stream_changing_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that each subscriber gets between the opening and the close of their request."""
+    listings = _replay_listings(spark, folder)
+    sent = alerts.alert_table(spark, scratch_folder(spark, "alerts"))
+    spans = partial(read_table, spark, folder, "subscription_spans")
+    with replayed_job(listings) as job:
+        alerts.alert_on_listings(job, listings.stream, spans, sent, only_while_open=True)
+    return sent.read()
+
+
+def reconcile_live_bargains(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the bargains that were sent on arrival stand, which do not, and which were missed."""
+    listings = Replay(read_table(spark, folder, "watched_listings"), "seq")
+    sent = reconciliation.bargain_table(spark, scratch_folder(spark, "bargains"))
+    corrections = reconciliation.correction_table(spark, scratch_folder(spark, "corrections"))
+    with replayed_job(listings) as job:
+        reconciliation.send_and_reconcile(job, listings.stream, sent, corrections)
+    return reconciliation.outcomes(sent.read(), corrections.read())
+
+
 def stream_recent_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every subscriber's ten newest alerts after the last listing has arrived."""
     listings = _replay_listings(spark, folder)
@@ -99,9 +121,13 @@ def stream_recent_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.read()
 
 
-def stream_wall_clock_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts on the listing topic, with `ts` being the time at which a record was taken up."""
-    source = Replay(read_table(spark, folder, "listing_records"))
+def stream_wall_clock_alerts(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+    """Alerts on the listing topic, with `ts` being the time at which a record was taken up.
+
+    A record is judged by the statistics at the end of its batch, so the number of `batches` in
+    which the topic arrives is part of the question.
+    """
+    source = Replay(read_table(spark, folder, "listing_records"), batches=batches)
     lookup = lookup_table(spark, scratch_folder(spark, "lookup"))
     sent = alerts.alert_table(spark, scratch_folder(spark, "alerts"), schemas.RECORD_SEQ)
     subscriptions = read_subscriptions(spark, folder)

@@ -3,13 +3,15 @@
 Streaming jobs get their input replayed in time order, and the query returns what they wrote.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bargain_radar import schemas
 from bargain_radar.functions.json_text import field_count
-from bargain_radar.jobs import backfill
-from bargain_radar.operators import feed, records
+from bargain_radar.jobs import backfill, cursor_ingest
+from bargain_radar.operators import cursors, feed, records
 from bargain_radar.operators.records import RECORD_ID
 from bargain_radar.plans.shared import read_listings, read_pages, read_subscriptions
 from bargain_radar.sources.inputs import read_table, spread
@@ -24,6 +26,8 @@ _LISTING_FIELDS = (
     *("note", "league", "x", "y", "icon"),
 )
 
+_log = logging.getLogger(__name__)
+
 
 def _new_topic(spark: SparkSession) -> FolderTopic:
     return FolderTopic(spark, scratch_folder(spark, "topic"))
@@ -75,6 +79,25 @@ def ingest_feed_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingest_from_cursor(
+    spark: SparkSession,
+    folder: str,
+    start: str = cursors.FIRST_CURSOR,
+    page_budget: int = cursors.PAGE_BUDGET,
+) -> DataFrame:
+    """The listing topic after following the feed from a cursor. Logs the cursor to go on from."""
+    topic = FolderTopic(spark, scratch_folder(spark, "topic"), cursor_ingest.NUMBERED_RECORDS)
+    pages, job_folder = spread(read_pages(spark, folder)), scratch_folder(spark, "job")
+    go_on = cursor_ingest.ingest_from_cursor(pages, topic, job_folder, start, page_budget)
+    _log.info("go on from cursor %s", go_on)
+    return records.decode_listings(topic.read()).select(
+        *(F.col("msg_offset").alias("record_no"), "step_no", "change_id"),
+        *("fetch_id", "stash_pos", "item_pos", "msg_key", "msg_value"),
+        *("item_id", "account_name", "stash_id"),
+        field_count(F.col("msg_value")).alias("field_count"),
+    )
+
+
 def replay_listings_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """A listing topic refilled from the stored listings, with some fields read back from it."""
     topic = _new_topic(spark)

@@ -76,7 +76,8 @@ class Rules:
         threshold_sigmas: Deviations between the mean and the stored low-price threshold.
         min_count: Prices that running statistics must cover before they can raise an alert. The
             lookup table holds no counts, so alerts that are judged by it ignore this.
-        lateness: How long streaming jobs keep a window's state after event time has passed it.
+        lateness: How long streaming jobs remember offers, deliveries and replaced statistics after
+            most of their input has moved on. Rows that come later still are never dropped.
     """
 
     league: str = "Standard"

@@ -22,6 +22,8 @@ ITEMS = """
 """
 STATS = "clean_name string, avg_price double, std_price double, threshold double"
 SUBSCRIPTIONS = "sub_id bigint, name_pattern string, opened_at timestamp"
+SUBSCRIPTION_SPANS = f"{SUBSCRIPTIONS}, closed_at timestamp"
+SELLER_RULINGS = "ruling_id bigint, account_name string, ruled_at timestamp, is_upheld boolean"
 
 # The order in which things happened. `seq` may be of any orderable type, also a struct.
 LISTING_ORDER = ("ts", "seq")

@@ -1,7 +1,7 @@
 """Starting a Spark session, changing its settings for a while, and running jobs side by side."""
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
@@ -15,12 +15,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every batch of a stream runs the same generated code, more of it than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streaming state can outgrow the heap, and only its changes need saving after each batch.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MAX_SIDE_JOBS = 16
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -45,9 +41,24 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def side_jobs() -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """Gives a function that starts an action beside the block. The block ends when all have."""
+    runs: list[Future] = []
+    with ThreadPoolExecutor(_MAX_SIDE_JOBS) as pool:
+
+        def start(action: Callable[[], Any]) -> Future:
+            target = inheritable_thread_target(SparkSession.active())(action)
+            runs.append(pool.submit(copy_context().run, target))
+            return runs[-1]
+
+        yield start
+        for run in runs:
+            run.result()
+
+
 def in_parallel(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that each fills the cores that the others leave idle."""
-    targets = [inheritable_thread_target(SparkSession.active())(action) for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        runs = [pool.submit(copy_context().run, target) for target in targets]
-        return [run.result() for run in runs]
+    with side_jobs() as start:
+        runs = [start(action) for action in actions]
+    return [run.result() for run in runs]

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from bargain_radar import schemas
 from bargain_radar.sources.scratch import input_bytes
 
+# A stream works off a backlog in batches of about this size, so that a failure repeats little.
+MAX_BATCH_BYTES = 1024 * 1024 * 1024
+
 _LEAST_TASK_BYTES = 256 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -19,6 +23,9 @@ TABLE_SCHEMAS = {
     "stored_items": schemas.ITEMS,
     "stored_stats": schemas.STATS,
     "subscriptions": schemas.SUBSCRIPTIONS,
+    "subscription_spans": schemas.SUBSCRIPTION_SPANS,
+    "watched_listings": schemas.LISTINGS,
+    "seller_rulings": schemas.SELLER_RULINGS,
 }
 
 
@@ -27,18 +34,33 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that land anywhere below `path`, as a stream."""
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+def stream_folder(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    max_batch_bytes: int | None = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """The rows of the Parquet files that land anywhere below `path`, oldest file first."""
+    return _paced(spark, max_batch_bytes).schema(schema).parquet(path, recursiveFileLookup=True)
+
+
+def _paced(spark: SparkSession, max_batch_bytes: int | None) -> DataStreamReader:
+    pace = {} if max_batch_bytes is None else {"maxBytesPerTrigger": max_batch_bytes}
+    return spark.readStream.options(**pace)
 
 
-def read_page_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def read_page_files(
+    spark: SparkSession,
+    path: str,
+    streaming: bool = False,
+    max_batch_bytes: int | None = MAX_BATCH_BYTES,
+) -> DataFrame:
     """A folder of `<cursor>.json` files, each holding one response, as feed pages.
 
     A file was fetched when it was last written. Its `fetch_id` is a hash of name and time, so it
     is the same in every run.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = _paced(spark, max_batch_bytes) if streaming else spark.read
     files = reader.text(path, wholetext=True, pathGlobFilter="*.json")
     quoted_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     cursor = F.regexp_replace(F.url_decode(quoted_name), r"\.json\z", "")

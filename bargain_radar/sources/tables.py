@@ -5,10 +5,11 @@ storage with atomic renames, as Spark's own streaming checkpoints do, and one wr
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
-from functools import partial
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,9 +23,13 @@ from bargain_radar.sources.scratch import is_small, materialize
 # Without a declared schema, a table takes that of its files and cannot be read while it is empty.
 Schema = StructType | str | None
 
-# Upserts are merged into their table once they reach this share of its size, or this number.
+# Merged upserts go into their table once they reach this share of its size, or this number.
 _COMPACT_AT_SHARE = 0.25
-_MAX_UPSERTS = 1024
+_MAX_MERGED = 64
+
+# Keys are hashed to so many slots, and a part of a table holds a range of slots.
+_SLOTS = 1 << 16
+_PART = "part"
 
 
 class _Table:
@@ -34,13 +39,22 @@ class _Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._written_here: set[str] = set()
 
     def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         pending = self.folder / f"_pending-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(pending.path)
         pending.rename_to(self.folder / name)
+        self._written_here.add(name)
         self.schema = self.schema or rows.schema
 
+    def _drop_own(self, names: Iterable[str]) -> None:
+        """Free those of the subfolders that this object wrote. Other runs' are left alone."""
+        for name in self._written_here.intersection(names):
+            stale = self.folder / name
+            stale.file_system.delete(stale.hadoop_path, True)
+            self._written_here.remove(name)
+
     def _read(self, paths: Sequence[str], with_partitions: bool = False) -> DataFrame:
         if not self.schema and not paths:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
@@ -68,37 +82,24 @@ class AppendTable(_Table):
     def read_batches(self, batches: Iterable[str]) -> DataFrame:
         return self._read([f"{self.folder.path}/batch={batch}" for batch in batches])
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         """The rows as they are added. The table needs a declared schema."""
-        return stream_folder(self.spark, self.folder.create().path, self.schema)
+        return stream_folder(self.spark, self.folder.create().path, self.schema, max_batch_bytes)
+
+    def drop_own_batches(self, batches: Iterable[str]) -> None:
+        self._drop_own(f"batch={batch}" for batch in batches)
 
 
 class _VersionedTable(_Table):
     """A table whose writes are numbered, and in which later writes can supersede earlier ones."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema = None) -> None:
-        super().__init__(spark, path, schema)
-        self._written_here: list[str] = []
-
     def _versions(self) -> list[str]:
         return [name for name in self.folder.names() if name.startswith("version=")]
 
     def _add_version(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> None:
         versions = self._versions()
         number = int(versions[-1].removeprefix("version=").split("-")[0]) + 1 if versions else 0
-        name = f"version={number:012d}-{label}"
-        self._write(rows, name, partition_by)
-        self._written_here.append(name)
-
-    def _read_versions(self, names: Sequence[str]) -> DataFrame:
-        paths = [f"{self.folder.path}/{name}" for name in names]
-        return self._read(paths, with_partitions=len(paths) == 1)
-
-    def _drop_own_versions_before(self, oldest_kept: str) -> None:
-        """Free superseded versions that this object wrote. Those of other runs are left alone."""
-        while self._written_here[0] < oldest_kept:
-            stale = self.folder / self._written_here.pop(0)
-            stale.file_system.delete(stale.hadoop_path, True)
+        self._write(rows, f"version={number:012d}-{label}", partition_by)
 
 
 class SnapshotTable(_VersionedTable):
@@ -112,8 +113,7 @@ class SnapshotTable(_VersionedTable):
             return
         earlier = self._versions()
         self._add_version(rows, batch or "all", partition_by)
-        if earlier:
-            self._drop_own_versions_before(earlier[-1])
+        self._drop_own(earlier[:-1])
 
     def last_batch(self) -> str | None:
         """The batch that the present content came from; None if nothing has been written."""
@@ -125,7 +125,7 @@ class SnapshotTable(_VersionedTable):
         versions = self._versions()
         if versions and versions[-1].split("-", 1)[1] == before:
             versions.pop()
-        return self._read_versions(versions[-1:])
+        return self._read([f"{self.folder.path}/{name}" for name in versions[-1:]], True)
 
 
 class UpsertTable(_VersionedTable):
@@ -133,7 +133,9 @@ class UpsertTable(_VersionedTable):
 
     An upsert writes only its own rows, and readers pick the latest row of each key. So its cost
     does not grow with the table, and neither the order of upserts nor a repeated one matters.
-    After every `compact_after` upserts, the table checks whether it is time to merge them in.
+
+    Every `compact_after` upserts are merged, and laid out by a hash of the key in parts of about
+    `part_bytes`. Looking up a few keys reads only their parts and the upserts since.
     """
 
     def __init__(
@@ -142,53 +144,137 @@ class UpsertTable(_VersionedTable):
         path: str,
         keys: Sequence[str],
         order: Sequence[str],
-        schema: Schema = None,
+        schema: StructType | str,
         compact_after: int = 16,
+        part_bytes: int = 16 * 1024 * 1024,
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.order = list(order)
         self.compact_after = compact_after
+        self.part_bytes = part_bytes
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows, creating the table if it is absent.
+    def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Insert or replace rows, unless the last upsert already came from this `batch`.
 
         Rows without the `order` columns, such as a copy of an older table, give way to all others.
         """
-        if self.schema:
-            rows = rows.to(self.schema)
-        self._add_version(latest_per_key(rows, self.keys, self.order), "upsert")
-        if self._needs_compaction():
-            self.compact()
+        live = self._live_versions()
+        if live != self._live_versions(before=batch):
+            return
+        self._tidy_up(live)
+        self._add_version(self.latest(rows.to(self.schema)), f"{batch}-upsert" if batch else "upsert")
 
     def compact(self) -> None:
         """Write the table out with one row per key, so that reads need not pass replaced rows."""
-        superseded = self._live_versions()
-        self._add_version(self.read(), "all")
-        self._drop_own_versions_before(superseded[0])
+        self._merge(self._live_versions(), self._still_needed(self.read()), "all")
+
+    def read(self, keys_of: DataFrame | None = None, before: str | None = None) -> DataFrame:
+        """The present rows, or only those whose key occurs in `keys_of`.
 
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The present rows, or only those whose key occurs in `keys_of`."""
-        rows = self._read_versions(self._live_versions())
+        If the last upsert came from the batch `before`, it is left out.
+        """
+        versions = self._live_versions(before)
         if keys_of is not None:
-            wanted = keys_of.select(*self.keys)
-            if not is_small(wanted):
-                wanted = materialize(wanted.distinct())
-            rows = rows.join(F.broadcast(wanted) if is_small(wanted) else wanted, self.keys, "semi")
-        return latest_per_key(rows, self.keys, self.order)
-
-    def _needs_compaction(self) -> bool:
-        base, *upserts = self._live_versions()
-        if not upserts or len(upserts) % self.compact_after:
-            return False
-        added_bytes = sum((self.folder / name).size_bytes() for name in upserts)
-        is_worth_it = added_bytes >= _COMPACT_AT_SHARE * (self.folder / base).size_bytes()
-        return is_worth_it or len(upserts) >= _MAX_UPSERTS
-
-    def _live_versions(self) -> list[str]:
-        versions = self._versions()
-        complete = [place for place, name in enumerate(versions) if name.endswith("-all")]
-        return versions[max(complete, default=0) :]
+            return self.latest(with_keys_of(self._scan(versions, keys_of), keys_of, self.keys))
+        whole = self._scan(versions)
+        if len(versions) <= 1 or is_small(whole):
+            return whole if len(versions) <= 1 else self.latest(whole)
+        base, updates = self._scan(versions[:1]), self._scan(versions[1:])
+        updated = _key_list(updates, self.keys)
+        contested = base.join(updated, self.keys, "semi").unionByName(updates)
+        settled = base.join(updated, self.keys, "anti").unionByName(self.latest(contested))
+        return settled.select(*base.columns)
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, self.order) if self.order else rows.distinct()
+
+    def _slot(self) -> Column:
+        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+
+    def _slots_per_part(self, size_bytes: int) -> int:
+        return max(_SLOTS * self.part_bytes // max(size_bytes, 1), 1)
+
+    def _still_needed(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _scan(
+        self,
+        versions: Sequence[str],
+        near: DataFrame | None = None,
+        reach: tuple[float, float] = (0, 0),
+    ) -> DataFrame:
+        """All rows of the versions, but of parts only those within `reach` of a slot of `near`."""
+
+        @cache
+        def slots() -> list[int]:
+            return sorted(row[0] for row in near.select(self._slot()).distinct().collect())
+
+        def is_wanted(first: int, end: float) -> bool:
+            return bisect_left(slots(), first - reach[1]) < bisect_left(slots(), end - reach[0])
+
+        paths = []
+        for name in versions:
+            if near is None or name.endswith("-upsert"):
+                paths.append(f"{self.folder.path}/{name}")
+            else:
+                paths += self._parts(self.folder / name, is_wanted)
+        return self._read(paths)
+
+    def _parts(self, version: Folder, is_wanted: Callable[[int, float], bool]) -> list[str]:
+        """The paths of the wanted parts. Each is named for its first slot."""
+        firsts = sorted(int(name.removeprefix(f"{_PART}=")) for name in version.names())
+        bounds = zip(firsts, self._part_ends(firsts))
+        return [f"{version.path}/{_PART}={first}" for first, end in bounds if is_wanted(first, end)]
+
+    def _part_ends(self, firsts: list[int]) -> list[int]:
+        return [*firsts[1:], _SLOTS]
+
+    def _tidy_up(self, live: list[str]) -> None:
+        if len(_upserts_among(live[1:])) < self.compact_after:
+            return
+        (base, *added), recent = live, _upserts_among(live)
+        is_worth_it = self._size(added) >= _COMPACT_AT_SHARE * self._size([base])
+        if base in recent or is_worth_it or len(added) - len(recent) >= _MAX_MERGED:
+            self.compact()
+        else:
+            self._merge(recent, self.latest(self._scan(recent)), "merged")
+
+    def _merge(self, versions: list[str], rows: DataFrame, label: str) -> None:
+        """Let `rows` supersede the versions, which stay until the next merge for running readers."""
+        self._drop_own(set(self._versions()) - set(self._live_versions()))
+        part = self._slot() - F.pmod(self._slot(), F.lit(self._slots_per_part(self._size(versions))))
+        self._add_version(rows.withColumn(_PART, part).hint("rebalance", _PART), label, [_PART])
+
+    def _size(self, versions: Sequence[str]) -> int:
+        return sum((self.folder / name).size_bytes() for name in versions)
+
+    def _live_versions(self, before: str | None = None) -> list[str]:
+        live: list[str] = []
+        for name in self._versions():
+            if name.endswith("-all"):
+                live = []
+            elif name.endswith("-merged"):
+                live = live[: len(live) - len(_upserts_among(live))]
+            live.append(name)
+        return [name for name in live if not before or not name.endswith(f"-{before}-upsert")]
+
+
+def _upserts_among(versions: list[str]) -> list[str]:
+    return [name for name in versions if name.endswith("-upsert")]
+
+
+def _key_list(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    listed = rows.select(*keys)
+    if not is_small(listed):
+        listed = materialize(listed.distinct())
+    return F.broadcast(listed) if is_small(listed) else listed
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `others`. If those are few, the rows are not shuffled."""
+    return rows.join(_key_list(others, keys), list(keys), "semi")
 
 
 def item_table(spark: SparkSession, path: str) -> UpsertTable:

@@ -13,13 +13,14 @@ from bargain_radar import schemas
 from bargain_radar.sources.tables import AppendTable
 
 _KAFKA_SCHEME = "kafka://"
+_USUAL_RECORD_BYTES = 512
 
 
 class Topic(Protocol):
     """What jobs need of a topic."""
 
-    def read_stream(self) -> DataFrame:
-        """The records as they are published."""
+    def read_stream(self, max_batch_bytes: int | None = None) -> DataFrame:
+        """The records as they are published, in batches of about that size at most."""
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Publish the records of one batch."""
@@ -45,8 +46,10 @@ class KafkaTopic:
         self.name = name
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         reader = self.spark.readStream.format("kafka").option("startingOffsets", "latest")
+        if max_batch_bytes is not None:
+            reader = reader.option("maxOffsetsPerTrigger", max_batch_bytes // _USUAL_RECORD_BYTES + 1)
         return from_kafka_rows(reader.options(subscribe=self.name, **self.options).load())
 
     def append(self, rows: DataFrame, batch: str) -> None:

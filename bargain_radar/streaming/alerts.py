@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from bargain_radar.functions.prices import is_finite
 from bargain_radar.operators import alerts, records
 from bargain_radar.operators.market import essentials, market_listings, priced_listings
-from bargain_radar.operators.validation import invalid_listings
+from bargain_radar.operators.subscriptions import is_open
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.schemas import ITEM_COLUMNS, STASH_PLACE, STATS_COLUMNS
 from bargain_radar.session import in_parallel
 from bargain_radar.sources.scratch import materialize
 from bargain_radar.sources.tables import AppendTable, SnapshotTable, UpsertTable
+from bargain_radar.streaming.cleaning import for_each_listing_batch
 from bargain_radar.streaming.ingest import flatten_feed, listing_table
 from bargain_radar.streaming.job import BatchHandler, StreamJob
+from bargain_radar.streaming.repeats import OfferMemory, for_each_record_batch
 from bargain_radar.streaming.running import running_enrichment, running_prices
 from bargain_radar.streaming.subscribers import Subscriptions, current_index
 
@@ -36,12 +38,19 @@ def alert_on_listings(
     subscriptions: Subscriptions,
     sent: AppendTable,
     rules: Rules = DEFAULT_RULES,
+    only_while_open: bool = False,
 ) -> None:
-    """Append an alert for every bargain and every subscription that matches it."""
+    """Append an alert for every bargain and every subscription that matches it.
+
+    With `only_while_open`, the listing's own time must lie between the subscription's opening and
+    its close, whenever the listing arrives.
+    """
     index = current_index(job, subscriptions)
 
     def send(bargains: DataFrame, batch: str) -> None:
-        sent.append(alerts.deal_alerts(bargains, index()).select(*alerts.ALERT_COLUMNS), batch)
+        found = alerts.deal_alerts(bargains, index())
+        wanted = found.where(is_open()) if only_while_open else found
+        sent.append(wanted.select(*alerts.ALERT_COLUMNS), batch)
 
     _for_each_bargain_batch(job, listings, rules, send)
 
@@ -73,15 +82,16 @@ def maintain_recent_alerts(
 def _for_each_bargain_batch(
     job: StreamJob, listings: DataFrame, rules: Rules, handle: BatchHandler
 ) -> None:
-    prices = running_prices(job, rules)
+    memory, prices = OfferMemory(job, rules), running_prices(job, rules)
 
-    def judge(priced: DataFrame, batch: str) -> None:
+    def judge(rows: DataFrame, batch: str) -> None:
+        with memory.dedup(batch) as dedup:
+            priced = priced_listings(essentials(rows, *STASH_PLACE, "icon"), rules, dedup)
+            priced = materialize(priced.select(*alerts.ALERT_INPUT, "icon"))
         is_bargain = alerts.is_bargain(rules)
         prices.process(priced, batch, lambda judged: handle(judged.where(is_bargain), batch))
 
-    priced = priced_listings(essentials(listings, *STASH_PLACE, "icon"), rules)
-    job.for_each_batch("alerts", priced.select(*alerts.ALERT_INPUT, "icon"), judge)
-    job.set_aside("listings", invalid_listings(listings))
+    for_each_listing_batch(job, "alerts", listings, judge)
 
 
 def alert_on_feed(
@@ -94,14 +104,14 @@ def alert_on_feed(
     rules: Rules = DEFAULT_RULES,
 ) -> None:
     """The whole application without topics in between: pages in, both tables and alerts out."""
-    index = current_index(job, subscriptions)
+    index, memory = current_index(job, subscriptions), OfferMemory(job, rules)
     enrichment, prices = running_enrichment(job, rules), running_prices(job, rules)
 
     def store_items(enriched: DataFrame) -> None:
         storable = enriched.where(is_finite(F.col("price")))
         items.upsert(storable.select(*ITEM_COLUMNS, "ts", "seq.*"))
 
-    def run_branches(market: DataFrame, batch: str) -> None:
+    def run_branches(rows: DataFrame, batch: str) -> None:
         def store_stats_and_alert(with_stats: DataFrame) -> None:
             judged = materialize(with_stats)
             found = alerts.deal_alerts(judged.where(alerts.is_bargain(rules)), index())
@@ -110,6 +120,8 @@ def alert_on_feed(
                 lambda: sent.append(found.select(*alerts.ALERT_COLUMNS), batch),
             )
 
+        with memory.dedup(batch) as dedup:
+            market = materialize(market_listings(rows, rules, dedup))
         priced = market.where("is_priced").select(*alerts.ALERT_INPUT)
         in_parallel(
             lambda: enrichment.process(market, batch, store_items),
@@ -118,7 +130,7 @@ def alert_on_feed(
 
     listings = listing_table(job.spark, f"{job.folder}/listings")
     flatten_feed(job, pages, listings)
-    job.for_each_batch("alerts", market_listings(listings.read_stream(), rules), run_branches)
+    job.for_each_batch("alerts", listings.read_stream(), run_branches)
 
 
 def alert_on_arrival(
@@ -136,9 +148,14 @@ def alert_on_arrival(
     and two runs need not give the same.
     """
     index = current_index(job, subscriptions)
-    prices = running_prices(job, rules)
+    memory, prices = OfferMemory(job, rules), running_prices(job, rules)
+
+    def judge(decoded: DataFrame, batch: str) -> None:
+        listings = records.record_listings(decoded).withColumn("ts", F.col("taken_up_at"))
+        with memory.dedup(batch) as dedup:
+            priced = priced_listings(essentials(listings, *STASH_PLACE), rules, dedup)
+            priced = materialize(priced.select(*alerts.ALERT_INPUT))
 
-    def judge(priced: DataFrame, batch: str) -> None:
         def store_stats_and_alert(with_stats: DataFrame) -> None:
             lookup.upsert(with_stats.select(*STATS_COLUMNS, "ts", "seq.*"))
             deals = alerts.current_deals(priced, lookup.read(keys_of=priced), rules)
@@ -146,7 +163,5 @@ def alert_on_arrival(
 
         prices.process(priced, batch, store_stats_and_alert)
 
-    decoded = records.decode_listings(listing_records.withColumn("ts", F.current_timestamp()))
-    priced = priced_listings(essentials(records.record_listings(decoded), *STASH_PLACE), rules)
-    job.for_each_batch("alerts", priced.select(*alerts.ALERT_INPUT), judge)
-    job.set_aside("listing_records", records.rejected_records(decoded))
+    stamped = listing_records.withColumn("taken_up_at", F.current_timestamp())
+    for_each_record_batch(job, "listing_records", records.decode_listings(stamped), judge)

@@ -1,88 +1,189 @@
 """Reading the enriched and statistics topics side by side, whichever of them is ahead."""
 
-from collections.abc import Callable
+import json
+import math
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bargain_radar.functions.times import duration
-from bargain_radar.operators.ordered import first_on_stream
-from bargain_radar.operators.records import decode_items, decode_stats, rejected_records
+from bargain_radar import schemas
+from bargain_radar.operators.changes import with_stats_as_of
+from bargain_radar.operators.hot_keys import lookup_join
+from bargain_radar.operators.records import decode_items, decode_stats
 from bargain_radar.operators.validation import accepted
-from bargain_radar.rules import Rules
 from bargain_radar.schemas import ITEM_COLUMNS, RECORD_ORDER, STATS_COLUMNS
-from bargain_radar.sources.scratch import materialize
-from bargain_radar.streaming.job import StreamJob
+from bargain_radar.session import in_parallel, side_jobs
+from bargain_radar.sources.tables import AppendTable, UpsertTable, with_keys_of
+from bargain_radar.streaming.job import BatchHandler, StreamJob
+from bargain_radar.streaming.repeats import record_quarantine
+from bargain_radar.streaming.state import FOREVER, HourlyState
 
-# Takes the item writes and the statistics of one stretch of time, and a name for that batch.
-AlignedHandler = Callable[[DataFrame, DataFrame, str], None]
+DATED_STATS = f"{schemas.STATS}, {schemas.RECORD_POSITION}"
 
 _CLOSING = "-closing"
 _RELEASED = "-released"
 
 
-def for_each_aligned_batch(
+class StatsHistory:
+    """A table of each name's latest statistics, and for `retention` also those that it replaced.
+
+    Replaced statistics are filed under the time of their name's newest, so the ones that a record
+    can need all lie at or after its own hour.
+    """
+
+    def __init__(self, job: StreamJob, latest: UpsertTable, retention: timedelta) -> None:
+        self.latest = latest
+        schema, keys = f"ts timestamp, stats struct<{DATED_STATS}>", ["ts", "stats"]
+        self.replaced = HourlyState(job, "replaced_stats", schema, keys, retention=retention)
+
+    def add(self, stats: DataFrame, batch: str) -> None:
+        known = stats.unionByName(self.latest.read(keys_of=stats))
+        newest = known.groupBy("clean_name").agg(F.max("ts").alias("newest"))
+        dated = lookup_join(known, newest, ["clean_name"], RECORD_ORDER)
+        older = dated.where(~F.col("ts").eqNullSafe(F.col("newest")))
+        filed = older.select(F.col("newest").alias("ts"), F.struct(*known.columns).alias("stats"))
+        self.replaced.upsert(filed, batch)
+        self.latest.upsert(stats)
+
+    def as_of(self, records: DataFrame, max_age: timedelta | None = None) -> DataFrame:
+        """The records with the statistics that were current when each was sent."""
+        replaced = self.replaced.around(records, None, ahead=FOREVER)
+        replaced = replaced.where(F.col("ts") > records.select(F.min("ts")).scalar())
+        older = with_keys_of(replaced.select("stats.*"), records, ["clean_name"])
+        known = older.unionByName(self.latest.read(keys_of=records))
+        return with_stats_as_of(records, known, max_age)
+
+    def keep_from(self, second: float) -> None:
+        """Forget nothing that records from this epoch second on may need."""
+        for table in (self.latest, self.replaced):
+            if isinstance(table, HourlyState):
+                table.needed_from = second
+
+
+@dataclass
+class _Progress:
+    """In epoch seconds, how far each topic's last two deliveries went, and what waits per batch.
+
+    Going by the later of just two lets neither stragglers nor a wrong clock mislead it for long.
+    """
+
+    items: Sequence[float] = (-math.inf,)
+    stats: Sequence[float] = (-math.inf,)
+    waiting: dict[str, tuple[float, float]] = field(default_factory=dict)
+
+
+class WaitingRoom:
+    """Rows about items that wait until both topics have passed their clock second.
+
+    Each batch appends its rows to `table` once. Releasing them only moves a mark per batch, so a
+    silent topic costs no rewriting. A row whose second has been passed already goes on at once.
+    Waiting for a further `hold_back` lets statistics that are up to so late still count.
+    """
+
+    def __init__(
+        self, job: StreamJob, schema: str, hold_back: timedelta, release: BatchHandler
+    ) -> None:
+        self.table = AppendTable(job.spark, f"{job.folder}/state/waiting", schema)
+        self._marks = job.state("progress", "progress string")
+        self._hold_back = hold_back
+        self._release = release
+        job.at_end_of_input(self._release_all)
+
+    def advance(self, newest_item: int | None, newest_stats: int | None, batch: str) -> float:
+        """Note how far a batch has taken the topics, release what is due, and return that second."""
+        last = self._marks.last_batch() or ""
+        if last.endswith(_CLOSING):
+            self._release_all()
+        progress = self._progress()
+        if last != batch:
+            if newest_item is not None:
+                progress.items = (progress.items[-1], newest_item)
+                progress.waiting[batch] = (-math.inf, newest_item)
+            if newest_stats is not None:
+                progress.stats = (progress.stats[-1], newest_stats)
+            self._release_before(self._passed(progress), progress, batch, batch)
+            if newest_item is None:
+                self.table.drop_own_batches([batch])
+        return self._passed(progress)
+
+    def _passed(self, progress: _Progress) -> float:
+        return min(max(progress.items), max(progress.stats)) - self._hold_back.total_seconds()
+
+    def _release_all(self) -> None:
+        last = self._marks.last_batch()
+        if last is None or last.endswith(_RELEASED):
+            return
+        # Noting the name first lets a release that was cut short go on under the same one.
+        batch, progress = last.removesuffix(_CLOSING) + _CLOSING, self._progress()
+        self._note(progress, batch)
+        self._release_before(math.inf, progress, batch, batch + _RELEASED)
+
+    def _release_before(self, limit: float, progress: _Progress, batch: str, label: str) -> None:
+        due_from = defaultdict(list)
+        for name, (first, last) in progress.waiting.items():
+            if first < limit:
+                due_from[first].append(name)
+                progress.waiting[name] = (limit, last)
+        second = F.unix_seconds("ts")
+        due = [
+            self.table.read_batches(names).where((second >= first) & (second < limit))
+            for first, names in due_from.items()
+        ]
+        if due:
+            self._release(reduce(DataFrame.union, due), batch)
+        emptied = [name for name, (first, last) in progress.waiting.items() if first > last]
+        for name in emptied:
+            del progress.waiting[name]
+        self._note(progress, label)
+        self.table.drop_own_batches(emptied)
+
+    def _progress(self) -> _Progress:
+        noted = self._marks.read().collect()
+        return _Progress(**json.loads(noted[0].progress)) if noted else _Progress()
+
+    def _note(self, progress: _Progress, label: str) -> None:
+        text = F.lit(json.dumps(asdict(progress))).alias("progress")
+        self._marks.replace(self.table.spark.range(1, numPartitions=1).select(text), label)
+
+
+def align_topics(
     job: StreamJob,
     enriched_records: DataFrame,
     stats_records: DataFrame,
-    handle: AlignedHandler,
-    rules: Rules,
-    hold_back: timedelta,
+    admit: Callable[[DataFrame, str], None],
+    room: WaitingRoom,
+    history: StatsHistory,
 ) -> None:
-    """Hand over valid records in whole clock seconds that both topics have passed.
+    """Start a query that takes in both topics at once, and then lets the `room` release rows.
 
-    The others wait in a state table. Waiting for a further `hold_back` also puts records that are
-    up to so late into their proper place. Redeliveries are dropped, invalid records set aside.
+    `admit` gets the valid item records of a batch, and appends what has to wait to the room's
+    table. Valid statistics go to `history`, and invalid records are set aside.
     """
-    items, stats = decode_items(enriched_records), decode_stats(stats_records)
-    # With a watermark for each topic, Spark goes by the one that is behind.
-    lateness = duration(rules.lateness)
-    item_side = accepted(items).withColumn("is_item", F.lit(True)).withWatermark("ts", lateness)
-    stats_side = accepted(stats).withColumn("is_item", F.lit(False)).withWatermark("ts", lateness)
-    both = item_side.unionByName(stats_side, allowMissingColumns=True).drop("msg_key", "msg_value")
-    waiting = job.state("waiting_records", both.schema)
-
-    def hand_over(rows: DataFrame, batch: str) -> None:
-        is_item = F.col("is_item")
-        handle(
-            rows.where(is_item).select(*ITEM_COLUMNS, *RECORD_ORDER),
-            rows.where(~is_item).select(*STATS_COLUMNS, *RECORD_ORDER),
-            batch,
-        )
-
-    def release_all() -> None:
-        last = waiting.last_batch()
-        if last is None or last.endswith(_RELEASED):
-            return
-        # Marking the rows first lets a release that was cut short go on under the same name.
-        batch = last.removesuffix(_CLOSING) + _CLOSING
-        waiting.replace(waiting.read(), batch)
-        hand_over(waiting.read(), batch)
-        waiting.replace(waiting.read().limit(0), batch + _RELEASED)
-
-    def release_passed(arrived: DataFrame, batch: str) -> None:
-        last = waiting.last_batch() or ""
-        if last == batch:
-            return
-        if last.endswith(_CLOSING):
-            release_all()
-        rows = arrived.unionByName(waiting.read())
-        second = F.unix_seconds("ts")
-        reached = [topic[1] for topic in rows.groupBy("is_item").agg(F.max(second)).collect()]
-        if len(reached) == 2:
-            is_passed = second < min(reached) - hold_back.total_seconds()
-            hand_over(materialize(rows.where(is_passed)), batch)
-            rows = rows.where(~is_passed)
-        waiting.replace(rows.hint("rebalance"), batch)
-
-    job.for_each_batch("align", _without_redeliveries(both), release_passed)
-    job.at_end_of_input(release_all)
-    job.set_aside("enriched_records", rejected_records(items))
-    job.set_aside("stats_records", rejected_records(stats))
-
-
-def _without_redeliveries(records: DataFrame) -> DataFrame:
-    identity = ("msg_offset", "msg_partition", "is_item", "ts")
-    content = F.struct(*(name for name in records.columns if name not in identity))
-    return first_on_stream(records, identity, ["msg_offset"], content).select(*identity, "first.*")
+    set_items_aside = record_quarantine(job, "enriched_records")
+    set_stats_aside = record_quarantine(job, "stats_records")
+    is_item, second = F.col("is_item"), F.unix_seconds("ts")
+    history.keep_from(-math.inf)
+
+    def take_in(rows: DataFrame, batch: str) -> None:
+        items, stats = rows.where(is_item), rows.where(~is_item)
+        newest = accepted(rows).select(*(F.max(F.when(side, second)) for side in (is_item, ~is_item)))
+        with side_jobs() as start:
+            start(lambda: set_items_aside(items, batch))
+            start(lambda: set_stats_aside(stats, batch))
+            reached, *_ = in_parallel(
+                newest.first,
+                lambda: admit(accepted(items).select(*ITEM_COLUMNS, *RECORD_ORDER), batch),
+                lambda: history.add(accepted(stats).select(*STATS_COLUMNS, *RECORD_ORDER), batch),
+            )
+            history.keep_from(room.advance(*reached, batch))
+
+    items = decode_items(enriched_records).withColumn("is_item", F.lit(True))
+    stats = decode_stats(stats_records).withColumn("is_item", F.lit(False))
+    both = items.unionByName(stats, allowMissingColumns=True).drop("msg_key")
+    only_if_rejected = F.when(F.col("reject_reason").isNotNull(), F.col("msg_value"))
+    job.for_each_batch("align", both.withColumn("msg_value", only_if_rejected), take_in)

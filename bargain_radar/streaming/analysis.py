@@ -7,8 +7,10 @@ from bargain_radar.operators.market import essentials, market_listings
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.schemas import STASH_PLACE
 from bargain_radar.session import in_parallel
+from bargain_radar.sources.scratch import materialize
 from bargain_radar.sources.topics import Topic
 from bargain_radar.streaming.job import StreamJob
+from bargain_radar.streaming.repeats import OfferMemory, for_each_record_batch
 from bargain_radar.streaming.running import running_enrichment, running_prices
 
 
@@ -24,21 +26,22 @@ def analyze_listings(
     Fields that the job does not read pass through to both topics. Bad records are set aside. A
     redelivered record needs no care of its own, since it is a repeat like any other.
     """
+    memory = OfferMemory(job, rules)
     enrichment, prices = running_enrichment(job, rules), running_prices(job, rules)
 
-    def publish(market: DataFrame, batch: str) -> None:
+    def publish(decoded: DataFrame, batch: str) -> None:
         def publish_enriched(enriched: DataFrame) -> None:
             enriched_topic.append(records.enriched_records(enriched), batch)
 
         def publish_stats(with_stats: DataFrame) -> None:
             stats_topic.append(records.stats_records(with_stats), batch)
 
+        listings = essentials(records.record_listings(decoded), *STASH_PLACE, "msg_value")
+        with memory.dedup(batch) as dedup:
+            market = materialize(market_listings(listings, rules, dedup))
         in_parallel(
             lambda: enrichment.process(market, batch, publish_enriched),
             lambda: prices.process(market.where("is_priced"), batch, publish_stats),
         )
 
-    decoded = records.decode_listings(listing_records)
-    listings = essentials(records.record_listings(decoded), *STASH_PLACE, "msg_value")
-    job.for_each_batch("analyze", market_listings(listings, rules), publish)
-    job.set_aside("listing_records", records.rejected_records(decoded))
+    for_each_record_batch(job, "listing_records", records.decode_listings(listing_records), publish)

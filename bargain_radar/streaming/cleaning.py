@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from bargain_radar import schemas
 from bargain_radar.functions.times import shifted
-from bargain_radar.operators.dedup import first_per_window
 from bargain_radar.operators.market import market_listings
 from bargain_radar.operators.ordered import max_before, scan_table
 from bargain_radar.operators.validation import invalid_listings, valid_listings
@@ -13,7 +12,22 @@ from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.session import in_parallel
 from bargain_radar.sources.scratch import materialize
 from bargain_radar.sources.tables import AppendTable
-from bargain_radar.streaming.job import StreamJob
+from bargain_radar.streaming.job import BatchHandler, StreamJob
+from bargain_radar.streaming.repeats import OfferMemory
+
+
+def for_each_listing_batch(
+    job: StreamJob, name: str, listings: DataFrame, handle: BatchHandler
+) -> None:
+    """Start a query on listings, which also copies the invalid ones to the quarantine."""
+    quarantine = job.quarantine("listings")
+
+    def sort_out(rows: DataFrame, batch: str) -> None:
+        in_parallel(
+            lambda: handle(rows, batch), lambda: quarantine.append(invalid_listings(rows), batch)
+        )
+
+    job.for_each_batch(name, listings, sort_out)
 
 
 def market_table(spark: SparkSession, path: str) -> AppendTable:
@@ -25,9 +39,14 @@ def clean_listings(
     job: StreamJob, listings: DataFrame, market: AppendTable, rules: Rules = DEFAULT_RULES
 ) -> None:
     """Append each new offer to the cleaned table, and set invalid listings aside."""
-    cleaned = market_listings(listings.select(*schemas.OFFER_COLUMNS), rules)
-    job.append_to("clean", cleaned.select(*schemas.MARKET_COLUMNS), market)
-    job.set_aside("listings", invalid_listings(listings))
+    memory = OfferMemory(job, rules)
+
+    def clean(rows: DataFrame, batch: str) -> None:
+        with memory.dedup(batch) as dedup:
+            cleaned = market_listings(rows.select(*schemas.OFFER_COLUMNS), rules, dedup)
+            market.append(cleaned.select(*schemas.MARKET_COLUMNS), batch)
+
+    for_each_listing_batch(job, "clean", listings, clean)
 
 
 def first_sighting_table(spark: SparkSession, path: str) -> AppendTable:
@@ -40,9 +59,14 @@ def dedup_per_window(
     job: StreamJob, listings: DataFrame, passed: AppendTable, rules: Rules = DEFAULT_RULES
 ) -> None:
     """Append each offer's first sighting in every window, and set invalid listings aside."""
-    sightings = valid_listings(listings).select("seq", "ts", "account_name", "item_id", "note")
-    job.append_to("dedup", first_per_window(sightings, rules), passed)
-    job.set_aside("listings", invalid_listings(listings))
+    memory = OfferMemory(job, rules)
+
+    def pass_first(rows: DataFrame, batch: str) -> None:
+        sightings = valid_listings(rows).select("seq", "ts", "account_name", "item_id", "note")
+        firsts = memory.first_per_window(sightings, batch)
+        in_parallel(lambda: passed.append(firsts, batch), lambda: memory.add(sightings, batch))
+
+    for_each_listing_batch(job, "dedup", listings, pass_first)
 
 
 def late_table(spark: SparkSession, path: str) -> AppendTable:

@@ -5,25 +5,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import timedelta
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bargain_radar.functions.times import duration
-from bargain_radar.session import temporary_settings
 from bargain_radar.sources.scratch import materialize, scratch_scope
 from bargain_radar.sources.tables import AppendTable, Schema, SnapshotTable
 
 # Takes the rows of a batch, and a name for it that stays the same when the batch is run again.
 BatchHandler = Callable[[DataFrame, str], None]
 
-# All queries run in update mode, where a batch without input has nothing to report.
-_QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
-# A query copies the session's settings as it starts, so only one may be starting at a time.
-_STARTING = Lock()
-
 _log = logging.getLogger(__name__)
 
 
@@ -33,23 +25,16 @@ class StreamJob:
     Spark runs the last batch again if it cannot tell that it was finished. So handlers write to
     tables that take a batch only once, and read their own state as it was before the batch.
 
-    State is spread over `state_partitions`, by default the session's shuffle partitions. The first
-    run fixes that number for good.
+    No query has a watermark or uses Spark's state store, which would drop the rows that one wrong
+    clock makes look late. What a job remembers lies in tables; see `streaming.state`.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        interval: timedelta = timedelta(0),
-        state_partitions: int | None = None,
+        self, spark: SparkSession, folder: str, interval: timedelta = timedelta(0)
     ) -> None:
         self.spark = spark
         self.folder = folder
         self._interval = interval
-        self._settings = dict(_QUERY_SETTINGS)
-        if state_partitions is not None:
-            self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         self._queries: dict[str, StreamingQuery] = {}
         self._last_reported: dict[str, int] = {}
         self._at_end_of_input: list[Callable[[], None]] = []
@@ -70,23 +55,19 @@ class StreamJob:
 
     def for_each_batch(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
         """Start a query that computes each batch once, however often `handle` then reads it."""
-        self._start(name, stream, lambda rows, batch: handle(materialize(rows, self.spark), batch))
-
-    def append_to(self, name: str, stream: DataFrame, table: AppendTable) -> None:
-        """Start a query that adds each batch to a table."""
 
-        def append(rows: DataFrame, batch: str) -> None:
-            if table.has_batch(batch):
-                # The rows are there, but the query's state only moves on if they are computed.
-                rows.write.format("noop").mode("append").save()
-            else:
-                table.append(rows, batch)
-
-        self._start(name, stream, append)
+        def run_batch(rows: DataFrame, number: int) -> None:
+            # Numbers start again with a new checkpoint; the query's id tells those batches apart.
+            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with scratch_scope():
+                handle(materialize(rows, self.spark), f"{query_id}-{number:012d}")
 
-    def set_aside(self, name: str, stream: DataFrame) -> None:
-        """Start a query that moves a stream into the quarantine."""
-        self.append_to(f"quarantine_{name}", stream, self.quarantine(name))
+        self._queries[name] = (
+            stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+            .trigger(processingTime=duration(self._interval))
+            .foreachBatch(run_batch)
+            .start()
+        )
 
     def at_end_of_input(self, release: Callable[[], None]) -> None:
         """Have `finish` call this function once the queries have stopped."""
@@ -122,22 +103,3 @@ class StreamJob:
                     continue
                 self._last_reported[name] = batch.batchId
                 _log.info("%s read %d rows in %d ms", name, batch.numInputRows, batch.batchDuration)
-                dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-                if dropped:
-                    _log.warning("%s dropped %d updates to windows that had closed", name, dropped)
-
-    def _start(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
-        def run_batch(rows: DataFrame, number: int) -> None:
-            # Numbers start again with a new checkpoint; the query's id tells those batches apart.
-            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scratch_scope():
-                handle(rows, f"{query_id}-{number:012d}")
-
-        writer = (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-            .trigger(processingTime=duration(self._interval))
-            .foreachBatch(run_batch)
-        )
-        with _STARTING, temporary_settings(self.spark, self._settings):
-            self._queries[name] = writer.start()

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bargain_radar.operators.changes import item_changes
-from bargain_radar.operators.records import decode_items, decode_stats, rejected_records
+from bargain_radar.operators.records import decode_items, decode_stats
 from bargain_radar.operators.validation import accepted
 from bargain_radar.schemas import ITEM_COLUMNS, ITEMS, RECORD_ORDER, RECORD_POSITION, STATS_COLUMNS
-from bargain_radar.session import in_parallel
 from bargain_radar.sources.tables import AppendTable, UpsertTable
-from bargain_radar.streaming.job import BatchHandler, StreamJob
+from bargain_radar.streaming.job import StreamJob
+from bargain_radar.streaming.repeats import for_each_record_batch
 
 
 def change_table(spark: SparkSession, path: str) -> AppendTable:
@@ -23,31 +23,19 @@ def load_items(
 ) -> None:
     """Keep the latest listing of every item, and if asked append every change to `changes`."""
 
-    def load(valid: DataFrame, batch: str) -> None:
-        writes = valid.select(*ITEM_COLUMNS, *RECORD_ORDER)
+    def load(decoded: DataFrame, batch: str) -> None:
+        writes = accepted(decoded).select(*ITEM_COLUMNS, *RECORD_ORDER)
         if changes is not None:
             changes.append(item_changes(writes.distinct(), items.read(keys_of=writes)), batch)
         items.upsert(writes)
 
-    _load(job, "enriched_records", decode_items(records), load)
+    for_each_record_batch(job, "enriched_records", decode_items(records), load)
 
 
 def load_stats(job: StreamJob, records: DataFrame, lookup: UpsertTable) -> None:
     """Keep the latest statistics of every name."""
 
-    def load(valid: DataFrame, batch: str) -> None:
-        lookup.upsert(valid.select(*STATS_COLUMNS, *RECORD_ORDER))
+    def load(decoded: DataFrame, batch: str) -> None:
+        lookup.upsert(accepted(decoded).select(*STATS_COLUMNS, *RECORD_ORDER))
 
-    _load(job, "stats_records", decode_stats(records), load)
-
-
-def _load(job: StreamJob, name: str, decoded: DataFrame, load: BatchHandler) -> None:
-    quarantine = job.quarantine(name)
-
-    def sort_out(rows: DataFrame, batch: str) -> None:
-        in_parallel(
-            lambda: load(accepted(rows), batch),
-            lambda: quarantine.append(rejected_records(rows), batch),
-        )
-
-    job.for_each_batch(f"load_{name}", decoded, sort_out)
+    for_each_record_batch(job, "stats_records", decode_stats(records), load)

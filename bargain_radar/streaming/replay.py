@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bargain_radar.operators.hot_keys import SLICE, shuffle_width, slice_evenly
-from bargain_radar.sources.inputs import spread, stream_folder, useful_tasks
+from bargain_radar.sources.inputs import spread, stream_folder
 from bargain_radar.sources.scratch import ScratchFolder, input_bytes, scratch_folder, scratch_scope
 from bargain_radar.streaming.job import StreamJob
 
@@ -38,8 +38,7 @@ class Replay:
         staged = spread(sliced.drop("_place").withColumnRenamed(SLICE, "batch"))
         staged.write.partitionBy("batch").parquet(self._waiting.path)
         self._names = sorted(self._waiting.names(), key=lambda name: int(name.split("=")[1]))
-        self.width = min(useful_tasks(table), shuffle_width(table))
-        self.stream = stream_folder(spark, self._arrived.path, table.schema)
+        self.stream = stream_folder(spark, self._arrived.path, table.schema, max_batch_bytes=None)
 
     def release(self) -> bool:
         """Let the next batch arrive, all at once. False if there is none left."""
@@ -57,9 +56,8 @@ def replayed_job(*replays: Replay) -> Iterator[StreamJob]:
     Afterwards the copies of the input are freed, and so is all scratch space from inside the block.
     """
     spark = replays[0].stream.sparkSession
-    width = max(replay.width for replay in replays)
     with scratch_scope():
-        with StreamJob(spark, scratch_folder(spark, "job"), state_partitions=width) as job:
+        with StreamJob(spark, scratch_folder(spark, "job")) as job:
             yield job
             while any([replay.release() for replay in replays]):
                 job.catch_up()

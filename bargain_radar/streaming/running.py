@@ -1,16 +1,18 @@
 """Running counts and statistics on a stream.
 
 A batch goes through the same transform as a stored table, which also splits its hot keys. All
-that it needs of earlier batches is one summary per key and pane.
+that it needs of earlier batches is one summary per key and pane, and it reads and writes only
+those of its own keys and hours. Summaries of closed windows stay on disk, so that a listing is
+judged by its own hours and counts in them however late it comes.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bargain_radar.functions.times import pane_number, shifted
+from bargain_radar.functions.moments import PACKED_MOMENTS
+from bargain_radar.functions.times import pane_start
 from bargain_radar.operators.running import (
     enrich_listings,
     listings_per_type,
@@ -20,44 +22,47 @@ from bargain_radar.operators.running import (
 from bargain_radar.operators.running_moments import RunningMoments
 from bargain_radar.rules import Rules
 from bargain_radar.session import in_parallel
-from bargain_radar.sources.tables import SnapshotTable
+from bargain_radar.sources.tables import with_keys_of
 from bargain_radar.streaming.job import StreamJob
+from bargain_radar.streaming.state import HourlyState
 
-_SUMMARY = "pane bigint, moments struct<n: bigint, mean: double, m2: double>"
 
-
-@dataclass(frozen=True)
 class RunningValues:
     """One kind of running value, and the table that carries its pane summaries."""
 
-    history: SnapshotTable
-    moments: RunningMoments
-    transform: Callable[[DataFrame, Rules, DataFrame | None], DataFrame]
-    rules: Rules
+    def __init__(
+        self,
+        job: StreamJob,
+        name: str,
+        moments: RunningMoments,
+        transform: Callable[[DataFrame, Rules, DataFrame | None], DataFrame],
+        rules: Rules,
+    ) -> None:
+        keys = ", ".join(f"{key} string" for key in moments.keys)
+        schema = f"{keys}, pane bigint, ts timestamp, moments {PACKED_MOMENTS}"
+        self.history = HourlyState(job, name, schema, [*moments.keys, "pane"], ["moments.n"])
+        self.moments = moments
+        self.transform = transform
+        self.rules = rules
 
     def process(self, rows: DataFrame, batch: str, emit: Callable[[DataFrame], None]) -> None:
         """Hand the batch with its running values to `emit`, and add it to the history."""
-        earlier = self.history.read(before=batch)
-        in_parallel(
-            lambda: emit(self.transform(rows, self.rules, earlier)),
-            lambda: self.history.replace(self._open_panes(rows, earlier), batch),
-        )
+        window = self.moments.window
+        nearby = self.history.around(rows, batch, back=window.size)
+        earlier = self.history.latest(with_keys_of(nearby, rows, self.moments.keys))
+
+        def remember() -> None:
+            changed = self.moments.summaries(rows, earlier)
+            self.history.upsert(changed.withColumn("ts", pane_start(F.col("pane"), window)), batch)
 
-    def _open_panes(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
-        window = self.rules.stats_window
-        horizon = shifted(F.max("ts"), -self.rules.lateness - window.size)
-        last_closed = rows.select(pane_number(horizon, window)).scalar()
-        summaries = self.moments.summaries(rows, earlier)
-        return summaries.where(F.coalesce(F.col("pane") > last_closed, F.lit(True)))
+        in_parallel(lambda: emit(self.transform(rows, self.rules, earlier)), remember)
 
 
 def running_enrichment(job: StreamJob, rules: Rules) -> RunningValues:
     """`enrich_listings` for the market listings of a job."""
-    history = job.state("type_panes", f"type_line string, {_SUMMARY}")
-    return RunningValues(history, listings_per_type(rules), enrich_listings, rules)
+    return RunningValues(job, "type_panes", listings_per_type(rules), enrich_listings, rules)
 
 
 def running_prices(job: StreamJob, rules: Rules) -> RunningValues:
     """`running_price_stats` for the priced listings of a job."""
-    history = job.state("price_panes", f"clean_name string, {_SUMMARY}")
-    return RunningValues(history, prices_per_name(rules), running_price_stats, rules)
+    return RunningValues(job, "price_panes", prices_per_name(rules), running_price_stats, rules)

@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 from bargain_radar import schemas
 from bargain_radar.functions.prices import in_alert_band, is_deal
-from bargain_radar.functions.times import shifted
+from bargain_radar.operators import changes
 from bargain_radar.operators.alerts import alert_payload
-from bargain_radar.operators.changes import item_changes, squash_per_second, with_stats_as_of
-from bargain_radar.operators.ordered import latest_per_key
+from bargain_radar.operators.subscriptions import is_open
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.schemas import RECORD_ORDER
-from bargain_radar.session import in_parallel
+from bargain_radar.sources.scratch import materialize
 from bargain_radar.sources.tables import AppendTable, UpsertTable
 from bargain_radar.sources.topics import Topic
-from bargain_radar.streaming.alignment import for_each_aligned_batch
+from bargain_radar.streaming.alignment import DATED_STATS, StatsHistory, WaitingRoom, align_topics
 from bargain_radar.streaming.job import StreamJob
+from bargain_radar.streaming.repeats import Deliveries
+from bargain_radar.streaming.state import HourlyState
 from bargain_radar.streaming.subscribers import Subscriptions, current_index
 
+_TRANSITIONS = f"""
+    item_id string, {schemas.RECORD_POSITION},
+    old_item struct<{schemas.ITEMS}>, new_item struct<{schemas.ITEMS}>
+"""
 ALERT_RECORDS = f"""
     {schemas.RECORDS}, sub_id bigint, item_id string, clean_name string, price double,
     avg_price double, std_price double
@@ -39,28 +44,33 @@ def serve_subscriptions(
 ) -> None:
     """Load both tables, and tell subscribers of each change that makes an item a deal.
 
-    Changes within one clock second collapse. Each is judged by the statistics that were current
-    when it was sent, and goes to the subscriptions that were open by then. The payload is the
-    record's value.
-    """
-    index = current_index(job, subscriptions)
+    Both tables take every record as it comes; only alerts wait for the slower topic. Changes within
+    one clock second collapse. Each is judged by the statistics that were current when it was sent,
+    and goes to the subscriptions that were open then. The payload is the record's value.
 
-    def serve(writes: DataFrame, stats: DataFrame, batch: str) -> None:
-        changes = item_changes(squash_per_second(writes), items.read(keys_of=writes))
-        candidates = changes.select(*RECORD_ORDER, "new_item.*").where(
-            in_alert_band(F.col("price"), rules)
-        )
-        known = lookup.read(keys_of=writes).drop(*RECORD_ORDER)
-        judged = with_stats_as_of(candidates, stats.unionByName(known, allowMissingColumns=True))
-        matches = index().match(judged.where(is_deal(rules)))
-        alerts = matches.where(F.col("opened_at") <= F.col("ts"))
+    Replaced statistics are kept for `rules.lateness`. A change that is later still is loaded, but
+    raises no alert if the statistics of its time are gone.
+    """
+    index, history = current_index(job, subscriptions), StatsHistory(job, lookup, rules.lateness)
+
+    def load(writes: DataFrame, batch: str) -> None:
+        stored = items.read(keys_of=writes)
+        room.table.append(changes.item_transitions(changes.squash_per_second(writes), stored), batch)
+        items.upsert(writes)
+
+    def alert(transitions: DataFrame, batch: str) -> None:
+        changed = changes.changes_among(changes.squash_transitions(transitions))
+        candidates = changed.select(*RECORD_ORDER, "new_item.*")
+        candidates = materialize(candidates.where(in_alert_band(F.col("price"), rules)))
+        deals = materialize(history.as_of(candidates).where(is_deal(rules)))
+        alerts = index().match(deals).where(is_open())
         about = ("sub_id", "item_id", "clean_name", "price", "avg_price", "std_price")
         alert_topic.append(
             alerts.select(*RECORD_ORDER, *about, alert_payload().alias("msg_value")), batch
         )
-        in_parallel(lambda: items.upsert(writes), lambda: lookup.upsert(stats))
 
-    for_each_aligned_batch(job, enriched_records, stats_records, serve, rules, hold_back)
+    room = WaitingRoom(job, _TRANSITIONS, hold_back, alert)
+    align_topics(job, enriched_records, stats_records, load, room, history)
 
 
 def paired_table(spark: SparkSession, path: str) -> AppendTable:
@@ -79,16 +89,20 @@ def pair_items_with_stats(
 ) -> None:
     """Give every item record the latest statistics of its name, if they are less than a window old.
 
-    Between batches the job remembers one record per name, and only while that can still be paired.
+    Statistics and deliveries are forgotten `rules.lateness` after they have ceased to matter.
     """
     max_age = rules.stats_window.size
-    remembered = job.state("latest_stats", f"{schemas.STATS}, {schemas.RECORD_POSITION}")
+    latest = HourlyState(
+        job, "latest_stats", DATED_STATS, ["clean_name"], RECORD_ORDER, max_age + rules.lateness
+    )
+    history = StatsHistory(job, latest, rules.lateness)
+    deliveries = Deliveries(job, "delivered_items", rules.lateness)
+
+    def admit(writes: DataFrame, batch: str) -> None:
+        deliveries.handle_new(writes, batch, room.table.append)
 
-    def pair(writes: DataFrame, stats: DataFrame, batch: str) -> None:
-        stats = stats.unionByName(remembered.read())
-        paired.append(with_stats_as_of(writes, stats, max_age), batch)
-        is_fresh = F.col("ts") > stats.select(shifted(F.max("ts"), -max_age)).scalar()
-        latest = latest_per_key(stats.where(is_fresh), ["clean_name"], RECORD_ORDER)
-        remembered.replace(latest, batch)
+    def pair(writes: DataFrame, batch: str) -> None:
+        paired.append(history.as_of(writes, max_age), batch)
 
-    for_each_aligned_batch(job, enriched_records, stats_records, pair, rules, hold_back)
+    room = WaitingRoom(job, f"{schemas.ITEMS}, {schemas.RECORD_POSITION}", hold_back, pair)
+    align_topics(job, enriched_records, stats_records, admit, room, history)

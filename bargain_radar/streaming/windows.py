@@ -1,16 +1,17 @@
 """Jobs that keep counts and statistics per sliding window current.
 
-Every batch upserts the windows that it changed. The watermark frees the state of closed windows,
-whose last update stays in the table. A window's count only ever rises, so it also tells which of
-two updates is the later.
+Every batch adds its rows to the stored results of the windows that hold them, however late it is.
+The job has no other state, so a closed window is just a row that nothing touches any more. A
+window's count only ever rises, so it also tells which of two updates is the later.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bargain_radar.functions.times import duration, sliding_windows
-from bargain_radar.operators.statistics import price_stats, window_bounds
+from bargain_radar.functions.moments import Moments
+from bargain_radar.operators.statistics import merged_price_stats, price_stats, type_counts
 from bargain_radar.rules import DEFAULT_RULES, Rules
+from bargain_radar.sources.scratch import materialize
 from bargain_radar.sources.tables import UpsertTable
 from bargain_radar.streaming.job import StreamJob
 
@@ -34,19 +35,29 @@ def maintain_type_counts(
     job: StreamJob, market: DataFrame, table: UpsertTable, rules: Rules = DEFAULT_RULES
 ) -> None:
     """Count the cleaned listings per raw type and window."""
-    counts = (
-        market.withWatermark("ts", duration(rules.lateness))
-        .groupBy("type_line", sliding_windows("ts", rules.stats_window))
-        .agg(F.count("*").alias("type_count"))
-        .select("type_line", *window_bounds(), "type_count")
-    )
-    job.for_each_batch("type_counts", counts, lambda changed, _: table.upsert(changed))
+
+    def add(rows: DataFrame, batch: str) -> None:
+        parts = _with_stored(type_counts(rows, rules).drop("last_seq"), table, batch)
+        totals = parts.groupBy(*table.keys, "window_end").agg(F.sum("type_count").alias("type_count"))
+        table.upsert(totals, batch)
+
+    job.for_each_batch("type_counts", market.select("seq", "ts", "type_line"), add)
 
 
 def maintain_price_stats(
     job: StreamJob, market: DataFrame, table: UpsertTable, rules: Rules = DEFAULT_RULES
 ) -> None:
     """Keep mean, deviation and threshold of the cleaned listings' prices per name and window."""
-    priced = market.where("is_priced").withWatermark("ts", duration(rules.lateness))
-    stats = price_stats(priced, rules)
-    job.for_each_batch("price_stats", stats, lambda changed, _: table.upsert(changed))
+
+    def add(rows: DataFrame, batch: str) -> None:
+        parts = _with_stored(price_stats(rows, rules), table, batch)
+        moments = Moments(F.col("n"), F.col("avg_price"), F.col("std_price")).pack()
+        table.upsert(merged_price_stats(parts.withColumn("moments", moments), rules), batch)
+
+    job.for_each_batch("price_stats", market.where("is_priced").select("ts", "clean_name", "price"), add)
+
+
+def _with_stored(windows: DataFrame, table: UpsertTable, batch: str) -> DataFrame:
+    """A batch's results per window, and what the table held for those windows before it."""
+    windows = materialize(windows)
+    return windows.unionByName(table.read(keys_of=windows, before=batch))

@@ -45,6 +45,16 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
             *subscriptions("bow", "bow", "^storm", "^ ring$", "ГРОЗА|ring", "", "(", None, "axe"),
             {"sub_id": 100, "name_pattern": "storm", "opened_at": at(400)},
         ],
+        "watched_listings": _listings(random),
+        "subscription_spans": [
+            {
+                "sub_id": sub_id,
+                "name_pattern": random.choice(["(bow|axe)", "ing", "", "(", None]),
+                "opened_at": at(_minute(random)),
+                "closed_at": random.choice([at(_minute(random)), None]),
+            }
+            for sub_id in range(30)
+        ],
     }
 
 

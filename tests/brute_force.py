@@ -77,6 +77,24 @@ def market(listings: Iterable[dict]) -> list[dict]:
     return offers
 
 
+def judged_on_arrival(listings: Iterable[dict]) -> list[dict]:
+    """The priced offers that no earlier arrival repeats, with the statistics known by then."""
+    valid = [row for row in listings if all(row[name] is not None for name in _REQUIRED)]
+    panes, judged = {}, []
+    for row in sorted(valid, key=lambda row: row["seq"]):
+        note = row["note"] or ""
+        earlier = panes.setdefault((row["account_name"], row["item_id"], note), [])
+        pane = (row["ts"] - datetime(1970, 1, 1)) // timedelta(minutes=5)
+        is_new = all(abs(pane - other) > 3 for other in earlier)
+        earlier.append(pane)
+        is_wanted = "Standard" in row["league"] and any(each in note.lower() for each in _RATES)
+        if is_new and is_wanted and 0 <= _price(note) < math.inf:
+            judged.append(row | {"clean_name": _clean_name(row), "price": _price(note)})
+            end = row["ts"].replace(minute=0, second=0, microsecond=0) + timedelta(hours=1)
+            judged[-1].update(_running_values([each for each in judged if each["ts"] < end]))
+    return judged
+
+
 def _clean_name(row: dict) -> str:
     joined = f"{row['item_name']} {row['type_line']}"
     return re.split("<<set:.+>><<set:.+>><<set:.+>>", joined, maxsplit=1)[-1] or joined

@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from bargain_radar import schemas
 from bargain_radar.session import build_session
 from tests import awkward_tables
-from tests.builders import hot_keys_split, write_tables
+from tests.builders import frame, hot_keys_split, subscriptions, write_tables
+from tests.rig import Rig
 
 # Tests run many tiny jobs, for which the optimizing compiler costs more than it gains.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -34,6 +36,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_folder() -> Path:
     """The folder that holds the generated tables at their three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,3 +58,14 @@ def either_way(request) -> None:
     """Run a test once as for small input and once as for large input with hot keys."""
     if request.param == "split keys":
         request.getfixturevalue("split_hot_keys")
+
+
+@pytest.fixture
+def rig(spark, tmp_path) -> Rig:
+    return Rig(spark, tmp_path)
+
+
+@pytest.fixture
+def wanted(spark):
+    """One subscription that matches the usual test listing, and one that is invalid."""
+    return frame(spark, subscriptions("storm", "("), schemas.SUBSCRIPTIONS)

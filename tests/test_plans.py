@@ -29,7 +29,10 @@ def shuffles(plan: str) -> int:
         ("dedup_listings", 1),
         ("dedup_per_window", 1),
         ("listing_spells", 1),
-        ("price_stats", 2),
+        ("sighting_counts", 2),
+        ("type_counts", 3),
+        ("price_moments", 3),
+        ("price_stats", 3),
         ("bargain_listings", 2),
         ("item_price_history", 2),
         ("running_values_all_windows", 3),
@@ -45,6 +48,11 @@ def test_running_statistics_add_only_one_sort(plan_of):
     assert after == before + 1
 
 
+def test_only_pane_summaries_are_copied_into_windows(plan_of):
+    tree = plan_of("price_stats").split("\n\n")[0]
+    assert tree[tree.index("Expand") :].count("Exchange") == 2
+
+
 def test_scans_read_only_what_they_need(plan_of):
     plan = plan_of("price_stats")
     assert "IsNotNull(item_id)" in re.search("PushedFilters: .*", plan)[0]

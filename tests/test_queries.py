@@ -16,7 +16,7 @@ from bargain_radar.plans import sql
 from bargain_radar.sources.inputs import read_table
 from tests import brute_force
 from tests.brute_force import without_nulls
-from tests.builders import hot_keys_split, write_tables
+from tests.builders import hot_keys_split, subscriptions, write_tables
 from tests.comparison import Rows, assert_same_rows, only, rows_of, sql_rows
 
 Results = Callable[[str], Rows]
@@ -28,14 +28,16 @@ WITH_PYTHON = [
     *("topics_to_alerts", "serve_subscription_alerts", "feed_to_alerts", "analyze_listing_topic"),
     *("ingest_feed_to_topic", "replay_listings_to_topic", "archive_feed_pages"),
     *("seller_trade_groups", "stored_deal_payloads", "rejection_summary"),
+    *("ingest_from_cursor", "reconcile_live_bargains"),
 ]
 
-# Between them, these reach every place where a hot key is sliced or salted.
+# Queries that slice or salt hot keys, and have SQL to be compared with.
 SPLITTING_KEYS = [
     *("dedup_per_window", "running_values_all_windows", "alert_timing_comparison"),
     *("resold_bargains", "item_price_history", "hourly_price_candles", "clipped_price_stats"),
     *("cheapest_live_offers", "name_collisions", "topic_delivery_audit", "stored_item_deals"),
-    *("item_change_feed", "stash_snapshot_changes", "page_cursors"),
+    *("item_change_feed", "stash_snapshot_changes", "page_cursors", "deal_alerts"),
+    *("stream_deal_alerts", "stream_items_with_stats"),
 ]
 
 # These look at their data while they are being set up.
@@ -44,6 +46,7 @@ EAGER = [
     *("cursor_chain_ends", "replay_from_cursor", "archive_feed_pages", "seller_trade_groups"),
     *("learn_item_prices", "learn_sale_chance", "forecast_hourly_prices", "cluster_sellers"),
     *("detect_price_fixing", "stream_price_stats", "feed_to_alerts", "serve_subscription_alerts"),
+    *("ingest_from_cursor", "reconcile_live_bargains"),
 ]
 
 
@@ -64,13 +67,17 @@ class TestWithHotKeysSplit:
     @pytest.fixture(scope="class")
     @classmethod
     def result_of(cls, spark, awkward_folder) -> Iterator[Results]:
-        with hot_keys_split(spark), started(spark, awkward_folder, SPLITTING_KEYS) as results:
+        names = [*SPLITTING_KEYS, "seller_trade_groups"]
+        with hot_keys_split(spark), started(spark, awkward_folder, reversed(names)) as results:
             yield results
 
     @pytest.mark.parametrize("name", SPLITTING_KEYS)
     def test_no_result_changes(self, result_of, awkward_folder, name):
         assert_same_rows(result_of(name), sql_rows(name, awkward_folder))
 
+    def test_no_trade_group_changes(self, result_of, awkward_folder):
+        test_trade_groups(result_of, awkward_folder)
+
 
 class TestOnEmptyTables:
     @pytest.fixture(scope="class")
@@ -102,7 +109,8 @@ def test_query_equals_its_sql(result_of, folder, name):
     assert_same_rows(result_of(name), expected)
 
 
-def test_ingest_publishes_every_item_with_all_its_fields(spark, result_of, folder):
+@pytest.fixture
+def item_records(spark, folder) -> Rows:
     expected = []
     pages = rows_of(read_table(spark, folder, "feed_pages"))
     for place, ts, cursor, fields in brute_force.page_items(pages):
@@ -110,7 +118,35 @@ def test_ingest_publishes_every_item_with_all_its_fields(spark, result_of, folde
         row["msg_key"] = f"{ts:%d/%m/%y %H:%M:%S}{cursor}"
         row["msg_value"] = without_nulls(fields)
         expected.append(row | {"field_count": len(row["msg_value"])})
-    assert_agrees(_with_parsed(result_of("ingest_feed_to_topic"), "msg_value"), expected)
+    return expected
+
+
+def test_ingest_publishes_every_item_with_all_its_fields(result_of, item_records):
+    assert_agrees(_with_parsed(result_of("ingest_feed_to_topic"), "msg_value"), item_records)
+
+
+def test_ingest_from_a_cursor_numbers_records_in_feed_order(result_of, folder, item_records):
+    steps = {step["fetch_id"]: step for step in sql_rows("replay_from_cursor", folder)}
+    taken = [row | steps[row["fetch_id"]] for row in item_records if row["fetch_id"] in steps]
+    taken.sort(key=itemgetter("step_no", *PLACE))
+    expected = [row | {"record_no": number} for number, row in enumerate(taken, 1)]
+    assert_agrees(_with_parsed(result_of("ingest_from_cursor"), "msg_value"), expected)
+
+
+def test_live_bargains_are_reconciled_with_the_ordered_history(spark, result_of, folder):
+    def bargains(offers: Rows) -> dict:
+        return {row["seq"]: row for row in brute_force.alerts(offers, subscriptions(""))}
+
+    listings = rows_of(read_table(spark, folder, "watched_listings"))
+    judged = {row["seq"]: row for row in brute_force.judged_on_arrival(listings)}
+    sent, true = bargains(judged.values()), bargains(brute_force.market(listings))
+    expected = [
+        row
+        | {f"live_{name}": judged.get(seq, {}).get(name) for name in ("n", "avg_price", "std_price")}
+        | {"outcome": "missed" if seq not in sent else "confirmed" if seq in true else "withdrawn"}
+        for seq, row in (sent | true).items()
+    ]
+    assert_agrees(result_of("reconcile_live_bargains"), expected)
 
 
 def test_replayed_listings_decode_to_their_own_values(spark, result_of, folder):
@@ -203,7 +239,7 @@ def test_rejections_add_up_to_the_unusable_input(spark, result_of, folder):
         identity = itemgetter(*(name for name, kind in table.dtypes if kind == "bigint"))
         kept = set(map(identity, rows))
         reported = sum(row["n"] for row in summary if row["source"] == source)
-        assert reported == sum(identity(row) not in kept for row in rows_of(table))
+        assert reported == len(set(map(identity, rows_of(table))) - kept)
 
 
 def assert_agrees(result: Rows, expected: Iterable[dict]) -> None:

@@ -1,27 +1,24 @@
 """Streaming jobs across stops, failures and disorder. Broken records are made up for the tests."""
 
 import json
-from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
-from itertools import count
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import SparkSession
 
 from bargain_radar import Rules, schemas
-from bargain_radar.sources.inputs import stream_folder
+from bargain_radar.jobs.cursor_ingest import NUMBERED_RECORDS, ingest_from_cursor
 from bargain_radar.sources.tables import AppendTable, item_table, lookup_table
 from bargain_radar.sources.topics import FolderTopic
 from bargain_radar.streaming import alerts, analysis, cleaning, ingest, loaders, serving, windows
+from bargain_radar.streaming.alignment import DATED_STATS
 from bargain_radar.streaming.job import StreamJob
+from bargain_radar.streaming.repeats import OfferMemory
 from bargain_radar.streaming.running import running_prices
+from bargain_radar.streaming.state import HourlyState
 from bargain_radar.streaming.subscribers import rejected_subscriptions
 from tests import brute_force
 from tests.builders import (
-    arrow_table,
     at,
     fetch,
     frame,
@@ -33,72 +30,7 @@ from tests.builders import (
     subscriptions,
 )
 from tests.comparison import assert_same_rows, only, values
-
-
-class Rig:
-    """Input folders for a job, and a way to run it again and again on the same checkpoints."""
-
-    def __init__(self, spark: SparkSession, folder: Path) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.idle_job = StreamJob(spark, self.path("job"))
-        self._file_numbers = count()
-
-    def path(self, name: str) -> str:
-        return str(self.folder / name)
-
-    def source(self, name: str, schema: str):
-        """A stream, and the function that lands rows for it."""
-        inbox = self.folder / name
-        inbox.mkdir()
-
-        def land(*rows: dict) -> None:
-            pq.write_table(arrow_table(rows, schema), inbox / "_landing")
-            (inbox / "_landing").rename(inbox / f"{next(self._file_numbers)}.parquet")
-
-        return stream_folder(self.spark, str(inbox), schema), land
-
-    def run(self, set_up: Callable, *arguments, finish: bool = False) -> None:
-        """Start the job, let it catch up, and stop it."""
-        with StreamJob(self.spark, self.path("job"), state_partitions=2) as job:
-            set_up(job, *arguments)
-            (job.finish if finish else job.catch_up)()
-
-    def forget_last_commits(self) -> None:
-        """As if every query had died after writing its last batch, but before noting that."""
-        for commits in self.folder.glob("job/checkpoints/*/commits"):
-            last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-            (commits / str(last)).unlink()
-            (commits / f".{last}.crc").unlink(missing_ok=True)
-
-    def set_aside(self, name: str, column: str) -> list:
-        return values(self.idle_job.quarantine(name).read(), column)
-
-
-@pytest.fixture
-def rig(spark, tmp_path) -> Rig:
-    return Rig(spark, tmp_path)
-
-
-@pytest.fixture
-def wanted(spark):
-    return frame(spark, subscriptions("storm", "("), schemas.SUBSCRIPTIONS)
-
-
-def enriched(offset: int, minute: float, price: float, item_id: str = "a") -> dict:
-    return record(offset, minute, {"id": item_id, "cleanName": "Storm Bow", "price": price})
-
-
-def stats(offset: int, minute: float, mean: float, name: str = "Storm Bow") -> dict:
-    return record(offset, minute, {"cleanName": name, "avgPrice": mean, "STD": 1, "threshold": 0})
-
-
-def fail_once(monkeypatch, table, method: str) -> None:
-    def fail(*arguments) -> None:
-        monkeypatch.undo()
-        raise OSError("storage is away")
-
-    monkeypatch.setattr(table, method, fail)
+from tests.rig import enriched, fail_once, stats
 
 
 def test_alerts_survive_stops_and_failures(spark, rig, wanted, monkeypatch):
@@ -132,7 +64,7 @@ def test_subscribers_can_join_while_the_job_runs(spark, rig):
     stream, land = rig.source("listings", schemas.LISTINGS)
     sent = alerts.alert_table(spark, rig.path("alerts"))
     patterns = []
-    with StreamJob(spark, rig.path("job"), state_partitions=1) as job:
+    with StreamJob(spark, rig.path("job")) as job:
         alerts.alert_on_listings(
             job, stream, lambda: frame(spark, subscriptions(*patterns), schemas.SUBSCRIPTIONS), sent
         )
@@ -154,9 +86,13 @@ def test_state_of_closed_windows_is_freed(spark, rig, wanted):
     rig.run(alerts.maintain_recent_alerts, stream, wanted, pages, rules, 2)
 
     assert values(pages.read(), "alert_rank", "seq") == [(1, 2), (2, 1)]
-    offers = spark.read.format("statestore").load(rig.path("job/checkpoints/alerts"))
-    assert set(values(offers, "key.item_id")) == {"item1", "item2"}
-    assert values(running_prices(rig.idle_job, rules).history.read(), "moments.n") == [2]
+    offers = OfferMemory(rig.idle_job, rules).sighted
+    panes = running_prices(rig.idle_job, rules).history
+    offers.compact()
+    panes.compact()
+    assert values(offers.read(), "item_id") == ["item1", "item2"]
+    next_batch = frame(spark, [listing(3, 602)], schemas.LISTINGS)
+    assert values(panes.around(next_batch, None, rules.stats_window.size), "moments.n") == [2]
 
 
 def test_a_late_listing_counts_in_its_own_windows(spark, rig):
@@ -179,16 +115,6 @@ def test_a_late_listing_counts_in_its_own_windows(spark, rig):
     ]
 
 
-def test_a_listing_beyond_the_allowed_lateness_is_reported(spark, rig, caplog):
-    stream, land = rig.source("listings", schemas.LISTINGS)
-    market = cleaning.market_table(spark, rig.path("market"))
-    for seq, minute in enumerate([1000, 1001, 0]):
-        land(listing(seq, minute))
-        rig.run(cleaning.clean_listings, stream, market)
-    assert values(market.read(), "seq") == [0, 1]
-    assert "clean dropped 4 updates" in caplog.text
-
-
 def test_the_newest_time_survives_a_stop(spark, rig):
     stream, land = rig.source("listings", schemas.LISTINGS)
     on_time, late = (AppendTable(spark, rig.path(name)) for name in ("on_time", "late"))
@@ -280,7 +206,15 @@ def test_pairing_orders_late_records_and_completes_a_failed_finish(spark, rig, m
 
     partners = values(paired.read(), "msg_offset", "avg_price")
     assert partners == [(1, 5), (2, 20), (3, None), (4, None)]
-    assert values(rig.idle_job.state("latest_stats", None).read(), "clean_name") == ["New Ring"]
+
+
+def test_old_statistics_are_forgotten_but_not_for_one_stray_time(spark, rig):
+    table = HourlyState(rig.idle_job, "stats", DATED_STATS, ["clean_name"], ["ts"], timedelta(hours=6))
+    minutes = {"Old Ring": 0, "Axe": 400, "Bow": 401, "Cap": 402, "Misdated": 9000}
+    for name, minute in minutes.items():
+        table.upsert(frame(spark, [{"clean_name": name, "ts": at(minute)}], DATED_STATS), name)
+    table.compact()
+    assert values(table.read(), "clean_name") == ["Axe", "Bow", "Cap", "Misdated"]
 
 
 def test_a_topic_that_lags_by_days_loses_no_records(spark, rig):
@@ -339,3 +273,94 @@ def test_alerts_on_arrival_ignore_the_records_own_times(spark, rig, wanted):
         rig.run(alerts.alert_on_arrival, stream, wanted, lookup, sent)
     assert values(sent.read(), "item_id", "avg_price") == [("b", 30), ("c", 21)]
     assert min(values(sent.read(), "ts")) >= started
+
+
+def test_ingest_resumes(spark, rig):
+    stream, land = rig.source("pages", schemas.FEED_PAGES)
+    topic = FolderTopic(spark, rig.path("topic"))
+    land(fetch(1, "0", page_text("1", stash("s", item("a"), item("b")))), fetch(2, "1", "{"))
+    rig.run(ingest.ingest_feed, stream, topic)
+    rig.forget_last_commits()
+    land(fetch(3, "1", page_text("2", stash("s", item("a")))))
+    rig.run(ingest.ingest_feed, stream, topic)
+    assert values(topic.read(), "msg_partition", "msg_offset") == [(1, 0), (1, 1), (3, 0)]
+    assert rig.set_aside("pages", "fetch_id") == [2]
+
+
+def test_statistics_loader_resumes_and_sets_a_redelivered_record_aside_once(spark, rig):
+    stream, land = rig.source("records", schemas.RECORDS)
+    lookup, broken = lookup_table(spark, rig.path("lookup")), record(9, 0, "{")
+    land(stats(1, 5, 10), stats(2, 5, 7, "Ring"), broken, broken)
+    rig.run(loaders.load_stats, stream, lookup)
+    rig.forget_last_commits()
+    land(stats(3, 4, 99), stats(4, 6, 8, "Ring"), broken)
+    rig.run(loaders.load_stats, stream, lookup)
+    assert values(lookup.read(), "clean_name", "avg_price") == [("Ring", 8), ("Storm Bow", 10)]
+    assert rig.set_aside("stats_records", "msg_offset") == [9]
+
+
+def test_dedup_per_window_resumes(spark, rig):
+    stream, land = rig.source("listings", schemas.LISTINGS)
+    passed = cleaning.first_sighting_table(spark, rig.path("passed"))
+    for seq, minute in enumerate([0, 11]):
+        land(listing(seq, minute, item_id="a"))
+        rig.run(cleaning.dedup_per_window, stream, passed)
+        rig.forget_last_commits()
+    assert values(passed.read(), "window_start", "seq") == [
+        (at(minute), int(minute > 0)) for minute in range(-15, 15, 5)
+    ]
+
+
+def test_a_backlog_runs_as_several_batches_with_the_same_result(spark, rig):
+    stream, land = rig.source("records", schemas.RECORDS, max_batch_bytes=1)
+    items = item_table(spark, rig.path("items"))
+    for offset, item_id in enumerate("aba"):
+        land(enriched(offset, offset, offset, item_id))
+    rig.run(loaders.load_items, stream, items)
+    assert len(items.folder.names()) == 3
+    assert values(items.read(), "item_id", "price") == [("a", 2), ("b", 1)]
+
+
+def test_subscribers_get_the_bargains_of_their_own_time_only(spark, rig):
+    stream, land = rig.source("listings", schemas.LISTINGS)
+    sent = alerts.alert_table(spark, rig.path("alerts"))
+    spans = [{"sub_id": 1, "name_pattern": "bow", "opened_at": at(10)}]
+
+    def read_spans():
+        return frame(spark, spans, schemas.SUBSCRIPTION_SPANS)
+
+    with StreamJob(spark, rig.path("job")) as job:
+        alerts.alert_on_listings(job, stream, read_spans, sent, only_while_open=True)
+        land(listing(1, 9), listing(2, 10))
+        job.catch_up()
+        spans[0]["closed_at"] = at(20)
+        spans.append({"sub_id": 2, "name_pattern": "bow", "opened_at": at(20)})
+        spans.append({"sub_id": 3, "name_pattern": "", "opened_at": at(20), "closed_at": at(20)})
+        land(listing(3, 20), listing(4, 19))
+        job.catch_up()
+    assert values(sent.read(), "sub_id", "seq") == [(1, 2), (1, 4), (2, 3)]
+
+
+def test_runs_from_a_cursor_number_on_and_stop_at_a_loop(spark, rig, monkeypatch):
+    landed = [
+        fetch(5, "0", page_text("a", stash("s", item("p"), None, item("q")))),
+        fetch(4, "a", page_text("b")),
+        fetch(6, "a", "<html>"),
+        fetch(3, "b", page_text("0", stash("s"), stash("t", item("r")))),
+        fetch(2, "elsewhere", page_text("0", stash("s", item("x")))),
+    ]
+    pages = frame(spark, landed, schemas.FEED_PAGES)
+    topic = FolderTopic(spark, rig.path("topic"), NUMBERED_RECORDS)
+
+    def run(start: str) -> str:
+        return ingest_from_cursor(pages, topic, rig.path("job"), start, page_budget=2)
+
+    fail_once(monkeypatch, topic, "append")
+    with pytest.raises(OSError):
+        run("0")
+    assert [run("0"), run("b"), run("0")] == ["b", "0", "0"]
+    assert values(topic.read(), "msg_offset", "step_no", "fetch_id", "stash_pos", "item_pos") == [
+        (1, 1, 5, 0, 0),
+        (2, 1, 5, 0, 2),
+        (3, 3, 3, 1, 0),
+    ]

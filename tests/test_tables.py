@@ -71,6 +71,22 @@ def test_upserts_keep_the_latest_row_in_any_order_and_through_compaction(spark,
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_few_keys_read_a_small_part_of_a_large_table(spark, tmp_path, split_hot_keys):
+    table = UpsertTable(spark, str(tmp_path), ["key"], ["version"], VERSIONED, 2, part_bytes=4000)
+    table.upsert(spark.range(30_000).selectExpr("string(id) as key", "0 as version"))
+    table.compact()
+    for version in (1, 2, 3):
+        table.upsert(versioned(spark, **{"7": version, f"new{version}": version}), f"b{version}")
+    assert [name.split("-")[-1] for name in table.folder.names()[-2:]] == ["merged", "upsert"]
+
+    wanted = versioned(spark, **dict.fromkeys(["7", "8", "new1", "absent"], 0))
+    found = table.read(keys_of=wanted, before="b3")
+    assert values(found, "key", "version") == [("7", 2), ("8", 0), ("new1", 1)]
+    own_files = [file for file in found.inputFiles() if str(tmp_path) in file]
+    assert len(own_files) <= 5 and len(table.read().inputFiles()) > 25
+    assert tuple(table.read().selectExpr("count(*)", "sum(version)").first()) == (30_003, 9)
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder_and_a_scope_frees_its_own(spark):
     outside = Path(scratch_folder(spark, "outside").removeprefix("file:"))
     with scratch_scope():
