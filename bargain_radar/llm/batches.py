@@ -28,8 +28,9 @@ def doc_id() -> Column:
 def spread(docs: DataFrame) -> DataFrame:
     """Deal a corpus out to the cores by id, if its files are too small to be split that far."""
     tasks = useful_tasks(docs)
-    is_worth_it = 1 < tasks <= docs.sparkSession.sparkContext.defaultParallelism
-    return docs.repartition(tasks, "doc_id") if is_worth_it else docs
+    if not 1 < tasks <= docs.sparkSession.sparkContext.defaultParallelism:
+        return docs
+    return docs.repartition(tasks, "doc_id").sortWithinPartitions("doc_id")
 
 
 def join_by_id(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:

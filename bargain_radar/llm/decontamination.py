@@ -5,23 +5,25 @@ By the q-gram lemma, a passage of `m` characters that occurs with at most `k` ed
 Shared q-grams are counted in bands of diagonals that overlap by more than `k`, and only bands that
 reach the bound are aligned. The filter therefore never loses a match.
 
-Documents are never shuffled: the benchmark goes to them, in blocks of bounded size.
+The benchmark goes to the documents, in blocks of bounded size, so no q-gram is ever shuffled.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bargain_radar.llm import arrays
 from bargain_radar.llm.alignment import Bands, align, best_of_overlapping
-from bargain_radar.llm.batches import doc_id, from_text, spread, whole_text
+from bargain_radar.llm.batches import columns_of, doc_id, from_text, spread, whole_text
 from bargain_radar.llm.text import Letters
+from bargain_radar.operators.hot_keys import lookup_join
+from bargain_radar.sources.scratch import materialize
 
 _LEAKS = """array<struct<
     item_id: bigint, passage: bigint, passages: bigint, start: bigint, end: bigint, edits: bigint>>
@@ -60,26 +62,37 @@ def find_leaks(
     alone, also if they are repeated or have no id. About `block_chars` of the benchmark are
     collected and indexed at a time.
     """
-    leaks = _leaks(benchmark, rule, block_chars).alias("leaks")
-    return spread(docs.select(doc_id(), "text")).select("doc_id", leaks)
+    texts = spread(docs.select(doc_id(), "text"))
+    return _with_leaks(texts, benchmark, rule, block_chars).select("row.doc_id", "leaks")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_chars: int = 1_000_000
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing."""
-    return docs.where(F.size(_leaks(benchmark, rule, block_chars)) == 0)
+    judged = _with_leaks(docs, benchmark, rule, block_chars)
+    return judged.where(F.size("leaks") == 0).select("row.*")
 
 
-def _leaks(benchmark: DataFrame, rule: LeakRule, block_chars: int) -> Column:
-    spark = benchmark.sparkSession
-
-    def leaks_of(block: Broadcast) -> Column:
-        return from_text(spark, _TaskIndex(block, rule), _LEAKS)
-
+def _with_leaks(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_chars: int
+) -> DataFrame:
+    """Every `row` as a struct, and its sorted `leaks`."""
+    spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
     blocks = map(spark.sparkContext.broadcast, _blocks(items, block_chars))
-    return F.sort_array(F.concat(*map(leaks_of, blocks)))
+    searches = [from_text(spark, _TaskIndex(block, rule), _LEAKS) for block in blocks]
+    row = F.struct(*columns_of(docs)).alias("row")
+    if len(searches) == 1:
+        return docs.select(row, F.sort_array(searches[0]).alias("leaks"))
+
+    # No task is to hold more than one block, so each makes its own pass over the documents.
+    digest = F.md5(whole_text()).alias("digest")
+    passes = (docs.select(digest, F.explode(search).alias("leak")) for search in searches)
+    per_text = reduce(DataFrame.union, passes).groupBy("digest")
+    found = materialize(per_text.agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
+    judged = lookup_join(docs.select(row, doc_id(), digest), found, ["digest"], ["doc_id"], "left")
+    return judged.select("row", F.coalesce("leaks", F.array()).alias("leaks"))
 
 
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
