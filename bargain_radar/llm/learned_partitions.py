@@ -19,7 +19,7 @@ _ROWS_AT_ONCE = 256
 _HIDDEN_UNITS = 128
 _TRAINING_STEPS = 1500
 _LEARNING_RATE = 0.01
-_WEIGHT_DECAY = 0.05
+_WEIGHT_DECAY = 2.0
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:

@@ -25,11 +25,12 @@ from bargain_radar.llm import arrays
 from bargain_radar.llm.batches import map_batches
 from bargain_radar.llm.learned_partitions import Router
 from bargain_radar.shipping import ship_package
-from bargain_radar.sources.scratch import materialize
+from bargain_radar.sources.scratch import materialize, materialize_measuring
 
 _MATCHES = "query_id bigint, nearest array<struct<vec_id: bigint, score: double, part: int>>"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
-_SAMPLE_ROWS_PER_PART = 32
+_OVERSAMPLING = 4
+_SAMPLE_ROWS_PER_PART = 16
 _SCORES_AT_ONCE = 1 << 20
 
 
@@ -61,19 +62,22 @@ def build_index(
     component, or is not of the most common length (the longer one, in a tie).
     """
     ship_package(vectors.sparkSession)
-    rows = _usable(vectors).dropDuplicates(["vec_id"])
+    rows = _usable(vectors)
     lengths = rows.groupBy(F.size("embedding").alias("dimensions")).count()
     commonest = lengths.orderBy(F.desc("count"), F.desc("dimensions")).first()
     if commonest is None:
         return NeighbourIndex(rows.withColumn("part", F.lit(0)), 0, None, np.zeros(0), 0, 1.0)
-    dimensions, count = commonest
-    rows = materialize(rows.where(F.size("embedding") == dimensions))
-
-    tuning_count = min(tuning_queries, count // 4)
-    tuning = rows.orderBy(F.xxhash64("vec_id")).limit(tuning_count).toArrow()
-    others = rows.where(~F.col("vec_id").isin(tuning["vec_id"].to_pylist())).select("embedding")
-    sample = _matrix(others.distinct().orderBy(F.xxhash64("embedding")).limit(sample_rows).toArrow())
-    parts = max(min(math.isqrt(count) // 4, len(sample) // _SAMPLE_ROWS_PER_PART), 1)
+    dimensions = commonest.dimensions
+    alike = rows.where(F.size("embedding") == dimensions).dropDuplicates(["vec_id"])
+    rows, count = materialize_measuring(alike, F.count("*"))
+
+    thinning = max(count // (_OVERSAMPLING * (sample_rows + tuning_queries)), 1)
+    drawn = rows.where(F.hash("vec_id") % thinning == 0)
+    tuning = drawn.orderBy(F.xxhash64("vec_id")).limit(min(tuning_queries, count // 4)).toArrow()
+    others = drawn.where(~F.col("vec_id").isin(tuning["vec_id"].to_pylist())).select("embedding")
+    shuffled = others.distinct().orderBy(F.xxhash64("embedding"))
+    sample = _matrix(shuffled.limit(sample_rows).toArrow())
+    parts = max(min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_PART), 1)
     router = Router.learn(sample, parts)
 
     def home(embeddings: pa.Array) -> pa.Array:
