@@ -1,7 +1,9 @@
 """Making this package importable in the Python workers of a cluster."""
 
 import io
+import uuid
 import zipfile
+from contextlib import closing
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -27,11 +29,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in root.rglob("*.py"):
                 archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-        target = ScratchFolder(spark, "code", outlives_scope=True) / f"{root.name}.zip"
-        stream = target.file_system.create(target.hadoop_path)
-        try:
+        name = f"{root.name}-{uuid.uuid4().hex}.zip"
+        target = ScratchFolder(spark, "code", outlives_scope=True) / name
+        with closing(target.file_system.create(target.hadoop_path)) as stream:
             stream.write(content.getvalue())
-        finally:
-            stream.close()
-        spark.sparkContext.addPyFile(target.file_system.makeQualified(target.hadoop_path).toString())
+        spark.sparkContext.addPyFile(str(target.file_system.makeQualified(target.hadoop_path)))
         _supplied_contexts.add(spark.sparkContext)
