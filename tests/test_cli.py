@@ -7,7 +7,7 @@ from bargain_radar import Currency, Rules, SlidingWindow
 from bargain_radar.cli import build_parser, main, rules_from
 from bargain_radar.sources.tables import item_table, lookup_table
 from bargain_radar.sources.topics import FolderTopic
-from tests.builders import item, listing, page_text, stash, subscriptions, write_tables
+from tests.builders import fetch, item, listing, page_text, stash, subscriptions, write_tables
 from tests.comparison import values
 
 
@@ -34,6 +34,24 @@ def test_a_query_writes_its_result(spark, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/result"), "price") == [7]
 
 
+def test_a_query_takes_its_own_parameters_only(spark, tmp_path):
+    pages = [fetch(n, f"c{n}", page_text(f"c{n + 1}")) for n in range(4)]
+    command = ["query", "replay_from_cursor", "--tables", write_tables(tmp_path, feed_pages=pages)]
+    main([*command, f"--output={tmp_path}/walk", "--set", "start=c1", "page_budget=2"])
+    assert values(spark.read.parquet(f"{tmp_path}/walk"), "change_id") == ["c1", "c2"]
+    with pytest.raises(SystemExit):
+        main([*command, "--set", "batches=2"])
+
+
+def test_ingest_from_a_cursor_prints_the_next(spark, tmp_path, capsys):
+    pages = [fetch(n, f"c{n}", page_text(f"c{n + 1}", stash("s", item("a")))) for n in range(4)]
+    places = f"--pages={write_tables(tmp_path, feed_pages=pages)}/feed_pages.parquet"
+    places += f" --listing-topic={tmp_path}/topic --job={tmp_path}/job"
+    main(f"ingest {places} --from-cursor c1 --page-budget 2".split())
+    assert capsys.readouterr().out == "c3\n"
+    assert values(FolderTopic(spark, f"{tmp_path}/topic").read(), "msg_offset") == [1, 2]
+
+
 def test_the_jobs_chain_from_page_files_to_payloads(spark, tmp_path):
     def run(command: str, *places: str) -> None:
         paths = [f"--{place}={tmp_path}/{place}" for place in places]

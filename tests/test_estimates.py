@@ -16,7 +16,7 @@ from bargain_radar.models.linear import LinearModel
 from bargain_radar.operators.market import priced_listings
 from bargain_radar.plans import models, reports
 from bargain_radar.plans.shared import read_listings, read_priced
-from tests.builders import frame, listing
+from tests.builders import frame, hot_keys_split, listing
 from tests.comparison import assert_same_rows, rows_of, sql_rows, values
 
 
@@ -110,6 +110,20 @@ def test_sale_labels_follow_the_next_publication(spark, folder):
     assert all(0 <= chance <= 1 for chance in values(predictions, "gone_chance"))
 
 
+@pytest.mark.parametrize("query", [models.learn_item_prices, models.learn_sale_chance])
+def test_splitting_hot_keys_changes_no_prediction(spark, awkward_folder, query):
+    whole = sorted(query(spark, awkward_folder).collect())
+    with hot_keys_split(spark):
+        split = sorted(query(spark, awkward_folder).collect())
+    assert whole and split == [pytest.approx(tuple(row), rel=1e-3) for row in whole]
+
+
+def test_rulings_on_held_out_sellers_are_foreseen(spark, large_folder):
+    held_out = models.learn_price_fixing(spark, large_folder).where("is_held_out")
+    guilty, innocent = (values(held_out.where(f"is_upheld = {x}"), "upheld_chance") for x in (True, False))
+    assert np.mean(np.sign(np.subtract.outer(guilty, innocent)) / 2 + 0.5) > 0.75
+
+
 def test_forecast_beats_repeating_the_last_price(spark, large_folder, tmp_path):
     written = forecast.forecast_prices(read_priced(spark, large_folder), str(tmp_path))
     report = written["report"].first()

@@ -46,7 +46,7 @@ EAGER = [
     *("cursor_chain_ends", "replay_from_cursor", "archive_feed_pages", "seller_trade_groups"),
     *("learn_item_prices", "learn_sale_chance", "forecast_hourly_prices", "cluster_sellers"),
     *("detect_price_fixing", "stream_price_stats", "feed_to_alerts", "serve_subscription_alerts"),
-    *("ingest_from_cursor", "reconcile_live_bargains"),
+    *("ingest_from_cursor", "reconcile_live_bargains", "learn_price_fixing"),
 ]
 
 
