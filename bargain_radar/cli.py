@@ -214,7 +214,7 @@ def _add_streaming_options(command: ArgumentParser) -> None:
     add = command.add_argument_group("streaming").add_argument
     add("--job", required=True, metavar="PATH", help="folder for checkpoints, state and quarantine")
     add("--interval", type=int, default=10, metavar="SECONDS", help="time between batches")
-    add("--max-batch", type=mebibytes, default=MAX_BATCH_BYTES, metavar="MIB", help="input per batch")
+    add("--max-batch", type=mebibytes, default=MAX_BATCH_BYTES, metavar="MIB", help="batch size")
     add("--finish", action="store_true", help="take the present input as complete, then stop")
 
 

@@ -26,8 +26,8 @@ _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
 _FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,\]}])"
 
-# A double prints a fraction as it was written unless it is long, tiny or padded, or has an exponent.
-_ALTERED_BY_PRINTING = r"[:,\[]\s*+-?(?:[0-9]++[eE]|[0-9]{8,}+\.|[0-9]++\.(?:[0-9]++[eE]|[0-9]{4}|[0-9]+0(?![0-9])))"
+# A double prints a fraction as it was written unless it is long, padded or has an exponent.
+_ALTERED_BY_PRINTING = r"[:,\[]\s*+-?(?:\d++[eE]|\d{8,}+\.|\d++\.(?:\d++[eE]|\d{4}|\d+0(?!\d)))"
 _MAY_HOLD_PRINTED_FRACTION = r'\n(?:[\[{]|-?[0-9]++\.[0-9]|"-?Infinity")'
 
 

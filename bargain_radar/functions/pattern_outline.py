@@ -7,8 +7,8 @@ from string import digits
 _MAX_LITERALS = 256
 _MAX_DEPTH = 100
 
-# A backtracking search takes the length of the name to the power of the choices in the pattern.
-_HARMLESS_CHOICES = 2
+# A backtracking search can take the name's length times longer for every choice in the pattern.
+_HARMLESS_CHOICES = 1
 
 _OPTIONAL = re.compile(r"[*?]|\{0*[,}]")
 _PLAIN_CLASS = re.compile(r"\[[^\\^-]+\]")

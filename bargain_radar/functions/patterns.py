@@ -65,7 +65,8 @@ def pattern_status(pattern: Column) -> Column:
     possessive repetition are invalid.
     """
     unsupported = F.exists(_tokens(pattern), lambda token: token.rlike(_UNSUPPORTED))
-    is_well_formed = _compiles(F.array_join(_tokens(pattern), "")) & _compiles(search_regex(pattern))
+    as_typed = F.array_join(_tokens(pattern), "")
+    is_well_formed = _compiles(as_typed) & _compiles(search_regex(pattern))
     return (
         F.when(pattern.isNull(), "missing")
         .when(is_well_formed & ~unsupported, "ok")
@@ -102,9 +103,7 @@ def _linear_regex(tokens: list[str]) -> str | None:
     if not can_backtrack(tokens):
         return None
     spelled = "".join(_RE2_SPELLING.get(token, token) for token in tokens)
-    regex = "(?i)" + re.sub(
-        r"(?s)\\(?:u(\w{4})|.)", lambda escape: rf"\x{{{escape[1]}}}" if escape[1] else escape[0], spelled
-    )
+    regex = "(?i)" + re.sub(r"(?<!\\)((?:\\\\)*)\\u(\w{4})", r"\1\\x{\2}", spelled)
     try:
         pc.match_substring_regex(pa.array([""]), regex)
     except pa.ArrowInvalid:

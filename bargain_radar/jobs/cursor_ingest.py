@@ -14,7 +14,8 @@ from bargain_radar.sources.topics import Topic
 
 # The offset of a record is its number in the feed. A folder topic also keeps where it came from.
 NUMBERED_RECORDS = f"""
-    {schemas.RECORDS}, step_no bigint, change_id string, fetch_id bigint, stash_pos int, item_pos int
+    {schemas.RECORDS}, step_no bigint, change_id string,
+    fetch_id bigint, stash_pos int, item_pos int
 """
 _STEPS = """
     step_no bigint, change_id string, fetch_id bigint, next_change_id string, item_count bigint,
@@ -36,9 +37,8 @@ def ingest_from_cursor(
     where the feed stalls or loops. A run notes its pages before it publishes them; if it is cut
     short, the next run publishes just those and returns their cursor.
     """
-    planned, done = (
-        AppendTable(pages.sparkSession, f"{job_folder}/{name}", _STEPS) for name in ("planned", "done")
-    )
+    planned = AppendTable(pages.sparkSession, f"{job_folder}/planned", _STEPS)
+    done = AppendTable(pages.sparkSession, f"{job_folder}/done", _STEPS)
     counts = (F.zeroifnull(F.max(name)) for name in ("step_no", "items_so_far"))
     steps_done, items_done = done.read().select(*counts).first()
     batch = f"after-step-{steps_done:012d}-{zlib.crc32(job_folder.encode()):08x}"
@@ -49,8 +49,8 @@ def ingest_from_cursor(
         walk = cursors.pages_in_feed_order(links, start, page_budget)
         if walk.isEmpty():
             return start
-        totals = {"step_no": steps_done, "items_so_far": items_done}
-        planned.append(walk.withColumns({name: F.col(name) + n for name, n in totals.items()}), batch)
+        walk = walk.withColumn("step_no", F.col("step_no") + steps_done)
+        planned.append(walk.withColumn("items_so_far", F.col("items_so_far") + items_done), batch)
 
     steps = planned.read_batches([batch])
     listing_topic.append(_numbered_records(pages, steps), batch)
@@ -61,11 +61,13 @@ def ingest_from_cursor(
 def _numbered_records(pages: DataFrame, steps: DataFrame) -> DataFrame:
     chosen = lookup_join(pages, steps.select("fetch_id"), ["fetch_id"], ["fetch_id"])
     records = feed.item_records(feed.parse_pages(chosen, feed.ITEM_TEXT)).select(
-        *feed.place_in_feed(F.col("msg_partition"), F.col("msg_offset")), "ts", "msg_key", "msg_value"
+        *feed.place_in_feed(F.col("msg_partition"), F.col("msg_offset")),
+        *("ts", "msg_key", "msg_value"),
     )
     on_page = F.row_number().over(Window.partitionBy("fetch_id").orderBy("stash_pos", "item_pos"))
     return records.join(steps, "fetch_id").select(
         F.lit(0).cast("bigint").alias("msg_partition"),
         (F.col("items_so_far") - F.col("item_count") + on_page).alias("msg_offset"),
-        *("ts", "msg_key", "msg_value", "step_no", "change_id", "fetch_id", "stash_pos", "item_pos"),
+        *("ts", "msg_key", "msg_value", "step_no", "change_id"),
+        *("fetch_id", "stash_pos", "item_pos"),
     )

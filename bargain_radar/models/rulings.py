@@ -1,4 +1,4 @@
-"""The chance that moderators would find a seller guilty of price fixing, learned from their rulings.
+"""The chance that moderators would find a seller guilty of price fixing, learned from rulings.
 
 Price fixers aim at one name: they flood it with inflated offers, or keep renewing bait on it.
 Honest sellers who are dear or are clearing out are so on many names. The features therefore measure
@@ -25,7 +25,7 @@ def final_rulings(rulings: DataFrame) -> DataFrame:
 
 
 def seller_focus(priced: DataFrame, factor: float = 2.0) -> DataFrame:
-    """Per seller, `flood_focus` and `bait_focus`, for prices `factor` above or below the going rate.
+    """Per seller, `flood_focus` and `bait_focus`, for prices `factor` off the going rate.
 
     Each is the number of such offers on the seller's worst name, times their share of all of them.
     """

@@ -48,7 +48,8 @@ def bargain_listings(
 
 def deal_alerts(bargains: DataFrame, subscriptions: SubscriptionIndex) -> DataFrame:
     """One row per bargain and matching subscription, with the message to send to the seller."""
-    return subscriptions.match(materialize(bargains.withColumn("private_message", purchase_message())))
+    with_message = bargains.withColumn("private_message", purchase_message())
+    return subscriptions.match(materialize(with_message))
 
 
 def newest_alerts(alerts: DataFrame, count: int = PAGE_LENGTH) -> DataFrame:

@@ -30,7 +30,10 @@ def item_transitions(writes: DataFrame, items: DataFrame) -> DataFrame:
         .unionByName(items.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
         .select("item_id", *RECORD_ORDER, "is_stored", F.struct(*ITEM_COLUMNS).alias("new_item"))
     )
-    folds = {"old_item": previous(F.col("new_item")), "is_stale": following(F.when(is_stored, True))}
+    folds = {
+        "old_item": previous(F.col("new_item")),
+        "is_stale": following(F.when(is_stored, True)),
+    }
     return (
         scan(reusable(timeline), ["item_id"], [*RECORD_ORDER, "is_stored"], folds)
         .where(~is_stored & F.col("is_stale").isNull())

@@ -75,7 +75,8 @@ def in_every_window(priced: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     window = rules.stats_window
     ahead = F.explode(F.sequence(F.lit(0), F.lit(window.panes - 1))).alias("panes_ahead")
     copies = priced.select("*", F.col("ts").alias("own_ts"), ahead)
-    return copies.withColumn("ts", pane_start(pane_number("ts", window) + F.col("panes_ahead"), window))
+    last_pane = pane_number("ts", window) + F.col("panes_ahead")
+    return copies.withColumn("ts", pane_start(last_pane, window))
 
 
 def price_stats_on_arrival(

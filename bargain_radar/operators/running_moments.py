@@ -142,7 +142,8 @@ def _from_measures(measures: Column) -> Moments:
     mean = without_overflow(lambda scale: measures[f"{_SCALES[scale]}_mean"])
     deviation = without_overflow(lambda scale: measures[f"{_SCALES[scale]}_deviation"])
     # Summing many equal prices drifts away from that price, which would break their tie.
-    return Moments(measures["n"], F.when(deviation == 0, measures["any"]).otherwise(mean), deviation)
+    exact_mean = F.when(deviation == 0, measures["any"]).otherwise(mean)
+    return Moments(measures["n"], exact_mean, deviation)
 
 
 def _with_history(timeline: DataFrame, group: Sequence[str], ages: Sequence[int]) -> DataFrame:

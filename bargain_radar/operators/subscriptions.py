@@ -113,7 +113,8 @@ class SubscriptionIndex:
             .withColumn("gram", F.explode(grams))
         )
         sharing = self._join(names, entries, self._bytes, "gram", ["clean_name"])
-        return sharing.where(folded.contains(F.col("literal"))).select("clean_name", *pair).distinct()
+        holding = sharing.where(folded.contains(F.col("literal")))
+        return holding.select("clean_name", *pair).distinct()
 
     def _matches(self, rows: DataFrame) -> DataFrame:
         name, linear = F.col("clean_name"), F.col("linear_regex")

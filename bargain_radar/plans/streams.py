@@ -102,7 +102,7 @@ def stream_changing_subscriptions(spark: SparkSession, folder: str) -> DataFrame
 
 
 def reconcile_live_bargains(spark: SparkSession, folder: str) -> DataFrame:
-    """Which of the bargains that were sent on arrival stand, which do not, and which were missed."""
+    """Which bargains that were sent on arrival stand, which do not, and which were missed."""
     listings = Replay(read_table(spark, folder, "watched_listings"), "seq")
     sent = reconciliation.bargain_table(spark, scratch_folder(spark, "bargains"))
     corrections = reconciliation.correction_table(spark, scratch_folder(spark, "corrections"))

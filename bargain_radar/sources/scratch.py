@@ -95,7 +95,7 @@ def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """`materialize` the result of `steps`, and free the scratch tables that they made on the way."""
+    """`materialize` the result of `steps`, and free the scratch tables made on the way."""
     path = scratch_folder(spark, "table")
     with scratch_scope():
         rows = steps()

@@ -30,6 +30,7 @@ _MAX_MERGED = 64
 # Keys are hashed to so many slots, and a part of a table holds a range of slots.
 _SLOTS = 1 << 16
 _PART = "part"
+_MOST_UNSORTED_PARTS = 4
 
 
 class _Table:
@@ -162,8 +163,10 @@ class UpsertTable(_VersionedTable):
         live = self._live_versions()
         if live != self._live_versions(before=batch):
             return
-        self._tidy_up(live)
-        self._add_version(self.latest(rows.to(self.schema)), f"{batch}-upsert" if batch else "upsert")
+        if live:
+            self._tidy_up(live)
+        label = f"{batch}-upsert" if batch else "upsert"
+        self._add_version(self.latest(rows.to(self.schema)), label)
 
     def compact(self) -> None:
         """Write the table out with one row per key, so that reads need not pass replaced rows."""
@@ -178,8 +181,10 @@ class UpsertTable(_VersionedTable):
         if keys_of is not None:
             return self.latest(with_keys_of(self._scan(versions, keys_of), keys_of, self.keys))
         whole = self._scan(versions)
-        if len(versions) <= 1 or is_small(whole):
-            return whole if len(versions) <= 1 else self.latest(whole)
+        if len(versions) <= 1:
+            return whole
+        if is_small(whole):
+            return self.latest(whole)
         base, updates = self._scan(versions[:1]), self._scan(versions[1:])
         updated = _key_list(updates, self.keys)
         contested = base.join(updated, self.keys, "semi").unionByName(updates)
@@ -216,12 +221,18 @@ class UpsertTable(_VersionedTable):
 
         paths = []
         for name in versions:
-            if near is None or name.endswith("-upsert"):
+            if near is None or not self._is_in_parts(name):
                 paths.append(f"{self.folder.path}/{name}")
             else:
                 paths += self._parts(self.folder / name, is_wanted)
         return self._read(paths)
 
+    def _is_in_parts(self, version: str) -> bool:
+        """Upserts are plain files, and so is a table that a backfill wrote."""
+        if version.endswith("-upsert"):
+            return False
+        return all(name.startswith(f"{_PART}=") for name in (self.folder / version).names())
+
     def _parts(self, version: Folder, is_wanted: Callable[[int, float], bool]) -> list[str]:
         """The paths of the wanted parts. Each is named for its first slot."""
         firsts = sorted(int(name.removeprefix(f"{_PART}=")) for name in version.names())
@@ -232,19 +243,23 @@ class UpsertTable(_VersionedTable):
         return [*firsts[1:], _SLOTS]
 
     def _tidy_up(self, live: list[str]) -> None:
-        if len(_upserts_among(live[1:])) < self.compact_after:
-            return
-        (base, *added), recent = live, _upserts_among(live)
-        is_worth_it = self._size(added) >= _COMPACT_AT_SHARE * self._size([base])
-        if base in recent or is_worth_it or len(added) - len(recent) >= _MAX_MERGED:
-            self.compact()
-        else:
-            self._merge(recent, self.latest(self._scan(recent)), "merged")
+        (base, *added), recent = live, _upserts_among(live[1:])
+        is_due = len(recent) >= self.compact_after
+        if not self._is_in_parts(base):
+            if is_due or self._size([base]) > _MOST_UNSORTED_PARTS * self.part_bytes:
+                self.compact()
+        elif is_due:
+            is_worth_it = self._size(added) >= _COMPACT_AT_SHARE * self._size([base])
+            if is_worth_it or len(added) - len(recent) >= _MAX_MERGED:
+                self.compact()
+            else:
+                self._merge(recent, self.latest(self._scan(recent)), "merged")
 
     def _merge(self, versions: list[str], rows: DataFrame, label: str) -> None:
-        """Let `rows` supersede the versions, which stay until the next merge for running readers."""
+        """Let `rows` supersede the versions, which readers may use until the next merge."""
         self._drop_own(set(self._versions()) - set(self._live_versions()))
-        part = self._slot() - F.pmod(self._slot(), F.lit(self._slots_per_part(self._size(versions))))
+        width = self._slots_per_part(self._size(versions))
+        part = self._slot() - F.pmod(self._slot(), F.lit(width))
         self._add_version(rows.withColumn(_PART, part).hint("rebalance", _PART), label, [_PART])
 
     def _size(self, versions: Sequence[str]) -> int:

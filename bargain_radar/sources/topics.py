@@ -49,7 +49,8 @@ class KafkaTopic:
     def read_stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         reader = self.spark.readStream.format("kafka").option("startingOffsets", "latest")
         if max_batch_bytes is not None:
-            reader = reader.option("maxOffsetsPerTrigger", max_batch_bytes // _USUAL_RECORD_BYTES + 1)
+            records = max_batch_bytes // _USUAL_RECORD_BYTES + 1
+            reader = reader.option("maxOffsetsPerTrigger", records)
         return from_kafka_rows(reader.options(subscribe=self.name, **self.options).load())
 
     def append(self, rows: DataFrame, batch: str) -> None:

@@ -3,7 +3,7 @@
 import json
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from functools import reduce
@@ -95,7 +95,7 @@ class WaitingRoom:
         job.at_end_of_input(self._release_all)
 
     def advance(self, newest_item: int | None, newest_stats: int | None, batch: str) -> float:
-        """Note how far a batch has taken the topics, release what is due, and return that second."""
+        """Note how far a batch took the topics, release what is due, and return that second."""
         last = self._marks.last_batch() or ""
         if last.endswith(_CLOSING):
             self._release_all()
@@ -155,7 +155,7 @@ def align_topics(
     job: StreamJob,
     enriched_records: DataFrame,
     stats_records: DataFrame,
-    admit: Callable[[DataFrame, str], None],
+    admit: BatchHandler,
     room: WaitingRoom,
     history: StatsHistory,
 ) -> None:
@@ -171,7 +171,8 @@ def align_topics(
 
     def take_in(rows: DataFrame, batch: str) -> None:
         items, stats = rows.where(is_item), rows.where(~is_item)
-        newest = accepted(rows).select(*(F.max(F.when(side, second)) for side in (is_item, ~is_item)))
+        per_topic = (F.max(F.when(side, second)) for side in (is_item, ~is_item))
+        newest = accepted(rows).select(*per_topic)
         with side_jobs() as start:
             start(lambda: set_items_aside(items, batch))
             start(lambda: set_stats_aside(stats, batch))

@@ -87,4 +87,5 @@ def _corrections(history: DataFrame, verdicts: DataFrame, rules: Rules) -> DataF
     true = alerts.bargain_listings(priced, rules).select(*_LISTING, F.lit(True).alias("is_true"))
     compared = verdicts.join(true, list(_LISTING), "full").fillna(False, ["is_sent", "is_true"])
     outcome = F.when(F.col("is_sent"), "withdrawn").otherwise("missed")
-    return compared.where("is_sent != is_true").withColumn("outcome", outcome).drop("is_sent", "is_true")
+    wrong = compared.where("is_sent != is_true")
+    return wrong.withColumn("outcome", outcome).drop("is_sent", "is_true")

@@ -54,8 +54,8 @@ def serve_subscriptions(
     index, history = current_index(job, subscriptions), StatsHistory(job, lookup, rules.lateness)
 
     def load(writes: DataFrame, batch: str) -> None:
-        stored = items.read(keys_of=writes)
-        room.table.append(changes.item_transitions(changes.squash_per_second(writes), stored), batch)
+        squashed, stored = changes.squash_per_second(writes), items.read(keys_of=writes)
+        room.table.append(changes.item_transitions(squashed, stored), batch)
         items.upsert(writes)
 
     def alert(transitions: DataFrame, batch: str) -> None:

@@ -38,8 +38,8 @@ def maintain_type_counts(
 
     def add(rows: DataFrame, batch: str) -> None:
         parts = _with_stored(type_counts(rows, rules).drop("last_seq"), table, batch)
-        totals = parts.groupBy(*table.keys, "window_end").agg(F.sum("type_count").alias("type_count"))
-        table.upsert(totals, batch)
+        total = F.sum("type_count").alias("type_count")
+        table.upsert(parts.groupBy(*table.keys, "window_end").agg(total), batch)
 
     job.for_each_batch("type_counts", market.select("seq", "ts", "type_line"), add)
 
@@ -54,7 +54,8 @@ def maintain_price_stats(
         moments = Moments(F.col("n"), F.col("avg_price"), F.col("std_price")).pack()
         table.upsert(merged_price_stats(parts.withColumn("moments", moments), rules), batch)
 
-    job.for_each_batch("price_stats", market.where("is_priced").select("ts", "clean_name", "price"), add)
+    priced = market.where("is_priced").select("ts", "clean_name", "price")
+    job.for_each_batch("price_stats", priced, add)
 
 
 def _with_stored(windows: DataFrame, table: UpsertTable, batch: str) -> DataFrame:

@@ -63,7 +63,9 @@ def test_rows_days_ahead_or_behind_all_count_in_their_own_windows(spark, rig):
     assert values(market.read(), "seq") == [1, 2, 3, 4, 5]
     per_day = {0: (2, 15, 5), 1: (2, 60, 10), 4: (1, 7, 0)}
     assert values(table.read(), "window_start", "n", "avg_price", "std_price") == [
-        (at(day * DAY + 60 * hour), *figures) for day, figures in per_day.items() for hour in range(-5, 1)
+        (at(day * DAY + 60 * hour), *figures)
+        for day, figures in per_day.items()
+        for hour in range(-5, 1)
     ]
 
 

@@ -120,7 +120,9 @@ def test_splitting_hot_keys_changes_no_prediction(spark, awkward_folder, query):
 
 def test_rulings_on_held_out_sellers_are_foreseen(spark, large_folder):
     held_out = models.learn_price_fixing(spark, large_folder).where("is_held_out")
-    guilty, innocent = (values(held_out.where(f"is_upheld = {x}"), "upheld_chance") for x in (True, False))
+    guilty, innocent = (
+        values(held_out.where(f"is_upheld = {x}"), "upheld_chance") for x in (True, False)
+    )
     assert np.mean(np.sign(np.subtract.outer(guilty, innocent)) / 2 + 0.5) > 0.75
 
 

@@ -157,7 +157,9 @@ NUMBERS = ["1e999", "12345678901234567890.5", "12345678.5", "-0.00001", "1.50",
 
 def test_a_number_in_a_text_field_keeps_its_spelling(spark):
     spellings = [*NUMBERS, '{"a":[1e999,"1e999",3]}']
-    decoded = records.decode_listings(topic(spark, *(f'{{"stashName": {n}, "x": 3}}' for n in spellings)))
+    decoded = records.decode_listings(
+        topic(spark, *(f'{{"stashName": {n}, "x": 3}}' for n in spellings))
+    )
     assert values(decoded, "stash_name", "x") == sorted((number, 3) for number in spellings)
 
 

@@ -142,7 +142,10 @@ def test_live_bargains_are_reconciled_with_the_ordered_history(spark, result_of,
     sent, true = bargains(judged.values()), bargains(brute_force.market(listings))
     expected = [
         row
-        | {f"live_{name}": judged.get(seq, {}).get(name) for name in ("n", "avg_price", "std_price")}
+        | {
+            f"live_{name}": judged.get(seq, {}).get(name)
+            for name in ("n", "avg_price", "std_price")
+        }
         | {"outcome": "missed" if seq not in sent else "confirmed" if seq in true else "withdrawn"}
         for seq, row in (sent | true).items()
     ]

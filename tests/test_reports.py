@@ -63,18 +63,28 @@ def test_a_price_that_doubles_every_six_hours(run):
 
 
 def test_a_rate_is_the_median_over_names_of_their_ratios_of_medians(run):
-    notes = {"Bow": ["100 chaos", "200 chaos", "2 exa"], "Axe": ["95 chaos", "1 exa"], "Cap": ["9 exa"]}
+    notes = {
+        "Bow": ["100 chaos", "200 chaos", "2 exa"],
+        "Axe": ["95 chaos", "1 exa"],
+        "Cap": ["9 exa"],
+    }
     offers = [(kind, note) for kind, own in notes.items() for note in own]
-    rows = [listing(n, n, type_line=kind, note=f"~b/o {note}") for n, (kind, note) in enumerate(offers)]
+    rows = [
+        listing(n, n, type_line=kind, note=f"~b/o {note}") for n, (kind, note) in enumerate(offers)
+    ]
     rates = run("implied_currency_rates", listings=rows)
-    assert values(rates, "currency", "name_count", "implied_rate", "fixed_rate") == [("exa", 2, 85, 83)]
+    [rate] = values(rates, "currency", "name_count", "implied_rate", "fixed_rate")
+    assert rate == ("exa", 2, 85, 83)
 
 
 def test_a_resale_is_the_next_offer_by_another_seller(run):
     offers = [("ann", 10), ("ann", 12), ("bob", 35), ("cyd", 99)]
-    rows = [listing(n, n, price, item_id="a", account_name=who) for n, (who, price) in enumerate(offers)]
+    rows = [
+        listing(n, n, price, item_id="a", account_name=who) for n, (who, price) in enumerate(offers)
+    ]
     resold = run("resold_bargains", listings=rows)
-    assert values(resold, "seq", "resale_seq", "resale_account", "price_ratio") == [(0, 2, "bob", 3.5)]
+    [resale] = values(resold, "seq", "resale_seq", "resale_account", "price_ratio")
+    assert resale == (0, 2, "bob", 3.5)
 
 
 def test_every_listing_leaves_the_funnel_at_its_first_obstacle(run):
@@ -89,4 +99,6 @@ def test_every_listing_leaves_the_funnel_at_its_first_obstacle(run):
         "out_of_band": listing(7, 7, 0),
     }
     funnel = run("listing_funnel", listings=rows.values())
-    assert values(funnel, "outcome", "n", "hour_share") == [(name, 1, 1 / 8) for name in sorted(rows)]
+    assert values(funnel, "outcome", "n", "hour_share") == [
+        (name, 1, 1 / 8) for name in sorted(rows)
+    ]

@@ -209,7 +209,9 @@ def test_pairing_orders_late_records_and_completes_a_failed_finish(spark, rig, m
 
 
 def test_old_statistics_are_forgotten_but_not_for_one_stray_time(spark, rig):
-    table = HourlyState(rig.idle_job, "stats", DATED_STATS, ["clean_name"], ["ts"], timedelta(hours=6))
+    table = HourlyState(
+        rig.idle_job, "stats", DATED_STATS, ["clean_name"], ["ts"], timedelta(hours=6)
+    )
     minutes = {"Old Ring": 0, "Axe": 400, "Bow": 401, "Cap": 402, "Misdated": 9000}
     for name, minute in minutes.items():
         table.upsert(frame(spark, [{"clean_name": name, "ts": at(minute)}], DATED_STATS), name)

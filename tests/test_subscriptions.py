@@ -77,9 +77,13 @@ def test_patterns_that_would_backtrack_for_hours_are_harmless(spark):
 def test_grouped_and_short_patterns_meet_few_names_and_each_once(spark, form):
     random = Random(4)
     words = ["".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(400)]
-    texts = [form.format(one, other if "[" not in form else "#") for one, other in zip(words, words[1:])]
+    texts = [
+        form.format(one, other if "[" not in form else "#") for one, other in zip(words, words[1:])
+    ]
     index = SubscriptionIndex(frame(spark, subscriptions(*texts * 2), schemas.SUBSCRIPTIONS))
-    pairs = values(index.candidates(column_of(spark, "clean_name", words * 3)), "clean_name", "name_pattern")
+    pairs = values(
+        index.candidates(column_of(spark, "clean_name", words * 3)), "clean_name", "name_pattern"
+    )
     assert len(texts) <= len(pairs) == len(set(pairs)) < 3 * len(texts)
 
 

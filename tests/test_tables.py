@@ -73,8 +73,9 @@ def test_upserts_keep_the_latest_row_in_any_order_and_through_compaction(spark,
 
 def test_a_few_keys_read_a_small_part_of_a_large_table(spark, tmp_path, split_hot_keys):
     table = UpsertTable(spark, str(tmp_path), ["key"], ["version"], VERSIONED, 2, part_bytes=4000)
-    table.upsert(spark.range(30_000).selectExpr("string(id) as key", "0 as version"))
-    table.compact()
+    backfill = spark.range(30_000).selectExpr("string(id) as key", "0 as version")
+    SnapshotTable(spark, str(tmp_path)).replace(backfill)
+    assert values(table.read(keys_of=versioned(spark, **{"7": 0})), "key") == ["7"]
     for version in (1, 2, 3):
         table.upsert(versioned(spark, **{"7": version, f"new{version}": version}), f"b{version}")
     assert [name.split("-")[-1] for name in table.folder.names()[-2:]] == ["merged", "upsert"]
