@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and works
-on all that the stage before it kept. All but the last return the columns that they were given.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
+works on all that the stage before it kept. All but the last return the columns they were given.
 
 A null or empty text is not toxic, repeats nothing and leaks nothing; such texts are near copies of
 one another, so one of them stays and is packed as the end id alone. A repeated row is gone after
