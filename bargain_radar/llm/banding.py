@@ -6,6 +6,7 @@ compared with all others, in tiles of bounded size that each return only a spann
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from bargain_radar.llm import arrays
 from bargain_radar.llm.batches import map_groups
 from bargain_radar.operators.hot_keys import lookup_join
+from bargain_radar.operators.ordered import following, previous, scan
 from bargain_radar.sources.scratch import materialize, materialize_measuring
 
 _LEAST_SET_WEIGHT = 256
@@ -57,18 +59,22 @@ class Banding:
         return keys.T.view(np.int64)
 
 
+def with_company(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows whose `key` another row has too. It takes one shuffle, which splits hot keys."""
+    others = {"before": previous(F.lit(True)), "after": following(F.lit(True))}
+    return scan(rows, ["key"], order, others).where("before or after").drop(*others)
+
+
 def collisions(keyed: DataFrame) -> DataFrame:
     """From distinct (`item`, `key`) rows, the `item`, `bucket` and `pivot` of all shared buckets.
 
     Close items collide in most bands, so buckets with the same members are made one.
     """
-    buckets = keyed.groupBy("key").agg(
-        F.bit_xor(F.xxhash64("item")).alias("bucket"),
-        F.min("item").alias("pivot"),
-        F.count("*").alias("members"),
+    colliding = materialize(with_company(keyed, ["item"]))
+    buckets = colliding.groupBy("key").agg(
+        F.bit_xor(F.xxhash64("item")).alias("bucket"), F.min("item").alias("pivot")
     )
-    shared = materialize(buckets.where("members > 1").drop("members"))
-    return lookup_join(keyed, shared, ["key"], ["item"]).drop("key").distinct()
+    return lookup_join(colliding, materialize(buckets), ["key"], ["item"]).drop("key").distinct()
 
 
 def verified_links(

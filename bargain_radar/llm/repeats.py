@@ -6,8 +6,8 @@
 3. Verified paragraphs are clustered by connected components. The document with the least `doc_id`
    keeps its paragraphs of a cluster, and all other documents lose theirs.
 
-Only hashes and positions are grouped, and every join that a popular paragraph could crowd is
-salted. Words are compared by 64-bit hashes.
+Only hashes and positions are grouped, and every group that a popular paragraph could crowd is
+split or salted. Words are compared by 64-bit hashes.
 """
 
 from functools import partial, reduce
@@ -31,6 +31,7 @@ from bargain_radar.llm.batches import (
 from bargain_radar.llm.paragraphs import RepeatRule
 from bargain_radar.operators.graph import connected_groups
 from bargain_radar.operators.hot_keys import lookup_join
+from bargain_radar.operators.ordered import max_before, scan
 from bargain_radar.session import temporary_settings
 from bargain_radar.sources.scratch import materialize, materialize_steps
 
@@ -56,7 +57,7 @@ def repeated_spans(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
         copies = materialize(_later_copies(_unnest(sketches, "whole")))
         originals = join_by_id(sketches, copies.select("doc_id"), "left_anti")
         lines = _unnest(originals, "lines")
-        distinct = materialize(_holders(lines, "item", "keys"))
+        distinct = materialize(_distinct_lines(lines))
         members = materialize_steps(
             spark, lambda: banding.collisions(distinct.select("item", F.explode("keys").alias("key")))
         )
@@ -97,20 +98,18 @@ def _unnest(rows: DataFrame, column: str) -> DataFrame:
     return rows.select("doc_id", F.inline(column))
 
 
-def _holders(places: DataFrame, *keys: str) -> DataFrame:
-    """Per key the first document that has it, as `keeper`, and whether any other has it too."""
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line with the first document that has it, as `keeper`, and whether others have it too."""
     first = F.min("doc_id")
-    return places.groupBy(*keys).agg(first.alias("keeper"), (first < F.max("doc_id")).alias("is_shared"))
-
-
-def _after_keeper(places: DataFrame, keepers: DataFrame) -> DataFrame:
-    judged = lookup_join(places, materialize(keepers.select("item", "keeper")), ["item"], ["doc_id"])
-    return judged.where("doc_id > keeper").select("doc_id", "start", "end")
+    is_shared = (first < F.max("doc_id")).alias("is_shared")
+    return lines.groupBy("item", "keys").agg(first.alias("keeper"), is_shared)
 
 
 def _later_copies(places: DataFrame) -> DataFrame:
     """The places whose `item` an earlier document has too."""
-    return _after_keeper(places, _holders(places, "item").where("is_shared"))
+    earliness = F.bitwise_not("doc_id")
+    judged = scan(places, ["item"], ["doc_id", "start"], {"earliest": max_before(earliness)})
+    return judged.where(F.col("earliest") > earliness).select("doc_id", "start", "end")
 
 
 def _later_lines(
@@ -123,14 +122,14 @@ def _later_lines(
         labelled.where("is_shared or label is not null").withColumn("label", F.coalesce("label", "item"))
     )
     keepers = materialize(repeated.groupBy("label").agg(F.min("keeper").alias("keeper")))
-    return _after_keeper(lines, lookup_join(repeated.drop("keeper"), keepers, ["label"], ["item"]))
+    keepers = materialize(lookup_join(repeated.select("item", "label"), keepers, ["label"], ["item"]))
+    judged = lookup_join(lines, keepers.drop("label"), ["item"], ["doc_id"])
+    return judged.where("doc_id > keeper").select("doc_id", "start", "end")
 
 
 def _suspects(sketches: DataFrame, distinct: DataFrame, members: DataFrame) -> DataFrame:
     """Per document, the `items` of colliding lines and the `firsts` of colliding floating runs."""
-    runs = _unnest(sketches, "floating")
-    shared = materialize(_holders(runs, "key").where("is_shared").select("key"))
-    floating = lookup_join(runs, shared, ["key"], ["doc_id"]).drop("key")
+    floating = banding.with_company(_unnest(sketches, "floating"), ["doc_id", "first"]).drop("key")
     lines = distinct.join(members, "item", "left_semi").select(F.col("keeper").alias("doc_id"), "item")
     return (
         floating.unionByName(lines, allowMissingColumns=True)
