@@ -26,7 +26,7 @@ _MISMATCH = _INSERTION + (1 << _FIELD_BITS)
 
 @dataclass(frozen=True)
 class Bands:
-    """Per band, where its pattern and its text lie among all symbols, and which diagonals it has."""
+    """Per band, where its pattern and its text lie among all symbols, and its diagonals."""
 
     pattern_start: np.ndarray
     pattern_length: np.ndarray
@@ -67,7 +67,8 @@ def align(patterns: np.ndarray, texts: np.ndarray, bands: Bands) -> Alignments:
 def _align_together(patterns: np.ndarray, texts: np.ndarray, bands: Bands) -> list[np.ndarray]:
     lanes = np.arange(bands.width.max())
     is_in_band = lanes < bands.width[:, None]
-    first, end = ((edge - bands.first_diagonal)[:, None] for edge in (bands.text_start, bands.text_end))
+    first = (bands.text_start - bands.first_diagonal)[:, None]
+    end = (bands.text_end - bands.first_diagonal)[:, None]
     rows = np.arange(len(first))
     cells = np.tile(_FIELD - lanes, (len(rows), 1))
     best, best_end = bands.pattern_length * _MISMATCH + _FIELD, np.zeros(len(rows), np.int64)
@@ -86,7 +87,8 @@ def _align_together(patterns: np.ndarray, texts: np.ndarray, bands: Bands) -> li
         left = bands.pattern_length - done
         stopped = cells[rows, lane] + left * _MISMATCH
         is_better = (left >= 0) & (stopped >> _FIELD_BITS < best >> _FIELD_BITS)
-        best, best_end = np.where(is_better, stopped, best), np.where(is_better, lane + done, best_end)
+        best = np.where(is_better, stopped, best)
+        best_end = np.where(is_better, lane + done, best_end)
     return [
         best // _INSERTION,
         bands.pattern_length - (best >> _FIELD_BITS & _FIELD),

@@ -50,7 +50,8 @@ class Banding:
     def keys(self, elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A bucket key per band for each set of 64-bit hashes. No set may be empty."""
         values = elements.astype(np.uint32)
-        multipliers = arrays.scramble(np.arange(1, self.bands * self.rows + 1)).astype(np.uint32) | 1
+        seeds = np.arange(1, self.bands * self.rows + 1)
+        multipliers = arrays.scramble(seeds).astype(np.uint32) | 1
         keys = np.repeat(np.arange(self.bands, dtype=np.uint64)[:, None], len(offsets) - 1, axis=1)
         for key, band in zip(keys, multipliers.reshape(self.bands, self.rows)):
             for multiplier in band:
@@ -123,11 +124,9 @@ def _cells(members: DataFrame) -> DataFrame:
     """Copy each member into a cell for every tile that its own has to be compared with."""
     far, near, is_near = F.col("far_tiles"), F.col("near_tiles"), F.col("is_near")
     draw = F.xxhash64("item")
-    tiled = members.select(
-        "*",
-        F.when(is_near, far + F.pmod(draw, near)).otherwise(F.pmod(draw, far)).alias("own"),
-        F.explode(F.sequence(F.lit(0), F.when(is_near, far).otherwise(far + near) - 1)).alias("other"),
-    )
+    own = F.when(is_near, far + F.pmod(draw, near)).otherwise(F.pmod(draw, far))
+    others = F.sequence(F.lit(0), F.when(is_near, far).otherwise(far + near) - 1)
+    tiled = members.select("*", own.alias("own"), F.explode(others).alias("other"))
     cell = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
     return tiled.select(cell.alias("cell"), "item", "elements")
 

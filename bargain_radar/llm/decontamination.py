@@ -176,8 +176,9 @@ class PassageIndex:
             for start in range(0, len(letters.symbols), _CHARACTERS_AT_ONCE)
             for q in self._indexes
         ]
-        passage, band = np.divmod(np.unique(np.concatenate([np.arange(0), *passed])), 1 << _BAND_BITS)
-        # A band begins at its first shared q-gram's stride, but edits may lead to earlier diagonals.
+        distinct = np.unique(np.concatenate([np.arange(0), *passed]))
+        passage, band = np.divmod(distinct, 1 << _BAND_BITS)
+        # Edits may lead to diagonals before the stride of the first shared q-gram.
         diagonal = (band - (1 << (_BAND_BITS - 1))) * stride - self._budgets[passage]
         first_text = np.searchsorted(letters.offsets[1:], diagonal, "right")
         reach = diagonal + 3 * stride + self._lengths[passage]

@@ -72,7 +72,12 @@ _GNU_LICENSES = {
     "LGPL": ("GNU Lesser General Public License", ("2.1", "3.0")),
     "AGPL": ("GNU Affero General Public License", ("3.0",)),
 }
-_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "SA": "ShareAlike",
+    "ND": "NoDerivatives",
+}
 _COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 

@@ -88,12 +88,14 @@ def build_index(
     return NeighbourIndex(placed, dimensions, router, _per_part(placed, parts), probes, reached)
 
 
-def search(index: NeighbourIndex, queries: DataFrame, k: int = 20, cell_rows: int = 20_000) -> DataFrame:
+def search(
+    index: NeighbourIndex, queries: DataFrame, k: int = 20, cell_rows: int = 20_000
+) -> DataFrame:
     """For each (`vec_id`, `embedding`) query, the `k` nearest indexed rows with another id.
 
     Returns `query_id`, `rank` from 1, `vec_id`, and as `score` the inner product in double
-    precision. Ties go to the smaller `vec_id`. A query gets fewer than `k` rows only if there are no
-    more. Unusable queries get none, and a repeated query is answered once.
+    precision. Ties go to the smaller `vec_id`. A query gets fewer than `k` rows only if there are
+    no more. Unusable queries get none, and a repeated query is answered once.
     """
     if index.router is None:
         return queries.sparkSession.createDataFrame([], _RESULT)
@@ -106,7 +108,8 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int = 20, cell_rows: in
         query, rank = np.nonzero(is_probed & (sizes[ranked] > 0))
         return arrays.lists_of(len(ranked), query, ranked[query, rank].astype(np.int32))
 
-    asking = _usable(queries).where(F.size("embedding") == index.dimensions).dropDuplicates(["vec_id"])
+    asking = _usable(queries).where(F.size("embedding") == index.dimensions)
+    asking = asking.dropDuplicates(["vec_id"])
     routed = materialize(asking.withColumn("parts", F.arrow_udf(route, "array<int>")("embedding")))
     probing = routed.select("vec_id", "embedding", F.explode("parts").alias("part"))
     shards, blocks = (
@@ -148,7 +151,7 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
 def _tune_probes(
     placed: DataFrame, router: Router, queries: pa.Table, k: int, recall: float
 ) -> tuple[int, float]:
-    """The fewest probes that reach `recall` of the queries' true neighbours, and what they reach."""
+    """The fewest probes that reach `recall` of the true neighbours, and what they reach."""
     if not len(queries) or router.parts == 1:
         return router.parts, 1.0
 
@@ -185,7 +188,8 @@ def _nearest(queries: pa.Table, stored: pa.Table, k: int) -> pa.Table:
             found.append((query + first, row, score))
     query, row, score = map(np.concatenate, zip(*found))
     nearest = arrays.structs_of(vec_id=ids[row], score=score, part=stored["part"].to_numpy()[row])
-    return pa.table({"query_id": query_ids, "nearest": arrays.lists_of(len(queries), query, nearest)})
+    per_query = arrays.lists_of(len(queries), query, nearest)
+    return pa.table({"query_id": query_ids, "nearest": per_query})
 
 
 def _rerank(

@@ -71,27 +71,35 @@ def evidence(rule: RepeatRule, texts: pa.Array, items: pa.Array, firsts: pa.Arra
     A line gives its shingles, and every floating paragraph of a run the hash of all its words.
     """
     paragraphs = _Paragraphs(Words.of(texts, keep_marks=True), rule)
-    words = paragraphs.words
+    return arrays.structs_of(
+        lines=_line_evidence(paragraphs, items), floating=_floating_evidence(paragraphs, firsts)
+    )
+
 
+def _line_evidence(paragraphs: "_Paragraphs", items: pa.Array) -> pa.Array:
     first, end = paragraphs.lines
     wanted, wanted_offsets = arrays.unpack_lists(items)
-    own = paragraphs.hashes(first, end) + words.owners[first]
-    _, chosen, _ = np.intersect1d(own, wanted + arrays.owners_of(wanted_offsets), return_indices=True)
-    first, end = first[np.sort(chosen)], end[np.sort(chosen)]
+    own = paragraphs.hashes(first, end) + paragraphs.words.owners[first]
+    asked = wanted + arrays.owners_of(wanted_offsets)
+    chosen = np.sort(np.intersect1d(own, asked, return_indices=True)[1])
+    first, end = first[chosen], end[chosen]
+
     shingles, offsets = paragraphs.shingles(first, end)
     line = arrays.owners_of(offsets)
     shingles = shingles[np.lexsort((shingles, line))].view(np.int64)
     is_new = arrays.changes(line, shingles)
     elements = arrays.lists_of(len(first), line[is_new], shingles[is_new])
-    lines = paragraphs.per_text(first, item=paragraphs.hashes(first, end), elements=elements)
+    return paragraphs.per_text(first, item=paragraphs.hashes(first, end), elements=elements)
+
 
+def _floating_evidence(paragraphs: "_Paragraphs", firsts: pa.Array) -> pa.Array:
     run_firsts, run_lengths, _ = paragraphs.floating_runs()
     wanted, wanted_offsets = arrays.unpack_lists(firsts)
-    runs = np.searchsorted(run_firsts, np.sort(wanted + words.offsets[arrays.owners_of(wanted_offsets)]))
-    runs = runs[runs < len(run_firsts)]
-    first = np.sort(arrays.ranges(run_firsts[runs], run_lengths[runs]))
-    floating = paragraphs.per_text(first, **paragraphs.describe(first, first + rule.min_words))
-    return arrays.structs_of(lines=lines, floating=floating)
+    asked = wanted + paragraphs.words.offsets[arrays.owners_of(wanted_offsets)]
+    is_asked = np.isin(run_firsts, asked)
+    first = arrays.ranges(run_firsts[is_asked], run_lengths[is_asked])
+    end = first + paragraphs.rule.min_words
+    return paragraphs.per_text(first, **paragraphs.describe(first, end))
 
 
 @dataclass(frozen=True)
@@ -110,7 +118,7 @@ class _Paragraphs:
         return self.long_enough(self.words.line_offsets())
 
     def floating_runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The runs of floating paragraphs with one minimum: the first, how many, and the minimum."""
+        """The runs of floating paragraphs with one minimum: the first, how many, and that."""
         length = self.rule.min_words
         gram = max(length * 2 // 5, 1)
         minima = arrays.sliding_min(arrays.gram_hashes(self.words.hashes, gram), length - gram + 1)

@@ -58,9 +58,9 @@ def co_train(
 ) -> QualityModel:
     """Learn from the `quality` column of `labels`, on a sample of at most `max_documents` of them.
 
-    In each of the `rounds`, each view passes on up to `per_round` documents of either class to which
-    it gives at least `confidence`; ties go by a hash of the id. With labels of one class only, or
-    none, the model gives all documents the same score.
+    In each of the `rounds`, each view passes on up to `per_round` documents of either class to
+    which it gives at least `confidence`; ties go by a hash of the id. With labels of one class
+    only, or none, the model gives all documents the same score.
     """
     chosen = materialize(sample_labels(labels, "quality", views, max_documents))
     labelled = _collect_examples(views, chosen)
@@ -81,7 +81,8 @@ def co_train(
         offered = _collect_examples(views, offers)
         for view in VIEWS:
             received = offered.filter(offered["teacher"].to_numpy() != view)
-            examples[view] = pa.concat_tables([examples[view], received.select(seed.column_names).cast(seed.schema)])
+            received = received.select(seed.column_names).cast(seed.schema)
+            examples[view] = pa.concat_tables([examples[view], received])
             models[view] = _fit_view(view, examples[view], len(seed))
         taken = taken.union(offers.select("doc_id"))
 
@@ -160,7 +161,8 @@ def _fit_view(view: str, examples: pa.Table, true_labels: int) -> LinearModel:
 def _calibrate(models: dict[str, LinearModel], unseen: pa.Table, good_share: float) -> QualityModel:
     """Platt-scale each view and blend them, weighing the classes as all labels have them."""
     classes = unseen["label"].to_numpy()
-    weights = np.where(classes, good_share / classes.mean(), (1 - good_share) / (1 - classes.mean()))
+    own_share = classes.mean()
+    weights = np.where(classes, good_share / own_share, (1 - good_share) / (1 - own_share))
 
     def fit(*opinions: np.ndarray) -> LinearModel:
         inputs = np.column_stack(opinions).astype(float)

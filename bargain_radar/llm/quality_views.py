@@ -57,14 +57,16 @@ def _content(words: Words) -> np.ndarray:
         counts = np.bincount(cells, minlength=len(sizes) * bins).reshape(-1, bins)
         return np.sqrt(counts / np.maximum(sizes, 1)[:, None])
 
-    return 255 * np.hstack((shares(words.hashes, _WORD_BINS), shares(arrays.scramble(shapes), _SHAPE_BINS)))
+    by_shape = shares(arrays.scramble(shapes), _SHAPE_BINS)
+    return 255 * np.hstack((shares(words.hashes, _WORD_BINS), by_shape))
 
 
 def _kinds(characters: np.ndarray) -> np.ndarray:
-    """0 for a capital, 1 for another letter, 2 for a digit, 3 for a stop or comma, 4 for the rest."""
+    """0 for a capital, 1 for another letter, 2 for a digit, 3 for a stop or comma, else 4."""
     alphabet = np.arange(characters.max(initial=0) + 1, dtype=np.uint32).view("U1")
-    tests = [test(alphabet) for test in (np.strings.isupper, np.strings.isalpha, np.strings.isdigit)]
-    return np.select([*tests, np.isin(alphabet, list(".,;:"))], range(4), 4)[characters]
+    tests = (np.strings.isupper, np.strings.isalpha, np.strings.isdigit)
+    kinds = [*(test(alphabet) for test in tests), np.isin(alphabet, list(".,;:"))]
+    return np.select(kinds, range(4), 4)[characters]
 
 
 def _page(texts: pa.Array, words: Words, metadata: tuple[pa.Array, ...]) -> np.ndarray:

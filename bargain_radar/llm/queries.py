@@ -57,7 +57,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_pieces(windows: DataFrame, with_ids: bool = False) -> DataFrame:
-    """A row per piece of packed windows, with the CRC-32 of the ids that its window holds for it."""
+    """A row per piece of packed windows, with the CRC-32 of its ids as the window holds them."""
     width = ID_TYPE.itemsize
     first_byte, bytes_long = F.col("offset") * width + 1, F.col("length") * width
     ids = F.col("token_ids").substr(first_byte.cast("int"), bytes_long.cast("int"))
@@ -113,7 +113,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without what it repeats of earlier ones, and the spans cut out."""
     cut = repeats.cut_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
     return cut.select(
         "doc_id",
         (F.size("spans") > 0).alias("has_repeats"),

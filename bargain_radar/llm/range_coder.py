@@ -68,7 +68,8 @@ class _Mixture:
         lanes = np.arange(len(alphabet_sizes))
         self._entries = alphabet_sizes + 1
         bounds = offsets_of(self._entries)
-        self._first, self._last, self._first_situation = bounds[:-1], bounds[1:] - 1, lanes * _SITUATIONS
+        self._first, self._last = bounds[:-1], bounds[1:] - 1
+        self._first_situation = lanes * _SITUATIONS
         self._counts = np.ones(bounds[-1], np.int16)
         self._counts[self._last] = 0
         self._outcomes = np.zeros(len(lanes) * _SITUATIONS * _OUTCOMES, np.int64)
@@ -85,7 +86,8 @@ class _Mixture:
         if self._uncounted:
             symbols, outcomes = np.array(self._uncounted).transpose(1, 2, 0).copy()
             np.add.at(self._counts, (symbols + self._first[:, None]).ravel(), np.int16(1))
-            np.add.at(self._outcomes, (outcomes + self._first_situation[:, None] * _OUTCOMES).ravel(), 1)
+            first_outcome = self._first_situation[:, None] * _OUTCOMES
+            np.add.at(self._outcomes, (outcomes + first_outcome).ravel(), 1)
         self._uncounted = []
         below = np.cumsum(self._counts, dtype=np.int16) - self._counts
         below -= np.repeat(below[self._first], self._entries)
@@ -111,7 +113,8 @@ class _Mixture:
         """The symbol whose share of the total frequency holds `point`."""
         if self._symbol_at is None:
             symbols = ranges(np.zeros_like(self._entries), self._entries).astype(np.int16)
-            self._symbol_at, self._first_point = symbols.repeat(self._counts), offsets_of(self._mass)[:-1]
+            self._symbol_at = symbols.repeat(self._counts)
+            self._first_point = offsets_of(self._mass)[:-1]
         guesses, weights = self._guesses, self._weights
         past = point - self._table.take(self._bases[0] + (guesses + guesses).astype(np.intp))
         is_swapped = (guesses[1] - guesses[0]) >> _SIGN

@@ -10,7 +10,7 @@ Only hashes and positions are grouped, and every group that a popular paragraph
 split or salted. Words are compared by 64-bit hashes.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -58,22 +58,27 @@ def repeated_spans(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
         originals = join_by_id(sketches, copies.select("doc_id"), "left_anti")
         lines = _unnest(originals, "lines")
         distinct = materialize(_distinct_lines(lines))
-        members = materialize_steps(
-            spark, lambda: banding.collisions(distinct.select("item", F.explode("keys").alias("key")))
-        )
-        suspects = materialize_steps(spark, lambda: _suspects(originals, distinct, members))
+        keyed = distinct.select("item", F.explode("keys").alias("key"))
+        members = materialize_steps(spark, partial(banding.collisions, keyed))
+        suspects = materialize_steps(spark, partial(_suspects, originals, distinct, members))
         found = materialize(_gather_evidence(texts, suspects, rule))
 
-        sets = _unnest(found, "lines").drop("doc_id")
-        similar = materialize_steps(spark, lambda: _later_lines(lines, distinct, members, sets, rule))
-        removals = reduce(DataFrame.union, [copies, similar, _later_copies(_unnest(found, "floating"))])
-        return map_groups(removals, "doc_id", _merge_spans, _SPANS)
+        def clustered_lines() -> DataFrame:
+            sets = _unnest(found, "lines").drop("doc_id")
+            links = banding.verified_links(members, sets, rule.similarity)
+            return _later_lines(lines, distinct, connected_groups(links))
+
+        similar = materialize_steps(spark, clustered_lines)
+        floating = _later_copies(_unnest(found, "floating"))
+        return map_groups(copies.union(similar).union(floating), "doc_id", _merge_spans, _SPANS)
 
     with temporary_settings(spark, _PROMPT_CLEANUP):
         return materialize_steps(spark, steps)
 
 
-def cut_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule(), spans: str = "spans") -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, rule: RepeatRule = RepeatRule(), spans: str = "spans"
+) -> DataFrame:
     """All rows, with their `repeated_spans` cut out of `text` and listed in the column `spans`.
 
     The white space around a span stays. Texts without repeats, null included, stay as they are.
@@ -81,7 +86,8 @@ def cut_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule(), spans: str = "
     repeats = repeated_spans(docs, rule).withColumnRenamed("spans", spans)
     docs = docs.drop(spans)
     marked = join_by_id(docs, repeats, "left")
-    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(_without(whole_text(), F.col(spans)))
+    shortened = _without(whole_text(), F.col(spans))
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(shortened)
     return marked.withColumn("text", text).select(
         *columns_of(docs), F.coalesce(spans, F.array()).alias(spans)
     )
@@ -99,7 +105,7 @@ def _unnest(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line with the first document that has it, as `keeper`, and whether others have it too."""
+    """Each line with the first document that has it, as `keeper`, and whether others do too."""
     first = F.min("doc_id")
     is_shared = (first < F.max("doc_id")).alias("is_shared")
     return lines.groupBy("item", "keys").agg(first.alias("keeper"), is_shared)
@@ -112,25 +118,23 @@ def _later_copies(places: DataFrame) -> DataFrame:
     return judged.where(F.col("earliest") > earliness).select("doc_id", "start", "end")
 
 
-def _later_lines(
-    lines: DataFrame, distinct: DataFrame, members: DataFrame, sets: DataFrame, rule: RepeatRule
-) -> DataFrame:
+def _later_lines(lines: DataFrame, distinct: DataFrame, clusters: DataFrame) -> DataFrame:
     """The lines whose cluster of equal and similar lines begins in an earlier document."""
-    clusters = connected_groups(banding.verified_links(members, sets, rule.similarity))
-    labelled = distinct.drop("keys").join(clusters.withColumnRenamed("node", "item"), "item", "left")
     repeated = materialize(
-        labelled.where("is_shared or label is not null").withColumn("label", F.coalesce("label", "item"))
+        distinct.join(clusters.withColumnRenamed("node", "item"), "item", "left")
+        .where("is_shared or label is not null")
+        .select("item", "keeper", F.coalesce("label", "item").alias("label"))
     )
-    keepers = materialize(repeated.groupBy("label").agg(F.min("keeper").alias("keeper")))
-    keepers = materialize(lookup_join(repeated.select("item", "label"), keepers, ["label"], ["item"]))
-    judged = lookup_join(lines, keepers.drop("label"), ["item"], ["doc_id"])
+    per_cluster = materialize(repeated.groupBy("label").agg(F.min("keeper").alias("keeper")))
+    keepers = lookup_join(repeated.drop("keeper"), per_cluster, ["label"], ["item"]).drop("label")
+    judged = lookup_join(lines.drop("keys"), materialize(keepers), ["item"], ["doc_id"])
     return judged.where("doc_id > keeper").select("doc_id", "start", "end")
 
 
 def _suspects(sketches: DataFrame, distinct: DataFrame, members: DataFrame) -> DataFrame:
     """Per document, the `items` of colliding lines and the `firsts` of colliding floating runs."""
     floating = banding.with_company(_unnest(sketches, "floating"), ["doc_id", "first"]).drop("key")
-    lines = distinct.join(members, "item", "left_semi").select(F.col("keeper").alias("doc_id"), "item")
+    lines = distinct.join(members, "item", "left_semi").selectExpr("keeper as doc_id", "item")
     return (
         floating.unionByName(lines, allowMissingColumns=True)
         .groupBy("doc_id")
@@ -140,8 +144,9 @@ def _suspects(sketches: DataFrame, distinct: DataFrame, members: DataFrame) -> D
 
 def _gather_evidence(texts: DataFrame, suspects: DataFrame, rule: RepeatRule) -> DataFrame:
     compute = partial(paragraphs.evidence, rule)
-    found = from_text(texts.sparkSession, compute, paragraphs.EVIDENCE, F.col("items"), F.col("firsts"))
-    return join_by_id(texts, suspects, "inner").select("doc_id", found.alias("of")).select("doc_id", "of.*")
+    asked = F.col("items"), F.col("firsts")
+    found = from_text(texts.sparkSession, compute, paragraphs.EVIDENCE, *asked).alias("of")
+    return join_by_id(texts, suspects, "inner").select("doc_id", found).select("doc_id", "of.*")
 
 
 def _merge_spans(removals: pa.RecordBatch) -> pa.RecordBatch:

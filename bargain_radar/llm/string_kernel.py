@@ -42,8 +42,8 @@ class Landmarks:
 
     def project(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
         """`kernel(words) @ coefficients` in bounded memory, rounded alike in any batch of words."""
-        weights = coefficients.astype(np.float32)
-        return np.concatenate([(block * weights).sum(axis=1) for block in self._kernel_blocks(words)])
+        weights, blocks = coefficients.astype(np.float32), self._kernel_blocks(words)
+        return np.concatenate([(block * weights).sum(axis=1) for block in blocks])
 
     def _kernel_blocks(self, words: pa.Array) -> Iterator[np.ndarray]:
         width = len(self.words)

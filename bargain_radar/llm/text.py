@@ -63,7 +63,8 @@ class Letters:
         kept = folded != SPACE
         kept[1:] |= kept[:-1].copy()
         sources = np.flatnonzero(kept)
-        return cls(folded.take(sources), np.searchsorted(sources, text_starts), sources, text_starts)
+        offsets = np.searchsorted(sources, text_starts)
+        return cls(folded.take(sources), offsets, sources, text_starts)
 
     def place_in_text(self, texts: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Where the symbols at `positions` stand in their original `texts`."""

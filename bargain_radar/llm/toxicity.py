@@ -23,7 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bargain_radar.llm import arrays
-from bargain_radar.llm.batches import doc_id, from_text, map_batches, spread, text_slices, whole_text
+from bargain_radar.llm.batches import (
+    doc_id,
+    from_text,
+    map_batches,
+    spread,
+    text_slices,
+    whole_text,
+)
 from bargain_radar.llm.labels import sample_labels
 from bargain_radar.llm.linear import fit_linear, sigmoid, squared_hinge_loss
 from bargain_radar.llm.memo import WordMemo
@@ -108,7 +115,7 @@ def train_toxicity(
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
-    """The score of the whole `text` column. A null or wordless text scores as a neutral sentence."""
+    """The score of the whole `text` column. A null or wordless text scores as neutral."""
     shared = spark.sparkContext.broadcast(replace(model))
 
     def score(texts: pa.Array) -> pa.Array:
@@ -238,7 +245,8 @@ def _fit(examples: pa.Table, landmark_count: int) -> ToxicityModel:
     for rows in text_slices(texts, 128 * 1024):
         sentences = Sentences.of(texts[rows])
         kernels = landmarks.kernel(sentences.vocabulary)
-        for text, members in zip(sentences.texts, np.split(sentences.words, sentences.offsets[1:-1])):
+        per_sentence = np.split(sentences.words, sentences.offsets[1:-1])
+        for text, members in zip(sentences.texts, per_sentence):
             features[rows.start + text] += kernels[members].sum(axis=0)
         features[rows] = features[rows] @ whitening.astype(np.float32)
     machine = fit_linear(features, np.array(list(labelled.values())), squared_hinge_loss, _PENALTY)

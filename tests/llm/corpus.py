@@ -30,7 +30,7 @@ def with_words_changed(chance: random.Random, text: str, count: int) -> str:
 
 
 def documents(spark: SparkSession, texts: list, ids: list | None = None) -> DataFrame:
-    """Documents numbered from 0, unless `ids` are given, with columns that must not get in the way."""
+    """Documents numbered from 0, unless `ids` are given, with extra columns of awkward names."""
     rows = list(zip(range(len(texts)) if ids is None else ids, texts))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(3)
     return docs.withColumns(dict.fromkeys(("lang", "source", *CLASHING_COLUMNS), F.lit("kept")))

@@ -26,7 +26,9 @@ def test_the_filter_loses_no_match_and_invents_none(edit_percent):
 
     items = [noise(length) for length in (20, 23, 40, 75)]
     texts = [
-        noise(chance.choice([0, 3, 40])) + with_edits(chance, item, edits, alphabet) + noise(edits % 3)
+        noise(chance.choice([0, 3, 40])) + with_edits(
+            chance, item, edits, alphabet
+        ) + noise(edits % 3)
         for item in items
         for edits in range(0, 20)
     ]

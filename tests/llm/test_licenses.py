@@ -50,7 +50,8 @@ def test_a_short_notice_must_match_in_full():
 
 
 def test_scan_reads_whole_texts_and_odd_rows(spark):
-    long_text = f"All rights reserved. {prose(random.Random(11), 90_000)} Licensed under CC BY-NC 4.0."
+    filler = prose(random.Random(11), 90_000)
+    long_text = f"All rights reserved. {filler} Licensed under CC BY-NC 4.0."
     found = by_id(scan_licenses(documents(spark, [long_text, *ODD_TEXTS])), "matches")
     names = [match.license for match in found.pop(0)]
     assert names == ["LicenseRef-All-Rights-Reserved", "CC-BY-NC-4.0"]

@@ -15,7 +15,9 @@ def table(spark, vectors, ids=None):
 
 def clustered(count: int) -> np.ndarray:
     chance = np.random.default_rng(0)
-    return chance.normal(size=(25, 16))[chance.integers(25, size=count)] + chance.normal(0, 0.5, (count, 16))
+    return chance.normal(size=(25, 16))[
+        chance.integers(25, size=count)
+    ] + chance.normal(0, 0.5, (count, 16))
 
 
 def test_parts_are_balanced_and_cut_few_edges():
@@ -36,7 +38,9 @@ def test_recall_with_a_third_of_all_vectors_equal(spark, cell_rows):
     assert index.probes <= len(index.part_sizes) / 2
 
     found = defaultdict(list)
-    for row in sorted(neighbours.search(index, rows.where("vec_id % 20 = 0"), 20, cell_rows).collect()):
+    for row in sorted(
+        neighbours.search(index, rows.where("vec_id % 20 = 0"), 20, cell_rows).collect()
+    ):
         found[row.query_id].append((-row.score, row.vec_id))
         assert row.rank == len(found[row.query_id])
         assert row.score == np.cumsum(vectors[row.query_id] * vectors[row.vec_id])[-1]

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bargain_radar.llm import queries
+from bargain_radar.llm.__main__ import main
+from tests.comparison import values
 from tests.llm.corpus import by_id, documents, prose
 
 
@@ -68,5 +70,14 @@ def test_classifiers_are_right_on_held_out_labels(spark, folder, query, label):
     ],
 )
 def test_reports_have_one_row_per_document(spark, folder, query):
-    expected = queries.read_table(spark, folder, "documents").select("doc_id").collect()
-    assert sorted(row.doc_id for row in query(spark, folder).collect()) == sorted(r[0] for r in expected)
+    expected = queries.read_table(spark, folder, "documents")
+    found = sorted(row.doc_id for row in query(spark, folder).collect())
+    assert found == values(expected, "doc_id")
+
+
+def test_the_command_line_writes_twenty_neighbours_per_query(spark, folder, tmp_path):
+    main(["nearest_neighbours", "--tables", folder, "--output", f"{tmp_path}/found"])
+    vectors = queries.read_table(spark, folder, "embeddings")
+    asked = values(vectors.where("vec_id % 20 = 0"), "vec_id")
+    found = values(spark.read.parquet(f"{tmp_path}/found"), "query_id", "rank")
+    assert found == [(query, rank) for query in asked for rank in range(1, 21)]

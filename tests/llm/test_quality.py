@@ -21,7 +21,10 @@ def graded():
         lambda count: " ".join(word for word in words(chance, count // 10) for _ in range(10)),
     ]
     sizes = [chance.randint(60, 300) for _ in range(1000)]
-    return [(prose(chance, size), 1) if n % 4 else (junk[n % 3](size), 0) for n, size in enumerate(sizes)]
+    return [
+        (prose(chance, size), 1) if n % 4 else (junk[n % 3](size), 0)
+        for n, size in enumerate(sizes)
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -52,7 +52,10 @@ def texts():
 
     made = [
         *(around(passage, " ") for _ in range(40)),
-        *(around(with_words_changed(chance, paragraph, chance.randint(0, 3)), "\n") for _ in range(60)),
+        *(
+            around(with_words_changed(chance, paragraph, chance.randint(0, 3)), "\n")
+            for _ in range(60)
+        ),
         *(around(tagline, "\n") for _ in range(5)),
         *(around(verses, " ") for _ in range(3)),
         *[prose(chance, 60)] * 3,
@@ -101,8 +104,12 @@ def test_bands_are_tuned_to_the_recall(similarity):
 def test_a_bucket_of_many_tiles_loses_no_link(spark):
     chance = random.Random(6)
     sets = {item: set(chance.sample(range(14), chance.randint(8, 10))) for item in range(150)}
-    members = spark.createDataFrame([(item, 7, 0) for item in sets], "item long, bucket long, pivot long")
-    listed = spark.createDataFrame([(k, list(v)) for k, v in sets.items()], "item long, elements array<long>")
+    members = spark.createDataFrame(
+        [(item, 7, 0) for item in sets], "item long, bucket long, pivot long"
+    )
+    listed = spark.createDataFrame(
+        [(k, list(v)) for k, v in sets.items()], "item long, elements array<long>"
+    )
     links = set(map(frozenset, banding.verified_links(members, listed, 0.8, 5000).collect()))
     expected = smallest_linked(list(sets), lambda a, b: jaccard(sets[a], sets[b]) >= 0.8)
     assert smallest_linked(list(sets), lambda a, b: {a, b} in links) == expected

@@ -24,7 +24,9 @@ def test_bit_slices_find_exactly_the_close_pairs_of_each_group(radius):
     centre, bits = chance.getrandbits(64), chance.sample(range(64), 10) + [0, 63]
     marks = [centre ^ sum(1 << bit for bit in bits if chance.random() < 0.2) for _ in range(300)]
     offsets = [0, 1, 3, 64, 65, 200, 300]
-    portions = close_pairs(np.array([mark % 2**64 for mark in marks], np.uint64), np.array(offsets), radius)
+    portions = close_pairs(
+        np.array([mark % 2**64 for mark in marks], np.uint64), np.array(offsets), radius
+    )
     assert sorted(pair for portion in portions for pair in zip(*portion)) == [
         (left, right)
         for first, end in zip(offsets, offsets[1:])
@@ -38,7 +40,13 @@ def test_groups_equal_those_of_all_pairs(spark, bucket_rows):
     chance = random.Random(3)
     popular, long_text = prose(chance, 300), prose(chance, 70_000)
     near_copies = [with_words_changed(chance, popular, chance.randint(0, 4)) for _ in range(250)]
-    texts = [*ODD_TEXTS, *near_copies, popular.upper(), long_text, *(prose(chance, 4) for _ in range(30))]
+    texts = [
+        *ODD_TEXTS,
+        *near_copies,
+        popular.upper(),
+        long_text,
+        *(prose(chance, 4) for _ in range(30)),
+    ]
     marks = list(map(plain_fingerprint, texts))
     labels = smallest_linked(range(len(texts)), lambda a, b: (marks[a] ^ marks[b]).bit_count() <= 2)
 
@@ -49,7 +57,9 @@ def test_groups_equal_those_of_all_pairs(spark, bucket_rows):
 
 
 def test_one_document_of_each_group_stays(spark):
-    docs = documents(spark, ["a b c", "A  b\nc", "x y", "x y", None, "", "a b c"], [5, 3, 8, 8, 1, 2, None])
+    docs = documents(
+        spark, ["a b c", "A  b\nc", "x y", "x y", None, "", "a b c"], [5, 3, 8, 8, 1, 2, None]
+    )
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [1, 3, 8, None]

@@ -141,7 +141,8 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path, texts, ids_of)
     stored = token_files.read_token_files(spark, path).orderBy("start").collect()
 
     assert [row.doc_id for row in stored] == [None, *sorted(ids[1:])]
-    assert [row.start for row in stored] == np.cumsum([0, *(r.n_tokens for r in stored)])[:-1].tolist()
+    sizes = [row.n_tokens for row in stored]
+    assert [row.start for row in stored] == (np.cumsum(sizes) - sizes).tolist()
     for row in stored:
         assert np.frombuffer(row.token_ids, "<u4").tolist() == ids_of(texts[ids.index(row.doc_id)])
 

@@ -59,11 +59,13 @@ def model(spark, labelled):
 def test_unseen_documents_are_told_apart(spark, labelled, model):
     docs = documents(spark, [text for text, _ in labelled[600:]])
     predicted = by_id(toxicity.score_toxicity(docs, model), "predicted")
-    assert sum(predicted[number] == label for number, (_, label) in enumerate(labelled[600:])) >= 294
+    is_right = [predicted[number] == label for number, (_, label) in enumerate(labelled[600:])]
+    assert sum(is_right) >= 294
 
 
 @pytest.mark.parametrize(
-    "disguise", ["IDIOT!", "i.d.i.o.t", "m o r o n", "wor*th-less", "worthxless", "patheetic", "idiiot"]
+    "disguise",
+    ["IDIOT!", "i.d.i.o.t", "m o r o n", "wor*th-less", "worthxless", "patheetic", "idiiot"],
 )
 def test_disguised_insults_are_recognised(model, disguise):
     assert model.scores(pa.array([f"Bake lumo {disguise} nipa sovi."]))[0] >= toxicity.THRESHOLD
