@@ -29,7 +29,7 @@ ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_FILE = "word_bpe_49k.json"
 _ID_LISTS = pa.list_(pa.uint32())
-_TEXT_BYTES_AT_ONCE = 12 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 7 * 1024 * 1024
 
 # The letters of Latin-1, which no Unicode normalization joins to a neighbour.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
@@ -96,7 +96,8 @@ class Encoder:
             offsets.append(len(ids))
         direct = pa.ListArray.from_arrays(offsets, np.array(ids, np.uint32))
         both = pa.concat_arrays([direct, self._by_text(words.filter(~is_plain))])
-        return both.take(np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1)
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return both.take(places)
 
     def _as_model_input(self, text: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -139,6 +140,8 @@ def tokenized_pools(
 
     def take(count: int) -> TokenizedDocuments:
         parts, waiting[:count] = waiting[:count], []
+        # Arrow would hold on to its working memory while NumPy takes its own for the pool.
+        pa.default_memory_pool().release_unused()
         return TokenizedDocuments(
             pa.concat_arrays([part.doc_ids for part in parts]),
             np.concatenate([part.lengths for part in parts]),
