@@ -69,13 +69,16 @@ def with_company(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def collisions(keyed: DataFrame) -> DataFrame:
     """From distinct (`item`, `key`) rows, the `item`, `bucket` and `pivot` of all shared buckets.
 
-    Close items collide in most bands, so buckets with the same members are made one.
+    Close items collide in most bands, so buckets with the same members are made one. The pivot is
+    the item with the most `copies`, which is likeliest to be the one that the others vary.
     """
     colliding = materialize(with_company(keyed, ["item"]))
     buckets = colliding.groupBy("key").agg(
-        F.bit_xor(F.xxhash64("item")).alias("bucket"), F.min("item").alias("pivot")
+        F.bit_xor(F.xxhash64("item")).alias("bucket"),
+        F.max_by("item", F.struct("copies", "item")).alias("pivot"),
     )
-    return lookup_join(colliding, materialize(buckets), ["key"], ["item"]).drop("key").distinct()
+    members = lookup_join(colliding.drop("copies"), materialize(buckets), ["key"], ["item"])
+    return members.drop("key").distinct()
 
 
 def verified_links(

@@ -58,7 +58,7 @@ def repeated_spans(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
         originals = join_by_id(sketches, copies.select("doc_id"), "left_anti")
         lines = _unnest(originals, "lines")
         distinct = materialize(_distinct_lines(lines))
-        keyed = distinct.select("item", F.explode("keys").alias("key"))
+        keyed = distinct.select("item", "copies", F.explode("keys").alias("key"))
         members = materialize_steps(spark, partial(banding.collisions, keyed))
         suspects = materialize_steps(spark, partial(_suspects, originals, distinct, members))
         found = materialize(_gather_evidence(texts, suspects, rule))
@@ -105,10 +105,9 @@ def _unnest(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line with the first document that has it, as `keeper`, and whether others do too."""
-    first = F.min("doc_id")
-    is_shared = (first < F.max("doc_id")).alias("is_shared")
-    return lines.groupBy("item", "keys").agg(first.alias("keeper"), is_shared)
+    """Each line with its number of `copies`, and as `keeper` the first document that has it."""
+    per_line = lines.groupBy("item", "keys")
+    return per_line.agg(F.min("doc_id").alias("keeper"), F.count("*").alias("copies"))
 
 
 def _later_copies(places: DataFrame) -> DataFrame:
@@ -122,7 +121,7 @@ def _later_lines(lines: DataFrame, distinct: DataFrame, clusters: DataFrame) ->
     """The lines whose cluster of equal and similar lines begins in an earlier document."""
     repeated = materialize(
         distinct.join(clusters.withColumnRenamed("node", "item"), "item", "left")
-        .where("is_shared or label is not null")
+        .where("copies > 1 or label is not null")
         .select("item", "keeper", F.coalesce("label", "item").alias("label"))
     )
     per_cluster = materialize(repeated.groupBy("label").agg(F.min("keeper").alias("keeper")))
