@@ -44,8 +44,15 @@ def archived_page(archive: UpsertTable, cursor: str) -> str | None:
 
 
 def resume_cursor(archive: UpsertTable) -> str:
-    """The cursor named by the most recently fetched end of a chain, or else the first cursor."""
+    """The cursor named by the most recently fetched end of a chain, or else the first cursor.
+
+    That end is mostly the newest page, in which case no other cursors are joined.
+    """
+    newest = F.max_by("next_change_id", F.struct(*schemas.FETCH_ORDER))
     with scratch_scope():
-        ends = page_cursors(archive.read()).where("is_resume")
-        newest = ends.select(F.max_by("next_change_id", F.struct(*schemas.FETCH_ORDER))).first()[0]
-    return FIRST_CURSOR if newest is None else newest
+        pages = archive.read()
+        cursor = pages.where("status = 'ok'").select(newest).first()[0]
+        wanted = archive.spark.range(1).select(F.lit(cursor).cast("string").alias("change_id"))
+        if not archive.read(keys_of=wanted).where("status = 'ok'").isEmpty():
+            cursor = page_cursors(pages).where("is_resume").select(newest).first()[0]
+    return FIRST_CURSOR if cursor is None else cursor

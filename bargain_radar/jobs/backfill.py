@@ -20,7 +20,8 @@ from bargain_radar.operators.statistics import latest_price_stats
 from bargain_radar.operators.subscriptions import SubscriptionIndex
 from bargain_radar.operators.validation import accepted, invalid_listings
 from bargain_radar.rules import DEFAULT_RULES, Rules
-from bargain_radar.sources.scratch import reusable, scratch_scope
+from bargain_radar.session import in_parallel
+from bargain_radar.sources.scratch import materialize, reusable, scratch_scope
 from bargain_radar.sources.tables import write_snapshots
 
 
@@ -52,16 +53,20 @@ def replay_alerts(
     listings: DataFrame, subscriptions: DataFrame, output: str, rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """Write the `alerts`, with `rejected_listings` and `rejected_subscriptions` beside them."""
-    index = SubscriptionIndex(subscriptions)
-    priced = priced_listings(essentials(listings, *schemas.STASH_PLACE), rules)
-    priced = reusable(priced.select(*alerts.ALERT_INPUT))
-    found = alerts.deal_alerts(alerts.bargain_listings(priced, rules), index)
-    return write_snapshots(
-        output,
-        alerts=found.select(*alerts.ALERT_COLUMNS, _day()),
-        rejected_listings=invalid_listings(listings),
-        rejected_subscriptions=index.rejected,
+
+    def find_bargains() -> DataFrame:
+        priced = priced_listings(essentials(listings, *schemas.STASH_PLACE), rules)
+        bargains = alerts.bargain_listings(reusable(priced.select(*alerts.ALERT_INPUT)), rules)
+        with_message = bargains.withColumn("private_message", purchase_message())
+        return materialize(with_message.select(*alerts.ALERT_COLUMNS[1:]))
+
+    bargains, index, written = in_parallel(
+        find_bargains,
+        lambda: SubscriptionIndex(subscriptions),
+        lambda: write_snapshots(output, rejected_listings=invalid_listings(listings)),
     )
+    found = index.match(bargains).select(*alerts.ALERT_COLUMNS, _day())
+    return written | write_snapshots(output, alerts=found, rejected_subscriptions=index.rejected)
 
 
 @scratch_scope()

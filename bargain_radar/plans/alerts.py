@@ -18,7 +18,7 @@ from bargain_radar.plans.shared import (
 )
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.schemas import STASH_PLACE
-from bargain_radar.sources.inputs import read_table, spread
+from bargain_radar.sources.inputs import read_table
 from bargain_radar.sources.scratch import reusable, scratch_folder
 
 _JUDGED = ("clean_name", "price", "n", "avg_price", "std_price")
@@ -37,7 +37,7 @@ def validate_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
 def match_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
     """For every subscription, the stored items in the alert band whose name it matches."""
     items = read_table(spark, folder, "stored_items").select("item_id", "clean_name", "price")
-    candidates = spread(items.where(in_alert_band(F.col("price"), DEFAULT_RULES)))
+    candidates = items.where(in_alert_band(F.col("price"), DEFAULT_RULES))
     matches = SubscriptionIndex(read_subscriptions(spark, folder)).match(candidates)
     return matches.select("sub_id", *items.columns)
 

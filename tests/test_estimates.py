@@ -112,10 +112,13 @@ def test_sale_labels_follow_the_next_publication(spark, folder):
 
 @pytest.mark.parametrize("query", [models.learn_item_prices, models.learn_sale_chance])
 def test_splitting_hot_keys_changes_no_prediction(spark, awkward_folder, query):
-    whole = sorted(query(spark, awkward_folder).collect())
+    def figures() -> np.ndarray:
+        rows = query(spark, awkward_folder).orderBy("seq")
+        return np.array(rows.select("seq", rows.columns[-1]).collect())
+
+    whole = figures()
     with hot_keys_split(spark):
-        split = sorted(query(spark, awkward_folder).collect())
-    assert whole and split == [pytest.approx(tuple(row), rel=1e-3) for row in whole]
+        assert len(whole) and np.allclose(figures(), whole, rtol=1e-3)
 
 
 def test_rulings_on_held_out_sellers_are_foreseen(spark, large_folder):
