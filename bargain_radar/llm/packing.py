@@ -1,6 +1,7 @@
 """Packing documents into training sequences by Karmarkar-Karp multiway differencing."""
 
 import heapq
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -33,6 +34,7 @@ def pack_documents(
     tokenizer_path: str | None = None,
     end_id: int = END_OF_DOCUMENT,
     pool_tokens: int = 2_000_000,
+    max_padding: float = 0.015,
 ) -> DataFrame:
     """Tokenize documents, close each with `end_id`, and pack them into windows of `capacity` ids.
 
@@ -40,20 +42,21 @@ def pack_documents(
     unsigned 32-bit integers, and its `pieces` in order. A piece is the `length` ids from `start` of
     a document with `doc_tokens` ids, and lies at `offset` in the window.
 
-    Only a document that is longer than a window is cut, into full windows and a rest. Every task
-    packs what it reads in pools of about `pool_tokens`, so nothing is shuffled, and which documents
-    share a window depends on how the input is split.
+    Every task packs what it reads in pools of about `pool_tokens`, so nothing is shuffled, and
+    which documents share a window depends on how the input is split. A document that is longer than
+    a window is cut into full windows and a rest. Others stay whole, unless their pool would then
+    waste more than the share `max_padding` and one window.
 
     A null or empty text is the end id alone. Every row is packed, also one that is repeated or has
     no `doc_id`. Pieces of equal length are taken in input order. No rows give no windows.
     """
-    if capacity < 1:
-        raise ValueError("capacity must be positive")
+    if capacity < 1 or not 0 <= max_padding < 1:
+        raise ValueError("need capacity >= 1 and 0 <= max_padding < 1")
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool in tokenized_pools(batches, tokenizer.value, end_id, pool_tokens):
-            yield _pack_pool(pool, capacity)
+            yield _pack_pool(pool, capacity, max_padding)
 
     windows = map_batches(spread(docs.select(doc_id(), whole_text().alias("text"))), pack, _WINDOWS)
     return windows.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
@@ -114,19 +117,43 @@ def balanced_partition(sizes: Sequence[int], count: int) -> list[tuple[int, list
     return partitions[0][-1] if partitions else []
 
 
-def _pack_pool(pool: TokenizedDocuments, capacity: int) -> pa.RecordBatch:
-    piece_counts = -(-pool.lengths // capacity)
-    doc = arrays.owners_of(arrays.offsets_of(piece_counts))
-    start = arrays.ranges(np.zeros_like(piece_counts), piece_counts) * capacity
-    length = np.minimum(pool.lengths[doc] - start, capacity)
+def _lay_out(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """The pieces of documents, as rows of their window, document, start and length."""
+    counts = -(-lengths // capacity)
+    doc = np.repeat(np.arange(len(lengths)), counts)
+    start = arrays.ranges(np.zeros_like(counts), counts) * capacity
+    length = np.minimum(lengths[doc] - start, capacity)
 
+    window = np.cumsum(length == capacity) - 1
     partial = np.flatnonzero(length < capacity)
-    windows = list(np.flatnonzero(length == capacity)[:, None])
-    windows += [partial[items] for items in fit_windows(length[partial].tolist(), capacity)]
-    order = np.concatenate(windows)
-    doc, start, length = doc[order], start[order], length[order]
-
-    piece_offsets = arrays.offsets_of([len(pieces) for pieces in windows])
+    shared = fit_windows(length[partial].tolist(), capacity)
+    for number, items in enumerate(shared, len(length) - len(partial)):
+        window[partial[items]] = number
+    return np.array((window, doc, start, length))
+
+
+def _tighten(pieces: np.ndarray, capacity: int, allowed: int) -> np.ndarray:
+    """Give up the emptiest windows beyond those `allowed`, and cut them into the widest gaps."""
+    loads = np.bincount(pieces[0], pieces[3]).astype(np.int64)
+    emptiest_first = np.argsort(loads, kind="stable")
+    given_up, hosts = emptiest_first[:-allowed], emptiest_first[-allowed:]
+    is_moved = np.isin(pieces[0], given_up)
+    _, doc, start, length = pieces[:, is_moved]
+
+    piece_edges, gap_edges = arrays.offsets_of(length), arrays.offsets_of(capacity - loads[hosts])
+    cuts = np.union1d(piece_edges, gap_edges[gap_edges < piece_edges[-1]])
+    piece = np.searchsorted(piece_edges, cuts[:-1], "right") - 1
+    host = hosts[np.searchsorted(gap_edges, cuts[:-1], "right") - 1]
+    fragments = (host, doc[piece], start[piece] + cuts[:-1] - piece_edges[piece], np.diff(cuts))
+    return np.hstack((pieces[:, ~is_moved], fragments))
+
+
+def _pack_pool(pool: TokenizedDocuments, capacity: int, max_padding: float) -> pa.RecordBatch:
+    allowed = math.ceil(len(pool.ids) / capacity / (1 - max_padding))
+    placed = _tighten(_lay_out(pool.lengths, capacity), capacity, allowed)
+    numbers, doc, start, length = placed[:, np.argsort(placed[0], kind="stable")]
+
+    piece_offsets = arrays.run_offsets(numbers)
     window = arrays.owners_of(piece_offsets)
     id_offsets = arrays.offsets_of(length)
     window_offsets = id_offsets[piece_offsets]
@@ -142,7 +169,7 @@ def _pack_pool(pool: TokenizedDocuments, capacity: int) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "n_tokens": np.diff(window_offsets),
-            "pieces": arrays.lists_of(len(windows), window, pieces),
+            "pieces": arrays.lists_of(len(piece_offsets) - 1, window, pieces),
             "token_ids": ids_as_binary(ids, window_offsets),
         }
     )

@@ -70,14 +70,15 @@ def test_every_item_gets_one_window_with_room(sizes):
     assert all(0 < sum(sizes[item] for item in window) <= 50 for window in windows)
 
 
-def test_packed_windows_hold_every_id_once_with_little_padding(spark, texts, ids_of):
+@pytest.mark.parametrize("are_awkward", [False, True])
+def test_packed_windows_hold_every_id_once_with_little_padding(spark, texts, ids_of, are_awkward):
+    texts = ["a " * 260] * 300 if are_awkward else texts
     windows = packing.pack_documents(documents(spark, texts), 512, pool_tokens=10_000)
     pieces = list_pieces(windows, with_ids=True).collect()
     rebuilt, filled = defaultdict(list), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert piece.start == len(rebuilt[piece.doc_id])
         assert piece.doc_tokens == len(ids_of(texts[piece.doc_id]))
-        assert piece.length == min(piece.doc_tokens - piece.start, 512)
         assert piece.ids_crc32 == zlib.crc32(piece.token_ids)
         rebuilt[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
     for piece in sorted(pieces, key=lambda piece: piece.offset):
@@ -88,6 +89,12 @@ def test_packed_windows_hold_every_id_once_with_little_padding(spark, texts, ids
     assert sum(filled.values()) > 0.93 * 512 * len(filled)
 
 
+def test_only_long_documents_are_cut_while_the_padding_allows(spark, texts):
+    windows = packing.pack_documents(documents(spark, texts), 512, max_padding=0.1)
+    for piece in list_pieces(windows).collect():
+        assert piece.length == min(piece.doc_tokens - piece.start, 512)
+
+
 def test_windows_are_padded_unless_their_length_is_a_power_of_two(spark):
     docs = documents(spark, ["a a a", "a a a a", "a a a a"], ids=[None, 7, 7])
     padded = packing.pad_windows(packing.pack_documents(docs, 6), 6, pad_id=9).collect()
