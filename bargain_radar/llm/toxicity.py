@@ -51,6 +51,7 @@ _LOG_ODDS_PER_MARGIN = 3
 _TEXT_BYTES_AT_ONCE = 4 * 1024 * 1024
 
 WordValues = Callable[[pa.Array], np.ndarray]
+SentenceChoice = Callable[[Sentences, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -103,12 +104,12 @@ def train_toxicity(
         )
         if toxic_share in (None, 0, 1):
             return model
-        examples = _telling_sentences(sample, _suspicion(sample, toxic_share))
+        examples = _examples(sample, _suspicion(sample, toxic_share), _most_suspicious)
         if len(examples["label"].unique()) < 2:
             return model
         model = _fit(examples, landmarks)
         for _ in range(rounds - 1):
-            hard = _telling_sentences(sample.where("not label"), model.word_values)
+            hard = _examples(sample.where("not label"), model.word_values, _hardest)
             examples = pa.concat_tables([examples, hard])
             model = _fit(examples, landmarks)
     return model
@@ -181,35 +182,47 @@ def _best_lift(stems: pa.Array, lifts: pa.Array, words: pa.Array) -> np.ndarray:
     return np.max(list(found), axis=0)
 
 
-def _telling_sentences(sample: DataFrame, word_values: WordValues) -> pa.Table:
+def _most_suspicious(sentences: Sentences, values: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """Each clean text's sentence with the highest word, and each toxic text's few highest."""
+    peaks = values[sentences.peaks(values)]
+    order = np.lexsort((-peaks, sentences.texts))
+    first = np.searchsorted(sentences.texts, sentences.texts)
+    rank, value = np.arange(len(order)) - first, peaks[order]
+    is_blamed = (rank < _BLAMED_PER_TEXT) & (value > _BLAME_SHARE * value[first])
+    return order[np.where(is_toxic[sentences.texts], is_blamed, rank == 0)]
+
+
+def _hardest(sentences: Sentences, values: np.ndarray, _: np.ndarray) -> np.ndarray:
+    """The sentence that decides each text's score, be it by one word or by many look-alikes."""
+    return sentences.best(sentences.totals(values))
+
+
+def _examples(sample: DataFrame, word_values: WordValues, choose: SentenceChoice) -> pa.Table:
+    """The chosen sentences of the sample, each with its highest word and its text's label."""
 
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
-                yield _pick_sentences(batch[rows], word_values)
+                yield _pick_sentences(batch[rows], word_values, choose)
 
     picked = map_batches(sample, pick, "sentence string, word string, value double, label boolean")
     return picked.toArrow().sort_by([(name, "ascending") for name in picked.columns])
 
 
-def _pick_sentences(texts: pa.RecordBatch, word_values: WordValues) -> pa.RecordBatch:
+def _pick_sentences(
+    texts: pa.RecordBatch, word_values: WordValues, choose: SentenceChoice
+) -> pa.RecordBatch:
     sentences = Sentences.of(texts["text"])
     values = word_values(sentences.vocabulary).astype(float)
-    peaks = sentences.peaks(values)
-    order = np.lexsort((-values[peaks], sentences.texts))
-    first = np.searchsorted(sentences.texts, sentences.texts)
-    rank, value = np.arange(len(order)) - first, values[peaks[order]]
-    is_toxic = texts["label"].to_numpy(zero_copy_only=False)[sentences.texts]
-    is_blamed = (rank < _BLAMED_PER_TEXT) & (value > _BLAME_SHARE * value[first])
-    is_picked = np.where(is_toxic, is_blamed, rank == 0)
-    words = sentences.vocabulary.take(peaks[order[is_picked]])
+    is_toxic = texts["label"].to_numpy(zero_copy_only=False)
+    chosen = choose(sentences, values, is_toxic)
+    peaks = sentences.peaks(values)[chosen]
     return pa.record_batch(
         {
-            "sentence": sentences.spell(order[is_picked]),
-            "word": pc.utf8_slice_codeunits(words, 0, MAX_WORD_LETTERS),
-            "value": value[is_picked],
-            "label": is_toxic[is_picked],
+            "sentence": sentences.spell(chosen),
+            "word": pc.utf8_slice_codeunits(sentences.vocabulary.take(peaks), 0, MAX_WORD_LETTERS),
+            "value": values[peaks],
+            "label": is_toxic[sentences.texts[chosen]],
         }
     )
 
