@@ -17,7 +17,7 @@ _ANY_NAME = [""]
 
 def required_literals(tokens: Sequence[str]) -> list[str]:
     """Texts of which every match holds at least one; just the empty text if none are known."""
-    if sum(map(_opens_group, tokens)) > _MAX_DEPTH:
+    if sum(map(opens_group, tokens)) > _MAX_DEPTH:
         return _ANY_NAME
     return _literals_of_group(iter(tokens))
 
@@ -26,14 +26,14 @@ def can_backtrack(tokens: Sequence[str]) -> bool:
     """Whether a search by trial and error could take very long."""
     choices = depth = 0
     for before, token in zip(["", *tokens], tokens):
-        depth += _opens_group(token) - (token == ")")
+        depth += opens_group(token) - (token == ")")
         if _is_repetition(token) and before == ")" and not token.startswith("?"):
             return True
         choices += _is_repetition(token) or (token == "|" and depth > 0)
     return choices > _HARMLESS_CHOICES
 
 
-def _opens_group(token: str) -> bool:
+def opens_group(token: str) -> bool:
     return token.startswith("(") and not token.endswith(")")
 
 
@@ -53,7 +53,7 @@ def _literals_of_group(tokens: Iterator[str]) -> list[str]:
         elif _is_repetition(token):
             parts = [*(parts[:-1] if _OPTIONAL.match(token) else parts), _ANY_NAME]
         else:
-            parts.append(_literals_of_group(tokens) if _opens_group(token) else _atom(token))
+            parts.append(_literals_of_group(tokens) if opens_group(token) else _atom(token))
     literals = list(dict.fromkeys(literals + _most_telling(parts)))
     return _ANY_NAME if "" in literals or len(literals) > _MAX_LITERALS else literals
 

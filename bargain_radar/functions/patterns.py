@@ -1,13 +1,12 @@
 """Checking and indexing the regular expressions that subscribers type."""
 
-import re
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bargain_radar.functions.linear_regex import linear_regex
 from bargain_radar.functions.pattern_outline import can_backtrack, required_literals
 
 _QUOTED = r"\\Q.*?(?:\\E|\z)"
@@ -32,9 +31,6 @@ _JVM_SPELLING = {
 }
 _IGNORE_CASE = "(?iud)"
 
-# Escapes that the JVM knows and RE2 spells differently.
-_RE2_SPELLING = {r"\Z": r"\z", r"\G": r"\A", r"\e": r"\x1b", r"\s": r"[\s\v]", r"\S": r"[^\s\v]"}
-
 _PLAN = pa.struct({"literals": pa.list_(pa.string()), "linear_regex": pa.string()})
 
 
@@ -69,11 +65,20 @@ def pattern_status(pattern: Column) -> Column:
     is_well_formed = _compiles(as_typed) & _compiles(search_regex(pattern))
     return (
         F.when(pattern.isNull(), "missing")
-        .when(is_well_formed & ~unsupported, "ok")
+        .when(is_well_formed & ~unsupported & ~_counts_nothing(_tokens(pattern)), "ok")
         .otherwise("invalid")
     )
 
 
+def _counts_nothing(tokens: Column) -> Column:
+    """Whether a count such as `{2}` follows nothing that can be repeated, which the JVM lets by."""
+
+    def is_stray(before: Column, token: Column) -> Column:
+        return token.isNotNull() & token.startswith("{") & before.rlike(r"\A[(|*+?{]")
+
+    return F.array_contains(F.zip_with(F.array_prepend(tokens, "|"), tokens, is_stray), True)
+
+
 def _compiles(regex: Column) -> Column:
     return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), regex).isNotNull()
 
@@ -95,22 +100,13 @@ def search_plan(pattern: Column) -> Column:
 
 
 def _plans(token_lists: pa.Array) -> pa.Array:
-    plans = [(required_literals(each), _linear_regex(each)) for each in token_lists.to_pylist()]
+    plans = [
+        (required_literals(tokens), linear_regex(tokens) if can_backtrack(tokens) else None)
+        for tokens in token_lists.to_pylist()
+    ]
     return pa.array(plans, _PLAN)
 
 
-def _linear_regex(tokens: list[str]) -> str | None:
-    if not can_backtrack(tokens):
-        return None
-    spelled = "".join(_RE2_SPELLING.get(token, token) for token in tokens)
-    regex = "(?i)" + re.sub(r"(?<!\\)((?:\\\\)*)\\u(\w{4})", r"\1\\x{\2}", spelled)
-    try:
-        pc.match_substring_regex(pa.array([""]), regex)
-    except pa.ArrowInvalid:
-        return None
-    return regex
-
-
 def search_in_linear_time(name: Column, regex: Column) -> Column:
     """Whether RE2 finds a `linear_regex` in the name; false if the regex is null."""
     return F.arrow_udf(_search, "boolean")(name, regex)

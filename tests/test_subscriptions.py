@@ -18,6 +18,7 @@ VALID = [
 ]
 INVALID = [
     *("(", "a)", "[a-", "[z-a]", "a\\", "*a", "a**", "a{3,2}"),
+    *("{2}a", "a|{2}", "({1,2}a)", "a{2}{3}", "a*{2}"),
     *("a(?=b)", "a(?!b)", "(?<=a)b", "(?<!a)b", r"(a)\1", r"(?<n>a)\k<n>"),
     *("(?>a)", "a*+", "a++", "a?+", "a{2}+", "(?x)a b"),
 ]
@@ -73,6 +74,39 @@ def test_patterns_that_would_backtrack_for_hours_are_harmless(spark):
     assert found == {(hostile[n], names[m]) for n, m in [(0, 0), (0, 2), (2, 1), (3, 2)]}
 
 
+def test_large_counts_and_rare_escapes_do_not_make_a_pattern_slow(spark):
+    hostile = [r"(.{0,40}){40}\d!", "^(a|aa){2,1500}$", ".*" * 12 + r"\h", "(a+){1,1001}?b"]
+    names = ["7" + "a" * 60 + "!", "b" + "a" * 60, "a" * 60, "ab 1!"]
+    started = time.monotonic()
+    found = matches(spark, hostile, names)
+    assert time.monotonic() - started < 60
+    assert found == {(hostile[n], names[m]) for n, m in [(0, 3), (1, 2), (2, 3), (3, 3)]}
+
+
+def test_the_linear_search_reads_escapes_and_counts_as_the_jvm_does(spark):
+    atoms = [
+        *(r"\h", r"\H", r"\v", r"\V", r"\s", r"\S", r"\R", r"\e", r"\cI", r"\011", r"\0141"),
+        *(r"[\h!]", r"[^\H]", r"[\s]", r"[^\S\t]", r"[\v\e]", r"\\h", r"\u00e9", "(?<n>a)"),
+        *("a{1001}", "a{2,1001}", "(a{40}){26,}", "(a|!{0,40}){2,40}?"),
+    ]
+    middles = [*" \t\n\v\x1b\x85\xa0\u2028\u3000!aÉ", "\r\n", "\\h", "aa", "a" * 1001, "a" * 1080]
+    cases = [{"regex": f"^x*{atom}y*$", "name": f"x{each}y"} for atom in atoms for each in middles]
+    linear = patterns.search_plan(F.col("regex")).linear_regex
+    searched = frame(spark, cases, "regex string, name string").select(
+        "*",
+        linear.isNotNull().alias("is_linear"),
+        patterns.search_in_linear_time(F.col("name"), linear).alias("found"),
+        F.regexp_like("name", patterns.search_regex(F.col("regex"))).alias("expected"),
+    )
+    assert values(searched.where("not is_linear or found != expected"), "regex", "name") == []
+
+
+def test_malformed_counts_and_escapes_stop_no_other_subscription(spark):
+    broken = ["{2}{3}a*", "a*b*{9999999999,1}", "a*b*){2000}", r"a*b*\uzzzz", "a*b*\\c", "a*b*\\"]
+    broken.append("a*b*c{" + "9" * 5000 + "}")
+    assert matches(spark, [*broken, "bow"], ["Bow"]) == {("bow", "Bow")}
+
+
 @pytest.mark.parametrize("form", ["{}|{}", "({}|{})", "^(?:x?({})+|[{}]{{6}}\\.)$", "{:.3}|{:.3}"])
 def test_grouped_and_short_patterns_meet_few_names_and_each_once(spark, form):
     random = Random(4)
