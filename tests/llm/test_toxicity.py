@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from bargain_radar.llm import string_kernel, toxicity
+from bargain_radar.llm.sentences import Sentences
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 # The rude texts are made up for the test.
@@ -79,6 +80,14 @@ def test_the_end_of_a_long_text_counts_and_odd_texts_are_clean(spark, model):
     assert sorted(by_id(kept, "text")) == list(range(1, docs.count()))
 
 
+def test_the_hardest_sentence_is_the_one_whose_words_add_up_most():
+    sentences = Sentences.of(pa.array(["Idiom here. Los con los con. Plain words."]))
+    likeness = {"idiom": 0.5, "los": 0.3, "con": 0.2}
+    values = np.array([likeness.get(word, 0) for word in sentences.vocabulary.to_pylist()])
+    hardest = toxicity._hardest(sentences, values, np.array([False]))
+    assert sentences.spell(hardest).to_pylist() == ["los con los con"]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 1), (1, 0)]])
 def test_without_usable_labels_nothing_is_toxic(spark, labels):
     docs = documents(spark, ODD_TEXTS)
