@@ -2,8 +2,8 @@
 
 By the q-gram lemma, a passage of `m` characters that occurs with at most `k` edits shares at least
 `m + 1 - q * (k + 1)` of its q-grams with that place, all within `k + 1` neighbouring diagonals.
-Shared q-grams are counted in bands of diagonals that overlap by more than `k`, and only bands that
-reach the bound are aligned. The filter therefore never loses a match.
+Shared q-grams are counted in overlapping bands of that width, one from each of them on, and only
+bands that reach the bound are aligned. The filter therefore never loses a match.
 
 The benchmark goes to the documents, in blocks of bounded size, so no q-gram is ever shuffled.
 """
@@ -195,14 +195,15 @@ class PassageIndex:
         return passage, text, bands
 
     def _filter(self, symbols: np.ndarray, position: int, q: int) -> np.ndarray:
-        """The bands, of two strides each, that share enough q-grams with their passage."""
+        """The strides of diagonals in which a band begins that shares enough q-grams."""
         index, origins = self._indexes[q]
         asked, entry = index.look_up(_q_grams(symbols, q))
-        hits = np.sort((origins[entry] + asked + position) >> self._stride_bits)
-        offsets = arrays.run_offsets(hits)
-        strides, shared = hits[offsets[:-1]], np.diff(offsets)
-        shared[:-1] += shared[1:] * (np.diff(strides) == 1)
-        return strides[shared >= self._needed[strides >> _BAND_BITS]]
+        hits = np.sort(origins[entry] + asked + position)
+        passage = hits >> (_BAND_BITS + self._stride_bits)
+        last = np.arange(-1, len(hits) - 1) + self._needed.take(passage)
+        is_narrow = hits.take(last, mode="clip") - hits <= self._budgets.take(passage)
+        strides = hits[is_narrow & (last < len(hits))] >> self._stride_bits
+        return strides[arrays.changes(strides)]
 
 
 def _q_grams(symbols: np.ndarray, q: int) -> np.ndarray:

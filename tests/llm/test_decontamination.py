@@ -43,6 +43,16 @@ def test_the_filter_loses_no_match_and_invents_none(edit_percent):
                 assert edit_distances(item, text[leak["start"] : leak["end"]])[-1] == leak["edits"]
 
 
+@pytest.mark.parametrize("edit", ["{}0", "", "0"])
+def test_a_whole_budget_of_evenly_spread_edits_is_found_on_any_diagonal(edit):
+    item = "".join(random.Random(9).choices("abcdefghijklmnopqrstuvwxyz", k=150))
+    places = range(7, 135, 9)
+    worst = "".join(edit.format(each) if at in places else each for at, each in enumerate(item))
+    texts = pa.array(["1" * shift + worst for shift in range(40)])
+    found = PassageIndex([(1, item)], LeakRule()).search(texts).to_pylist()
+    assert [[leak["edits"] for leak in leaks] for leaks in found] == [[15]] * len(texts)
+
+
 def test_leaks_are_found_at_every_place_of_a_long_text():
     chance = random.Random(7)
     item = prose(chance, 14).strip(".,")
