@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from bargain_radar import schemas
+from bargain_radar.operators import graph
 from bargain_radar.session import build_session
 from tests import awkward_tables
 from tests.builders import frame, hot_keys_split, subscriptions, write_tables
@@ -60,6 +61,19 @@ def either_way(request) -> None:
         request.getfixturevalue("split_hot_keys")
 
 
+@pytest.fixture
+def pass_plans(monkeypatch) -> list[str]:
+    """Fills with the physical plan of every pass that is made over a table of links."""
+    plans, run_pass = [], graph.materialize_measuring
+
+    def recording(rows, aggregate):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return run_pass(rows, aggregate)
+
+    monkeypatch.setattr(graph, "materialize_measuring", recording)
+    return plans
+
+
 @pytest.fixture
 def rig(spark, tmp_path) -> Rig:
     return Rig(spark, tmp_path)

@@ -60,6 +60,13 @@ def test_a_walk_stops_before_going_around_a_cycle_again(links, either_way):
     assert values(walk_from(links, "tail", 100), "step_no", "node") == [*enumerate(walk("tail"), 1)]
 
 
+def test_a_walk_does_not_broadcast_many_links(spark, pass_plans):
+    ring = spark.range(60_000).selectExpr("string(id) node", "string((id + 7) % 60000) target")
+    steps = values(walk_from(ring, "59990", 4), "step_no", "node")
+    assert steps == [(1, "59990"), (2, "59997"), (3, "4"), (4, "11")]
+    assert pass_plans and not any("Broadcast" in plan for plan in pass_plans)
+
+
 def test_connected_groups(spark, either_way):
     random = Random(11)
     path = random.sample([f"path{n}" for n in range(40)], 40)
