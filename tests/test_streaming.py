@@ -366,3 +366,12 @@ def test_runs_from_a_cursor_number_on_and_stop_at_a_loop(spark, rig, monkeypatch
         (2, 1, 5, 0, 2),
         (3, 3, 3, 1, 0),
     ]
+
+
+def test_ingest_from_a_cursor_does_not_broadcast_the_links_of_a_long_feed(spark, rig, pass_plans):
+    landed = (fetch(n, str(n), page_text(str(n + 1), stash("s", item("p")))) for n in range(60_000))
+    pages = frame(spark, landed, schemas.FEED_PAGES)
+    topic = FolderTopic(spark, rig.path("topic"), NUMBERED_RECORDS)
+    assert ingest_from_cursor(pages, topic, rig.path("job"), "7", page_budget=3) == "10"
+    assert values(topic.read(), "msg_offset", "fetch_id") == [(1, 7), (2, 8), (3, 9)]
+    assert pass_plans and not any("Broadcast" in plan for plan in pass_plans)
