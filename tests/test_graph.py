@@ -47,6 +47,13 @@ def test_every_node_of_a_lone_chain_finds_its_end(spark, length):
     assert values(ends, "node", "end", "hops") == [(n, 0, n) for n in range(length)]
 
 
+def test_finding_ends_does_not_broadcast_many_links(spark, pass_plans):
+    chains = spark.range(60_000).selectExpr("id as node", "if(id % 5 = 0, null, id - 1) as target")
+    ends = values(follow_to_end(chains), "node", "end", "hops")
+    assert ends == [(n, n - n % 5, n % 5) for n in range(60_000)]
+    assert pass_plans and not any("Broadcast" in plan for plan in pass_plans)
+
+
 @pytest.mark.parametrize(
     ("start", "budget"),
     [("chain0", 100), ("chain0", 9), ("chain0", 1), ("chain6", 100), ("cycle0", 100), ("none", 9)],
