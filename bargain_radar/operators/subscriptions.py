@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bargain_radar.functions import patterns
-from bargain_radar.operators.hot_keys import salted_join
+from bargain_radar.operators.hot_keys import salted_join, shuffle_width
 from bargain_radar.shipping import ship_package
+from bargain_radar.sources.inputs import useful_tasks
 from bargain_radar.sources.scratch import materialize_measuring, reusable
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -22,6 +23,10 @@ _GRAM_LENGTH = 4
 _ROW_OVERHEAD_BYTES = 64
 _SUBSCRIBER_COLUMNS = ("sub_id", "opened_at", "closed_at")
 
+_SHORTEST_PERIOD_SECONDS = 64
+# An epoch second that lies after every timestamp.
+_NEVER = 1 << 44
+
 
 def with_status(subscriptions: DataFrame) -> DataFrame:
     """Add `status`: `ok`, `missing` or `invalid`."""
@@ -34,6 +39,22 @@ def is_open() -> Column:
     return (F.col("opened_at") <= ts) & F.coalesce(ts < F.col("closed_at"), F.lit(True))
 
 
+def _open_seconds() -> tuple[Column, Column]:
+    """The epoch seconds in which a subscription opens and closes."""
+    return F.unix_seconds("opened_at"), F.coalesce(F.unix_seconds("closed_at"), F.lit(_NEVER))
+
+
+def _period_bits() -> Column:
+    """The binary logarithm of a power of eight seconds that the subscription does not outlast."""
+    first, last = _open_seconds()
+    length = F.greatest(last - first, F.lit(_SHORTEST_PERIOD_SECONDS))
+    return (3 * F.ceil(F.log2(length) / 3)).cast("int")
+
+
+def _period(second: Column) -> Column:
+    return F.call_function("shiftright", second, F.col("_bits"))
+
+
 class SubscriptionIndex:
     """Subscriptions that have been checked and indexed once, for any number of matches.
 
@@ -57,10 +78,12 @@ class SubscriptionIndex:
             F.zeroifnull(F.sum(entry_bytes)),
             F.flatten(F.collect_set(F.sort_array(F.array_distinct(gram_lengths)))),
             F.count("_plan.linear_regex"),
+            F.collect_set(_period_bits()),
         )
-        self._subscriptions, (self._bytes, lengths, self._linear_count) = materialize_measuring(
+        self._subscriptions, measured = materialize_measuring(
             planned.withColumn("_regex", patterns.search_regex(pattern)), facts
         )
+        self._bytes, lengths, self._linear_count, self._bits_in_use = measured
         self._gram_lengths = sorted({*lengths, _GRAM_LENGTH})
 
     @property
@@ -77,6 +100,28 @@ class SubscriptionIndex:
         wanted = self.for_subscribers(self._matches(rows), ["clean_name"]).drop("name_pattern")
         return self._join_by_name(rows, wanted, F.octet_length("clean_name"))
 
+    def match_while_open(self, rows: DataFrame) -> DataFrame:
+        """Like `match`, but only for the subscriptions that are open at the row's `ts`.
+
+        A subscription is filed under the one or two periods of about its own length that it
+        touches, and a row looks up its own period of each length. So it does not meet the
+        subscribers who came and went at other times, however many chose the same pattern.
+        """
+        first, last = _open_seconds()
+        spans = (
+            self._subscriptions.where(first <= last)
+            .select("name_pattern", *_SUBSCRIBER_COLUMNS, _period_bits().alias("_bits"))
+            .withColumn("_period", F.explode(F.sequence(_period(first), _period(last))))
+        )
+        asking = (
+            self.match_patterns(rows)
+            .withColumn("_bits", F.explode(F.lit(sorted(self._bits_in_use)).cast("array<int>")))
+            .withColumn("_period", _period(F.unix_seconds("ts")))
+        )
+        keys = ["name_pattern", "_bits", "_period"]
+        nearby = self._join(asking, spans, 2 * self._bytes, keys, rows.columns)
+        return nearby.where(is_open()).drop(*keys)
+
     def match_patterns(self, rows: DataFrame) -> DataFrame:
         """Like `match`, but adds each matching `name_pattern` once, however many have chosen it."""
         size = F.octet_length("clean_name") + F.octet_length("name_pattern")
@@ -85,7 +130,7 @@ class SubscriptionIndex:
     def for_subscribers(self, rows: DataFrame, row_id: list[str]) -> DataFrame:
         """Repeat each row for every subscription with its `name_pattern`."""
         subscribers = self._subscriptions.select("name_pattern", *_SUBSCRIBER_COLUMNS)
-        return self._join(rows, subscribers, self._bytes, "name_pattern", row_id)
+        return self._join(rows, subscribers, self._bytes, ["name_pattern"], row_id)
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """The distinct pairs of a `clean_name` and a `name_pattern` that have to be searched."""
@@ -105,14 +150,16 @@ class SubscriptionIndex:
             return F.transform(starts, lambda start: F.substring(folded, start, length))
 
         grams = F.array_distinct(F.concat(*map(grams_of, self._gram_lengths)))
+        # Names are short but costly to search; by their size, Spark would give them too few tasks.
         names = (
             rows.select("clean_name")
             .dropna()
             .distinct()
+            .repartition(min(useful_tasks(rows), shuffle_width(rows)), "clean_name")
             .withColumn("folded", patterns.fold_case(F.col("clean_name")))
             .withColumn("gram", F.explode(grams))
         )
-        sharing = self._join(names, entries, self._bytes, "gram", ["clean_name"])
+        sharing = self._join(names, entries, self._bytes, ["gram"], ["clean_name"])
         holding = sharing.where(folded.contains(F.col("literal")))
         return holding.select("clean_name", *pair).distinct()
 
@@ -128,14 +175,19 @@ class SubscriptionIndex:
 
     def _join_by_name(self, rows: DataFrame, wanted: DataFrame, text_bytes: Column) -> DataFrame:
         size = F.zeroifnull(F.sum(_ROW_OVERHEAD_BYTES + text_bytes))
-        return self._join(rows, *materialize_measuring(wanted, size), "clean_name", rows.columns)
+        return self._join(rows, *materialize_measuring(wanted, size), ["clean_name"], rows.columns)
 
     def _join(
-        self, rows: DataFrame, table: DataFrame, table_bytes: int, key: str, row_id: list[str]
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        table_bytes: int,
+        keys: list[str],
+        row_id: list[str],
     ) -> DataFrame:
         if table_bytes <= self._max_broadcast_bytes:
-            return rows.join(F.broadcast(table), key)
-        return salted_join(reusable(rows), table.hint("shuffle_merge"), [key], row_id)
+            return rows.join(F.broadcast(table), keys)
+        return salted_join(reusable(rows), table.hint("shuffle_merge"), keys, row_id)
 
 
 def _gram(literal: Column) -> Column:

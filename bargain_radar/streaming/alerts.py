@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from bargain_radar.functions.prices import is_finite
 from bargain_radar.operators import alerts, records
 from bargain_radar.operators.market import essentials, market_listings, priced_listings
-from bargain_radar.operators.subscriptions import is_open
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.schemas import ITEM_COLUMNS, STASH_PLACE, STATS_COLUMNS
 from bargain_radar.session import in_parallel
@@ -48,9 +47,8 @@ def alert_on_listings(
     index = current_index(job, subscriptions)
 
     def send(bargains: DataFrame, batch: str) -> None:
-        found = alerts.deal_alerts(bargains, index())
-        wanted = found.where(is_open()) if only_while_open else found
-        sent.append(wanted.select(*alerts.ALERT_COLUMNS), batch)
+        found = alerts.deal_alerts(bargains, index(), only_while_open)
+        sent.append(found.select(*alerts.ALERT_COLUMNS), batch)
 
     _for_each_bargain_batch(job, listings, rules, send)
 
@@ -76,18 +74,18 @@ def maintain_recent_alerts(
         candidates = alerts.page_candidates(bargains, index(), count).unionByName(shown)
         pages.replace(alerts.newest_alerts(candidates, count), batch)
 
-    _for_each_bargain_batch(job, listings, rules, update)
+    _for_each_bargain_batch(job, listings, rules, update, "icon")
 
 
 def _for_each_bargain_batch(
-    job: StreamJob, listings: DataFrame, rules: Rules, handle: BatchHandler
+    job: StreamJob, listings: DataFrame, rules: Rules, handle: BatchHandler, *more: str
 ) -> None:
     memory, prices = OfferMemory(job, rules), running_prices(job, rules)
 
     def judge(rows: DataFrame, batch: str) -> None:
         with memory.dedup(batch) as dedup:
-            priced = priced_listings(essentials(rows, *STASH_PLACE, "icon"), rules, dedup)
-            priced = materialize(priced.select(*alerts.ALERT_INPUT, "icon"))
+            priced = priced_listings(essentials(rows, *STASH_PLACE, *more), rules, dedup)
+            priced = materialize(priced.select(*alerts.ALERT_INPUT, *more))
         is_bargain = alerts.is_bargain(rules)
         prices.process(priced, batch, lambda judged: handle(judged.where(is_bargain), batch))
 

@@ -9,7 +9,6 @@ from bargain_radar import schemas
 from bargain_radar.functions.prices import in_alert_band, is_deal
 from bargain_radar.operators import changes
 from bargain_radar.operators.alerts import alert_payload
-from bargain_radar.operators.subscriptions import is_open
 from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.schemas import RECORD_ORDER
 from bargain_radar.sources.scratch import materialize
@@ -63,7 +62,7 @@ def serve_subscriptions(
         candidates = changed.select(*RECORD_ORDER, "new_item.*")
         candidates = materialize(candidates.where(in_alert_band(F.col("price"), rules)))
         deals = materialize(history.as_of(candidates).where(is_deal(rules)))
-        alerts = index().match(deals).where(is_open())
+        alerts = index().match_while_open(deals)
         about = ("sub_id", "item_id", "clean_name", "price", "avg_price", "std_price")
         alert_topic.append(
             alerts.select(*RECORD_ORDER, *about, alert_payload().alias("msg_value")), batch

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from bargain_radar import schemas
 from bargain_radar.functions import patterns
 from bargain_radar.operators.subscriptions import SubscriptionIndex, with_status
-from tests.builders import column_of, frame, subscriptions
+from bargain_radar.sources.scratch import materialize_measuring
+from bargain_radar.streaming.alerts import alert_on_listings, alert_table
+from bargain_radar.streaming.job import StreamJob
+from tests.builders import at, column_of, frame, listing, subscriptions
 from tests.comparison import values
 
 VALID = [
@@ -154,3 +157,51 @@ def test_letters_that_match_each_other_fold_to_the_same_text(spark):
     alike = pairs.where(F.regexp_like("a", patterns.search_regex(F.col("b"))))
     assert alike.count() > 2000
     assert alike.where(patterns.fold_case(F.col("a")) != patterns.fold_case(F.col("b"))).isEmpty()
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [2**30, 0])
+def test_spans_of_any_length_get_just_the_rows_of_their_time(spark, max_broadcast_bytes):
+    random = Random(5)
+    starts = [-40_000_000, 0, *(random.uniform(-5000, 5000) for _ in range(8))]
+    lengths = [None, -90, -0.001, 0, 0.001, 1, 64 / 60, 512 / 60, 70, 3000, 50_000_000]
+    times = [(at(s), None if n is None else at(s + n)) for s in starts for n in lengths]
+    spans = [
+        span | {"opened_at": opened, "closed_at": closed}
+        for span, (opened, closed) in zip(subscriptions(*["bow", "bow", "ring", "("] * 30), times)
+    ]
+    instants = sorted({instant for pair in times for instant in pair if instant})
+    rows = [{"seq": seq, "ts": ts, "clean_name": "Bow"} for seq, ts in enumerate(instants)]
+    expected = [
+        (span["sub_id"], seq)
+        for span in spans
+        for seq, ts in enumerate(instants)
+        if span["name_pattern"] == "bow" and span["opened_at"] <= ts
+        if span["closed_at"] is None or ts < span["closed_at"]
+    ]
+    index = SubscriptionIndex(frame(spark, spans, schemas.SUBSCRIPTION_SPANS), max_broadcast_bytes)
+    table = frame(spark, rows, "seq bigint, ts timestamp, clean_name string")
+    assert values(index.match_while_open(table), "sub_id", "seq") == expected
+
+
+def test_names_are_not_paired_with_the_subscribers_of_other_times(spark, rig, monkeypatch):
+    written = []
+
+    def counting(rows, aggregate):
+        table, value = materialize_measuring(rows, aggregate)
+        written.append(table.count())
+        return table, value
+
+    monkeypatch.setattr("bargain_radar.operators.subscriptions.materialize_measuring", counting)
+    in_turn = (
+        {"sub_id": n, "name_pattern": "bow", "opened_at": at(n), "closed_at": at(n + 1)}
+        for n in range(50)
+    )
+    spans = frame(spark, in_turn, schemas.SUBSCRIPTION_SPANS)
+    stream, land = rig.source("listings", schemas.LISTINGS)
+    sent = alert_table(spark, rig.path("alerts"))
+    with StreamJob(spark, rig.path("job")) as job:
+        alert_on_listings(job, stream, spans, sent, only_while_open=True)
+        land(*(listing(n, n, type_line=f"Bow {n}") for n in range(50)))
+        job.catch_up()
+    assert values(sent.read(), "sub_id", "seq") == [(n, n) for n in range(50)]
+    assert max(written) == 50
