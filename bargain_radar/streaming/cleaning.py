@@ -12,7 +12,7 @@ from bargain_radar.rules import DEFAULT_RULES, Rules
 from bargain_radar.session import in_parallel
 from bargain_radar.sources.scratch import materialize
 from bargain_radar.sources.tables import AppendTable
-from bargain_radar.streaming.job import BatchHandler, StreamJob
+from bargain_radar.streaming.job import BatchHandler, StreamJob, is_parquet_scan
 from bargain_radar.streaming.repeats import OfferMemory
 
 
@@ -27,7 +27,7 @@ def for_each_listing_batch(
             lambda: handle(rows, batch), lambda: quarantine.append(invalid_listings(rows), batch)
         )
 
-    job.for_each_batch(name, listings, sort_out)
+    job.for_each_batch(name, listings, sort_out, copy=not is_parquet_scan(listings))
 
 
 def market_table(spark: SparkSession, path: str) -> AppendTable:

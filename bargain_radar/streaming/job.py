@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -53,14 +54,21 @@ class StreamJob:
         """A table that carries something from one batch to the next."""
         return SnapshotTable(self.spark, f"{self.folder}/state/{name}", schema)
 
-    def for_each_batch(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
-        """Start a query that computes each batch once, however often `handle` then reads it."""
+    def for_each_batch(
+        self, name: str, stream: DataFrame, handle: BatchHandler, copy: bool = True
+    ) -> None:
+        """Start a query that computes each batch once, however often `handle` then reads it.
+
+        That takes a `copy` in scratch space. Without it every read goes to the source, and counts
+        among the rows that the query reports as read.
+        """
+        take_over = materialize if copy else _in_session
 
         def run_batch(rows: DataFrame, number: int) -> None:
             # Numbers start again with a new checkpoint; the query's id tells those batches apart.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with scratch_scope():
-                handle(materialize(rows, self.spark), f"{query_id}-{number:012d}")
+                handle(take_over(rows, self.spark), f"{query_id}-{number:012d}")
 
         self._queries[name] = (
             stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
@@ -103,3 +111,19 @@ class StreamJob:
                     continue
                 self._last_reported[name] = batch.batchId
                 _log.info("%s read %d rows in %d ms", name, batch.numInputRows, batch.batchDuration)
+
+
+def is_parquet_scan(stream: DataFrame) -> bool:
+    """Whether a stream gives the rows of Parquet files just as they are stored."""
+    plan = stream._jdf.queryExecution().analyzed()
+    return plan.nodeName() == "StreamingRelation" and plan.dataSource().className() == "parquet"
+
+
+def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The rows as read by `spark`. A stream's own session never changes its first shuffle width."""
+    view = f"batch_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
