Look up each batch's history once in stream_deal_alerts

Symptom: stream_deal_alerts read 17.4 million rows in 104 stages to judge 1.7 million listings.
Evidence: The event log shows every batch scanned and filtered again only to list its items, its price history joined and ranked three times, and key lists built when there was no history to search.
Fix: A batch takes its items and hours from the panes it has just stored, computes its price history once for all readers, and builds no key list while the history is empty. All jobs that remember offers or running values share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1699 -> 773 s, shuffle 3.82 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 4.47 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5092 -> 2367 s, shuffle 23.40 -> 23.07 GB, spill 10.82 -> 10.82 GB, read 35.43 -> 28.16 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1153 -> 720 s, shuffle 3.90 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 4.38 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -13,7 +13,8 @@ from bargain_radar.operators.dedup import OFFER_KEY, first_per_window, new_offer
 from bargain_radar.operators.market import Dedup
 from bargain_radar.operators.records import RECORD_ID, rejected_records
 from bargain_radar.rules import Rules
-from bargain_radar.session import in_parallel, side_jobs
+from bargain_radar.session import in_parallel
+from bargain_radar.sources.scratch import input_bytes
 from bargain_radar.sources.tables import with_keys_of
 from bargain_radar.streaming.job import BatchHandler, StreamJob
 from bargain_radar.streaming.state import FOREVER, HourlyState
@@ -44,32 +45,39 @@ class OfferMemory:
         pane, reach = pane_number("ts", window), window.panes - 1
 
         def unseen(sightings: DataFrame, rules: Rules) -> DataFrame:
-            firsts = within_batch(sightings, rules)
-            new = self._not_sighted(firsts, sightings, batch, pane - reach, pane + reach)
-            start(lambda: self.add(sightings, batch))
-            return new
+            # The stored panes name the batch's items and hours in fewer and narrower rows.
+            added, nearby = self.sighted.add_batch(self._panes(sightings), batch, window.size)
+            firsts, items = within_batch(sightings, rules), added.select("item_id").distinct()
+            return self._not_sighted(firsts, nearby, items, pane - reach, pane + reach)
 
-        with side_jobs() as start:
-            yield unseen
+        yield unseen
 
     def first_per_window(self, sightings: DataFrame, batch: str) -> DataFrame:
         """The sightings that open a window of their offer, with its `window_start`."""
         window = self.rules.dedup_window
         firsts, pane = first_per_window(sightings, self.rules), pane_number("window_start", window)
-        return self._not_sighted(firsts, sightings, batch, pane, pane + window.panes - 1)
+        nearby = self.sighted.around(sightings, batch, window.size, window.size)
+        return self._not_sighted(firsts, nearby, sightings, pane, pane + window.panes - 1)
 
     def add(self, sightings: DataFrame, batch: str) -> None:
+        self.sighted.upsert(self._panes(sightings), batch)
+
+    def _panes(self, sightings: DataFrame) -> DataFrame:
         window = self.rules.dedup_window
         pane = pane_start(pane_number("ts", window), window).alias("ts")
-        self.sighted.upsert(with_offer_key(sightings).select(*OFFER_KEY, pane), batch)
+        return with_offer_key(sightings).select(*OFFER_KEY, pane)
 
     def _not_sighted(
-        self, firsts: DataFrame, sightings: DataFrame, batch: str, low: Column, high: Column
+        self, firsts: DataFrame, nearby: DataFrame, items: DataFrame, low: Column, high: Column
     ) -> DataFrame:
-        """The `firsts` whose offer no earlier batch sighted in the panes from `low` to `high`."""
+        """The `firsts` whose offer `nearby` has in none of the panes from `low` to `high`.
+
+        `items` holds every `item_id` of the `firsts`.
+        """
+        if not input_bytes(nearby):
+            return firsts
         window = self.rules.dedup_window
-        nearby = self.sighted.around(sightings, batch, window.size, window.size)
-        earlier = with_keys_of(nearby, sightings, ["item_id"]).select(
+        earlier = with_keys_of(nearby, items, ["item_id"]).select(
             F.struct(*OFFER_KEY).alias("_offer"), pane_number("ts", window).alias("_pane")
         )
         is_same = (F.struct(*OFFER_KEY) == F.col("_offer")) & F.col("_pane").between(low, high)

@@ -22,6 +22,7 @@ from bargain_radar.operators.running import (
 from bargain_radar.operators.running_moments import RunningMoments
 from bargain_radar.rules import Rules
 from bargain_radar.session import in_parallel
+from bargain_radar.sources.scratch import input_bytes, materialize
 from bargain_radar.sources.tables import with_keys_of
 from bargain_radar.streaming.job import StreamJob
 from bargain_radar.streaming.state import HourlyState
@@ -48,8 +49,11 @@ class RunningValues:
     def process(self, rows: DataFrame, batch: str, emit: Callable[[DataFrame], None]) -> None:
         """Hand the batch with its running values to `emit`, and add it to the history."""
         window = self.moments.window
-        nearby = self.history.around(rows, batch, back=window.size)
-        earlier = self.history.latest(with_keys_of(nearby, rows, self.moments.keys))
+        earlier = self.history.around(rows, batch, back=window.size)
+        if input_bytes(earlier):
+            # The search for hot keys, the running values and the new summaries all read these.
+            wanted = with_keys_of(earlier, rows, self.moments.keys)
+            earlier = materialize(self.history.latest(wanted))
 
         def remember() -> None:
             changed = self.moments.summaries(rows, earlier)

@@ -51,8 +51,19 @@ class HourlyState(UpsertTable):
 
         Rows that have been replaced may be among it.
         """
-        reach = (-math.ceil(back.total_seconds() / HOUR), math.ceil(ahead.total_seconds() / HOUR))
-        return self._scan(self._live_versions(batch), rows, reach)
+        return self._scan(self._live_versions(batch), rows, (-_hours(back), _hours(ahead)))
+
+    def add_batch(
+        self, rows: DataFrame, batch: str, reach: timedelta
+    ) -> tuple[DataFrame, DataFrame]:
+        """Upsert the rows, reading them once. Returns them as stored, and what lay `around` them.
+
+        The latter includes what the table forgets if this upsert compacts it.
+        """
+        earlier = self._live_versions(batch)
+        self.upsert(rows, batch)
+        added = self._scan(sorted({*self._live_versions()} - {*self._live_versions(batch)}))
+        return added, self._scan(earlier, added, (-_hours(reach), _hours(reach)))
 
     def read(self, keys_of: DataFrame | None = None, before: str | None = None) -> DataFrame:
         rows = super().read(before=before)
@@ -76,3 +87,7 @@ class HourlyState(UpsertTable):
             return rows
         horizon = min(median, self.needed_from) - self.retention.total_seconds()
         return rows.where(F.unix_seconds("ts") >= horizon)
+
+
+def _hours(length: timedelta) -> int:
+    return math.ceil(length.total_seconds() / HOUR)

@@ -1,13 +1,19 @@
 """How often streaming jobs read and write their rows. All listings are made up for the tests."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bargain_radar import schemas
+from bargain_radar.rules import Rules
 from bargain_radar.session import temporary_settings
 from bargain_radar.sources.scratch import is_small
 from bargain_radar.streaming import alerts, cleaning
-from tests.builders import listing
+from bargain_radar.streaming.job import StreamJob
+from bargain_radar.streaming.repeats import OfferMemory
+from bargain_radar.streaming.running import running_prices
+from tests.builders import frame, listing
 from tests.comparison import values
 
 
@@ -58,3 +64,40 @@ def test_empty_invalid_and_doubled_batches_alert_once_per_offer(spark, rig, want
     rig.run(alerts.alert_on_listings, stream, wanted, sent)
     assert values(sent.read(), "seq") == [1]
     assert rig.set_aside("listings", "reject_reason") == ["missing_item_id"]
+
+
+def test_a_batch_is_read_only_for_its_invalid_rows_its_panes_and_its_new_offers(spark, rig, wanted):
+    stream, land = rig.source("listings", schemas.LISTINGS, max_batch_bytes=1)
+    land(listing(1, 0))
+    land(listing(2, 1))
+    with StreamJob(spark, rig.path("job")) as job:
+        alerts.alert_on_listings(job, stream, wanted, alerts.alert_table(spark, rig.path("alerts")))
+        job.catch_up()
+        (query,) = spark.streams.active
+        passes = [batch.numInputRows for batch in query.recentProgress if batch.numInputRows]
+    assert passes == [3, 3]
+
+
+def test_running_prices_do_not_go_back_to_the_stored_history(spark, rig):
+    prices, judged = running_prices(rig.idle_job, Rules()), []
+    for seq, price in enumerate([10.0, 20.0, 60.0]):
+        row = listing(seq, seq) | {"clean_name": "Storm Bow", "price": price}
+        prices.process(frame(spark, [row], schemas.MARKET), f"b{seq}", judged.append)
+    assert values(judged[-1], "n", "avg_price") == [(3, 30)]
+    assert not any("/state/" in path for path in judged[-1].inputFiles())
+
+
+def test_repeats_are_found_across_odd_batches_compactions_and_retries(spark, rig, either_way):
+    memory = OfferMemory(rig.idle_job, Rules(lateness=timedelta(minutes=30)))
+    memory.sighted.compact_after = 1
+
+    def passed(batch: str, *rows: dict) -> list[int]:
+        with memory.dedup(batch) as dedup:
+            return values(dedup(frame(spark, rows, schemas.LISTINGS), memory.rules), "seq")
+
+    assert passed("doubled", *[listing(1, 0, note=None)] * 2) == [1]
+    assert passed("later", listing(2, 599), listing(3, 599, item_id=None)) == [2, 3]
+    assert passed("forgets", listing(4, 1, item_id="item1", note="")) == []
+    assert passed("empty") == []
+    next_hour = [listing(5, 601, item_id="item2"), listing(6, 601, item_id=None), listing(7, 601)]
+    assert passed("retried", *next_hour) == passed("retried", *next_hour) == [6, 7]
