@@ -55,7 +55,8 @@ def maintain_price_stats(
         table.upsert(merged_price_stats(parts.withColumn("moments", moments), rules), batch)
 
     priced = market.where("is_priced").select("ts", "clean_name", "price")
-    job.for_each_batch("price_stats", priced, add)
+    # Only `price_stats` reads the batch, and its result is written before anything uses it.
+    job.for_each_batch("price_stats", priced, add, copy=False)
 
 
 def _with_stored(windows: DataFrame, table: UpsertTable, batch: str) -> DataFrame:

@@ -9,11 +9,11 @@ from bargain_radar import schemas
 from bargain_radar.rules import Rules
 from bargain_radar.session import temporary_settings
 from bargain_radar.sources.scratch import is_small
-from bargain_radar.streaming import alerts, cleaning
+from bargain_radar.streaming import alerts, cleaning, windows
 from bargain_radar.streaming.job import StreamJob
 from bargain_radar.streaming.repeats import OfferMemory
 from bargain_radar.streaming.running import running_prices
-from tests.builders import frame, listing
+from tests.builders import at, frame, listing
 from tests.comparison import values
 
 
@@ -101,3 +101,28 @@ def test_repeats_are_found_across_odd_batches_compactions_and_retries(spark, rig
     assert passed("empty") == []
     next_hour = [listing(5, 601, item_id="item2"), listing(6, 601, item_id=None), listing(7, 601)]
     assert passed("retried", *next_hour) == passed("retried", *next_hour) == [6, 7]
+
+
+def test_price_statistics_read_each_batch_once_without_a_copy(spark, rig, monkeypatch):
+    stream, land = rig.source("market", schemas.MARKET, max_batch_bytes=1)
+    table = windows.price_stats_table(spark, rig.path("stats"))
+    copied, price_stats = [], windows.price_stats
+
+    def recording(rows: DataFrame, rules: Rules) -> DataFrame:
+        copied.append(is_scratch_copy(rows))
+        return price_stats(rows, rules)
+
+    monkeypatch.setattr(windows, "price_stats", recording)
+    row = {"ts": at(0), "clean_name": "Storm Bow", "price": 10.0, "is_priced": True}
+    land()
+    land(row, row, row | {"ts": None}, row | {"is_priced": None}, row | {"clean_name": None})
+    land(row | {"price": 40.0}, row | {"price": None})
+    with StreamJob(spark, rig.path("job")) as job:
+        windows.maintain_price_stats(job, stream, table)
+        job.catch_up()
+        (query,) = spark.streams.active
+        assert [batch.numInputRows for batch in query.recentProgress if batch.batchId == 2] == [2]
+    assert copied == [False] * 3
+    stats = table.read()
+    assert values(stats.where("clean_name is not null"), "n", "avg_price") == [(3, 20)] * 6
+    assert values(stats.where("clean_name is null"), "n", "avg_price") == [(1, 10)] * 6
