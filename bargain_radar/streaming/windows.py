@@ -18,6 +18,17 @@ from bargain_radar.streaming.job import StreamJob
 _WINDOW = "window_start timestamp, window_end timestamp"
 
 
+class _WindowTable(UpsertTable):
+    """Results per window. Each batch opens new windows, so upserts soon outgrow the first write."""
+
+    def read(self, keys_of: DataFrame | None = None, before: str | None = None) -> DataFrame:
+        versions = self._live_versions(before)
+        # Setting untouched rows apart reads everything twice, which only pays for few updates.
+        if keys_of is None and self._size(versions[1:]) > self._size(versions[:1]):
+            return self.latest(self._scan(versions))
+        return super().read(keys_of, before)
+
+
 def type_count_table(spark: SparkSession, path: str) -> UpsertTable:
     """The latest count of every item type and window."""
     schema = f"type_line string, {_WINDOW}, type_count bigint"
@@ -28,7 +39,7 @@ def price_stats_table(spark: SparkSession, path: str) -> UpsertTable:
     """The latest price statistics of every name and window."""
     values = "n bigint, avg_price double, std_price double, threshold double"
     schema = f"clean_name string, {_WINDOW}, {values}"
-    return UpsertTable(spark, path, ["clean_name", "window_start"], ["n"], schema)
+    return _WindowTable(spark, path, ["clean_name", "window_start"], ["n"], schema)
 
 
 def maintain_type_counts(

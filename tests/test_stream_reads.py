@@ -126,3 +126,14 @@ def test_price_statistics_read_each_batch_once_without_a_copy(spark, rig, monkey
     stats = table.read()
     assert values(stats.where("clean_name is not null"), "n", "avg_price") == [(3, 20)] * 6
     assert values(stats.where("clean_name is null"), "n", "avg_price") == [(1, 10)] * 6
+
+
+def test_statistics_that_are_mostly_updates_are_read_in_one_scan(spark, rig, either_way):
+    table = windows.price_stats_table(spark, rig.path("stats"))
+    for n, names in enumerate([["a", "b"], [], ["b", "b", None], ["c", None]], 1):
+        rows = [{"clean_name": name, "window_start": at(0), "n": n} for name in names]
+        table.upsert(frame(spark, rows, table.schema.toDDL()))
+    stats = table.read()
+    assert stats._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    latest = values(stats.fillna({"clean_name": "?"}), "clean_name", "n")
+    assert latest == [("?", 4), ("a", 1), ("b", 3), ("c", 4)]
